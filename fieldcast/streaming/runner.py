@@ -1,0 +1,90 @@
+"""Reading an inbox folder as a stream, and storing each micro-batch exactly once.
+
+Spark hands a batch over again, under the same number, if a run stops before the batch is
+recorded as done. Every output here is a versioned folder whose version is that number, so a
+batch that has been stored is recognised and not stored twice.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldcast.operators.upsert import upsert
+from fieldcast.sources.tables import TABLES, as_ddl
+from fieldcast.sources.versioned import VersionedFolder
+
+# A redelivery may come at any time, so the ids that were seen can never expire. They are kept on
+# disk, spread over the executors by id, and only their changes are copied to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder into which Parquet files are delivered, and the pace at which to work them off.
+
+    Without an ``interval`` (such as ``"1 minute"``), a job takes what is there and then stops.
+    """
+
+    spark: SparkSession
+    folder: str
+    bytes_per_batch: int = 64 * 2**30
+    interval: str | None = None
+
+    def stream(self, table: str) -> DataFrame:
+        """The deliveries as a stream with the declared schema of an input table."""
+        reader = self.spark.readStream.schema(as_ddl(TABLES[table]))
+        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
+
+    def run(self, rows: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
+        """Pass each new batch and its number to ``store``. Progress is kept under ``output``."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.foreachBatch(store).trigger(**trigger)
+        with _defaults(self.spark, STATE_SETTINGS):
+            query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
+        query.awaitTermination()
+
+
+def append_once(table: VersionedFolder, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a table, unless it has them already."""
+    if batch_id in table.versions():
+        _drain(rows)
+    else:
+        table.publish(rows.write.parquet, batch_id)
+
+
+def upsert_once(
+    table: VersionedFolder,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    batch_id: int,
+) -> None:
+    """Merge a batch's changes into a table, unless it has them already."""
+    if batch_id in table.versions():
+        _drain(changes)
+    else:
+        upsert(table, changes, combine, batch_id)
+
+
+def _drain(rows: DataFrame) -> None:
+    """Read a repeated batch to its end, since Spark saves the stream's state only on the way."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them when it starts."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
