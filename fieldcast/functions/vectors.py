@@ -1,22 +1,53 @@
-"""Feature vectors in forms that tables and text files can hold."""
+"""Feature vectors as plain columns, as ``pyspark.ml`` vectors and as text.
 
+The plain forms are an array of doubles and, for sparse vectors, a struct of ``vector_size``,
+``slots`` and ``slot_values``. They stay inside generated code and any table can hold them, so a
+vector becomes a ``pyspark.ml`` one only where a model reads it.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+
+def dense_vector(elements: Iterable[Column | str]) -> Column:
+    """Numbers and booleans as an array of doubles."""
+    columns = (F.col(element) if isinstance(element, str) else element for element in elements)
+    return F.array(*(column.cast("double") for column in columns))
 
 
-def nonzero_elements(vector: Column) -> list[Column]:
-    """A dense or sparse vector as three columns: ``vector_size``, ``slots`` and ``slot_values``.
+def sparse_vector(size: int, elements: Sequence[tuple[Column | int, Column]]) -> Column:
+    """The non-zero ones among pairs of slot and double, which must come in order of their slots."""
+    slots = F.array(*(F.when(value != 0, slot).otherwise(-1) for slot, value in elements))
+    values = F.array(*(value for _, value in elements))
+    return F.struct(
+        F.lit(size).alias("vector_size"),
+        F.array_remove(slots, -1).alias("slots"),
+        F.array_remove(values, 0.0).alias("slot_values"),
+    )
 
-    A sparse vector is never expanded, so the cost does not depend on its width.
+
+def sparse_to_ml_vector(sparse: Column) -> Column:
+    """A :func:`sparse_vector` as a ``pyspark.ml`` vector, at a cost that ignores its width.
+
+    Spark has no function that makes a sparse vector from its parts, but it reads one from JSON.
     """
-    stored = F.unwrap_udt(vector)
-    values = stored["values"]
-    positions = F.coalesce(stored["indices"], F.transform(values, lambda _, position: position))
-    return [
-        F.coalesce(stored["size"], F.size(values)).alias("vector_size"),
-        F.filter(positions, lambda _, place: values[place] != 0).alias("slots"),
-        F.filter(values, lambda value: value != 0).alias("slot_values"),
-    ]
+    parts = F.struct(
+        F.lit(0).alias("type"),
+        sparse["vector_size"].alias("size"),
+        sparse["slots"].alias("indices"),
+        sparse["slot_values"].alias("values"),
+    )
+    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+
+
+def slot_metadata(size: int, arities: Mapping[int, int]) -> dict:
+    """Column metadata that tells ``pyspark.ml`` a vector's size and its categorical slots."""
+    nominal = [{"idx": slot, "num_vals": arity} for slot, arity in arities.items()]
+    return {"ml_attr": {"num_attrs": size, **({"attrs": {"nominal": nominal}} if nominal else {})}}
 
 
 def vector_to_text(vector: Column) -> Column:

@@ -108,7 +108,7 @@ def load_exports_strictly(
         logger.warning(message)
 
     refused = LookupTable.measured(failed.select("file_name", "first_bad_line_no"), "file_name")
-    passing = refused.attach(lines).where(F.col("first_bad_line_no").isNull())
+    passing = refused.attach(lines, F.col("file_name")).where(F.isnull("first_bad_line_no"))
     records = delimited.records(delimited.parse_lines(passing, layout))
     stored = VersionedFolder(spark, output).write(records)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fieldcast.functions.hashing import fingerprint
 from fieldcast.operators.cleaning import ColumnRoles
-from fieldcast.operators.encoding import assembler
+from fieldcast.operators.encoding import Assembler
 from fieldcast.operators.slot_index import SlotIndex
 from fieldcast.operators.vocabulary import CategoryIndexer, index_column
 
@@ -19,9 +19,10 @@ def fitted_index_chain(rows: DataFrame, roles: ColumnRoles, max_categories: int)
     not hold. Fitting it on any other table reads nothing and changes nothing.
     """
     categories = CategoryIndexer(roles.categories).fit(rows)
-    vector = assembler([index_column(c) if c in roles.categories else c for c in roles.features])
-    slots = SlotIndex.fit(vector.transform(categories.transform(rows)), max_categories)
-    return Pipeline(stages=[categories, vector, slots])
+    assembler = Assembler([index_column(c) if c in roles.categories else c for c in roles.features])
+    vectors = assembler.transform(categories.transform(rows))
+    slots = SlotIndex.fit(vectors, len(roles.features), max_categories)
+    return Pipeline(stages=[categories, assembler, slots])
 
 
 def apply_checked(chain: Pipeline, fitted: PipelineModel, rows: DataFrame) -> DataFrame:

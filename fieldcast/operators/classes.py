@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.functions.evaluation import constant_array
+
 # Every tree node keeps a count per class; far more classes than this mean a wrong label column.
 MAX_CLASSES = 1000
 
@@ -33,4 +35,4 @@ class ClassIndex:
         return F.get(self._listed(), index.cast("int"))
 
     def _listed(self) -> Column:
-        return F.lit(list(self.names)).cast("array<string>")
+        return constant_array(self.names, "string")

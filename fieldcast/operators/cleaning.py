@@ -1,6 +1,6 @@
 """Column roles, and what they mean for missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,7 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit(EMPTY)).alias(column)
 
 
-def fill_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fill_categories(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn nulls in the string columns into the placeholder. Empty strings stay as they are."""
     return rows.withColumns({column: or_empty(column) for column in columns})
 

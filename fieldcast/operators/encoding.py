@@ -1,16 +1,29 @@
 """Turning named columns into the feature vector that a model reads."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from enum import StrEnum
+from itertools import accumulate
 
-from pyspark.ml import Model
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model, Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.operators.cleaning import ColumnRoles, fill_missing
-from fieldcast.operators.slot_index import FEATURES, INDEXED_FEATURES, MAX_CATEGORIES, SlotIndex
+from fieldcast.functions.vectors import (
+    dense_vector,
+    slot_metadata,
+    sparse_to_ml_vector,
+    sparse_vector,
+)
+from fieldcast.operators.cleaning import ColumnRoles, fill_categories
+from fieldcast.operators.slot_index import (
+    FEATURES,
+    HAS_UNSEEN,
+    INDEXED_FEATURES,
+    MAX_CATEGORIES,
+    SlotIndex,
+)
 from fieldcast.operators.vocabulary import OnUnseen, Vocabulary
 from fieldcast.sources.files import read_json, write_json
 
@@ -31,21 +44,23 @@ class Encoding(StrEnum):
     VECTOR_INDEX = "vector_index"
 
 
-def assembler(columns: Sequence[str]) -> VectorAssembler:
-    """The stage that joins numbers, booleans and vectors into ``features``, keeping NaN."""
-    return VectorAssembler(inputCols=list(columns), outputCol=FEATURES, handleInvalid="keep")
+class Assembler(Transformer):
+    """A pipeline stage that joins numeric and boolean columns into the array ``features``."""
 
+    def __init__(self, columns: Sequence[str]) -> None:
+        super().__init__()
+        self.columns = columns
 
-def nominal_metadata(values: int) -> dict:
-    """Column metadata that tells ``pyspark.ml`` that the column is an index of so many values."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(FEATURES, dense_vector(self.columns))
 
 
 class FeatureEncoder(Model):
-    """A fitted stage that fills null features by role and adds two columns.
+    """A fitted layout that adds ``features`` and ``unseen_values`` to rows.
 
-    ``features`` is the vector, with its categorical slots marked for Spark's trees.
-    ``unseen_values`` counts the row's categories that the vocabulary lacks.
+    :meth:`encode` gives the features in plain form, and ``transform`` as a vector for any
+    ``pyspark.ml`` estimator. ``unseen_values`` counts the row's categories that the vocabulary
+    lacks. A null number counts as zero, and a null category as the placeholder.
     """
 
     def __init__(
@@ -70,11 +85,11 @@ class FeatureEncoder(Model):
         max_categories: int = MAX_CATEGORIES,
     ) -> "FeatureEncoder":
         """Learn the layout from the rows. ``max_categories`` applies to ``VECTOR_INDEX`` only."""
-        vocabulary = Vocabulary.fit(fill_missing(rows, roles), roles.categories)
+        vocabulary = Vocabulary.fit(fill_categories(rows, roles.categories), roles.categories)
         encoder = cls(roles, encoding, vocabulary)
         if encoder.encoding is Encoding.VECTOR_INDEX:
             vectors = encoder._assemble(rows)
-            encoder.slot_index = SlotIndex.fit(vectors, max_categories, OnUnseen.KEEP)
+            encoder.slot_index = SlotIndex.fit(vectors, encoder.size, max_categories, OnUnseen.KEEP)
         return encoder
 
     @classmethod
@@ -84,15 +99,15 @@ class FeatureEncoder(Model):
         vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
         encoder = cls(ColumnRoles(**layout["roles"]), layout["encoding"], vocabulary)
         if encoder.encoding is Encoding.VECTOR_INDEX:
-            encoder.slot_index = SlotIndex.load(spark, f"{folder}/slots")
+            encoder.slot_index = SlotIndex(encoder.size, dict(layout["levels"]), OnUnseen.KEEP)
         return encoder
 
     def save(self, folder: str) -> None:
         """Write the encoder into a new folder."""
         self.vocabulary.save(f"{folder}/vocabulary")
-        if self.slot_index:
-            self.slot_index.save(self.spark, f"{folder}/slots")
         layout = {"roles": asdict(self.roles), "encoding": self.encoding}
+        if self.slot_index:
+            layout["levels"] = list(self.slot_index.levels.items())
         write_json(self.spark, f"{folder}/layout.json", layout)
 
     @property
@@ -101,73 +116,74 @@ class FeatureEncoder(Model):
         return self.vocabulary.entries.sparkSession
 
     @property
-    def widths(self) -> dict[str, int]:
-        """The number of slots that each feature takes, in vector order."""
+    def slots(self) -> dict[str, range]:
+        """The slots that each feature takes, in vector order."""
         widths = dict.fromkeys(self.roles.features, 1)
         if self.encoding is Encoding.ONE_HOT:
             widths.update({c: max(size - 1, 0) for c, size in self.vocabulary.sizes.items()})
-        return widths
+        ends = accumulate(widths.values())
+        return {c: range(end - widths[c], end) for c, end in zip(widths, ends, strict=True)}
 
     @property
     def size(self) -> int:
         """The length of the vector."""
-        return sum(self.widths.values())
+        return sum(map(len, self.slots.values()))
 
     @property
     def arities(self) -> dict[int, int]:
         """The number of indices of each categorical slot, the one for unseen values included."""
         if self.encoding is Encoding.INDEXED:
-            return {self.roles.features.index(c): n + 1 for c, n in self.vocabulary.sizes.items()}
+            return {self.slots[c].start: size + 1 for c, size in self.vocabulary.sizes.items()}
         if self.encoding is Encoding.VECTOR_INDEX:
             return {slot: len(values) + 1 for slot, values in self.slot_index.levels.items()}
         # One-hot slots are left unmarked: as numbers they allow the same single split, and
         # Spark's trees count numbers several times faster than categories.
         return {}
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = dataset.drop(FEATURES, UNSEEN_VALUES)
-        encoded, vector = self._assemble(rows), FEATURES
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the features as an array of doubles or, if one-hot, as the parts of a sparse vector."""
+        encoded = self._assemble(rows)
         if self.slot_index:
-            encoded, vector = self.slot_index.transform(encoded), INDEXED_FEATURES
-        features = F.col(vector).alias(FEATURES, metadata=_slot_metadata(self.size, self.arities))
-        return encoded.select(*rows.columns, features, UNSEEN_VALUES)
+            indexed = self.slot_index.transform(encoded).drop(FEATURES, HAS_UNSEEN)
+            encoded = indexed.withColumnRenamed(INDEXED_FEATURES, FEATURES)
+        return self._with_marked_slots(encoded)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        to_vector = sparse_to_ml_vector if self.encoding is Encoding.ONE_HOT else array_to_vector
+        vectors = self.encode(dataset).withColumn(FEATURES, to_vector(F.col(FEATURES)))
+        return self._with_marked_slots(vectors)
+
+    def _with_marked_slots(self, encoded: DataFrame) -> DataFrame:
+        return encoded.withMetadata(FEATURES, slot_metadata(self.size, self.arities))
 
     def _assemble(self, rows: DataFrame) -> DataFrame:
         sizes = self.vocabulary.sizes
-        indexed = self.vocabulary.index(fill_missing(rows, self.roles), OnUnseen.KEEP, _index)
-        unseen = [(F.col(_index(column)) == size).cast("int") for column, size in sizes.items()]
-        indexed = indexed.withColumn(UNSEEN_VALUES, sum(unseen, F.lit(0)))
-        present = [column for column, width in self.widths.items() if width]
-        encoded = _index
-        if self.encoding is Encoding.ONE_HOT:
-            indexed = _with_one_hot(indexed, {c: sizes[c] for c in present if c in sizes})
-            encoded = _block
-        return assembler([encoded(c) if c in sizes else c for c in present]).transform(indexed)
+        indexed = self.vocabulary.index(fill_categories(rows, sizes), OnUnseen.KEEP, _index)
+        values = {
+            c: F.col(_index(c)) if c in sizes else F.zeroifnull(F.col(c).cast("double"))
+            for c in self.roles.features
+        }
+        unseen = [(values[column] == size).cast("int") for column, size in sizes.items()]
+        is_one_hot = self.encoding is Encoding.ONE_HOT
+        vector = self._one_hot(values) if is_one_hot else dense_vector(values.values())
+        added = {FEATURES: vector, UNSEEN_VALUES: sum(unseen, F.lit(0))}
+        return indexed.withColumns(added).drop(*map(_index, sizes))
+
+    def _one_hot(self, values: dict[str, Column]) -> Column:
+        elements = []
+        for column, slots in self.slots.items():
+            value = values[column]
+            if column in self.roles.categories:
+                elements.append((value + slots.start, (value < len(slots)).cast("double")))
+            else:
+                elements.append((slots.start, value))
+        return sparse_vector(self.size, elements)
+
+
+def has_unseen() -> Column:
+    """Whether an encoded row holds a category that the vocabulary lacks."""
+    return (F.col(UNSEEN_VALUES) > 0).alias(HAS_UNSEEN)
 
 
 def _index(column: str) -> str:
     return f"_{column}_index"
-
-
-def _block(column: str) -> str:
-    return f"_{column}_block"
-
-
-def _with_one_hot(indexed: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-    if not sizes:
-        return indexed
-    inputs = [_index(column) for column in sizes]
-    # Unseen values move to the last index, which sets no slot.
-    known = [
-        F.least(name, F.lit(size - 1)).alias(name, metadata=nominal_metadata(size))
-        for name, size in zip(inputs, sizes.values(), strict=True)
-    ]
-    declared = indexed.select(*(c for c in indexed.columns if c not in inputs), *known)
-    one_hot = OneHotEncoder(inputCols=inputs, outputCols=[_block(column) for column in sizes])
-    # With the sizes declared, this fit reads no rows.
-    return one_hot.fit(declared).transform(declared)
-
-
-def _slot_metadata(size: int, arities: Mapping[int, int]) -> dict:
-    nominal = [{"idx": slot, "num_vals": arity} for slot, arity in arities.items()]
-    return {"ml_attr": {"num_attrs": size, **({"attrs": {"nominal": nominal}} if nominal else {})}}

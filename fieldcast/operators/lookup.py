@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.workspace import materialize
@@ -11,55 +11,53 @@ BROADCAST_LIMIT_SETTING = "spark.fieldcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 # What a row costs in a hash table besides its key, with room for a few numeric columns.
 ROW_OVERHEAD_BYTES = 96
+# The column of a lookup table that holds its key.
+LOOKUP_KEY = "_lookup_key"
 
 
 def total_bytes(key: Column) -> Column:
     """An aggregate: the memory that a lookup table with these keys and numeric values takes."""
     row_bytes = F.octet_length(key.cast("string")).cast("long") + ROW_OVERHEAD_BYTES
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return F.zeroifnull(F.sum(row_bytes))
 
 
-def fits_in_memory(table: DataFrame, size_bytes: int) -> bool:
+def fits_in_memory(spark: SparkSession, size_bytes: int) -> bool:
     """Whether a table of the measured size may be held whole by a task."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return size_bytes <= int(limit)
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Numeric values by a unique key, together with the table's measured size."""
+    """Numeric values by a unique ``LOOKUP_KEY``, together with the table's measured size."""
 
     table: DataFrame
-    key: str
     size_bytes: int
 
     @classmethod
     def measured(cls, table: DataFrame, key: str) -> "LookupTable":
         """Compute a table once and measure it."""
-        stored = materialize(table)
-        return cls(stored, key, stored.agg(total_bytes(F.col(key))).first()[0])
+        stored = materialize(table.withColumnRenamed(key, LOOKUP_KEY))
+        return cls(stored, stored.agg(total_bytes(F.col(LOOKUP_KEY))).first()[0])
 
     @property
     def is_small(self) -> bool:
         """Whether the table is broadcast. Only then can it be attached to a stream."""
-        return fits_in_memory(self.table, self.size_bytes)
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to every row; they are null where its key is not found."""
-        added = [column for column in self.table.columns if column != self.key]
-        if self.is_small:
-            joined = rows.join(F.broadcast(self.table), self.key, "left")
-        else:
-            joined = self._salted_join(rows)
-        return joined.select(*rows.columns, *added)
-
-    def _salted_join(self, rows: DataFrame) -> DataFrame:
+        return fits_in_memory(self.table.sparkSession, self.size_bytes)
+
+    def attach(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the table's values to every row; they are null where the row's key is not found."""
+        if not self.is_small:
+            return self._salted_join(rows, key)
+        joined = rows.join(F.broadcast(self.table), key == F.col(LOOKUP_KEY), "left")
+        return joined.drop(LOOKUP_KEY)
+
+    def _salted_join(self, rows: DataFrame, key: Column) -> DataFrame:
         """Join on the key and the row's input partition, so a hot key stays as spread as it came.
 
         The table meets only the distinct pairs of key and salt, so it is not copied for salts
         under which a key never occurs. The salt is stored before use and cannot change on a retry.
         """
-        salted = materialize(rows.withColumn("_salt", F.spark_partition_id()))
-        wanted = salted.select(self.key, "_salt").distinct()
-        found = wanted.join(self.table.hint("merge"), self.key)
-        return salted.join(found.hint("merge"), [self.key, "_salt"], "left")
+        pair = {LOOKUP_KEY: key, "_salt": F.spark_partition_id()}
+        salted = materialize(rows.withColumns(pair))
+        found = salted.select(*pair).distinct().join(self.table.hint("merge"), LOOKUP_KEY)
+        return salted.join(found.hint("merge"), list(pair), "left").drop(*pair)

@@ -40,7 +40,7 @@ def with_preceding_total(
     in_range = _sum_before(weight, Window.partitionBy("_range").orderBy(*order))
     return (
         LookupTable.measured(offsets, "_range")
-        .attach(ranged)
+        .attach(ranged, F.col("_range"))
         .select(*rows.columns, (F.col("_offset") + in_range).alias(name))
     )
 

@@ -1,76 +1,91 @@
 """Finding the categorical slots of a numeric vector by their number of distinct values."""
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml import Model
-from pyspark.ml.feature import VectorIndexer, VectorIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import VectorIndexer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.functions.evaluation import constant_array
+from fieldcast.functions.vectors import slot_metadata
 from fieldcast.operators.vocabulary import OnUnseen
-from fieldcast.sources.files import read_json, write_json
 
-FEATURES = "features"
-INDEXED_FEATURES = "indexed_features"
+FEATURES, INDEXED_FEATURES, HAS_UNSEEN = "features", "indexed_features", "has_unseen"
 # The most distinct values that a slot may have and still be a category.
 MAX_CATEGORIES = 1550
 
 
 class SlotIndex(Model):
-    """A pipeline stage that turns ``features`` into ``indexed_features``.
+    """A pipeline stage that reads the array ``features`` and adds ``indexed_features``.
 
     In a categorical slot each value is replaced by its rank: zero first, the others ascending.
     Other slots pass unchanged. ``levels`` lists each categorical slot's values in that order.
+
+    A value that its slot has never seen sets ``has_unseen``. It fails the job (``ERROR``), drops
+    its row (``SKIP``), gets the index after the slot's last (``KEEP``) or gets none (``NULL``).
     """
 
-    def __init__(self, indexer: VectorIndexerModel, levels: dict[int, list[float]]) -> None:
+    def __init__(
+        self,
+        size: int,
+        levels: Mapping[int, Sequence[float]],
+        on_unseen: OnUnseen = OnUnseen.ERROR,
+    ) -> None:
         super().__init__()
-        self.indexer = indexer
+        self.size = size
         self.levels = levels
+        self.on_unseen = OnUnseen(on_unseen)
 
     @classmethod
     def fit(
         cls,
         rows: DataFrame,
+        size: int,
         max_categories: int = MAX_CATEGORIES,
         on_unseen: OnUnseen = OnUnseen.ERROR,
     ) -> "SlotIndex":
-        """Count exactly, in one pass. A task stops collecting a slot's values past the limit.
-
-        An unseen value fails the job (``ERROR``), drops its row (``SKIP``) or gets the index after
-        its slot's last (``KEEP``).
-        """
+        """Count exactly, in one pass. A task stops collecting a slot's values past the limit."""
+        # Adding zero turns -0.0, which would count as a value of its own, into 0.0.
+        elements = F.array(*(F.get(FEATURES, slot) + 0.0 for slot in range(size)))
+        vector = array_to_vector(elements).alias(FEATURES, metadata=slot_metadata(size, {}))
+        vectors = rows.select(vector)
+        if vectors.isEmpty():
+            return cls(size, {slot: [] for slot in range(size)}, on_unseen)
         indexer = VectorIndexer(
             inputCol=FEATURES, outputCol=INDEXED_FEATURES, maxCategories=max_categories
-        ).fit(rows)
+        ).fit(vectors)
         # The output column's metadata holds all values; categoryMaps would fetch them one by one.
-        slots = indexer.transform(rows).schema[INDEXED_FEATURES].metadata["ml_attr"]["attrs"]
+        slots = indexer.transform(vectors).schema[INDEXED_FEATURES].metadata["ml_attr"]["attrs"]
         categorical = slots.get("nominal", []) + slots.get("binary", [])
-        levels = dict(sorted((slot["idx"], _in_index_order(slot["vals"])) for slot in categorical))
-        indexer.set(indexer.handleInvalid, OnUnseen(on_unseen).value)
-        return cls(indexer, levels)
+        levels = sorted((slot["idx"], _in_index_order(slot["vals"])) for slot in categorical)
+        return cls(size, dict(levels), on_unseen)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "SlotIndex":
-        """Read a saved index."""
-        levels = dict(read_json(spark, f"{folder}/levels.json"))
-        return cls(VectorIndexerModel.load(f"{folder}/indexer"), levels)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the index into a new folder."""
-        self.indexer.save(f"{folder}/indexer")
-        write_json(spark, f"{folder}/levels.json", list(self.levels.items()))
-
-    def has_unseen(self) -> Column:
-        """Whether a row's ``indexed_features`` hold the index that ``KEEP`` gives unseen values."""
-        indexed = vector_to_array(F.col(INDEXED_FEATURES))
-        found = F.lit(False)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        elements = [F.get(FEATURES, slot) for slot in range(self.size)]
+        positions, has_unseen = {}, F.lit(False)
         for slot, values in self.levels.items():
-            found |= indexed[slot] == len(values)
-        return found
+            name = f"_position_{slot}"
+            positions[name] = F.array_position(constant_array(values, "double"), elements[slot])
+            position = F.col(name)
+            unseen = self._unseen_index(slot, elements[slot])
+            elements[slot] = F.when(position > 0, position - 1.0).otherwise(unseen)
+            has_unseen |= position == 0
+        indexed = (
+            dataset.withColumns(positions)
+            .withColumns({INDEXED_FEATURES: F.array(*elements), HAS_UNSEEN: has_unseen})
+            .drop(*positions)
+        )
+        return indexed.where(~F.col(HAS_UNSEEN)) if self.on_unseen is OnUnseen.SKIP else indexed
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.indexer.transform(dataset)
+    def _unseen_index(self, slot: int, value: Column) -> Column | int | None:
+        if self.on_unseen is OnUnseen.ERROR:
+            return F.raise_error(F.format_string(f"Slot {slot} has no index for %s", value))
+        return len(self.levels[slot]) if self.on_unseen is OnUnseen.KEEP else None
 
 
 def _in_index_order(values: list[str]) -> list[float]:
-    return sorted(map(float, values), key=lambda value: (value != 0, value))
+    numbers = map(float, values)
+    return sorted(numbers, key=lambda number: (math.isnan(number), number != 0, number))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcast.operators.cardinality import category_cells
-from fieldcast.operators.lookup import LookupTable, fits_in_memory, total_bytes
+from fieldcast.operators.lookup import LOOKUP_KEY, LookupTable, fits_in_memory, total_bytes
 from fieldcast.operators.ranking import with_preceding_total
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.workspace import materialize
@@ -91,7 +91,7 @@ class Vocabulary:
     @property
     def is_small(self) -> bool:
         """Whether all entries together are small enough to be broadcast."""
-        return fits_in_memory(self.entries, sum(self.size_bytes.values()))
+        return fits_in_memory(self.entries.sparkSession, sum(self.size_bytes.values()))
 
     def index(
         self,
@@ -104,25 +104,27 @@ class Vocabulary:
         A null or unseen value fails the job (``ERROR``), drops its row (``SKIP``), gets the index
         after the last (``KEEP``), or gets a null index (``NULL``).
         """
-        on_unseen = OnUnseen(on_unseen)
-        for column, size in self.sizes.items():
-            name = output(column)
-            rows = self._attach_index(rows.drop(name), column, name)
-            if on_unseen is OnUnseen.ERROR:
-                rows = rows.withColumn(name, F.coalesce(name, F.raise_error(_refusal(column))))
-            elif on_unseen is OnUnseen.SKIP:
-                rows = rows.where(F.col(name).isNotNull())
-            elif on_unseen is OnUnseen.KEEP:
-                rows = rows.withColumn(name, F.coalesce(name, F.lit(size)))
-        return rows
+        on_unseen, names = OnUnseen(on_unseen), {c: output(c) for c in self.columns}
+        rows = rows.drop(*names.values())
+        for column, name in names.items():
+            rows = self._indices(column, name).attach(rows, F.col(column).cast("string"))
+        if on_unseen is OnUnseen.NULL:
+            return rows
+        if on_unseen is OnUnseen.SKIP:
+            return rows.dropna(subset=list(names.values()))
+
+        def unseen(column: str) -> Column:
+            keeps = on_unseen is OnUnseen.KEEP
+            return F.lit(self.sizes[column]) if keeps else F.raise_error(_refusal(column))
+
+        return rows.withColumns({name: F.coalesce(name, unseen(c)) for c, name in names.items()})
 
     def unknown(self, cells: DataFrame) -> DataFrame:
         """The rows whose ``column_name`` and ``category`` are not in the vocabulary."""
         entry = F.struct(*ENTRY_KEY)
-        known = self.entries.select(entry.alias("_entry"), F.lit(True).alias("_known"))
-        table = LookupTable(known, "_entry", sum(self.size_bytes.values()))
-        marked = table.attach(cells.withColumn("_entry", entry))
-        return marked.where(F.col("_known").isNull()).drop("_entry", "_known")
+        known = self.entries.select(entry.alias(LOOKUP_KEY), F.lit(True).alias("_known"))
+        marked = LookupTable(known, sum(self.size_bytes.values())).attach(cells, entry)
+        return marked.where(F.isnull("_known")).drop("_known")
 
     def extended(self, rows: DataFrame) -> "Vocabulary":
         """Count further rows in. Known values keep their index; new ones take the next free ones."""
@@ -156,13 +158,10 @@ class Vocabulary:
             sizes[column], size_bytes[column] = values, taken
         return cls(stored, sizes, size_bytes)
 
-    def _attach_index(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        indices = self.entries.where(F.col("column_name") == column).select(
-            F.col("category").alias("_category"), F.col("category_index").alias(name)
-        )
-        keyed = rows.withColumn("_category", F.col(column).cast("string"))
-        table = LookupTable(indices, "_category", self.size_bytes[column])
-        return table.attach(keyed).drop("_category")
+    def _indices(self, column: str, name: str) -> LookupTable:
+        own = self.entries.where(F.col("column_name") == column)
+        indices = own.select("category", "category_index").toDF(LOOKUP_KEY, name)
+        return LookupTable(indices, self.size_bytes[column])
 
 
 class CategoryIndexer(Estimator):

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.functions.evaluation import constant_array, once_per_row
 from fieldcast.functions.numbers import finite_or_null, parse_number
 from fieldcast.sources.tables import LINE_COLUMNS
 from fieldcast.sources.text_lines import first_line, first_line_of_each_file
@@ -53,7 +54,7 @@ class ExportLayout:
 def header_schemas(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """One row per file and piece of its first line, typed by position and held to the header."""
     field_no, name = F.col("field_no"), F.col("column_name")
-    declared_type = F.get(F.lit(list(layout.fields.values())), field_no)
+    declared_type = F.get(constant_array(layout.fields.values(), "string"), field_no)
     header_name = F.get(_split(F.lit(layout.header)), field_no)
     return (
         first_line_of_each_file(lines)
@@ -97,7 +98,7 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     return (
         _with_pieces(lines)
         .withColumns(values)
-        .withColumn("bad_field", _once(F.when(~is_header & has_width, F.coalesce(*faults))))
+        .withColumn("bad_field", once_per_row(F.when(~is_header & has_width, F.coalesce(*faults))))
         .withColumns(
             {"verdict": verdict, "field_count": F.size(pieces), "bad_text": F.get(pieces, bad_field)}
         )
@@ -138,13 +139,4 @@ def _split(text: Column | str) -> Column:
 
 
 def _with_pieces(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_pieces", _once(_split("line_text")))
-
-
-def _once(value: Column) -> Column:
-    """The value as a one-row generator.
-
-    A filter on an ordinary column is pushed below it and computes the column again at every
-    mention. A filter cannot pass a generator, so each line is split and read only once.
-    """
-    return F.explode(F.array(value))
+    return lines.withColumn("_pieces", once_per_row(_split("line_text")))

@@ -38,7 +38,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         LookupTable.measured(shifts, "block")
-        .attach(lines)
+        .attach(lines, F.col("block"))
         .select(
             (F.col("counter") + F.col("to_line_id")).alias("line_id"),
             F.col("block.file_path").alias("file_name"),
