@@ -50,6 +50,11 @@ def slot_metadata(size: int, arities: Mapping[int, int]) -> dict:
     return {"ml_attr": {"num_attrs": size, **({"attrs": {"nominal": nominal}} if nominal else {})}}
 
 
+def class_metadata(classes: int) -> dict:
+    """Column metadata that tells ``pyspark.ml`` how many classes a label has."""
+    return {"ml_attr": {"type": "nominal", "num_vals": classes}}
+
+
 def vector_to_text(vector: Column) -> Column:
     """``[1.0,0.0,3.0]`` for a dense vector or an array, ``(3,[0,2],[1.0,3.0])`` for a sparse one.
 

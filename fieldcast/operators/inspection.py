@@ -1,7 +1,5 @@
 """Reading trained trees in terms of the input columns and their category names."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +24,10 @@ NODE_KEY = ["tree_id", "node_id"]
 
 def column_importances(model: TreeModel) -> dict[str, float]:
     """Each input column's share of the impurity decrease, its one-hot slots added together."""
-    widths = model.encoder.widths
     if not model.trees:
-        return dict.fromkeys(widths, 0.0)
+        return dict.fromkeys(model.encoder.slots, 0.0)
     by_slot = model.trees.featureImportances.toArray()
-    starts = _first_slots(model.encoder)
-    return {c: float(by_slot[starts[c] : starts[c] + width].sum()) for c, width in widths.items()}
+    return {column: float(by_slot[slots].sum()) for column, slots in model.encoder.slots.items()}
 
 
 def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
@@ -63,11 +59,6 @@ def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
     )
 
 
-def _first_slots(encoder: FeatureEncoder) -> dict[str, int]:
-    widths = encoder.widths
-    return dict(zip(widths, accumulate(widths.values(), initial=0), strict=False))
-
-
 def _flatten(saved: DataFrame) -> DataFrame:
     node, split = F.col("nodeData"), F.col("nodeData.split")
     splits, cut = node["leftChild"] >= 0, split["leftCategoriesOrThreshold"]
@@ -91,11 +82,11 @@ def _with_split_names(nodes: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """Replace slots by column names, and category indices by the categories."""
     slot = F.col("slot")
     column_name, hot_level = F.lit(None).cast("string"), F.lit(None).cast("int")
-    for column, first in _first_slots(encoder).items():
-        is_own = slot.between(first, first + encoder.widths[column] - 1)
+    for column, own in encoder.slots.items():
+        is_own = slot.between(own.start, own.stop - 1)
         column_name = F.when(is_own, column).otherwise(column_name)
         if encoder.encoding is Encoding.ONE_HOT and column in encoder.roles.categories:
-            hot_level = F.when(is_own, slot - first).otherwise(hot_level)
+            hot_level = F.when(is_own, slot - own.start).otherwise(hot_level)
     nodes = nodes.withColumns({"column_name": column_name, "hot_level": hot_level})
 
     is_hot = F.col("hot_level").isNotNull()

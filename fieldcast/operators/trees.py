@@ -15,8 +15,9 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.functions.vectors import class_metadata
 from fieldcast.operators.classes import ClassIndex
-from fieldcast.operators.encoding import FeatureEncoder, nominal_metadata
+from fieldcast.operators.encoding import FeatureEncoder
 from fieldcast.operators.slot_index import FEATURES
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.workspace import materialize
@@ -202,7 +203,7 @@ def _target(label: str, classes: ClassIndex | None) -> Column:
     if not classes:
         return F.col(label).cast("double").alias("_label")
     # Declaring the classes spares Spark a scan and keeps one that a fold happens to lack.
-    metadata = nominal_metadata(max(len(classes.names), 2))
+    metadata = class_metadata(max(len(classes.names), 2))
     return classes.index_of(F.col(label)).cast("double").alias("_label", metadata=metadata)
 
 

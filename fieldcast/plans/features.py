@@ -1,24 +1,22 @@
 """Queries that show the feature vectors which the models are trained on."""
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numbers import finite_or_null
-from fieldcast.functions.vectors import nonzero_elements
 from fieldcast.jobs.durations import JOB_ROLES
 from fieldcast.jobs.failures import LIVE_ROLES
 from fieldcast.jobs.forecasts import with_whole_days
 from fieldcast.operators.chains import apply_checked, fitted_index_chain
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories, fill_missing
-from fieldcast.operators.encoding import UNSEEN_VALUES, Encoding, FeatureEncoder, assembler
+from fieldcast.operators.encoding import UNSEEN_VALUES, Assembler, Encoding, FeatureEncoder
 from fieldcast.operators.horizon import (
     FAILURE_CLASS,
     SENSOR_NUMBERS,
     SENSOR_ROLES,
     labelled_readings,
 )
-from fieldcast.operators.slot_index import FEATURES, INDEXED_FEATURES, SlotIndex
+from fieldcast.operators.slot_index import FEATURES, HAS_UNSEEN, INDEXED_FEATURES, SlotIndex
 from fieldcast.operators.trees import LABEL
 from fieldcast.operators.vocabulary import OnUnseen
 from fieldcast.sources.tables import read_table, report_table
@@ -28,13 +26,13 @@ from fieldcast.workspace import new_folder
 def indexed_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree regressors' input: five category indices and four numbers, with the whole days."""
     encoded = _encoded_jobs(spark, data_dir, Encoding.INDEXED)
-    return encoded.select("record_id", LABEL, _as_array(FEATURES))
+    return encoded.select("record_id", LABEL, FEATURES)
 
 
 def one_hot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted trees' sparse input: five one-hot blocks and four numbers, with the whole days."""
     encoded = _encoded_jobs(spark, data_dir, Encoding.ONE_HOT)
-    return encoded.select("record_id", LABEL, *nonzero_elements(F.col(FEATURES)))
+    return encoded.select("record_id", LABEL, f"{FEATURES}.*")
 
 
 def saved_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +40,8 @@ def saved_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     roles = ColumnRoles(JOB_ROLES.categories, JOB_ROLES.categories)
     past, folder = read_table(spark, data_dir, "tool_jobs"), new_folder(spark, "encoder")
     FeatureEncoder.fit(past, roles, Encoding.ONE_HOT).save(folder)
-    encoded = FeatureEncoder.load(spark, folder).transform(read_table(spark, data_dir, "new_jobs"))
-    vector_size, slots, _ = nonzero_elements(F.col(FEATURES))
-    return encoded.select("record_id", vector_size, slots, UNSEEN_VALUES)
+    encoded = FeatureEncoder.load(spark, folder).encode(read_table(spark, data_dir, "new_jobs"))
+    return encoded.select("record_id", f"{FEATURES}.*", UNSEEN_VALUES).drop("slot_values")
 
 
 def union_vocabulary_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,23 +58,23 @@ def union_vocabulary_features_job(spark: SparkSession, data_dir: str) -> DataFra
     )
     chain = fitted_index_chain(past.unionByName(new), roles, max_categories=2)
     encoded = apply_checked(chain, chain.fit(past), new)
-    return encoded.select("record_id", _as_array(FEATURES), _as_array(INDEXED_FEATURES))
+    return encoded.select("record_id", FEATURES, INDEXED_FEATURES)
 
 
 def failure_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure classifier's sparse input: five numbers, then site, mode and component."""
     labelled = labelled_readings(read_table(spark, data_dir, "sensor_readings"))
-    encoded = FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.ONE_HOT).transform(labelled)
-    return encoded.select("reading_id", FAILURE_CLASS, *nonzero_elements(F.col(FEATURES)))
+    encoded = FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.ONE_HOT).encode(labelled)
+    return encoded.select("reading_id", FAILURE_CLASS, f"{FEATURES}.*")
 
 
 def failure_vector_index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure classifier's input with every slot that has few values turned into an index."""
     labelled = labelled_readings(read_table(spark, data_dir, "sensor_readings"))
     encoder = FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.VECTOR_INDEX)
-    return encoder.transform(labelled).select(
+    return encoder.encode(labelled).select(
         "reading_id",
-        _as_array(FEATURES).alias(INDEXED_FEATURES),
+        F.col(FEATURES).alias(INDEXED_FEATURES),
         F.lit(sorted(encoder.arities)).cast("array<int>").alias("categorical_slots"),
     )
 
@@ -87,7 +84,7 @@ def vector_slot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = read_table(spark, data_dir, "sensor_readings").select(
         *(F.zeroifnull(finite_or_null(F.col(column))).alias(column) for column in SENSOR_NUMBERS)
     )
-    levels = SlotIndex.fit(assembler(SENSOR_NUMBERS).transform(numbers)).levels
+    levels = SlotIndex.fit(Assembler(SENSOR_NUMBERS).transform(numbers), len(SENSOR_NUMBERS)).levels
     return report_table(
         spark,
         [
@@ -112,17 +109,13 @@ def vector_index_unseen_values(
         fill_missing(read_table(spark, data_dir, table), roles).select("reading_id", *roles.features)
         for table in ("sensor_readings", "live_readings")
     )
-    vector = assembler(roles.features)
-    slots = SlotIndex.fit(vector.transform(history), on_unseen=on_unseen)
+    vector = Assembler(roles.features)
+    slots = SlotIndex.fit(vector.transform(history), len(roles.features), on_unseen=on_unseen)
     return slots.transform(vector.transform(live.distinct())).select(
-        "reading_id", _as_array(INDEXED_FEATURES), slots.has_unseen().alias("has_unseen")
+        "reading_id", INDEXED_FEATURES, HAS_UNSEEN
     )
 
 
 def _encoded_jobs(spark: SparkSession, data_dir: str, encoding: Encoding) -> DataFrame:
     jobs = with_whole_days(read_table(spark, data_dir, "tool_jobs"))
-    return FeatureEncoder.fit(jobs, JOB_ROLES, encoding).transform(jobs)
-
-
-def _as_array(vector: str) -> Column:
-    return vector_to_array(F.col(vector)).alias(vector)
+    return FeatureEncoder.fit(jobs, JOB_ROLES, encoding).encode(jobs)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.jobs.export_load import load_exports, load_exports_strictly
 from fieldcast.operators.cleaning import fill_missing
-from fieldcast.operators.encoding import assembler
+from fieldcast.operators.encoding import Assembler
 from fieldcast.operators.horizon import SENSOR_ROLES
 from fieldcast.operators.slot_index import FEATURES
 from fieldcast.sources import delimited, quoted_csv
@@ -63,7 +63,7 @@ def jobs_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each reading's numeric vector as one CSV field, and restore it from the files."""
     readings = fill_missing(read_table(spark, data_dir, "sensor_readings"), SENSOR_ROLES)
-    vectors = assembler(SENSOR_ROLES.numbers).transform(readings)
+    vectors = Assembler(SENSOR_ROLES.numbers).transform(readings)
     return _through_csv(vectors.select("reading_id", "sub_component", FEATURES), "features-csv")
 
 
