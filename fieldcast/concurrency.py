@@ -1,18 +1,18 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping all cores busy when one job, or one small file, would leave some idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 10
 ) -> list[Result]:
     """Apply ``work`` to the items, a few at a time, and return the results in order.
 
@@ -26,3 +26,12 @@ def map_concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the rows by their unique key if they are in fewer partitions than there are cores.
+
+    Worth it before work that costs far more per row than reading. Large inputs pass unchanged.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows

@@ -12,11 +12,12 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, IS_TEST, LABEL, PREDICTION, UNSEEN_VALUES
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.errors import relative_error
 from fieldcast.functions.numbers import truncate
 from fieldcast.operators.cleaning import ColumnRoles
-from fieldcast.operators.encoding import UNSEEN_VALUES, Encoding, FeatureEncoder
+from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.linear import (
     DEFAULT_DESCENT,
     Descent,
@@ -24,16 +25,9 @@ from fieldcast.operators.linear import (
     Moments,
     fit_by_descent,
 )
-from fieldcast.operators.slot_index import FEATURES
-from fieldcast.operators.splitting import IS_TEST, with_holdout
-from fieldcast.operators.trees import (
-    LABEL,
-    PREDICTION,
-    TrainingSet,
-    TreeModel,
-    boosted_trees,
-    regression_forest,
-)
+from fieldcast.operators.splitting import with_holdout
+from fieldcast.operators.training import TrainingSet, boosted_trees, regression_forest
+from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import Vocabulary
 from fieldcast.sources import delimited
 from fieldcast.sources.delimited import ExportLayout
@@ -128,7 +122,7 @@ def run_boosting_job(
         trees = boosted_trees(max_bins=BOOSTING_BINS[encoding], seed=seed)
         return _fit_trees(f"{encoding} boosted trees", records, encoder, trees)
 
-    results = map_concurrently(spark, boost, BOOSTING_BINS, len(BOOSTING_BINS))
+    results = map_concurrently(spark, boost, BOOSTING_BINS)
     return dict(zip(BOOSTING_BINS, results, strict=True))
 
 
@@ -153,9 +147,9 @@ def _read_records(
 def _fit_trees(
     name: str, records: _Records, encoder: FeatureEncoder, estimator: Estimator
 ) -> DurationResult:
-    training = records.rows.where(~F.col(IS_TEST))
-    model = TrainingSet.build(training, encoder, key="line_id", label=LABEL).fit(estimator)
-    return _measured(name, model, model.score(records.rows), records, relative_to=PREDICTION)
+    encoded = TrainingSet.build(records.rows, encoder, key="line_id", label=LABEL, keep=[IS_TEST])
+    model = encoded.where(~F.col(IS_TEST)).fit(estimator)
+    return _measured(name, model, model.predict(encoded.points), records, relative_to=PREDICTION)
 
 
 def _measured(

@@ -2,12 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, IS_TEST, PREDICTED_CLASS
+from fieldcast.concurrency import on_all_cores
 from fieldcast.operators.class_metrics import MEASURES, accuracy
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles, fill_missing
@@ -20,14 +22,10 @@ from fieldcast.operators.horizon import (
     FailureRule,
     labelled_readings,
 )
-from fieldcast.operators.slot_index import FEATURES, MAX_CATEGORIES
-from fieldcast.operators.splitting import IS_TEST, with_holdout
-from fieldcast.operators.trees import (
-    PREDICTED_CLASS,
-    TrainingSet,
-    TreeModel,
-    classification_forest,
-)
+from fieldcast.operators.slot_index import MAX_CATEGORIES
+from fieldcast.operators.splitting import with_holdout
+from fieldcast.operators.training import TrainingSet, classification_forest
+from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, ForestSize, cross_validate
 from fieldcast.operators.vocabulary import count_categories
 from fieldcast.sources.csv_export import write_csv
@@ -132,22 +130,20 @@ class FailureJob:
         """
         _check_measure(measure)
         forest = self._forest()
-        kept, training = self._prepare(spark)
+        kept = self._encoded_readings(spark)
+        training = kept.where(~F.col(IS_TEST))
         journal = f"{self.output}/search"
         search = cross_validate(training, forest, grid, seed=self.seed, journal=journal)
         best = search.best(measure)
-        model = training.fit(forest(*best))
-        scored = model.score(kept)
-        test_error = self._publish(model, scored, single_file=False)
-        return FailureResult(model, scored, test_error, best, search.means(measure)[best])
+        result = self._publish(training.fit(forest(*best)), kept, single_file=False)
+        return replace(result, size=best, cv_score=search.means(measure)[best])
 
     def run_untuned(self, spark: SparkSession, *, single_file: bool = True) -> FailureResult:
         """Train one forest and write its results, the predictions by default as a single file."""
         forest = self._forest()
-        kept, training = self._prepare(spark)
-        model = training.fit(forest(*UNTUNED_SIZE))
-        scored = model.score(kept)
-        return FailureResult(model, scored, self._publish(model, scored, single_file=single_file))
+        kept = self._encoded_readings(spark)
+        model = kept.where(~F.col(IS_TEST)).fit(forest(*UNTUNED_SIZE))
+        return self._publish(model, kept, single_file=single_file)
 
     def _forest(self) -> partial:
         return partial(classification_forest, max_bins=FOREST_BINS[self.encoding], seed=self.seed)
@@ -159,20 +155,22 @@ class FailureJob:
             readings, key = read_records(spark, self.source, SENSOR_FIELDS), "line_id"
         return fill_missing(labelled_readings(readings, self.rule), self.roles), key
 
-    def _prepare(self, spark: SparkSession) -> tuple[DataFrame, TrainingSet]:
-        """All kept readings, and the training ones encoded with indices fitted on all of them."""
+    def _encoded_readings(self, spark: SparkSession) -> TrainingSet:
+        """Training and test readings, encoded with indices that are fitted on them all."""
         kept, key = self._kept_readings(spark)
         kept = materialize(with_holdout(kept, key, SPLIT_WEIGHTS, self.seed))
-        training = TrainingSet.build(
-            kept.where(~F.col(IS_TEST)),
+        return TrainingSet.build(
+            kept,
             FeatureEncoder.fit(kept, self.roles, self.encoding),
             key=key,
             label=FAILURE_CLASS,
             classes=ClassIndex.fit(kept, FAILURE_CLASS),
+            keep=kept.columns,
         )
-        return kept, training
 
-    def _publish(self, model: TreeModel, scored: DataFrame, *, single_file: bool) -> float | None:
+    def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
+        scored = materialize(model.predict(kept.points))
+
         def write(folder: str) -> None:
             test = scored.where(F.col(IS_TEST)).drop(IS_TEST)
             write_csv(test, f"{folder}/predictions", single_file=single_file)
@@ -180,7 +178,7 @@ class FailureJob:
 
         folder = VersionedFolder(scored.sparkSession, self.output).publish(write)
         logger.info("Wrote the forest and its test predictions to %s", folder)
-        return _report(model, scored)
+        return _measured(model, scored)
 
 
 def store_training_table(
@@ -213,8 +211,7 @@ def run_leak_free_job(
     """Measure the live forest honestly: test rows shape neither its trees nor its vocabularies."""
     kept = with_holdout(labelled_readings(readings, rule), "reading_id", SPLIT_WEIGHTS, seed)
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
-    scored = model.score(kept)
-    return FailureResult(model, scored, _report(model, scored))
+    return _measured(model, model.score(on_all_cores(kept, "reading_id")))
 
 
 def search_scores(
@@ -257,10 +254,10 @@ def _check_measure(measure: str) -> None:
         raise ValueError(f"Cannot tune by {measure!r}; choose one of {', '.join(MEASURES)}.")
 
 
-def _report(model: TreeModel, scored: DataFrame) -> float | None:
-    """Log what was trained and how well it does on the test rows, and return the test error."""
+def _measured(model: TreeModel, scored: DataFrame) -> FailureResult:
+    """Measure the model on the test rows, and log what was trained and how well it does."""
     right = accuracy(FAILURE_CLASS, PREDICTED_CLASS)
     test_accuracy, test_error = scored.where(F.col(IS_TEST)).agg(right, 1 - right).first()
     logger.info("Forest: %s", model.summary())
     logger.info("Test accuracy: %s, test error: %s", test_accuracy, test_error)
-    return test_error
+    return FailureResult(model, scored, test_error)

@@ -9,22 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import LABEL, PREDICTION
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.errors import mean_percentage_error, root_mean_squared_error
 from fieldcast.functions.numbers import truncate
 from fieldcast.jobs.durations import BOOSTING_BINS, JOB_ROLES, SPLIT_WEIGHTS, TOOL_DAYS
 from fieldcast.operators.cleaning import finite_rows
-from fieldcast.operators.encoding import UNSEEN_VALUES, Encoding, FeatureEncoder
+from fieldcast.operators.encoding import Encoding, FeatureEncoder, has_unseen
 from fieldcast.operators.linear import LinearModel, Moments, fit_least_squares
-from fieldcast.operators.splitting import random_split
-from fieldcast.operators.trees import (
-    LABEL,
-    PREDICTION,
-    TrainingSet,
-    TreeModel,
-    boosted_trees,
-    regression_forest,
-)
+from fieldcast.operators.splitting import is_held_out
+from fieldcast.operators.training import TrainingSet, boosted_trees, regression_forest
+from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import RMSE, cross_validate
 from fieldcast.operators.upsert import latest_by_key, upsert
 from fieldcast.sources.tables import report_table
@@ -53,11 +48,8 @@ def train_forest(jobs: DataFrame, seed: int = 0) -> TreeModel:
 
 def forecast_with_trees(model: TreeModel, jobs: DataFrame) -> DataFrame:
     """``predicted_days`` of each job with finite numbers, and whether a category was unseen."""
-    return model.score(finite_rows(jobs, JOB_ROLES.numbers)).select(
-        "record_id",
-        (F.col(UNSEEN_VALUES) > 0).alias("has_unseen"),
-        F.col(PREDICTION).alias("predicted_days"),
-    )
+    scored = model.score(finite_rows(jobs, JOB_ROLES.numbers))
+    return scored.select("record_id", has_unseen(), F.col(PREDICTION).alias("predicted_days"))
 
 
 def upsert_forecasts(
@@ -91,21 +83,20 @@ def tune_forest(jobs: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
 
 def errors_by_round(jobs: DataFrame, rounds: int = 10, seed: int = 0) -> DataFrame:
     """Training and test error of the first 1, 2, ... boosted trees, from one fit."""
-    used = with_whole_days(jobs)
-    encoder = FeatureEncoder.fit(used, JOB_ROLES, Encoding.INDEXED)
-    parts = random_split(used, "record_id", SPLIT_WEIGHTS, seed)
-    training, test = (_training_set(part, encoder) for part in parts)
+    used = _training_set(with_whole_days(jobs))
+    held_out = is_held_out("record_id", SPLIT_WEIGHTS, seed)
+    training, test = used.where(~held_out), used.where(held_out)
     model = training.fit(boosted_trees(rounds, max_bins=BOOSTING_BINS[Encoding.INDEXED], seed=seed))
 
     def errors(part: TrainingSet) -> list[float | None]:
-        if not (model.trees and part.size):
+        if not (model.groves and part.size):
             return [None] * rounds
-        return model.trees.evaluateEachIteration(part.points, "squared")
+        return model.groves[0].evaluateEachIteration(part.points, "squared")
 
     both = enumerate(zip(errors(training), errors(test), strict=True), start=1)
     return report_table(
         jobs.sparkSession,
-        [(trees, training.size + test.size, test.size, *mse) for trees, mse in both],
+        [(trees, used.size, test.size, *mse) for trees, mse in both],
         "rounds int, used_rows bigint, test_rows bigint, train_mse double, test_mse double",
     )
 

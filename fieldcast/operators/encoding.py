@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES, UNSEEN_VALUES
 from fieldcast.functions.vectors import (
     dense_vector,
     slot_metadata,
@@ -17,18 +18,10 @@ from fieldcast.functions.vectors import (
     sparse_vector,
 )
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories
-from fieldcast.operators.slot_index import (
-    FEATURES,
-    HAS_UNSEEN,
-    INDEXED_FEATURES,
-    MAX_CATEGORIES,
-    SlotIndex,
-)
+from fieldcast.operators.slot_index import MAX_CATEGORIES, SlotIndex
 from fieldcast.operators.vocabulary import OnUnseen, Vocabulary
 from fieldcast.sources.files import read_json, write_json
 
-UNSEEN_VALUES = "unseen_values"
-
 
 class Encoding(StrEnum):
     """How categories enter the vector.

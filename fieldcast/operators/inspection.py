@@ -1,10 +1,11 @@
 """Reading trained trees in terms of the input columns and their category names."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
-from fieldcast.operators.trees import TreeModel
+from fieldcast.operators.trees import TreeModel, grove_folder
 from fieldcast.sources.tables import report_table
 from fieldcast.workspace import materialize
 
@@ -24,9 +25,10 @@ NODE_KEY = ["tree_id", "node_id"]
 
 def column_importances(model: TreeModel) -> dict[str, float]:
     """Each input column's share of the impurity decrease, its one-hot slots added together."""
-    if not model.trees:
-        return dict.fromkeys(model.encoder.slots, 0.0)
-    by_slot = model.trees.featureImportances.toArray()
+    by_slot = np.zeros(model.encoder.size)
+    for grove, share in zip(model.groves, model.shares, strict=True):
+        by_slot += share * grove.featureImportances.toArray()
+    by_slot /= by_slot.sum() or 1.0
     return {column: float(by_slot[slots].sum()) for column, slots in model.encoder.slots.items()}
 
 
@@ -38,15 +40,16 @@ def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
     ``rule`` says the same in words, and ``path`` lists the conditions from the root to the node.
     """
     model = TreeModel.load(spark, model_folder)
-    if model.trees:
-        saved = spark.read.schema(SAVED_NODES).parquet(f"{model_folder}/trees/data")
-    else:
-        saved = spark.createDataFrame([], SAVED_NODES)
+    saved, trees_before = spark.createDataFrame([], SAVED_NODES), 0
+    for number, grove in enumerate(model.groves):
+        own = spark.read.schema(SAVED_NODES).parquet(f"{grove_folder(model_folder, number)}/data")
+        saved = saved.union(own.withColumn("treeID", F.col("treeID") + trees_before))
+        trees_before += grove.getNumTrees
     nodes = materialize(_with_rules(_with_split_names(_flatten(saved), model.encoder)))
     outcome = F.col("prediction")
     if model.classes:
         outcome = model.classes.name_of(outcome).alias("predicted_class")
-    max_depth = model.trees.getMaxDepth() if model.trees else 0
+    max_depth = max((grove.getMaxDepth() for grove in model.groves), default=0)
     return _with_paths(nodes, max_depth).select(
         *NODE_KEY,
         "parent_id",

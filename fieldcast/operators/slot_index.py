@@ -9,11 +9,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES
 from fieldcast.functions.evaluation import constant_array
 from fieldcast.functions.vectors import slot_metadata
 from fieldcast.operators.vocabulary import OnUnseen
 
-FEATURES, INDEXED_FEATURES, HAS_UNSEEN = "features", "indexed_features", "has_unseen"
 # The most distinct values that a slot may have and still be a category.
 MAX_CATEGORIES = 1550
 

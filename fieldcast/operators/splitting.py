@@ -10,10 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import IS_TEST
 from fieldcast.functions.hashing import md5_bucket, uniform_draw
 
-IS_TEST = "is_test"
-
 
 def random_split(
     rows: DataFrame, key: str, weights: Sequence[float], seed: int = 0
@@ -23,9 +22,14 @@ def random_split(
     return [rows.where(part == number) for number in range(len(weights))]
 
 
+def is_held_out(key: str, weights: Sequence[float], seed: int = 0) -> Column:
+    """Whether :func:`random_split` puts a row into the last part."""
+    return _part(key, weights, seed, "split") == len(weights) - 1
+
+
 def with_holdout(rows: DataFrame, key: str, weights: Sequence[float], seed: int = 0) -> DataFrame:
-    """Add ``is_test``: whether :func:`random_split` puts the row into the last part."""
-    return rows.withColumn(IS_TEST, _part(key, weights, seed, "split") == len(weights) - 1)
+    """Mark the held-out rows with ``is_test``, so that both sides stay in one table."""
+    return rows.withColumn(IS_TEST, is_held_out(key, weights, seed))
 
 
 def fold_number(key: str, folds: int, seed: int = 0) -> Column:

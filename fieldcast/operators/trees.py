@@ -1,127 +1,92 @@
-"""Training, applying and saving Spark's forests and boosted trees together with their encoder."""
+"""Trained forests and boosted trees, applied and saved together with their encoder."""
 
-import math
-from dataclasses import dataclass, replace
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.functions.vectors import class_metadata
+from fieldcast.columns import PREDICTED_CLASS, PREDICTION, PROBABILITY
+from fieldcast.concurrency import map_concurrently
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.encoding import FeatureEncoder
-from fieldcast.operators.slot_index import FEATURES
 from fieldcast.sources.files import read_json, write_json
-from fieldcast.workspace import materialize
-
-KEY, LABEL = "key", "label"
-PREDICTION, PREDICTED_CLASS, PROBABILITY = "prediction", "predicted_class", "probability"
 
 MODEL_TYPES = {
     kind.__name__: kind
     for kind in (RandomForestClassificationModel, RandomForestRegressionModel, GBTRegressionModel)
 }
 
-# While training, Spark holds four bytes per slot and row, plus up to about this much per row for
-# object headers and a hundred trees' sample counts. Partitions are sized for that form.
-TRAINING_ROW_OVERHEAD_BYTES = 900
-TRAINING_PARTITION_BYTES = 256 * 2**20
-# Every partition sends a histogram per node, so small ones cost more than they save.
-MIN_PARTITION_ROWS = 2000
-MAX_CONCURRENT_FITS = 4
-
-
-def regression_forest(
-    num_trees: int = 10, max_depth: int = 5, *, max_bins: int = 120, seed: int = 0
-) -> RandomForestRegressor:
-    """A forest that splits by variance, choosing among a random third of the features."""
-    return RandomForestRegressor(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity="variance",
-        featureSubsetStrategy="auto",
-        seed=seed,
-        cacheNodeIds=True,
-    )
-
-
-def boosted_trees(rounds: int = 3, *, max_bins: int = 32, seed: int = 0) -> GBTRegressor:
-    """Trees of depth 3 boosted on squared loss: the first at full weight, the rest at a tenth."""
-    return GBTRegressor(
-        maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="squared", maxBins=max_bins, seed=seed
-    )
-
-
-def classification_forest(
-    num_trees: int = 100, max_depth: int = 5, *, max_bins: int = 32, seed: int = 0
-) -> RandomForestClassifier:
-    """A forest that splits by Gini impurity, choosing among the square root of the features."""
-    return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=True
-    )
-
 
 @dataclass(frozen=True)
 class TreeModel:
     """Trained trees with all that is needed to score plain rows.
 
-    ``classes`` is set for a classifier. ``trees`` is None if there were no rows to train on; such
-    a model predicts null.
+    ``groves`` are the ``pyspark.ml`` models that hold the trees: one, or several for a forest
+    that was grown in parts, whose trees all vote alike. A model that had no rows to train on has
+    none and predicts null. ``classes`` is set for a classifier.
     """
 
     encoder: FeatureEncoder
-    trees: Model | None
+    groves: Sequence[Model]
     classes: ClassIndex | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         """Read a saved model."""
         about = read_json(spark, f"{folder}/model.json")
+        kinds = [MODEL_TYPES[name] for name in about["groves"]]
         return cls(
             FeatureEncoder.load(spark, f"{folder}/encoder"),
-            MODEL_TYPES[about["type"]].load(f"{folder}/trees") if about["type"] else None,
+            [kind.load(grove_folder(folder, number)) for number, kind in enumerate(kinds)],
             None if about["classes"] is None else ClassIndex(tuple(about["classes"])),
         )
 
     def save(self, folder: str) -> None:
         """Write encoder, classes and trees into a new folder."""
-        self.encoder.save(f"{folder}/encoder")
-        if self.trees:
-            self.trees.save(f"{folder}/trees")
+        parts = {grove_folder(folder, number): grove for number, grove in enumerate(self.groves)}
+        parts[f"{folder}/encoder"] = self.encoder
+        map_concurrently(self.encoder.spark, lambda path: parts[path].save(path), parts)
         about = {
-            "type": type(self.trees).__name__ if self.trees else None,
+            "groves": [type(grove).__name__ for grove in self.groves],
             "classes": self.classes.names if self.classes else None,
         }
         write_json(self.encoder.spark, f"{folder}/model.json", about)
 
+    @property
+    def shares(self) -> list[float]:
+        """Each grove's share of the trees."""
+        trees = [grove.getNumTrees for grove in self.groves]
+        return [count / sum(trees) for count in trees]
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Encode the rows and add the columns of :meth:`predict`."""
         return self.predict(self.encoder.transform(rows))
 
     def predict(self, encoded: DataFrame) -> DataFrame:
-        """Add ``prediction``; a classifier also ``predicted_class`` and each class's ``probability``.
+        """Add ``prediction``; a classifier also ``predicted_class`` and ``probability`` per class.
 
         The prediction lands in the row it was made for, so nothing has to be paired up later.
         """
-        if self.trees:
-            scored = self.trees.transform(encoded)
-            probability = vector_to_array(F.col(PROBABILITY))
-        else:
-            scored = encoded.withColumn(PREDICTION, F.lit(None).cast("double"))
-            probability = F.lit(None).cast("array<double>")
+        voted, votes = encoded, []
+        for number, grove in enumerate(self.groves):
+            name = f"_vote_{number}"
+            voted = grove.transform(voted, self._output_only(grove, name))
+            votes.append(F.col(name))
         if not self.classes:
-            return scored
-        named = self.classes.name_of(F.col(PREDICTION)).alias(PREDICTED_CLASS)
-        return scored.select(*encoded.columns, probability.alias(PROBABILITY), PREDICTION, named)
+            return voted.select(*encoded.columns, self._mean(votes).alias(PREDICTION))
+        most_probable = F.array_position(PROBABILITY, F.array_max(PROBABILITY)) - 1.0
+        return (
+            voted.select(*encoded.columns, self._probabilities(votes).alias(PROBABILITY))
+            .withColumn(PREDICTION, most_probable)
+            .withColumn(PREDICTED_CLASS, self.classes.name_of(F.col(PREDICTION)))
+        )
 
     def probability_of(self, class_name: str) -> Column:
         """A scored row's probability of one class; 0 if the model does not know the class."""
@@ -132,82 +97,31 @@ class TreeModel:
     def summary(self) -> dict[str, int]:
         """The numbers of trees, nodes, classes and features."""
         return {
-            "trees": self.trees.getNumTrees if self.trees else 0,
-            "nodes": self.trees.totalNumNodes if self.trees else 0,
+            "trees": sum(grove.getNumTrees for grove in self.groves),
+            "nodes": sum(grove.totalNumNodes for grove in self.groves),
             "classes": len(self.classes.names) if self.classes else 0,
             "features": self.encoder.size,
         }
 
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Encoded rows (``key, label, features``), stored once for any number of fits."""
-
-    encoder: FeatureEncoder
-    classes: ClassIndex | None
-    points: DataFrame
-    size: int
-    partitions: int
-
-    @classmethod
-    def build(
-        cls,
-        rows: DataFrame,
-        encoder: FeatureEncoder,
-        *,
-        key: str,
-        label: str,
-        classes: ClassIndex | None = None,
-    ) -> "TrainingSet":
-        """Deal the rows evenly by their unique key, encode them and cut their lineage.
-
-        Trees draw their samples by a row's position. Sorting by the key fixes the positions, so
-        a seed gives the same trees however the input was stored and whichever tasks ran twice.
-        """
-        size = rows.count()
-        partitions = _training_partitions(rows.sparkSession, size, encoder.size)
-        narrow = rows.select(
-            F.col(key).alias("_key"), _target(label, classes), *encoder.roles.features
-        )
-        dealt = narrow.repartition(partitions, "_key").sortWithinPartitions("_key")
-        points = encoder.transform(dealt).select("_key", "_label", FEATURES)
-        return cls(encoder, classes, materialize(points.toDF(KEY, LABEL, FEATURES)), size, partitions)
-
-    @property
-    def concurrent_fits(self) -> int:
-        """How many fits to run at once: several while cores would idle, one when it fills them."""
-        cores = self.points.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(MAX_CONCURRENT_FITS, MAX_CONCURRENT_FITS * cores // self.partitions))
-
-    def where(self, condition: Column) -> "TrainingSet":
-        """The part of the set that meets a condition."""
-        points = self.points.where(condition)
-        return replace(self, points=points, size=points.count())
-
-    def fit(self, estimator: Estimator) -> TreeModel:
-        """Train the estimator, with more bins than it asks for if a category needs them."""
-        if not self.size:
-            return TreeModel(self.encoder, None, self.classes)
-        widest = max(self.encoder.arities.values(), default=0)
-        points = self.points
-        if self.size < widest:
-            # Spark refuses a category with more values than there are rows. Repeating all rows
-            # equally often satisfies it and leaves their distribution as it is.
-            copies = F.array_repeat(F.lit(True), math.ceil(widest / self.size))
-            points = points.withColumn("_copy", F.explode(copies))
-        trees = estimator.fit(points, {estimator.maxBins: max(estimator.getMaxBins(), widest)})
-        return TreeModel(self.encoder, trees, self.classes)
-
-
-def _target(label: str, classes: ClassIndex | None) -> Column:
-    if not classes:
-        return F.col(label).cast("double").alias("_label")
-    # Declaring the classes spares Spark a scan and keeps one that a fold happens to lack.
-    metadata = class_metadata(max(len(classes.names), 2))
-    return classes.index_of(F.col(label)).cast("double").alias("_label", metadata=metadata)
-
-
-def _training_partitions(spark: SparkSession, rows: int, slots: int) -> int:
-    for_memory = rows * (4 * slots + TRAINING_ROW_OVERHEAD_BYTES) / TRAINING_PARTITION_BYTES
-    for_speed = min(spark.sparkContext.defaultParallelism, rows / MIN_PARTITION_ROWS)
-    return max(1, math.ceil(for_memory), math.ceil(for_speed))
+    def _output_only(self, grove: Model, column: str) -> dict:
+        if not self.classes:
+            return {grove.predictionCol: column}
+        return {grove.rawPredictionCol: column, grove.probabilityCol: "", grove.predictionCol: ""}
+
+    def _mean(self, votes: Sequence[Column]) -> Column:
+        if not votes:
+            return F.lit(None).cast("double")
+        return reduce(operator.add, map(operator.mul, votes, self.shares))
+
+    def _probabilities(self, votes: Sequence[Column]) -> Column:
+        """A grove's vote is the sum of its trees' class probabilities."""
+        if not votes:
+            return F.lit(None).cast("array<double>")
+        trees = self.summary()["trees"]
+        totals = reduce(partial(F.zip_with, f=operator.add), map(vector_to_array, votes))
+        return F.transform(totals, lambda total: total / trees)
+
+
+def grove_folder(model_folder: str, number: int) -> str:
+    """Where a saved model keeps one of its groves, in the format of ``pyspark.ml``."""
+    return f"{model_folder}/groves/{number}"

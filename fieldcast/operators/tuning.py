@@ -16,12 +16,14 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, LABEL, PREDICTION
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.errors import root_mean_squared_error
 from fieldcast.functions.hashing import fingerprint
 from fieldcast.operators.class_metrics import weighted_metrics
 from fieldcast.operators.splitting import fold_number
-from fieldcast.operators.trees import KEY, LABEL, PREDICTION, TrainingSet, TreeModel
+from fieldcast.operators.training import TrainingSet
+from fieldcast.operators.trees import TreeModel
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.sources.versioned import VersionedFolder
 
@@ -83,9 +85,9 @@ def cross_validate(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
     spark, points = training.points.sparkSession, training.points
-    fold_of_row = fold_number(KEY, folds, seed)
+    fold_of_row = fold_number(training.key, folds, seed)
     others = [training.where(fold_of_row != fold) for fold in range(folds)]
-    data_digest = points.agg(fingerprint(*points.columns)).first()[0] if journal else None
+    data_digest = journal and points.agg(fingerprint(training.key, LABEL, FEATURES)).first()[0]
 
     def validate(size: ForestSize, fold: int) -> Measures:
         model = others[fold].fit(forest(*size))
@@ -98,7 +100,8 @@ def cross_validate(
         if not journal:
             return validate(size, fold)
         digest = _digest(forest(*size), data_digest, training.encoder.arities, folds, seed)
-        entry = VersionedFolder(spark, f"{journal}/{size.num_trees}x{size.max_depth}-{fold}-{digest}")
+        name = f"{size.num_trees}x{size.max_depth}-{fold}-{digest}"
+        entry = VersionedFolder(spark, f"{journal}/{name}")
         if not entry.versions():
             measures = validate(size, fold)
             entry.publish(lambda folder: write_json(spark, f"{folder}/measures.json", measures))

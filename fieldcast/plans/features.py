@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES, LABEL, UNSEEN_VALUES
 from fieldcast.functions.numbers import finite_or_null
 from fieldcast.jobs.durations import JOB_ROLES
 from fieldcast.jobs.failures import LIVE_ROLES
 from fieldcast.jobs.forecasts import with_whole_days
 from fieldcast.operators.chains import apply_checked, fitted_index_chain
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories, fill_missing
-from fieldcast.operators.encoding import UNSEEN_VALUES, Assembler, Encoding, FeatureEncoder
+from fieldcast.operators.encoding import Assembler, Encoding, FeatureEncoder
 from fieldcast.operators.horizon import (
     FAILURE_CLASS,
     SENSOR_NUMBERS,
     SENSOR_ROLES,
     labelled_readings,
 )
-from fieldcast.operators.slot_index import FEATURES, HAS_UNSEEN, INDEXED_FEATURES, SlotIndex
-from fieldcast.operators.trees import LABEL
+from fieldcast.operators.slot_index import SlotIndex
 from fieldcast.operators.vocabulary import OnUnseen
 from fieldcast.sources.tables import read_table, report_table
 from fieldcast.workspace import new_folder

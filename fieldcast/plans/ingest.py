@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldcast.columns import FEATURES
 from fieldcast.jobs.export_load import load_exports, load_exports_strictly
 from fieldcast.operators.cleaning import fill_missing
 from fieldcast.operators.encoding import Assembler
 from fieldcast.operators.horizon import SENSOR_ROLES
-from fieldcast.operators.slot_index import FEATURES
 from fieldcast.sources import delimited, quoted_csv
 from fieldcast.sources.csv_export import read_csv, write_csv
 from fieldcast.sources.delimited import ExportLayout

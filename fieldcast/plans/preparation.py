@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import IS_TEST
 from fieldcast.functions.numbers import truncate_to_int
 from fieldcast.jobs import durations, failures
 from fieldcast.jobs.durations import JOB_ROLES, TOOL_DAYS
@@ -10,7 +11,7 @@ from fieldcast.jobs.forecasts import finished_jobs
 from fieldcast.operators import horizon
 from fieldcast.operators.cleaning import fill_missing
 from fieldcast.operators.horizon import DEFAULT_RULE, SENSOR_ROLES
-from fieldcast.operators.splitting import IS_TEST, fold_number, with_holdout, with_stable_holdout
+from fieldcast.operators.splitting import fold_number, with_holdout, with_stable_holdout
 from fieldcast.operators.tuning import FOLDS
 from fieldcast.sources.tables import read_table
 from fieldcast.workspace import new_folder

@@ -6,12 +6,13 @@ None of them sets a watermark: a row counts however late it comes, and a copy ne
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import PREDICTED_CLASS
 from fieldcast.functions.numbers import floor_divide
 from fieldcast.jobs.failures import failure_probability
 from fieldcast.operators.calls import confirmed, is_correct
 from fieldcast.operators.cardinality import category_cells
 from fieldcast.operators.cleaning import fill_categories
-from fieldcast.operators.encoding import UNSEEN_VALUES
+from fieldcast.operators.encoding import has_unseen
 from fieldcast.operators.horizon import (
     DEFAULT_RULE,
     FAILURE_CLASS,
@@ -20,7 +21,7 @@ from fieldcast.operators.horizon import (
     FailureRule,
     labelled_readings,
 )
-from fieldcast.operators.trees import PREDICTED_CLASS, TreeModel
+from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import ENTRY_KEY, Vocabulary
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.streaming.runner import Inbox, append_once, upsert_once
@@ -56,9 +57,8 @@ def score_live_readings(inbox: Inbox, output: str, model: TreeModel) -> DataFram
     predictions = VersionedFolder(inbox.spark, f"{output}/predictions")
 
     def store(readings: DataFrame, batch_id: int) -> None:
-        has_unseen = (F.col(UNSEEN_VALUES) > 0).alias("has_unseen")
         scored = model.score(readings).select(
-            "reading_id", has_unseen, PREDICTED_CLASS, failure_probability(model)
+            "reading_id", has_unseen(), PREDICTED_CLASS, failure_probability(model)
         )
         append_once(predictions, scored, batch_id)
 
