@@ -11,3 +11,4 @@ LABEL = "label"
 PREDICTION = "prediction"
 PREDICTED_CLASS = "predicted_class"
 PROBABILITY = "probability"
+FAILURE_PROBABILITY = "failure_probability"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 FRACTION_BITS = 53
 
 
-def uniform_draw(key: Column, seed: int, purpose: str) -> Column:
+def uniform_draw(key: Column | str, seed: int, purpose: str) -> Column:
     """A number in [0, 1) that is random across keys, seeds and purposes, and fixed given them.
 
     Unlike ``rand`` it does not depend on a row's partition or position, so a task that runs

@@ -45,10 +45,10 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 
 def parse_number(text: Column, data_type: str) -> Column:
-    """The text as an ``int``, ``bigint`` or ``double``; null if it is none or does not fit.
+    """The text as an ``int``, ``bigint``, ``float`` or ``double``; null if it is not one.
 
-    Integers are an optional sign and ASCII digits. A double may also have a point and an
-    exponent, or be the word NaN.
+    Integers are an optional sign and ASCII digits, and must fit their type. The others may also
+    have a point and an exponent, or be the word NaN.
     """
-    form = DECIMAL_FORM if data_type == "double" else INTEGER_FORM
+    form = DECIMAL_FORM if data_type in ("float", "double") else INTEGER_FORM
     return F.when(text.rlike(form), text.try_cast(data_type))

@@ -1,8 +1,4 @@
-"""From raw job exports to a model of how many days a tool stays out, measured on held-out jobs.
-
-All three jobs read a table of lines or a folder of text files. Lines with an unreadable number
-are set aside, or fail the job if it is ``strict``.
-"""
+"""From raw job exports to a model of how many days a tool stays out, measured on held-out jobs."""
 
 import logging
 from collections.abc import Sequence
@@ -14,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, IS_TEST, LABEL, PREDICTION, UNSEEN_VALUES
 from fieldcast.concurrency import map_concurrently
-from fieldcast.functions.errors import relative_error
 from fieldcast.functions.numbers import truncate
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
@@ -75,93 +70,90 @@ class DurationResult:
         """The scored records, each carrying the job's ``relative_error``."""
         return self.scored.withColumn("relative_error", F.lit(self.relative_error).cast("double"))
 
+    def save(self, folder: str) -> None:
+        """Write ``model``, ``predictions`` and ``set_aside`` into a new folder."""
+        self.model.save(self.scored.sparkSession, f"{folder}/model")
+        self.scored_with_error().write.parquet(f"{folder}/predictions")
+        self.set_aside.write.parquet(f"{folder}/set_aside")
+
 
 @dataclass(frozen=True)
 class _Records:
+    """The labelled and split records of an export, and the lines that were left out."""
+
     rows: DataFrame
     roles: ColumnRoles
     set_aside: DataFrame
 
+    def fit_trees(self, name: str, encoder: FeatureEncoder, trees: Estimator) -> DurationResult:
+        encoded = TrainingSet.build(self.rows, encoder, key="line_id", label=LABEL, keep=[IS_TEST])
+        model = encoded.where(~F.col(IS_TEST)).fit(trees)
+        return self.measure(name, model, model.predict(encoded.points), relative_to=PREDICTION)
+
+    def measure(
+        self, name: str, model: LinearModel | TreeModel, scored: DataFrame, *, relative_to: str
+    ) -> DurationResult:
+        scored = scored.select("line_id", LABEL, IS_TEST, PREDICTION)
+        measure = relative_error(F.col(PREDICTION), F.col(LABEL), relative_to=F.col(relative_to))
+        error = scored.where(F.col(IS_TEST)).agg(measure).first()[0]
+        logger.info("Relative error of the %s: %s", name, error)
+        return DurationResult(model, error, scored, self.set_aside)
+
+
+@dataclass(frozen=True)
+class DurationJob:
+    """The duration models' entry point.
+
+    ``source`` is a folder of exports or a table of their lines. Lines with an unreadable number
+    are set aside, or fail the job if it is ``strict``. The header names the columns, and
+    ``roles`` can choose features by these names instead of by their usual positions.
+    """
 
-def run_linear_job(
-    spark: SparkSession,
-    source: LineSource,
-    *,
-    strict: bool = False,
-    seed: int = 0,
-    descent: Descent = DEFAULT_DESCENT,
-) -> DurationResult:
-    """Fit the days to the four numbers by gradient descent. The error is relative to the label."""
-    records = _read_records(spark, source, strict, seed, for_trees=False)
-    moments = Moments.of(records.rows.where(~F.col(IS_TEST)), records.roles.numbers, LABEL)
-    model, steps = fit_by_descent(moments, descent)
-    logger.info("Weights after %s steps on %d records: %s", steps, moments.rows, model)
-    scored = records.rows.withColumn(PREDICTION, model.prediction())
-    return _measured("linear model", model, scored, records, relative_to=LABEL)
-
-
-def run_forest_job(
-    spark: SparkSession, source: LineSource, *, strict: bool = False, seed: int = 0
-) -> DurationResult:
-    """Fit a random forest to the whole days. The error is relative to the prediction."""
-    records = _read_records(spark, source, strict, seed, for_trees=True)
-    encoder = FeatureEncoder.fit(records.rows, records.roles, Encoding.INDEXED)
-    return _fit_trees("forest", records, encoder, regression_forest(seed=seed))
-
-
-def run_boosting_job(
-    spark: SparkSession, source: LineSource, *, strict: bool = False, seed: int = 0
-) -> dict[Encoding, DurationResult]:
-    """Fit boosted trees to the whole days under both encodings, with one split and vocabulary."""
-    records = _read_records(spark, source, strict, seed, for_trees=True)
-    vocabulary = Vocabulary.fit(records.rows, records.roles.categories)
-    logger.info("Distinct values per category: %s", vocabulary.sizes)
-
-    def boost(encoding: Encoding) -> DurationResult:
-        encoder = FeatureEncoder(records.roles, encoding, vocabulary)
-        trees = boosted_trees(max_bins=BOOSTING_BINS[encoding], seed=seed)
-        return _fit_trees(f"{encoding} boosted trees", records, encoder, trees)
-
-    results = map_concurrently(spark, boost, BOOSTING_BINS)
-    return dict(zip(BOOSTING_BINS, results, strict=True))
-
-
-def _read_records(
-    spark: SparkSession, source: LineSource, strict: bool, seed: int, *, for_trees: bool
-) -> _Records:
-    """Parse the lines once, and keep only the columns that the model reads."""
-    lines = open_lines(spark, source)
-    layout = ExportLayout.of(lines, JOB_FIELDS).named_by_header(
-        reserved=(LABEL, IS_TEST, FEATURES, UNSEEN_VALUES, PREDICTION)
-    )
-    names = list(layout.fields)
-    roles, days = roles_by_position(names), F.col(names[LABEL_POSITION])
-    features, label = (roles.features, truncate(days)) if for_trees else (roles.numbers, days)
-
-    parsed = delimited.parse_lines(lines, layout)
-    rows = delimited.records(parsed, strict=strict).select("line_id", label.alias(LABEL), *features)
-    split = with_holdout(rows, "line_id", SPLIT_WEIGHTS, seed)
-    return _Records(materialize(split), roles, delimited.rejects(parsed))
-
-
-def _fit_trees(
-    name: str, records: _Records, encoder: FeatureEncoder, estimator: Estimator
-) -> DurationResult:
-    encoded = TrainingSet.build(records.rows, encoder, key="line_id", label=LABEL, keep=[IS_TEST])
-    model = encoded.where(~F.col(IS_TEST)).fit(estimator)
-    return _measured(name, model, model.predict(encoded.points), records, relative_to=PREDICTION)
-
-
-def _measured(
-    name: str,
-    model: LinearModel | TreeModel,
-    scored: DataFrame,
-    records: _Records,
-    *,
-    relative_to: str,
-) -> DurationResult:
-    scored = scored.select("line_id", LABEL, IS_TEST, PREDICTION)
-    measure = relative_error(F.col(PREDICTION), F.col(LABEL), relative_to=F.col(relative_to))
-    error = scored.where(F.col(IS_TEST)).agg(measure).first()[0]
-    logger.info("Relative error of the %s: %s", name, error)
-    return DurationResult(model, error, scored, records.set_aside)
+    source: LineSource
+    roles: ColumnRoles | None = None
+    strict: bool = False
+    seed: int = 0
+
+    def run_linear(self, spark: SparkSession, descent: Descent = DEFAULT_DESCENT) -> DurationResult:
+        """Fit the days to the numbers by gradient descent. The error is relative to the label."""
+        records = self._read(spark, for_trees=False)
+        moments = Moments.of(records.rows.where(~F.col(IS_TEST)), records.roles.numbers, LABEL)
+        model, steps = fit_by_descent(moments, descent)
+        logger.info("Weights after %s steps on %d records: %s", steps, moments.rows, model)
+        scored = records.rows.withColumn(PREDICTION, model.prediction())
+        return records.measure("linear model", model, scored, relative_to=LABEL)
+
+    def run_forest(self, spark: SparkSession) -> DurationResult:
+        """Fit a random forest to the whole days. The error is relative to the prediction."""
+        records = self._read(spark, for_trees=True)
+        encoder = FeatureEncoder.fit(records.rows, records.roles, Encoding.INDEXED)
+        return records.fit_trees("forest", encoder, regression_forest(seed=self.seed))
+
+    def run_boosting(self, spark: SparkSession) -> dict[Encoding, DurationResult]:
+        """Boost trees on the whole days under both encodings, with one split and vocabulary."""
+        records = self._read(spark, for_trees=True)
+        vocabulary = Vocabulary.fit(records.rows, records.roles.categories)
+        logger.info("Distinct values per category: %s", vocabulary.sizes)
+
+        def boost(encoding: Encoding) -> tuple[Encoding, DurationResult]:
+            encoder = FeatureEncoder(records.roles, encoding, vocabulary)
+            trees = boosted_trees(max_bins=BOOSTING_BINS[encoding], seed=self.seed)
+            return encoding, records.fit_trees(f"{encoding} boosted trees", encoder, trees)
+
+        return dict(map_concurrently(spark, boost, BOOSTING_BINS))
+
+    def _read(self, spark: SparkSession, *, for_trees: bool) -> _Records:
+        """Parse the lines once, and keep only the columns that the model reads."""
+        lines = open_lines(spark, self.source)
+        layout = ExportLayout.of(lines, JOB_FIELDS).named_by_header(
+            reserved=(LABEL, IS_TEST, FEATURES, UNSEEN_VALUES, PREDICTION)
+        )
+        names = list(layout.fields)
+        roles, days = self.roles or roles_by_position(names), F.col(names[LABEL_POSITION])
+        features, label = (roles.features, truncate(days)) if for_trees else (roles.numbers, days)
+
+        parsed = delimited.parse_lines(lines, layout)
+        typed = delimited.records(parsed, strict=self.strict)
+        labelled = typed.select("line_id", label.alias(LABEL), *features)
+        split = with_holdout(labelled, "line_id", SPLIT_WEIGHTS, self.seed)
+        return _Records(materialize(split), roles, delimited.rejects(parsed))

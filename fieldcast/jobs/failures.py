@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, IS_TEST, PREDICTED_CLASS
+from fieldcast.columns import FAILURE_PROBABILITY, FEATURES, IS_TEST, PREDICTED_CLASS
 from fieldcast.concurrency import on_all_cores
 from fieldcast.operators.class_metrics import MEASURES, accuracy
 from fieldcast.operators.classes import ClassIndex
@@ -169,14 +169,14 @@ class FailureJob:
         )
 
     def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
-        scored = materialize(model.predict(kept.points))
+        spark, scored = kept.points.sparkSession, materialize(model.predict(kept.points))
 
         def write(folder: str) -> None:
             test = scored.where(F.col(IS_TEST)).drop(IS_TEST)
             write_csv(test, f"{folder}/predictions", single_file=single_file)
-            model.save(f"{folder}/model")
+            model.save(spark, f"{folder}/model")
 
-        folder = VersionedFolder(scored.sparkSession, self.output).publish(write)
+        folder = VersionedFolder(spark, self.output).publish(write)
         logger.info("Wrote the forest and its test predictions to %s", folder)
         return _measured(model, scored)
 
@@ -206,10 +206,16 @@ def train_live_forest(labelled: DataFrame, seed: int = 0) -> TreeModel:
 
 
 def run_leak_free_job(
-    readings: DataFrame, rule: FailureRule = DEFAULT_RULE, seed: int = 0
+    readings: DataFrame,
+    rule: FailureRule = DEFAULT_RULE,
+    seed: int = 0,
+    split_by: Column | str = "reading_id",
 ) -> FailureResult:
-    """Measure the live forest honestly: test rows shape neither its trees nor its vocabularies."""
-    kept = with_holdout(labelled_readings(readings, rule), "reading_id", SPLIT_WEIGHTS, seed)
+    """Measure the live forest on test rows that shape neither its trees nor its vocabularies.
+
+    Readings that agree in ``split_by`` are held out together.
+    """
+    kept = with_holdout(labelled_readings(readings, rule), split_by, SPLIT_WEIGHTS, seed)
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
     return _measured(model, model.score(on_all_cores(kept, "reading_id")))
 
@@ -246,7 +252,7 @@ def search_scores(
 
 def failure_probability(model: TreeModel) -> Column:
     """A scored reading's probability that any component is about to fail."""
-    return (1 - model.probability_of(HEALTHY)).alias("failure_probability")
+    return (1 - model.probability_of(HEALTHY)).alias(FAILURE_PROBABILITY)
 
 
 def _check_measure(measure: str) -> None:

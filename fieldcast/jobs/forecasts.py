@@ -3,7 +3,7 @@
 These jobs read typed job tables, whose rows are identified by ``record_id``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,16 @@ from fieldcast.functions.numbers import truncate
 from fieldcast.jobs.durations import BOOSTING_BINS, JOB_ROLES, SPLIT_WEIGHTS, TOOL_DAYS
 from fieldcast.operators.cleaning import finite_rows
 from fieldcast.operators.encoding import Encoding, FeatureEncoder, has_unseen
-from fieldcast.operators.linear import LinearModel, Moments, fit_least_squares
-from fieldcast.operators.splitting import is_held_out
+from fieldcast.operators.linear import (
+    LinearModel,
+    Moments,
+    cross_validated_error,
+    fit_least_squares,
+)
+from fieldcast.operators.splitting import fold_number, is_held_out
 from fieldcast.operators.training import TrainingSet, boosted_trees, regression_forest
 from fieldcast.operators.trees import TreeModel
-from fieldcast.operators.tuning import RMSE, cross_validate
+from fieldcast.operators.tuning import FOLDS, RMSE, cross_validate
 from fieldcast.operators.upsert import latest_by_key, upsert
 from fieldcast.sources.tables import report_table
 from fieldcast.sources.versioned import VersionedFolder
@@ -68,12 +73,13 @@ def upsert_forecasts(
 
 
 def tune_forest(jobs: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
-    """Cross-validate the forest's size, save the best refitted on all jobs, and report each RMSE."""
+    """Cross-validate the forest's size, report each RMSE and save the best, refit on all jobs."""
     spark, forest = jobs.sparkSession, partial(regression_forest, seed=seed)
     training = _training_set(with_whole_days(jobs))
     search = cross_validate(training, forest, seed=seed)
     best = search.best(RMSE)
-    VersionedFolder(spark, model_folder).publish(training.fit(forest(*best)).save)
+    model = training.fit(forest(*best))
+    VersionedFolder(spark, model_folder).publish(partial(model.save, spark))
     return report_table(
         spark,
         [(*size, training.size, rmse, size == best) for size, rmse in search.means(RMSE).items()],
@@ -81,6 +87,20 @@ def tune_forest(jobs: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
     )
 
 
+def tune_ridge(jobs: DataFrame, penalties: Sequence[int], seed: int = 0) -> DataFrame:
+    """Cross-validate the linear model's penalty. All folds and penalties share one scan."""
+    fold = fold_number("record_id", FOLDS, seed)
+    folds = Moments.per_fold(jobs, JOB_ROLES.numbers, TOOL_DAYS, fold)
+    used_rows = sum(moments.rows for moments in folds)
+    errors = {penalty: cross_validated_error(folds, penalty) for penalty in sorted(penalties)}
+    best = min((p for p in errors if errors[p] is not None), key=errors.get, default=None)
+    return report_table(
+        jobs.sparkSession,
+        [(penalty, used_rows, rmse, penalty == best) for penalty, rmse in errors.items()],
+        "penalty int, used_rows bigint, cv_rmse double, is_best boolean",
+    )
+
+
 def errors_by_round(jobs: DataFrame, rounds: int = 10, seed: int = 0) -> DataFrame:
     """Training and test error of the first 1, 2, ... boosted trees, from one fit."""
     used = _training_set(with_whole_days(jobs))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.functions.hashing import fingerprint
-from fieldcast.operators.vocabulary import Vocabulary, size_of_column
+from fieldcast.operators.vocabulary import Vocabulary, number_for_column
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.sources.versioned import VersionedFolder
 
@@ -43,11 +43,11 @@ class VocabularyStore:
         return self.folder.spark.read.parquet(f"{self.folder.latest()}/entries")
 
     def _publish(self, vocabulary: Vocabulary, history: dict) -> None:
-        is_new = F.col("category_index") >= size_of_column(history["fitted_sizes"])
+        is_new = F.col("category_index") >= number_for_column(history["fitted_sizes"])
         marked = replace(vocabulary, entries=vocabulary.entries.withColumn("is_new", is_new))
 
         def write(folder: str) -> None:
-            marked.save(folder)
+            marked.save(self.folder.spark, folder)
             write_json(self.folder.spark, f"{folder}/history.json", history)
 
         self.folder.publish(write)

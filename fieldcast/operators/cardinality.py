@@ -10,7 +10,7 @@ SKETCH_SIZE_LOG2 = 14
 
 
 def category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell, as ``column_name`` and ``category``, so that one pass serves all columns."""
+    """One row per cell, as ``column_name`` and ``category``: one pass serves all columns."""
     if not columns:
         no_cells = F.create_map().cast("map<string,string>")
         return rows.select(*keep, F.explode(no_cells).alias("column_name", "category"))

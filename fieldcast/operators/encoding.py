@@ -95,18 +95,13 @@ class FeatureEncoder(Model):
             encoder.slot_index = SlotIndex(encoder.size, dict(layout["levels"]), OnUnseen.KEEP)
         return encoder
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder into a new folder."""
-        self.vocabulary.save(f"{folder}/vocabulary")
+        self.vocabulary.save(spark, f"{folder}/vocabulary")
         layout = {"roles": asdict(self.roles), "encoding": self.encoding}
         if self.slot_index:
             layout["levels"] = list(self.slot_index.levels.items())
-        write_json(self.spark, f"{folder}/layout.json", layout)
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that holds the vocabulary."""
-        return self.vocabulary.entries.sparkSession
+        write_json(spark, f"{folder}/layout.json", layout)
 
     @property
     def slots(self) -> dict[str, range]:
@@ -134,7 +129,7 @@ class FeatureEncoder(Model):
         return {}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the features as an array of doubles or, if one-hot, as the parts of a sparse vector."""
+        """Add the features as an array of doubles or, if one-hot, as a sparse vector's parts."""
         encoded = self._assemble(rows)
         if self.slot_index:
             indexed = self.slot_index.transform(encoded).drop(FEATURES, HAS_UNSEEN)

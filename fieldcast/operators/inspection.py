@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.trees import TreeModel, grove_folder
+from fieldcast.operators.vocabulary import ENTRY_KEY, number_for_column
 from fieldcast.sources.tables import report_table
 from fieldcast.workspace import materialize
 
@@ -32,6 +33,19 @@ def column_importances(model: TreeModel) -> dict[str, float]:
     return {column: float(by_slot[slots].sum()) for column, slots in model.encoder.slots.items()}
 
 
+def one_hot_layout(encoder: FeatureEncoder) -> DataFrame:
+    """The ``column_name`` of each ``slot`` of a one-hot vector, and the ``category`` it flags."""
+    entries, slots = encoder.vocabulary.entries, encoder.slots
+    first = number_for_column({column: own.start for column, own in slots.items()})
+    width = number_for_column({column: len(own) for column, own in slots.items()})
+    flags = entries.where(F.col("category_index") < width).select(
+        (first + F.col("category_index")).alias("slot"), *ENTRY_KEY
+    )
+    numbers = [(slots[c].start, c, None) for c in slots if c not in encoder.roles.categories]
+    schema = "slot int, column_name string, category string"
+    return report_table(entries.sparkSession, numbers, schema).unionByName(flags)
+
+
 def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
     """One row per node of a saved :class:`TreeModel`.
 
@@ -121,7 +135,7 @@ def _level_names(encoder: FeatureEncoder) -> DataFrame:
         for index, value in enumerate(values)
     ]
     schema = "column_name string, category_index int, category string"
-    return names.union(report_table(encoder.spark, numeric, schema))
+    return names.union(report_table(names.sparkSession, numeric, schema))
 
 
 def _with_rules(nodes: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ matrix. Five hundred steps therefore cost one scan, and new rows can be added to
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import combinations_with_replacement
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,12 +64,23 @@ class Moments:
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str], label: str) -> "Moments":
         """Sum over the rows whose features and label are all finite."""
-        columns = [F.col(name).cast("double") for name in (*features, label)]
-        pairs = list(combinations_with_replacement(range(len(columns)), 2))
-        products = [F.sum(columns[i] * columns[j]) for i, j in pairs]
-        rows, *totals = finite_rows(table, [*features, label]).agg(F.count("*"), *products).first()
-        sums = np.zeros((len(columns), len(columns)))
-        for (i, j), total in zip(pairs, totals, strict=True):
+        columns = [*features, label]
+        totals = finite_rows(table, columns).agg(*_moment_aggregates(columns))
+        return cls._from_totals(features, *totals.first())
+
+    @classmethod
+    def per_fold(
+        cls, table: DataFrame, features: Sequence[str], label: str, fold: Column
+    ) -> list["Moments"]:
+        """The moments of each cross-validation fold that has rows, still from one pass."""
+        columns = [*features, label]
+        totals = finite_rows(table, columns).groupBy(fold).agg(*_moment_aggregates(columns))
+        return [cls._from_totals(features, *sums) for _, *sums in sorted(totals.collect())]
+
+    @classmethod
+    def _from_totals(cls, features: Sequence[str], rows: int, *totals: float | None) -> "Moments":
+        sums = np.zeros((len(features) + 1, len(features) + 1))
+        for (i, j), total in zip(_pairs(range(len(sums))), totals, strict=True):
             sums[i, j] = sums[j, i] = total or 0.0
         return cls(features, rows, sums)
 
@@ -193,6 +207,26 @@ def fit_least_squares(moments: Moments, penalty: float = 0.0) -> LinearModel:
     return LinearModel(moments.features, (weights - flat_basis @ flat_basis.T @ weights).tolist())
 
 
+def cross_validated_error(folds: Sequence[Moments], penalty: float) -> float | None:
+    """The mean RMSE on each fold of the fit on all others; None unless all can be measured."""
+    if len(folds) < 2:
+        return None
+    errors = []
+    for fold in folds:
+        others = reduce(operator.add, (other for other in folds if other is not fold))
+        errors.append(fold.root_mean_squared_error(fit_least_squares(others, penalty)))
+    return None if None in errors else fmean(errors)
+
+
 def weight_columns(features: Sequence[str]) -> str:
     """The part of a report's schema that holds a ``w_<feature>`` for each weight."""
     return ", ".join(f"`w_{feature}` double" for feature in features)
+
+
+def _moment_aggregates(names: Sequence[str]) -> list[Column]:
+    columns = [F.col(name).cast("double") for name in names]
+    return [F.count("*"), *(F.sum(left * right) for left, right in _pairs(columns))]
+
+
+def _pairs(items: Iterable) -> Iterator[tuple]:
+    return combinations_with_replacement(items, 2)

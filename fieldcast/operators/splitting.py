@@ -15,24 +15,26 @@ from fieldcast.functions.hashing import md5_bucket, uniform_draw
 
 
 def random_split(
-    rows: DataFrame, key: str, weights: Sequence[float], seed: int = 0
+    rows: DataFrame, key: Column | str, weights: Sequence[float], seed: int = 0
 ) -> list[DataFrame]:
     """Disjoint parts that together hold every row with all its columns, sized by the weights."""
     part = _part(key, weights, seed, "split")
     return [rows.where(part == number) for number in range(len(weights))]
 
 
-def is_held_out(key: str, weights: Sequence[float], seed: int = 0) -> Column:
+def is_held_out(key: Column | str, weights: Sequence[float], seed: int = 0) -> Column:
     """Whether :func:`random_split` puts a row into the last part."""
     return _part(key, weights, seed, "split") == len(weights) - 1
 
 
-def with_holdout(rows: DataFrame, key: str, weights: Sequence[float], seed: int = 0) -> DataFrame:
+def with_holdout(
+    rows: DataFrame, key: Column | str, weights: Sequence[float], seed: int = 0
+) -> DataFrame:
     """Mark the held-out rows with ``is_test``, so that both sides stay in one table."""
     return rows.withColumn(IS_TEST, is_held_out(key, weights, seed))
 
 
-def fold_number(key: str, folds: int, seed: int = 0) -> Column:
+def fold_number(key: Column | str, folds: int, seed: int = 0) -> Column:
     """A row's cross-validation fold, from 0, drawn independently of any split."""
     return _part(key, [1] * folds, seed, "fold")
 
@@ -48,10 +50,10 @@ def with_stable_holdout(
     return bucketed.withColumn(IS_TEST, F.col("bucket") >= buckets - test_buckets)
 
 
-def _part(key: str, weights: Sequence[float], seed: int, purpose: str) -> Column:
+def _part(key: Column | str, weights: Sequence[float], seed: int, purpose: str) -> Column:
     total = sum(weights)
     if total <= 0 or min(weights) < 0:
         raise ValueError(f"Weights must be non-negative and not all zero: {list(weights)}")
-    draw = uniform_draw(F.col(key), seed, purpose)
+    draw = uniform_draw(key, seed, purpose)
     borders = [reached / total for reached in accumulate(weights[:-1])]
     return sum(((draw >= border).cast("int") for border in borders), F.lit(0))

@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -48,22 +48,26 @@ class TreeModel:
             None if about["classes"] is None else ClassIndex(tuple(about["classes"])),
         )
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write encoder, classes and trees into a new folder."""
-        parts = {grove_folder(folder, number): grove for number, grove in enumerate(self.groves)}
-        parts[f"{folder}/encoder"] = self.encoder
-        map_concurrently(self.encoder.spark, lambda path: parts[path].save(path), parts)
+        self.encoder.save(spark, f"{folder}/encoder")
+        groves = {grove_folder(folder, number): grove for number, grove in enumerate(self.groves)}
+        map_concurrently(spark, lambda path: groves[path].save(path), groves)
         about = {
             "groves": [type(grove).__name__ for grove in self.groves],
             "classes": self.classes.names if self.classes else None,
         }
-        write_json(self.encoder.spark, f"{folder}/model.json", about)
+        write_json(spark, f"{folder}/model.json", about)
+
+    @cached_property
+    def num_trees(self) -> int:
+        """The trees of all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
 
     @property
     def shares(self) -> list[float]:
         """Each grove's share of the trees."""
-        trees = [grove.getNumTrees for grove in self.groves]
-        return [count / sum(trees) for count in trees]
+        return [grove.getNumTrees / self.num_trees for grove in self.groves]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Encode the rows and add the columns of :meth:`predict`."""
@@ -97,7 +101,7 @@ class TreeModel:
     def summary(self) -> dict[str, int]:
         """The numbers of trees, nodes, classes and features."""
         return {
-            "trees": sum(grove.getNumTrees for grove in self.groves),
+            "trees": self.num_trees,
             "nodes": sum(grove.totalNumNodes for grove in self.groves),
             "classes": len(self.classes.names) if self.classes else 0,
             "features": self.encoder.size,
@@ -117,9 +121,8 @@ class TreeModel:
         """A grove's vote is the sum of its trees' class probabilities."""
         if not votes:
             return F.lit(None).cast("array<double>")
-        trees = self.summary()["trees"]
         totals = reduce(partial(F.zip_with, f=operator.add), map(vector_to_array, votes))
-        return F.transform(totals, lambda total: total / trees)
+        return F.transform(totals, lambda total: total / self.num_trees)
 
 
 def grove_folder(model_folder: str, number: int) -> str:

@@ -12,6 +12,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldcast.functions.evaluation import constant_array
 from fieldcast.operators.cardinality import category_cells
 from fieldcast.operators.lookup import LOOKUP_KEY, LookupTable, fits_in_memory, total_bytes
 from fieldcast.operators.ranking import with_preceding_total
@@ -36,9 +37,10 @@ def index_column(column: str) -> str:
     return f"{column}_index"
 
 
-def size_of_column(sizes: Mapping[str, int]) -> Column:
-    """For a vocabulary entry, the number that ``sizes`` gives for its column."""
-    return F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("column_name")]
+def number_for_column(numbers: Mapping[str, int]) -> Column:
+    """The number that belongs to a row's ``column_name``."""
+    names, values = constant_array(numbers, "string"), constant_array(numbers.values(), "int")
+    return F.map_from_arrays(names, values)[F.col("column_name")]
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,11 @@ class Vocabulary:
         entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/entries")
         return cls(entries, **read_json(spark, f"{folder}/sizes.json"))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the vocabulary into a new folder."""
         self.entries.write.parquet(f"{folder}/entries")
         sizes = {"sizes": self.sizes, "size_bytes": self.size_bytes}
-        write_json(self.entries.sparkSession, f"{folder}/sizes.json", sizes)
+        write_json(spark, f"{folder}/sizes.json", sizes)
 
     @property
     def columns(self) -> list[str]:
@@ -127,7 +129,7 @@ class Vocabulary:
         return marked.where(F.isnull("_known")).drop("_known")
 
     def extended(self, rows: DataFrame) -> "Vocabulary":
-        """Count further rows in. Known values keep their index; new ones take the next free ones."""
+        """Count further rows in. Known values keep their index; new ones take the next free."""
         batch = count_categories(rows, self.columns)
         merged = materialize(
             self.entries.unionByName(batch, allowMissingColumns=True)
@@ -139,7 +141,7 @@ class Vocabulary:
         )
         is_known = F.col("category_index").isNotNull()
         fresh = Vocabulary.from_counts(merged.where(~is_known).drop("category_index"), self.columns)
-        after_known = F.col("category_index") + size_of_column(self.sizes)
+        after_known = F.col("category_index") + number_for_column(self.sizes)
         entries = merged.where(is_known).unionByName(
             fresh.entries.withColumn("category_index", after_known)
         )

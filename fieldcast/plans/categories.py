@@ -19,8 +19,8 @@ from fieldcast.operators.vocabulary import (
     Vocabulary,
     compare_pooled,
     index_column,
+    number_for_column,
     refused_values,
-    size_of_column,
 )
 from fieldcast.sources.tables import SENSOR_FIELDS, read_table
 from fieldcast.sources.versioned import VersionedFolder
@@ -34,11 +34,11 @@ DECLARED_VALUES = {
 
 
 def category_arity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each categorical column's exact number of values, and whether it is within the declared one."""
+    """Each categorical column's exact number of values, held against the declared one."""
     jobs, readings = (
-        distinct_counts(read_table(spark, data_dir, table), list(declared)).select(
-            F.lit(table).alias("table_name"), "*", size_of_column(declared).alias("declared_values")
-        )
+        distinct_counts(read_table(spark, data_dir, table), list(declared))
+        .select(F.lit(table).alias("table_name"), "*")
+        .withColumn("declared_values", number_for_column(declared))
         for table, declared in DECLARED_VALUES.items()
     )
     fits = F.col("distinct_values") <= F.col("declared_values")

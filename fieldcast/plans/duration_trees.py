@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.jobs import forecasts
-from fieldcast.jobs.durations import run_boosting_job, run_forest_job
+from fieldcast.jobs.durations import DurationJob
+from fieldcast.operators.inspection import column_importances
 from fieldcast.operators.trees import TreeModel
-from fieldcast.sources.tables import read_table
+from fieldcast.sources.tables import read_table, report_table
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.workspace import new_folder
 
 
 def tool_days_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export record's prediction by a random forest, with the error on the test records."""
-    return run_forest_job(spark, read_table(spark, data_dir, "job_lines")).scored_with_error()
+    job = DurationJob(read_table(spark, data_dir, "job_lines"))
+    return job.run_forest(spark).scored_with_error()
 
 
 def tool_days_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export record's prediction by boosted trees under each encoding, with both errors."""
-    results = run_boosting_job(spark, read_table(spark, data_dir, "job_lines"))
+    results = DurationJob(read_table(spark, data_dir, "job_lines")).run_boosting(spark)
     per_encoding = [
         result.scored_with_error().withColumn("encoding", F.lit(encoding.value))
         for encoding, result in results.items()
@@ -31,14 +33,21 @@ def tool_days_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_score_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the forest on past jobs, and store the loaded copy's forecasts for new ones."""
+    """Save the forest trained on past jobs, and store the loaded copy's forecasts for new ones."""
     saved, output = new_folder(spark, "duration-forest"), new_folder(spark, "forecasts")
-    forecasts.train_forest(read_table(spark, data_dir, "tool_jobs")).save(saved)
+    forecasts.train_forest(read_table(spark, data_dir, "tool_jobs")).save(spark, saved)
     new_jobs = read_table(spark, data_dir, "new_jobs")
     scored = forecasts.forecast_with_trees(TreeModel.load(spark, saved), new_jobs)
     return VersionedFolder(spark, output).write(scored)
 
 
+def tool_days_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the duration forest relies on each of its nine columns."""
+    forest = forecasts.train_forest(read_table(spark, data_dir, "tool_jobs"))
+    importances = column_importances(forest).items()
+    return report_table(spark, importances, "column_name string, importance double")
+
+
 def boosting_round_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test error of one to ten boosted trees, to see whether more than three pay."""
     return forecasts.errors_by_round(read_table(spark, data_dir, "tool_jobs"))

@@ -17,6 +17,7 @@ from fieldcast.operators.horizon import (
     SENSOR_ROLES,
     labelled_readings,
 )
+from fieldcast.operators.inspection import one_hot_layout
 from fieldcast.operators.slot_index import SlotIndex
 from fieldcast.operators.vocabulary import OnUnseen
 from fieldcast.sources.tables import read_table, report_table
@@ -30,7 +31,7 @@ def indexed_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The boosted trees' sparse input: five one-hot blocks and four numbers, with the whole days."""
+    """The boosted trees' sparse input: five one-hot blocks and four numbers, with whole days."""
     encoded = _encoded_jobs(spark, data_dir, Encoding.ONE_HOT)
     return encoded.select("record_id", LABEL, f"{FEATURES}.*")
 
@@ -39,7 +40,7 @@ def saved_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new jobs' one-hot slots, from an encoder fitted on past jobs, saved and loaded again."""
     roles = ColumnRoles(JOB_ROLES.categories, JOB_ROLES.categories)
     past, folder = read_table(spark, data_dir, "tool_jobs"), new_folder(spark, "encoder")
-    FeatureEncoder.fit(past, roles, Encoding.ONE_HOT).save(folder)
+    FeatureEncoder.fit(past, roles, Encoding.ONE_HOT).save(spark, folder)
     encoded = FeatureEncoder.load(spark, folder).encode(read_table(spark, data_dir, "new_jobs"))
     return encoded.select("record_id", f"{FEATURES}.*", UNSEEN_VALUES).drop("slot_values")
 
@@ -68,6 +69,12 @@ def failure_one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("reading_id", FAILURE_CLASS, f"{FEATURES}.*")
 
 
+def failure_one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column and category behind each one-hot slot, by which exported vectors can be read."""
+    labelled = labelled_readings(read_table(spark, data_dir, "sensor_readings"))
+    return one_hot_layout(FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.ONE_HOT))
+
+
 def failure_vector_index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure classifier's input with every slot that has few values turned into an index."""
     labelled = labelled_readings(read_table(spark, data_dir, "sensor_readings"))
@@ -80,7 +87,7 @@ def failure_vector_index_features(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def vector_slot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric sensor columns with few enough values to be categories, and each value's index."""
+    """The numeric sensor columns with few enough values to be categories, and their indices."""
     numbers = read_table(spark, data_dir, "sensor_readings").select(
         *(F.zeroifnull(finite_or_null(F.col(column))).alias(column) for column in SENSOR_NUMBERS)
     )
@@ -106,7 +113,7 @@ def vector_index_unseen_values(
     """
     roles = ColumnRoles(LIVE_ROLES.numbers)
     history, live = (
-        fill_missing(read_table(spark, data_dir, table), roles).select("reading_id", *roles.features)
+        fill_missing(read_table(spark, data_dir, table), roles).select("reading_id", *roles.numbers)
         for table in ("sensor_readings", "live_readings")
     )
     vector = Assembler(roles.features)

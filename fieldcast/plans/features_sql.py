@@ -107,10 +107,24 @@ SELECT reading_id, failure_class, width + 5 AS vector_size,
 FROM {_one_hot("labelled", SENSOR_CATEGORIES)}
 """
 
+FAILURE_ONE_HOT_LAYOUT = f"""
+WITH {LABELLED_READINGS},
+elements AS (
+    SELECT unnest(string_split('{SENSOR_NUMBERS}', ', ')) AS column_name
+    UNION ALL BY NAME
+    SELECT * FROM {vocabulary("labelled", SENSOR_CATEGORIES)} WHERE category_index < size - 1),
+placed AS (
+    SELECT *, position(column_name IN '{SENSOR_NUMBERS}, {SENSOR_CATEGORIES}') AS place
+    FROM elements)
+SELECT (row_number() OVER (ORDER BY place, category_index) - 1)::INT AS slot, column_name, category
+FROM placed
+"""
+
 FAILURE_VECTOR_INDEX_FEATURES = f"""
 WITH {LABELLED_READINGS}, vocabulary AS {vocabulary("labelled", SENSOR_CATEGORIES)},
 vectors AS (
-    SELECT reading_id AS id, [{SENSOR_NUMBERS}] || {_indices(SENSOR_CATEGORIES)}::DOUBLE[] AS features
+    SELECT reading_id AS id,
+        [{SENSOR_NUMBERS}] || {_indices(SENSOR_CATEGORIES)}::DOUBLE[] AS features
     FROM labelled)
 SELECT id AS reading_id, indexed_features,
     (SELECT list(DISTINCT slot ORDER BY slot) FROM {_slot_levels("vectors", 1550)})
@@ -130,7 +144,8 @@ FROM {_slot_levels("vectors", 1550)}
 
 VECTOR_INDEX_UNSEEN_VALUES = f"""
 WITH history AS (
-    SELECT reading_id AS id, [coalesce(vibration, 0), coalesce(temperature, 0)]::DOUBLE[] AS features
+    SELECT reading_id AS id,
+        [coalesce(vibration, 0), coalesce(temperature, 0)]::DOUBLE[] AS features
     FROM sensor_readings),
 live AS (
     SELECT DISTINCT reading_id AS id,

@@ -1,6 +1,6 @@
 """The results of the ingest queries, stated in DuckDB's SQL."""
 
-from fieldcast.plans.shared_sql import DECIMAL, INTEGER, JUDGED_EXPORT_LINES
+from fieldcast.plans.shared_sql import DECIMAL, INTEGER, JUDGED_EXPORT_LINES, SENSOR_NUMBERS
 
 JOB_HEADER_SCHEMA = """
 WITH files AS (
@@ -85,8 +85,8 @@ FROM sensor_lines LEFT JOIN kinds USING (line_id) GROUP BY file_name
 
 JOBS_CSV_ROUND_TRIP = "SELECT * FROM tool_jobs"
 
-FEATURE_CSV_EXPORT = """
+FEATURE_CSV_EXPORT = f"""
 SELECT reading_id, coalesce(sub_component, 'empty') AS sub_component,
-    [coalesce(x, 0) FOR x IN [vibration, failed_folder, acq_time, fail_utc, temperature]] AS features
+    [coalesce(x, 0) FOR x IN [{SENSOR_NUMBERS}]] AS features
 FROM sensor_readings
 """

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.jobs.durations import JOB_ROLES, run_linear_job
-from fieldcast.jobs.forecasts import job_moments, upsert_forecasts
+from fieldcast.jobs.durations import JOB_ROLES, DurationJob
+from fieldcast.jobs.forecasts import job_moments, tune_ridge, upsert_forecasts
 from fieldcast.operators.linear import (
     Descent,
     LinearModel,
@@ -26,7 +26,8 @@ RIDGE_PENALTIES = (1, 100, 10000)
 
 def tool_days_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export record's prediction by gradient descent, with the error on the test records."""
-    return run_linear_job(spark, read_table(spark, data_dir, "job_lines")).scored_with_error()
+    job = DurationJob(read_table(spark, data_dir, "job_lines"))
+    return job.run_linear(spark).scored_with_error()
 
 
 def linear_descent_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,11 @@ def ridge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated RMSE without a penalty and under each, to see whether shrinking pays."""
+    return tune_ridge(read_table(spark, data_dir, "tool_jobs"), (0, *RIDGE_PENALTIES))
+
+
 def linear_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, upsert the loaded copy's forecasts in two batches, and return the table."""
     saved = new_folder(spark, "linear-model")

@@ -24,7 +24,7 @@ def relative_error_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relative_error_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned days by the tree jobs' measure, which takes whole days and divides by the plan."""
+    """The planned days by the tree jobs' measure: against whole days, and divided by the plan."""
     whole_days, planned = truncate(F.col(TOOL_DAYS)), F.col(PLANNED_DAYS)
     return _overall_error(_planned_jobs(spark, data_dir), whole_days, relative_to=planned)
 

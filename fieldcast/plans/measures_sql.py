@@ -38,7 +38,8 @@ FROM confirmed GROUP BY caller
 CALL_CLASS_METRICS = f"""
 WITH {CONFIRMED_CALLS},
 found AS (
-    SELECT true_class AS class_name, count(*) AS n, count(*) FILTER (called_class = true_class) AS ok
+    SELECT true_class AS class_name, count(*) AS n,
+        count(*) FILTER (called_class = true_class) AS ok
     FROM confirmed GROUP BY 1),
 made AS (SELECT called_class AS class_name, count(*) AS n FROM confirmed GROUP BY 1)
 SELECT class_name, coalesce(found.n, 0) AS true_calls, coalesce(made.n, 0) AS made_calls,

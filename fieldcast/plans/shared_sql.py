@@ -56,7 +56,8 @@ JUDGED_EXPORT_LINES = f"""judged AS (
         ])::INT END AS bad_field,
         CASE WHEN line_text = header THEN 'header' WHEN field_count <> 18 THEN 'width'
             WHEN bad_field IS NOT NULL THEN 'number' ELSE 'record' END AS verdict
-    FROM (SELECT *, (SELECT arg_min(line_text, line_id) FROM job_lines) AS header FROM job_lines))"""
+    FROM (
+        SELECT *, (SELECT arg_min(line_text, line_id) FROM job_lines) AS header FROM job_lines))"""
 
 READING_GAPS = """gaps AS (
     SELECT *, CASE WHEN isfinite(fail_utc) THEN trunc(fail_utc) - acq_time END AS gap

@@ -65,7 +65,7 @@ def header_schemas(lines: DataFrame, layout: ExportLayout) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
-    """``line_id`` and the untouched ``fields`` of each line of the right width, headers left out."""
+    """``line_id`` and the untouched ``fields`` of each line of the right width but headers."""
     return (
         _with_pieces(lines.where(F.col("line_text") != layout.header))
         .where(F.size("_pieces") == len(layout.fields))
@@ -99,9 +99,8 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
         _with_pieces(lines)
         .withColumns(values)
         .withColumn("bad_field", once_per_row(F.when(~is_header & has_width, F.coalesce(*faults))))
-        .withColumns(
-            {"verdict": verdict, "field_count": F.size(pieces), "bad_text": F.get(pieces, bad_field)}
-        )
+        .withColumns({"field_count": F.size(pieces), "bad_text": F.get(pieces, bad_field)})
+        .withColumn("verdict", verdict)
         .select(*LINE_COLUMNS, *FINDINGS, *layout.fields)
     )
 

@@ -79,9 +79,14 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{column}` {data_type}" for column, data_type in columns.items())
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(as_ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(as_ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -27,7 +27,7 @@ def stream_job_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(job_feeds.load_export_lines, output=output, header=first_line(lines))
     verdict = F.col("verdict")
     return (
-        replay(lines, job)
+        replay(spark, data_dir, "job_lines", job)
         .everything()
         .groupBy("file_name")
         .agg(
@@ -44,7 +44,7 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the linear model from the past jobs, stream the new ones in, and give its weights."""
     past_jobs, output = read_table(spark, data_dir, "tool_jobs"), new_folder(spark, "running-fit")
     job = partial(job_feeds.refit_linear_model, output=output, past_jobs=past_jobs)
-    fit = replay(read_table(spark, data_dir, "new_jobs"), job)
+    fit = replay(spark, data_dir, "new_jobs", job)
     history_rows, model = fit.moments(0).rows, fit.model()
     return report_table(
         spark,
@@ -56,7 +56,7 @@ def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into the training table, and give its class counts per day."""
     job = partial(sensor_feeds.grow_training_table, output=new_folder(spark, "streamed-training"))
-    return replay(read_table(spark, data_dir, "sensor_readings"), job)
+    return replay(spark, data_dir, "sensor_readings", job)
 
 
 def stream_failure_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def stream_failure_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     train_live_forest(labelled_readings(history)).save(saved)
     model = TreeModel.load(spark, saved)
     job = partial(sensor_feeds.score_live_readings, output=output, model=model)
-    return replay(read_table(spark, data_dir, "live_readings"), job)
+    return replay(spark, data_dir, "live_readings", job)
 
 
 def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,10 @@ def stream_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     history = fill_categories(read_table(spark, data_dir, "sensor_readings"), columns)
     vocabulary = Vocabulary.fit(history, columns)
     job = partial(sensor_feeds.watch_unseen_categories, output=output, vocabulary=vocabulary)
-    return replay(read_table(spark, data_dir, "live_readings"), job)
+    return replay(spark, data_dir, "live_readings", job)
 
 
 def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the failure calls, late and repeated ones included, and give each day's accuracy."""
     job = partial(sensor_feeds.track_daily_accuracy, output=new_folder(spark, "daily-accuracy"))
-    return replay(read_table(spark, data_dir, "failure_calls"), job)
+    return replay(spark, data_dir, "failure_calls", job)

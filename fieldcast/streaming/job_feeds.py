@@ -46,7 +46,7 @@ class RunningFit:
         return Moments.load(self.spark, folder)
 
     def add_once(self, jobs: DataFrame, version: int) -> None:
-        """Add the jobs' sums to those of the version before and solve again, unless that is done."""
+        """Add the jobs to the sums of the version before and solve again, unless that is done."""
         if version in self.folder.versions():
             return
         moments = job_moments(jobs)

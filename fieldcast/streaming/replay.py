@@ -3,25 +3,33 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.splitting import random_split
+from fieldcast.sources.tables import read_table, table_path
 from fieldcast.streaming.runner import Inbox
 from fieldcast.workspace import new_folder
 
 Result = TypeVar("Result")
 
 
-def replay(table: DataFrame, job: Callable[[Inbox], Result], deliveries: int = 3) -> Result:
-    """Deliver all rows of a Parquet table, unchanged, in several parts, and return the last result.
+def replay(
+    spark: SparkSession, data_dir: str, table: str, job: Callable[[Inbox], Result], batches: int = 3
+) -> Result:
+    """Run a job over all rows of a table in at least so many batches, and return its result.
 
-    The job is started anew for each delivery, as a scheduler would, and resumes from its
-    checkpoint. Rows are dealt by their place in the files, so copies need not arrive together.
+    A table with enough files is streamed where it lies. The rows of any other are delivered to an
+    inbox in parts, and the job resumes from its checkpoint for each, as it does under a scheduler.
     """
-    inbox = Inbox(table.sparkSession, new_folder(table.sparkSession, "inbox"))
-    placed = table.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    for delivery in random_split(placed, "_place", [1] * deliveries):
-        delivery.drop("_place").write.mode("append").parquet(inbox.folder)
+    rows = read_table(spark, data_dir, table)
+    files_per_batch = len(rows.inputFiles()) // batches
+    if files_per_batch:
+        return job(Inbox(spark, table_path(data_dir, table), files_per_batch))
+
+    inbox = Inbox(spark, new_folder(spark, "inbox"))
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    for delivery in random_split(rows, place, [1] * batches):
+        delivery.write.mode("append").parquet(inbox.folder)
         result = job(inbox)
     return result

@@ -34,13 +34,13 @@ class Inbox:
 
     spark: SparkSession
     folder: str
-    bytes_per_batch: int = 64 * 2**30
+    files_per_batch: int = 1000
     interval: str | None = None
 
     def stream(self, table: str) -> DataFrame:
         """The deliveries as a stream with the declared schema of an input table."""
         reader = self.spark.readStream.schema(as_ddl(TABLES[table]))
-        return reader.option("maxBytesPerTrigger", self.bytes_per_batch).parquet(self.folder)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def run(self, rows: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
         """Pass each new batch and its number to ``store``. Progress is kept under ``output``."""
