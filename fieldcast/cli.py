@@ -29,7 +29,7 @@ from fieldcast.plans import (
 from fieldcast.session import start_session
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.streaming import backfills, job_feeds, sensor_feeds
-from fieldcast.streaming.runner import Inbox
+from fieldcast.streaming.inbox import Inbox
 
 QUERY_MODULES = (
     ingest,

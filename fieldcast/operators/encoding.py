@@ -136,10 +136,13 @@ class FeatureEncoder(Model):
             encoded = indexed.withColumnRenamed(INDEXED_FEATURES, FEATURES)
         return self._with_marked_slots(encoded)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def with_ml_vectors(self, encoded: DataFrame) -> DataFrame:
+        """Turn the plain features of encoded rows into ``pyspark.ml`` vectors."""
         to_vector = sparse_to_ml_vector if self.encoding is Encoding.ONE_HOT else array_to_vector
-        vectors = self.encode(dataset).withColumn(FEATURES, to_vector(F.col(FEATURES)))
-        return self._with_marked_slots(vectors)
+        return self._with_marked_slots(encoded.withColumn(FEATURES, to_vector(F.col(FEATURES))))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_ml_vectors(self.encode(dataset))
 
     def _with_marked_slots(self, encoded: DataFrame) -> DataFrame:
         return encoded.withMetadata(FEATURES, slot_metadata(self.size, self.arities))

@@ -85,7 +85,7 @@ class TrainingSet:
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
     ) -> "TrainingSet":
-        """Deal the rows evenly by their unique key, encode them and cut their lineage.
+        """Encode the rows, deal them evenly by their unique key and cut their lineage.
 
         Trees draw their samples by a row's position. Sorting by the key fixes the positions, so a
         seed gives the same trees however the input was stored and whichever tasks ran twice. Of
@@ -93,11 +93,12 @@ class TrainingSet:
         """
         size = rows.count()
         partitions = _partitions(size, encoder.size)
-        kept = list(dict.fromkeys([key, *keep]))
-        narrow = rows.select(*dict.fromkeys([*kept, label, *encoder.roles.features]))
-        dealt = narrow.repartition(partitions, key).sortWithinPartitions(key)
-        points = encoder.transform(dealt).select(*kept, _target(label, classes), FEATURES)
-        return cls(encoder, classes, key, materialize(points), size, partitions)
+        kept = dict.fromkeys([key, *keep])
+        encoded = encoder.encode(rows).select(*kept, _target(label, classes), FEATURES)
+        # The sort has to follow the encoder's joins: Spark drops one that lies below a join.
+        dealt = encoded.repartition(partitions, key).sortWithinPartitions(key)
+        points = materialize(encoder.with_ml_vectors(dealt))
+        return cls(encoder, classes, key, points, size, partitions)
 
     @property
     def concurrent_fits(self) -> int:

@@ -63,7 +63,7 @@ def stream_failure_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the live forest, then score the live feed with the loaded copy."""
     saved, output = new_folder(spark, "live-forest"), new_folder(spark, "live-predictions")
     history = read_table(spark, data_dir, "sensor_readings")
-    train_live_forest(labelled_readings(history)).save(saved)
+    train_live_forest(labelled_readings(history)).save(spark, saved)
     model = TreeModel.load(spark, saved)
     job = partial(sensor_feeds.score_live_readings, output=output, model=model)
     return replay(spark, data_dir, "live_readings", job)

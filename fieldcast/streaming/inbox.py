@@ -1,9 +1,4 @@
-"""Reading an inbox folder as a stream, and storing each micro-batch exactly once.
-
-Spark hands a batch over again, under the same number, if a run stops before the batch is
-recorded as done. Every output here is a versioned folder whose version is that number, so a
-batch that has been stored is recognised and not stored twice.
-"""
+"""Reading a folder of deliveries as a stream."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.operators.upsert import upsert
 from fieldcast.sources.tables import TABLES, as_ddl
-from fieldcast.sources.versioned import VersionedFolder
 
 # A redelivery may come at any time, so the ids that were seen can never expire. They are kept on
 # disk, spread over the executors by id, and only their changes are copied to the checkpoint.
@@ -51,32 +44,6 @@ class Inbox:
         query.awaitTermination()
 
 
-def append_once(table: VersionedFolder, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a table, unless it has them already."""
-    if batch_id in table.versions():
-        _drain(rows)
-    else:
-        table.publish(rows.write.parquet, batch_id)
-
-
-def upsert_once(
-    table: VersionedFolder,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Merge a batch's changes into a table, unless it has them already."""
-    if batch_id in table.versions():
-        _drain(changes)
-    else:
-        upsert(table, changes, combine, batch_id)
-
-
-def _drain(rows: DataFrame) -> None:
-    """Read a repeated batch to its end, since Spark saves the stream's state only on the way."""
-    rows.write.format("noop").mode("append").save()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

@@ -8,7 +8,7 @@ from fieldcast.jobs.export_load import StoredLines, store_lines
 from fieldcast.jobs.forecasts import job_moments
 from fieldcast.operators.linear import LinearModel, Moments, fit_least_squares
 from fieldcast.sources.versioned import VersionedFolder
-from fieldcast.streaming.runner import Inbox
+from fieldcast.streaming.inbox import Inbox
 
 
 def load_export_lines(inbox: Inbox, output: str, header: str) -> StoredLines:

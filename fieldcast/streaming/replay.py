@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators.splitting import random_split
 from fieldcast.sources.tables import read_table, table_path
-from fieldcast.streaming.runner import Inbox
+from fieldcast.streaming.inbox import Inbox
 from fieldcast.workspace import new_folder
 
 Result = TypeVar("Result")

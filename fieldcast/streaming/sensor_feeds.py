@@ -3,7 +3,9 @@
 None of them sets a watermark: a row counts however late it comes, and a copy never does.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.columns import PREDICTED_CLASS
@@ -24,52 +26,50 @@ from fieldcast.operators.horizon import (
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import ENTRY_KEY, Vocabulary
 from fieldcast.sources.versioned import VersionedFolder
-from fieldcast.streaming.runner import Inbox, append_once, upsert_once
+from fieldcast.streaming.batch_tables import AppendedTable, RunningTotals
+from fieldcast.streaming.inbox import Inbox
 
 
 def grow_training_table(inbox: Inbox, output: str, rule: FailureRule = DEFAULT_RULE) -> DataFrame:
     """Append labelled readings to ``<output>/training`` and keep their daily class counts."""
-    training = VersionedFolder(inbox.spark, f"{output}/training")
-    counts = VersionedFolder(inbox.spark, f"{output}/class_counts")
+    has_null = F.greatest(*(F.isnull(column) for column in SENSOR_ROLES.features))
+    tally = {
+        "epoch_day": floor_divide(F.col("acq_time"), SECONDS_PER_DAY),
+        "readings": _one(),
+        "filled_readings": has_null.cast("long"),
+    }
+    training = AppendedTable(
+        VersionedFolder(inbox.spark, f"{output}/training"), lambda rows: rows.drop(*tally)
+    )
+    counts = RunningTotals(
+        VersionedFolder(inbox.spark, f"{output}/class_counts"),
+        lambda rows: _sums(rows, ["epoch_day", FAILURE_CLASS], "readings", "filled_readings"),
+    )
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("readings", "filled_readings"))
-        return rows.groupBy("epoch_day", FAILURE_CLASS).agg(*totals)
-
-    def store(labelled: DataFrame, batch_id: int) -> None:
-        append_once(training, labelled.drop("was_filled"), batch_id)
-        changes = labelled.select(
-            floor_divide(F.col("acq_time"), SECONDS_PER_DAY).alias("epoch_day"),
-            FAILURE_CLASS,
-            F.lit(1).cast("long").alias("readings"),
-            F.col("was_filled").cast("long").alias("filled_readings"),
-        )
-        upsert_once(counts, changes, add_up, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        training.store(batch, batch_id)
+        counts.store(batch.select(FAILURE_CLASS, *tally), batch_id)
 
-    has_null = F.greatest(*(F.isnull(column) for column in SENSOR_ROLES.features))
-    readings = inbox.stream("sensor_readings").withColumn("was_filled", has_null)
-    inbox.run(labelled_readings(readings, rule), output, store)
-    return counts.read()
+    labelled = labelled_readings(inbox.stream("sensor_readings").withColumns(tally), rule)
+    inbox.run(labelled, output, store)
+    return counts.read(labelled)
 
 
 def score_live_readings(inbox: Inbox, output: str, model: TreeModel) -> DataFrame:
     """Append one prediction per reading, however often the feed delivers it."""
-    predictions = VersionedFolder(inbox.spark, f"{output}/predictions")
 
-    def store(readings: DataFrame, batch_id: int) -> None:
-        scored = model.score(readings).select(
-            "reading_id", has_unseen(), PREDICTED_CLASS, failure_probability(model)
-        )
-        append_once(predictions, scored, batch_id)
+    def score(batch: DataFrame) -> DataFrame:
+        verdict = (has_unseen(), PREDICTED_CLASS, failure_probability(model))
+        return model.score(batch).select("reading_id", *verdict)
 
+    predictions = AppendedTable(VersionedFolder(inbox.spark, f"{output}/predictions"), score)
     readings = inbox.stream("live_readings").select("reading_id", *model.encoder.roles.features)
-    inbox.run(readings.dropDuplicates(["reading_id"]), output, store)
-    return predictions.read_all()
+    inbox.run(readings.dropDuplicates(["reading_id"]), output, predictions.store)
+    return predictions.read(readings)
 
 
 def watch_unseen_categories(inbox: Inbox, output: str, vocabulary: Vocabulary) -> DataFrame:
     """Count the live readings per value that the vocabulary lacks, with first and last receipt."""
-    unseen = VersionedFolder(inbox.spark, f"{output}/unseen")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(ENTRY_KEY).agg(
@@ -78,42 +78,45 @@ def watch_unseen_categories(inbox: Inbox, output: str, vocabulary: Vocabulary) -
             F.max("last_received").alias("last_received"),
         )
 
-    def store(cells: DataFrame, batch_id: int) -> None:
-        changes = (cells if vocabulary.is_small else vocabulary.unknown(cells)).select(
-            *ENTRY_KEY,
-            F.lit(1).cast("long").alias("readings"),
-            F.col("received_at").alias("first_received"),
-            F.col("received_at").alias("last_received"),
-        )
-        upsert_once(unseen, changes, add_up, batch_id)
+    unseen = RunningTotals(VersionedFolder(inbox.spark, f"{output}/unseen"), add_up)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        unseen.store(batch if vocabulary.is_small else vocabulary.unknown(batch), batch_id)
 
-    readings = fill_categories(inbox.stream("live_readings"), vocabulary.columns)
-    cells = category_cells(readings, vocabulary.columns, keep=["reading_id", "received_at"])
+    received = F.col("received_at")
+    tally = {"readings": _one(), "first_received": received, "last_received": received}
+    readings = fill_categories(inbox.stream("live_readings"), vocabulary.columns).withColumns(tally)
+    cells = category_cells(readings, vocabulary.columns, keep=["reading_id", *tally])
     if vocabulary.is_small:
         # Dropping known values first leaves only the few unseen readings' ids to remember.
         cells = vocabulary.unknown(cells)
     inbox.run(cells.dropDuplicates(["reading_id", "column_name"]), output, store)
-    return unseen.read()
+    return unseen.read(cells)
 
 
 def track_daily_accuracy(inbox: Inbox, output: str) -> DataFrame:
     """Keep each day's count and share of correct calls among the confirmed ones."""
-    days = VersionedFolder(inbox.spark, f"{output}/daily_accuracy")
 
     def add_up(rows: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("calls", "correct_calls"))
-        counted = rows.groupBy("call_day").agg(*totals)
+        counted = _sums(rows, ["call_day"], "calls", "correct_calls")
         return counted.withColumn("accuracy", F.col("correct_calls") / F.col("calls"))
 
-    def store(calls: DataFrame, batch_id: int) -> None:
-        changes = calls.drop("call_id").withColumn("calls", F.lit(1).cast("long"))
-        upsert_once(days, changes, add_up, batch_id)
-
+    days = RunningTotals(VersionedFolder(inbox.spark, f"{output}/daily_accuracy"), add_up)
     dated = confirmed(inbox.stream("failure_calls")).where(F.col("called_at").isNotNull())
     calls = dated.select(
         "call_id",
         F.col("called_at").cast("date").alias("call_day"),
+        _one().alias("calls"),
         is_correct().cast("long").alias("correct_calls"),
     )
-    inbox.run(calls.dropDuplicates(["call_id"]), output, store)
-    return days.read()
+    inbox.run(calls.dropDuplicates(["call_id"]).drop("call_id"), output, days.store)
+    return days.read(calls)
+
+
+def _one() -> Column:
+    """What a single row adds to a stored count."""
+    return F.lit(1).cast("long")
+
+
+def _sums(rows: DataFrame, key: Sequence[str], *counts: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(count).alias(count) for count in counts))

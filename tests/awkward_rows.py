@@ -19,7 +19,11 @@ ARROW_TYPES = {
 JOB_HEADER = ",".join(name.replace("_", " ").title() for name in JOB_FIELDS)
 SENSOR_HEADER = ",".join(SENSOR_FIELDS)
 # Texts that only an exact comparison tells apart. The last two swap places if sorted as UTF-16.
-LOOKALIKES = [None, "", " ", "empty", "a", "A", "a ", "é", "é", "～", "\U0001f600"]
+LOOKALIKES = [
+    *(None, "", " ", "empty", "a", "A", "a "),
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    *("\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"),
+]
 
 PLAIN_JOB = dict.fromkeys(JOB_FIELDS, "x") | {
     "shift_hours": 12,
