@@ -104,8 +104,7 @@ def tune_ridge(jobs: DataFrame, penalties: Sequence[int], seed: int = 0) -> Data
 def errors_by_round(jobs: DataFrame, rounds: int = 10, seed: int = 0) -> DataFrame:
     """Training and test error of the first 1, 2, ... boosted trees, from one fit."""
     used = _training_set(with_whole_days(jobs))
-    held_out = is_held_out("record_id", SPLIT_WEIGHTS, seed)
-    training, test = used.where(~held_out), used.where(held_out)
+    training, test = used.split(is_held_out("record_id", SPLIT_WEIGHTS, seed))
     model = training.fit(boosted_trees(rounds, max_bins=BOOSTING_BINS[Encoding.INDEXED], seed=seed))
 
     def errors(part: TrainingSet) -> list[float | None]:

@@ -27,6 +27,9 @@ PARTITION_BYTES = 256 * 2**20
 # a partition with very few.
 SPREAD_PARTITIONS = 8
 MIN_PARTITION_ROWS = 500
+# Every level of a fit shuffles from each partition to each other, so their number is limited.
+# Beyond it they grow instead, and Spark keeps what does not fit into memory on disk.
+MAX_PARTITIONS = 20_000
 # Every grove finds its bins and bins the rows anew, which fewer trees than this do not repay.
 MIN_GROVE_TREES = 10
 MAX_CONCURRENT_FITS = 4
@@ -85,19 +88,16 @@ class TrainingSet:
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
     ) -> "TrainingSet":
-        """Encode the rows, deal them evenly by their unique key and cut their lineage.
+        """Encode the rows, deal them into partitions that suit training, and store them.
 
-        Trees draw their samples by a row's position. Sorting by the key fixes the positions, so a
-        seed gives the same trees however the input was stored and whichever tasks ran twice. Of
-        the input's columns, only the key and those to ``keep`` are stored.
+        Trees draw their samples by a row's position, which storing makes the same for a task that
+        runs again. Of the input's columns, only the unique ``key`` and those to ``keep`` stay.
         """
         size = rows.count()
         partitions = _partitions(size, encoder.size)
         kept = dict.fromkeys([key, *keep])
         encoded = encoder.encode(rows).select(*kept, _target(label, classes), FEATURES)
-        # The sort has to follow the encoder's joins: Spark drops one that lies below a join.
-        dealt = encoded.repartition(partitions, key).sortWithinPartitions(key)
-        points = materialize(encoder.with_ml_vectors(dealt))
+        points = materialize(encoder.with_ml_vectors(_deal(encoded, key, partitions)))
         return cls(encoder, classes, key, points, size, partitions)
 
     @property
@@ -111,6 +111,12 @@ class TrainingSet:
         points = self.points.where(condition)
         return replace(self, points=points, size=points.count())
 
+    def split(self, is_held_out: Column) -> tuple["TrainingSet", "TrainingSet"]:
+        """The part to train on and the held-out part, by a condition that is never null."""
+        rest = self.where(~is_held_out)
+        held_out = self.points.where(is_held_out)
+        return rest, replace(self, points=held_out, size=self.size - rest.size)
+
     def fit(self, estimator: Estimator) -> TreeModel:
         """Train the estimator, with more bins than it asks for if a category needs them."""
         if not self.size:
@@ -118,7 +124,7 @@ class TrainingSet:
         widest = max(self.encoder.arities.values(), default=0)
         estimator = estimator.copy({estimator.maxBins: max(estimator.getMaxBins(), widest)})
         parts = self._in_groves(estimator)
-        points = self.points.coalesce(math.ceil(self.partitions / len(parts)))
+        points = self._merged(len(parts))
         if self.size < widest:
             # Spark refuses a category with more values than there are rows. Repeating all rows
             # equally often satisfies it and leaves their distribution as it is.
@@ -127,6 +133,16 @@ class TrainingSet:
         groves = map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
         return TreeModel(self.encoder, groves, self.classes)
 
+    def predicted_by(self, model: TreeModel) -> DataFrame:
+        """The points with a model's predictions.
+
+        Each task has to unpack all trees first, so a forest that needed groves gets fewer tasks.
+        """
+        return model.predict(self._merged(len(model.groves) or 1))
+
+    def _merged(self, groves: int) -> DataFrame:
+        return self.points.coalesce(math.ceil(self.partitions / groves))
+
     def _in_groves(self, estimator: Estimator) -> list[Estimator]:
         """Share a forest's trees among smaller forests if its histograms outweigh the rows.
 
@@ -157,7 +173,19 @@ def _target(label: str, classes: ClassIndex | None) -> Column:
 
 def _partitions(rows: int, slots: int) -> int:
     for_memory = math.ceil(rows * (4 * slots + ROW_OVERHEAD_BYTES) / PARTITION_BYTES)
-    return max(1, for_memory, min(SPREAD_PARTITIONS, rows // MIN_PARTITION_ROWS))
+    for_speed = min(SPREAD_PARTITIONS, rows // MIN_PARTITION_ROWS)
+    return min(max(1, for_memory, for_speed), MAX_PARTITIONS)
+
+
+def _deal(encoded: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Place the rows by their key, so that a seed gives the same trees however they were stored.
+
+    This has to follow the encoder's joins, since Spark drops a sort that lies below a join. The
+    largest inputs forgo it: they are only merged, which spares them their one full shuffle.
+    """
+    if partitions == MAX_PARTITIONS and encoded.rdd.getNumPartitions() >= partitions:
+        return encoded.coalesce(partitions)
+    return encoded.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def _mean_bins(encoder: FeatureEncoder, max_bins: int) -> float:

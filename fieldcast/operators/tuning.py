@@ -13,7 +13,6 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, LABEL, PREDICTION
@@ -86,12 +85,12 @@ def cross_validate(
         raise ValueError("Cross-validation needs at least two folds.")
     spark, points = training.points.sparkSession, training.points
     fold_of_row = fold_number(training.key, folds, seed)
-    others = [training.where(fold_of_row != fold) for fold in range(folds)]
+    splits = [training.split(fold_of_row == fold) for fold in range(folds)]
     data_digest = journal and points.agg(fingerprint(training.key, LABEL, FEATURES)).first()[0]
 
     def validate(size: ForestSize, fold: int) -> Measures:
-        model = others[fold].fit(forest(*size))
-        measures = _measure(model, points.where(fold_of_row == fold))
+        others, held_out = splits[fold]
+        measures = _measure(others.fit(forest(*size)), held_out)
         logger.info("Fold %d of %s: %s", fold, size, measures)
         return measures
 
@@ -113,8 +112,8 @@ def cross_validate(
     return SearchResult(dict(sorted(zip(fits, measured, strict=True))))
 
 
-def _measure(model: TreeModel, points: DataFrame) -> Measures:
-    scored = model.predict(points)
+def _measure(model: TreeModel, held_out: TrainingSet) -> Measures:
+    scored = held_out.predicted_by(model)
     if model.classes:
         return weighted_metrics(scored, LABEL, PREDICTION).first().asDict()
     error = root_mean_squared_error(F.col(PREDICTION), F.col(LABEL))

@@ -24,6 +24,7 @@ from fieldcast.operators.training import (
 )
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, RMSE, ForestSize, SearchResult, cross_validate
+from fieldcast.workspace import materialize
 from tests.support import assert_same_rows
 
 ROLES = ColumnRoles(("kind", "amount", "noise"), ("kind",))
@@ -95,6 +96,13 @@ def test_seed_gives_the_same_trees_however_the_rows_are_stored(rows):
     assert_same_rows(first, second)
 
 
+def test_largest_inputs_are_merged_whole_without_a_shuffle(rows, monkeypatch):
+    monkeypatch.setattr("fieldcast.operators.training.MAX_PARTITIONS", 2)
+    points = encoded(materialize(rows.repartitionByRange(4, "id")), "value").points
+    assert points.rdd.getNumPartitions() == 2
+    assert list(points.select("id").toPandas().id) == list(range(4000))
+
+
 @pytest.mark.parametrize(
     ("label", "encoding", "trees"),
     [
