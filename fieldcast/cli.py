@@ -15,6 +15,7 @@ from fieldcast.jobs.export_load import LoadFailed, load_exports, load_exports_st
 from fieldcast.jobs.failures import LIVE_ROLES, FailureJob, NoEncodingChosen
 from fieldcast.operators.class_metrics import MEASURES
 from fieldcast.operators.horizon import DEFAULT_RULE, SENSOR_ROLES, FailureRule
+from fieldcast.operators.linear import LinearModel
 from fieldcast.operators.trees import TreeModel
 from fieldcast.plans import (
     categories,
@@ -27,6 +28,9 @@ from fieldcast.plans import (
     preparation,
 )
 from fieldcast.session import start_session
+from fieldcast.sources.quoted_csv import audit_files, read_records
+from fieldcast.sources.tables import SENSOR_FIELDS
+from fieldcast.sources.text_lines import read_lines
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.streaming import backfills, job_feeds, sensor_feeds
 from fieldcast.streaming.inbox import Inbox
@@ -73,6 +77,13 @@ def load_jobs(spark: SparkSession, args: Namespace) -> None:
         load_exports(spark, args.source, args.output)
 
 
+def load_sensors(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of sensor CSV files into a typed table, with an audit of each file."""
+    lines = read_lines(spark, args.source)
+    for name, read in {"readings": read_records, "audit": audit_files}.items():
+        VersionedFolder(spark, f"{args.output}/{name}").write(read(spark, lines, SENSOR_FIELDS))
+
+
 def train_durations(spark: SparkSession, args: Namespace) -> None:
     """Train a model of tool days on a folder of job exports, and store it with its predictions."""
     job = DurationJob(args.source, strict=args.strict, seed=args.seed)
@@ -107,9 +118,9 @@ def train_failures(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Add a saved tree model's predictions to the rows of a Parquet table."""
-    scored = TreeModel.load(spark, args.model).score(spark.read.parquet(args.source))
-    scored.drop(FEATURES).write.parquet(args.output)
+    """Add a saved model's predictions to the rows of a Parquet table."""
+    model = (LinearModel if args.linear else TreeModel).load(spark, args.model)
+    model.score(spark.read.parquet(args.source)).drop(FEATURES).write.parquet(args.output)
 
 
 def stream_exports(spark: SparkSession, args: Namespace) -> None:
@@ -162,9 +173,12 @@ def build_parser() -> ArgumentParser:
     command(load_jobs, "source", "output").add_argument(
         "--strict", choices=("file", "run"), help="what an unreadable number makes fail"
     )
+    command(load_sensors, "source", "output")
     _add_duration_options(command(train_durations, "source", "output"))
     _add_failure_options(command(train_failures, "source", "output"))
-    command(score, "source", "output", "model")
+    command(score, "source", "output", "model").add_argument(
+        "--linear", action="store_true", help="the model is a linear one, not trees"
+    )
 
     streams = {
         stream_exports: ["header"],

@@ -121,8 +121,7 @@ class DurationJob:
         moments = Moments.of(records.rows.where(~F.col(IS_TEST)), records.roles.numbers, LABEL)
         model, steps = fit_by_descent(moments, descent)
         logger.info("Weights after %s steps on %d records: %s", steps, moments.rows, model)
-        scored = records.rows.withColumn(PREDICTION, model.prediction())
-        return records.measure("linear model", model, scored, relative_to=LABEL)
+        return records.measure("linear model", model, model.score(records.rows), relative_to=LABEL)
 
     def run_forest(self, spark: SparkSession) -> DurationResult:
         """Fit a random forest to the whole days. The error is relative to the prediction."""

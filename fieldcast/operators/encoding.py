@@ -5,7 +5,6 @@ from dataclasses import asdict
 from enum import StrEnum
 from itertools import accumulate
 
-from pyspark.ml import Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from fieldcast.functions.vectors import (
 )
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories
 from fieldcast.operators.slot_index import MAX_CATEGORIES, SlotIndex
+from fieldcast.operators.stages import FittedStage
 from fieldcast.operators.vocabulary import OnUnseen, Vocabulary
 from fieldcast.sources.files import read_json, write_json
 
@@ -37,18 +37,25 @@ class Encoding(StrEnum):
     VECTOR_INDEX = "vector_index"
 
 
-class Assembler(Transformer):
+class Assembler(FittedStage):
     """A pipeline stage that joins numeric and boolean columns into the array ``features``."""
 
     def __init__(self, columns: Sequence[str]) -> None:
         super().__init__()
         self.columns = columns
 
+    @classmethod
+    def load_state(cls, spark: SparkSession, folder: str) -> "Assembler":
+        return cls(read_json(spark, f"{folder}/columns.json"))
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/columns.json", self.columns)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(FEATURES, dense_vector(self.columns))
 
 
-class FeatureEncoder(Model):
+class FeatureEncoder(FittedStage):
     """A fitted layout that adds ``features`` and ``unseen_values`` to rows.
 
     :meth:`encode` gives the features in plain form, and ``transform`` as a vector for any
@@ -86,21 +93,19 @@ class FeatureEncoder(Model):
         return encoder
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
-        """Read a saved encoder. It needs nothing but its folder."""
+    def load_state(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         layout = read_json(spark, f"{folder}/layout.json")
         vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
         encoder = cls(ColumnRoles(**layout["roles"]), layout["encoding"], vocabulary)
         if encoder.encoding is Encoding.VECTOR_INDEX:
-            encoder.slot_index = SlotIndex(encoder.size, dict(layout["levels"]), OnUnseen.KEEP)
+            encoder.slot_index = SlotIndex.load_state(spark, folder)
         return encoder
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the encoder into a new folder."""
+    def save_state(self, spark: SparkSession, folder: str) -> None:
         self.vocabulary.save(spark, f"{folder}/vocabulary")
-        layout = {"roles": asdict(self.roles), "encoding": self.encoding}
         if self.slot_index:
-            layout["levels"] = list(self.slot_index.levels.items())
+            self.slot_index.save_state(spark, folder)
+        layout = {"roles": asdict(self.roles), "encoding": self.encoding}
         write_json(spark, f"{folder}/layout.json", layout)
 
     @property

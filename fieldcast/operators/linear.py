@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import PREDICTION
 from fieldcast.operators.cleaning import finite_rows
 from fieldcast.sources.files import read_json, write_json
 
@@ -52,6 +53,10 @@ class LinearModel:
         terms = zip(self.features, self.weights_or_nulls, strict=True)
         return sum((F.col(feature) * F.lit(weight) for feature, weight in terms), F.lit(0.0))
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``."""
+        return rows.withColumn(PREDICTION, self.prediction())
+
 
 @dataclass(frozen=True)
 class Moments:

@@ -3,22 +3,23 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Model
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES
 from fieldcast.functions.evaluation import constant_array
 from fieldcast.functions.vectors import slot_metadata
+from fieldcast.operators.stages import FittedStage
 from fieldcast.operators.vocabulary import OnUnseen
+from fieldcast.sources.files import read_json, write_json
 
 # The most distinct values that a slot may have and still be a category.
 MAX_CATEGORIES = 1550
 
 
-class SlotIndex(Model):
+class SlotIndex(FittedStage):
     """A pipeline stage that reads the array ``features`` and adds ``indexed_features``.
 
     In a categorical slot each value is replaced by its rank: zero first, the others ascending.
@@ -63,6 +64,15 @@ class SlotIndex(Model):
         levels = sorted((slot["idx"], _in_index_order(slot["vals"])) for slot in categorical)
         return cls(size, dict(levels), on_unseen)
 
+    @classmethod
+    def load_state(cls, spark: SparkSession, folder: str) -> "SlotIndex":
+        saved = read_json(spark, f"{folder}/slots.json")
+        return cls(saved["size"], dict(saved["levels"]), saved["on_unseen"])
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        saved = {"size": self.size, "levels": [*self.levels.items()], "on_unseen": self.on_unseen}
+        write_json(spark, f"{folder}/slots.json", saved)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         elements = [F.get(FEATURES, slot) for slot in range(self.size)]
         positions, has_unseen = {}, F.lit(False)

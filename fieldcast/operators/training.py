@@ -30,6 +30,8 @@ MIN_PARTITION_ROWS = 500
 # Every level of a fit shuffles from each partition to each other, so their number is limited.
 # Beyond it they grow instead, and Spark keeps what does not fit into memory on disk.
 MAX_PARTITIONS = 20_000
+# From fewer rows than this a tree may draw an empty sample, and would then predict zero.
+MIN_ROWS = 20
 # Every grove finds its bins and bins the rows anew, which fewer trees than this do not repay.
 MIN_GROVE_TREES = 10
 MAX_CONCURRENT_FITS = 4
@@ -125,11 +127,11 @@ class TrainingSet:
         estimator = estimator.copy({estimator.maxBins: max(estimator.getMaxBins(), widest)})
         parts = self._in_groves(estimator)
         points = self._merged(len(parts))
-        if self.size < widest:
-            # Spark refuses a category with more values than there are rows. Repeating all rows
-            # equally often satisfies it and leaves their distribution as it is.
-            copies = F.array_repeat(F.lit(True), math.ceil(widest / self.size))
-            points = points.withColumn("_copy", F.explode(copies))
+        # Spark refuses a category with more values than there are rows. Repeating all rows
+        # equally often satisfies it and leaves their distribution as it is.
+        copies = math.ceil(max(widest, MIN_ROWS) / self.size)
+        if copies > 1:
+            points = points.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         groves = map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
         return TreeModel(self.encoder, groves, self.classes)
 
@@ -155,7 +157,7 @@ class TrainingSet:
         trees, seed = estimator.getNumTrees(), estimator.getSeed()
         cells = 2 ** estimator.getMaxDepth() * _mean_bins(self.encoder, estimator.getMaxBins())
         cells_per_row = int(cells * self.partitions / self.size)
-        groves = max(1, min(cells_per_row, self.partitions, trees // MIN_GROVE_TREES))
+        groves = max(1, min(cells_per_row, self.partitions // 2, trees // MIN_GROVE_TREES))
         return [
             # Spark adds the partition's number to a seed, so neighbouring seeds would share draws.
             estimator.copy().setNumTrees((trees + n) // groves).setSeed(seed + n * self.partitions)

@@ -43,14 +43,14 @@ class TreeModel:
         about = read_json(spark, f"{folder}/model.json")
         kinds = [MODEL_TYPES[name] for name in about["groves"]]
         return cls(
-            FeatureEncoder.load(spark, f"{folder}/encoder"),
+            FeatureEncoder.load_state(spark, f"{folder}/encoder"),
             [kind.load(grove_folder(folder, number)) for number, kind in enumerate(kinds)],
             None if about["classes"] is None else ClassIndex(tuple(about["classes"])),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write encoder, classes and trees into a new folder."""
-        self.encoder.save(spark, f"{folder}/encoder")
+        self.encoder.save_state(spark, f"{folder}/encoder")
         groves = {grove_folder(folder, number): grove for number, grove in enumerate(self.groves)}
         map_concurrently(spark, lambda path: groves[path].save(path), groves)
         about = {

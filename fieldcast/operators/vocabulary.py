@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +16,7 @@ from fieldcast.functions.evaluation import constant_array
 from fieldcast.operators.cardinality import category_cells
 from fieldcast.operators.lookup import LOOKUP_KEY, LookupTable, fits_in_memory, total_bytes
 from fieldcast.operators.ranking import with_preceding_total
+from fieldcast.operators.stages import FittedStage
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.workspace import materialize
 
@@ -178,7 +179,7 @@ class CategoryIndexer(Estimator):
         return CategoryIndexModel(Vocabulary.fit(dataset, self.columns), self.on_unseen)
 
 
-class CategoryIndexModel(Model):
+class CategoryIndexModel(FittedStage):
     """A fitted vocabulary as a stage. A pipeline that holds it never fits it again."""
 
     def __init__(self, vocabulary: Vocabulary, on_unseen: OnUnseen = OnUnseen.ERROR) -> None:
@@ -186,6 +187,14 @@ class CategoryIndexModel(Model):
         self.vocabulary = vocabulary
         self.on_unseen = on_unseen
 
+    @classmethod
+    def load_state(cls, spark: SparkSession, folder: str) -> "CategoryIndexModel":
+        return cls(Vocabulary.load(spark, folder), read_json(spark, f"{folder}/on_unseen.json"))
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        self.vocabulary.save(spark, folder)
+        write_json(spark, f"{folder}/on_unseen.json", self.on_unseen)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.vocabulary.index(dataset, self.on_unseen)
 

@@ -40,8 +40,8 @@ def saved_encoder_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new jobs' one-hot slots, from an encoder fitted on past jobs, saved and loaded again."""
     roles = ColumnRoles(JOB_ROLES.categories, JOB_ROLES.categories)
     past, folder = read_table(spark, data_dir, "tool_jobs"), new_folder(spark, "encoder")
-    FeatureEncoder.fit(past, roles, Encoding.ONE_HOT).save(spark, folder)
-    encoded = FeatureEncoder.load(spark, folder).encode(read_table(spark, data_dir, "new_jobs"))
+    FeatureEncoder.fit(past, roles, Encoding.ONE_HOT).save(folder)
+    encoded = FeatureEncoder.load(folder).encode(read_table(spark, data_dir, "new_jobs"))
     return encoded.select("record_id", f"{FEATURES}.*", UNSEEN_VALUES).drop("slot_values")
 
 

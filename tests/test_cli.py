@@ -4,8 +4,9 @@ import pandas as pd
 import pytest
 
 from fieldcast.cli import main, ready_made_queries
+from fieldcast.jobs.durations import JOB_ROLES
 from fieldcast.sources.tables import table_path
-from tests.awkward_rows import JOB_FILES, ROWS, write_table
+from tests.awkward_rows import JOB_FILES, ROWS, SENSOR_FILES, write_table
 from tests.support import export_lines, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -38,12 +39,21 @@ def test_refused_jobs_end_with_their_reason(tmp_path):
         run("train-failures", exports, tmp_path / "output", "--no-one-hot")
 
 
-def test_forest_trained_on_exports_scores_a_typed_table(small_dir, tmp_path):
-    run("train-durations", export_lines(small_dir, "job_lines", tmp_path / "text"), tmp_path)
-    (stored,) = tmp_path.glob("forest/0*")
+def test_sensor_files_are_loaded_with_their_audit(tmp_path):
+    run("load-sensors", write_files(tmp_path / "csv", SENSOR_FILES), tmp_path)
+    readings, audit = (pd.read_parquet(*tmp_path.glob(f"{n}/0*")) for n in ("readings", "audit"))
+    assert len(readings) == audit.data_lines.sum() == 11
+
+
+@pytest.mark.parametrize(("kind", "flags"), [("forest", []), ("linear", ["--linear"])])
+def test_model_trained_on_exports_scores_a_typed_table(small_dir, tmp_path, kind, flags):
+    exports = export_lines(small_dir, "job_lines", tmp_path / "text")
+    run("train-durations", exports, tmp_path, "--model", kind)
+    (stored,) = tmp_path.glob(f"{kind}/0*")
     assert {path.name for path in stored.iterdir()} == {"model", "predictions", "set_aside"}
-    run("score", table_path(small_dir, "new_jobs"), tmp_path / "scored", stored / "model")
-    assert pd.read_parquet(tmp_path / "scored").prediction.gt(0).all()
+    run("score", table_path(small_dir, "new_jobs"), tmp_path / "scored", stored / "model", *flags)
+    scored = pd.read_parquet(tmp_path / "scored").dropna(subset=list(JOB_ROLES.numbers))
+    assert len(scored) == scored.prediction.count() > 0
 
 
 def test_forest_trained_on_sensor_files_serves_the_live_feed(small_dir, tmp_path):

@@ -49,9 +49,9 @@ def builtin_pipeline(encoding):
 
 
 @pytest.mark.parametrize("encoding", Encoding)
-def test_saved_encoder_gives_the_vectors_of_sparks_pipeline(spark, labelled, tmp_path, encoding):
-    FeatureEncoder.fit(labelled, SENSOR_ROLES, encoding).save(spark, str(tmp_path))
-    encoded = FeatureEncoder.load(spark, str(tmp_path)).transform(labelled)
+def test_saved_encoder_gives_the_vectors_of_sparks_pipeline(labelled, tmp_path, encoding):
+    FeatureEncoder.fit(labelled, SENSOR_ROLES, encoding).save(str(tmp_path / "encoder"))
+    encoded = FeatureEncoder.load(str(tmp_path / "encoder")).transform(labelled)
     # Spark's one-hot encoder fails on the empty string. A common prefix changes no index.
     prefixed = labelled.withColumns({c: F.concat(F.lit("_"), c) for c in SENSOR_CATEGORIES})
     expected = builtin_pipeline(encoding).fit(prefixed).transform(prefixed)

@@ -123,6 +123,11 @@ def test_fewer_rows_than_categories_can_be_trained_on(rows, levels):
     assert model.score(rows).select(PREDICTED_CLASS).distinct().collect() == [("low",)]
 
 
+def test_forest_trained_on_a_single_row_predicts_its_label(rows):
+    model = encoded(rows.where("id = 1"), "value").fit(regression_forest(100))
+    assert model.score(rows).select(PREDICTION).distinct().collect() == [(57,)]
+
+
 def test_label_with_too_many_classes_is_refused(rows):
     with pytest.raises(ValueError, match="more than 1000 classes"):
         ClassIndex.fit(rows, "id")

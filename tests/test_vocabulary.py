@@ -15,7 +15,7 @@ from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.vocabulary import CategoryIndexer, Vocabulary, index_column
 from fieldcast.plans import categories
 from fieldcast.sources.tables import read_table, report_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def kinds(spark, values):
@@ -68,6 +68,14 @@ def test_chain_fitted_on_both_tables_knows_every_value(spark):
     ]
 
 
+def test_saved_chain_gives_the_same_rows(spark, tmp_path):
+    rows, roles = kinds(spark, "abcc"), ColumnRoles(("kind", "id"), ("kind",))
+    chain = fitted_index_chain(rows, roles, max_categories=3).fit(rows)
+    chain.save(str(tmp_path / "chain"))
+    loaded = PipelineModel.load(str(tmp_path / "chain"))
+    assert_same_rows(loaded.transform(rows), chain.transform(rows))
+
+
 def test_chain_that_departs_from_its_stages_is_refused(spark):
     one, other = (CategoryIndexer(["kind"]).fit(kinds(spark, values)) for values in ("aab", "abb"))
     with pytest.raises(RuntimeError, match="other rows than its stages"):
