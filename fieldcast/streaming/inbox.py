@@ -5,11 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcast.sources.tables import TABLES, as_ddl
 
-# A redelivery may come at any time, so the ids that were seen can never expire. They are kept on
-# disk, spread over the executors by id, and only their changes are copied to the checkpoint.
+# A redelivery may come at any time, so the rows that were seen can never expire. They are kept on
+# disk, spread over the executors, and only their changes are copied to the checkpoint.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,12 +39,28 @@ class Inbox:
     def run(self, rows: DataFrame, output: str, store: Callable[[DataFrame, int], None]) -> None:
         """Pass each new batch and its number to ``store``. Progress is kept under ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(store).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
         with _defaults(self.spark, STATE_SETTINGS):
             query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
         query.awaitTermination()
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
+    them before the shuffle. A row is new as long as all its copies bear the time of one batch.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .select(stream.columns)
+    )
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query copies them when it starts."""

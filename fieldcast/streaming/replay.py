@@ -1,5 +1,6 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -17,15 +18,15 @@ Result = TypeVar("Result")
 def replay(
     spark: SparkSession, data_dir: str, table: str, job: Callable[[Inbox], Result], batches: int = 3
 ) -> Result:
-    """Run a job over all rows of a table in at least so many batches, and return its result.
+    """Run a job over all rows of a table in about so many batches, and return its result.
 
     A table with enough files is streamed where it lies. The rows of any other are delivered to an
     inbox in parts, and the job resumes from its checkpoint for each, as it does under a scheduler.
     """
     rows = read_table(spark, data_dir, table)
-    files_per_batch = len(rows.inputFiles()) // batches
-    if files_per_batch:
-        return job(Inbox(spark, table_path(data_dir, table), files_per_batch))
+    files = len(rows.inputFiles())
+    if files >= batches:
+        return job(Inbox(spark, table_path(data_dir, table), math.ceil(files / batches)))
 
     inbox = Inbox(spark, new_folder(spark, "inbox"))
     place = F.struct("_metadata.file_path", "_metadata.row_index")

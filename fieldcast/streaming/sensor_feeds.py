@@ -27,7 +27,7 @@ from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import ENTRY_KEY, Vocabulary
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.streaming.batch_tables import AppendedTable, RunningTotals
-from fieldcast.streaming.inbox import Inbox
+from fieldcast.streaming.inbox import Inbox, first_deliveries
 
 
 def grow_training_table(inbox: Inbox, output: str, rule: FailureRule = DEFAULT_RULE) -> DataFrame:
@@ -64,7 +64,7 @@ def score_live_readings(inbox: Inbox, output: str, model: TreeModel) -> DataFram
 
     predictions = AppendedTable(VersionedFolder(inbox.spark, f"{output}/predictions"), score)
     readings = inbox.stream("live_readings").select("reading_id", *model.encoder.roles.features)
-    inbox.run(readings.dropDuplicates(["reading_id"]), output, predictions.store)
+    inbox.run(first_deliveries(readings), output, predictions.store)
     return predictions.read(readings)
 
 
@@ -83,15 +83,17 @@ def watch_unseen_categories(inbox: Inbox, output: str, vocabulary: Vocabulary) -
     def store(batch: DataFrame, batch_id: int) -> None:
         unseen.store(batch if vocabulary.is_small else vocabulary.unknown(batch), batch_id)
 
-    received = F.col("received_at")
-    tally = {"readings": _one(), "first_received": received, "last_received": received}
-    readings = fill_categories(inbox.stream("live_readings"), vocabulary.columns).withColumns(tally)
-    cells = category_cells(readings, vocabulary.columns, keep=["reading_id", *tally])
+    readings = fill_categories(inbox.stream("live_readings"), vocabulary.columns)
+    cells = category_cells(readings, vocabulary.columns, keep=["reading_id", "received_at"])
     if vocabulary.is_small:
-        # Dropping known values first leaves only the few unseen readings' ids to remember.
+        # Dropping known values first leaves only the few unseen readings to remember.
         cells = vocabulary.unknown(cells)
-    inbox.run(cells.dropDuplicates(["reading_id", "column_name"]), output, store)
-    return unseen.read(cells)
+    received = F.col("received_at")
+    tallies = first_deliveries(cells).withColumns(
+        {"readings": _one(), "first_received": received, "last_received": received}
+    )
+    inbox.run(tallies.drop("reading_id", "received_at"), output, store)
+    return unseen.read(tallies)
 
 
 def track_daily_accuracy(inbox: Inbox, output: str) -> DataFrame:
@@ -106,11 +108,11 @@ def track_daily_accuracy(inbox: Inbox, output: str) -> DataFrame:
     calls = dated.select(
         "call_id",
         F.col("called_at").cast("date").alias("call_day"),
-        _one().alias("calls"),
         is_correct().cast("long").alias("correct_calls"),
     )
-    inbox.run(calls.dropDuplicates(["call_id"]).drop("call_id"), output, days.store)
-    return days.read(calls)
+    tallies = first_deliveries(calls).drop("call_id").withColumn("calls", _one())
+    inbox.run(tallies, output, days.store)
+    return days.read(tallies)
 
 
 def _one() -> Column:

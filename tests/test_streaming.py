@@ -18,9 +18,9 @@ from fieldcast.plans import ingest_sql, preparation_sql
 from fieldcast.sources.tables import JOB_FIELDS, read_table, table_path
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.streaming import backfills, backfills_sql, job_feeds, sensor_feeds
-from fieldcast.streaming.inbox import Inbox
+from fieldcast.streaming.inbox import Inbox, first_deliveries
 from fieldcast.streaming.replay import replay
-from tests.awkward_rows import JOB_HEADER, ROWS, write_table
+from tests.awkward_rows import JOB_HEADER, PLAIN_CALL, ROWS, write_table
 from tests.support import assert_same_rows, run_sql
 
 
@@ -99,6 +99,20 @@ def test_daily_accuracy_counts_each_call_once(run_with_crash, awkward_dir):
     assert_same_rows(days, run_sql(backfills_sql.DAILY_ACCURACY, awkward_dir))
 
 
+def test_row_is_passed_on_in_its_first_batch_only_however_many_copies_come(spark, tmp_path):
+    inbox, passed_on = Inbox(spark, str(tmp_path / "inbox")), []
+
+    def note(batch, batch_id):
+        passed_on.append(sorted(row.call_id for row in batch.collect()))
+
+    (tmp_path / "inbox").mkdir()
+    for number, ids in enumerate([[1] * 5000 + [2], [1] * 5000 + [3, 3], [2, 3]]):
+        calls = [PLAIN_CALL | {"call_id": call_id} for call_id in ids]
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "failure_calls", calls)
+        inbox.run(first_deliveries(inbox.stream("failure_calls")), str(tmp_path / "output"), note)
+    assert passed_on == [[1, 2], [3], []]
+
+
 def test_job_started_before_any_delivery_has_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     inbox = Inbox(spark, str(tmp_path / "inbox"))
