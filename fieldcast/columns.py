@@ -1,4 +1,4 @@
-"""The names of the columns that splitting, encoding and scoring add to rows."""
+"""The names of the columns that splitting, encoding, training and scoring add to rows."""
 
 IS_TEST = "is_test"
 
@@ -8,6 +8,7 @@ UNSEEN_VALUES = "unseen_values"
 HAS_UNSEEN = "has_unseen"
 
 LABEL = "label"
+WEIGHT = "row_weight"
 PREDICTION = "prediction"
 PREDICTED_CLASS = "predicted_class"
 PROBABILITY = "probability"

@@ -8,12 +8,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, IS_TEST, LABEL, PREDICTION, UNSEEN_VALUES
+from fieldcast.columns import FEATURES, IS_TEST, LABEL, PREDICTION, UNSEEN_VALUES, WEIGHT
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.errors import relative_error
 from fieldcast.functions.numbers import truncate
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.estimators import boosted_trees, regression_forest
 from fieldcast.operators.linear import (
     DEFAULT_DESCENT,
     Descent,
@@ -22,7 +23,7 @@ from fieldcast.operators.linear import (
     fit_by_descent,
 )
 from fieldcast.operators.splitting import with_holdout
-from fieldcast.operators.training import TrainingSet, boosted_trees, regression_forest
+from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import Vocabulary
 from fieldcast.sources import delimited
@@ -146,7 +147,7 @@ class DurationJob:
         """Parse the lines once, and keep only the columns that the model reads."""
         lines = open_lines(spark, self.source)
         layout = ExportLayout.of(lines, JOB_FIELDS).named_by_header(
-            reserved=(LABEL, IS_TEST, FEATURES, UNSEEN_VALUES, PREDICTION)
+            reserved=(LABEL, WEIGHT, IS_TEST, FEATURES, UNSEEN_VALUES, PREDICTION)
         )
         names = list(layout.fields)
         roles, days = self.roles or roles_by_position(names), F.col(names[LABEL_POSITION])

@@ -14,6 +14,7 @@ from fieldcast.operators.class_metrics import MEASURES, accuracy
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles, fill_missing
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.estimators import classification_forest
 from fieldcast.operators.horizon import (
     DEFAULT_RULE,
     FAILURE_CLASS,
@@ -24,7 +25,7 @@ from fieldcast.operators.horizon import (
 )
 from fieldcast.operators.slot_index import MAX_CATEGORIES
 from fieldcast.operators.splitting import with_holdout
-from fieldcast.operators.training import TrainingSet, classification_forest
+from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, ForestSize, cross_validate
 from fieldcast.operators.vocabulary import count_categories

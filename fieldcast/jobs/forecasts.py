@@ -16,6 +16,7 @@ from fieldcast.functions.numbers import truncate
 from fieldcast.jobs.durations import BOOSTING_BINS, JOB_ROLES, SPLIT_WEIGHTS, TOOL_DAYS
 from fieldcast.operators.cleaning import finite_rows
 from fieldcast.operators.encoding import Encoding, FeatureEncoder, has_unseen
+from fieldcast.operators.estimators import boosted_trees, regression_forest
 from fieldcast.operators.linear import (
     LinearModel,
     Moments,
@@ -23,7 +24,7 @@ from fieldcast.operators.linear import (
     fit_least_squares,
 )
 from fieldcast.operators.splitting import fold_number, is_held_out
-from fieldcast.operators.training import TrainingSet, boosted_trees, regression_forest
+from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import FOLDS, RMSE, cross_validate
 from fieldcast.operators.upsert import latest_by_key, upsert

@@ -1,0 +1,47 @@
+"""Merging the rows that trees cannot tell apart.
+
+Trees see a number only as the bin that it falls in. The combinations of bins, categories and
+labels stop growing long before the rows do, so counting them is a pre-aggregation for training.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldcast.columns import WEIGHT
+from fieldcast.functions.evaluation import constant_array
+
+# How far a quantile may be off, as a share of one bin.
+QUANTILE_ERROR = 0.1
+
+
+def snap_to_quantiles(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """Replace each number by the nearest of ``bins`` quantiles of its column. Null counts as zero.
+
+    Trees split halfway between the values they see, just where the nearest quantile changes. So a
+    tree that was trained on snapped numbers sends the original ones the same way.
+    """
+    rows = rows.withColumns({c: F.zeroifnull(F.col(c).cast("double")) for c in columns})
+    ranks = [(number + 0.5) / bins for number in range(bins)]
+    quantiles = rows.approxQuantile(list(columns), ranks, QUANTILE_ERROR / bins)
+    for column, found in zip(columns, quantiles, strict=True):
+        if len(set(found)) > 1:
+            rows = _snap(rows, column, sorted(set(found)))
+    return rows
+
+
+def merge_equal_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with the number of its copies as ``row_weight``."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(WEIGHT))
+
+
+def _snap(rows: DataFrame, column: str, levels: Sequence[float]) -> DataFrame:
+    # A tree sends a value that equals its threshold to the left, and so must the buckets.
+    borders = [math.nextafter((low + high) / 2, math.inf) for low, high in pairwise(levels)]
+    buckets = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=column, outputCol="_bin")
+    level = F.get(constant_array(levels, "double"), F.col("_bin").cast("int"))
+    return buckets.transform(rows).withColumn(column, level).drop("_bin")

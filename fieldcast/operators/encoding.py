@@ -133,6 +133,11 @@ class FeatureEncoder(FittedStage):
         # Spark's trees count numbers several times faster than categories.
         return {}
 
+    @property
+    def continuous(self) -> list[str]:
+        """The numbers that are not treated as categories."""
+        return [c for c in self.roles.numbers if self.slots[c].start not in self.arities]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the features as an array of doubles or, if one-hot, as a sparse vector's parts."""
         encoded = self._assemble(rows)

@@ -1,5 +1,7 @@
 """Reading trained trees in terms of the input columns and their category names."""
 
+import operator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from fieldcast.workspace import materialize
 SAVED_NODES = """
     treeID int,
     nodeData struct<
-        id: int, prediction: double, impurity: double, rawCount: bigint, gain: double,
+        id: int, prediction: double, impurity: double, impurityStats: array<double>, gain: double,
         leftChild: int, rightChild: int,
         split: struct<
             featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int
@@ -59,7 +61,7 @@ def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
         own = spark.read.schema(SAVED_NODES).parquet(f"{grove_folder(model_folder, number)}/data")
         saved = saved.union(own.withColumn("treeID", F.col("treeID") + trees_before))
         trees_before += grove.getNumTrees
-    nodes = materialize(_with_rules(_with_split_names(_flatten(saved), model.encoder)))
+    nodes = materialize(_with_rules(_with_split_names(_flatten(saved, model), model.encoder)))
     outcome = F.col("prediction")
     if model.classes:
         outcome = model.classes.name_of(outcome).alias("predicted_class")
@@ -76,10 +78,13 @@ def tree_nodes(spark: SparkSession, model_folder: str) -> DataFrame:
     )
 
 
-def _flatten(saved: DataFrame) -> DataFrame:
+def _flatten(saved: DataFrame, model: TreeModel) -> DataFrame:
     node, split = F.col("nodeData"), F.col("nodeData.split")
     splits, cut = node["leftChild"] >= 0, split["leftCategoriesOrThreshold"]
     is_categorical = split["numCategories"] >= 0
+    # A classifier's node holds the rows of each class; a regressor's starts with all its rows.
+    stats = node["impurityStats"]
+    rows = F.aggregate(stats, F.lit(0.0), operator.add) if model.classes else stats[0]
     return saved.select(
         F.col("treeID").alias("tree_id"),
         node["id"].alias("node_id"),
@@ -89,7 +94,7 @@ def _flatten(saved: DataFrame) -> DataFrame:
         F.when(splits & ~is_categorical, F.get(cut, 0)).alias("threshold"),
         F.when(splits & is_categorical, cut.cast("array<int>")).alias("left_levels"),
         F.when(splits, node["gain"]).alias("gain"),
-        node["rawCount"].alias("training_rows"),
+        rows.cast("long").alias("training_rows"),
         node["impurity"].alias("impurity"),
         node["prediction"].alias("prediction"),
     )

@@ -1,19 +1,18 @@
-"""Training Spark's forests and boosted trees: their settings, and the layout of their input."""
+"""Laying rows out for Spark's forests and boosted trees, and training these on them."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, LABEL
+from fieldcast.columns import LABEL, UNSEEN_VALUES, WEIGHT
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.vectors import class_metadata
+from fieldcast.operators.binning import merge_equal_rows, snap_to_quantiles
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.trees import TreeModel
@@ -30,6 +29,8 @@ MIN_PARTITION_ROWS = 500
 # Every level of a fit shuffles from each partition to each other, so their number is limited.
 # Beyond it they grow instead, and Spark keeps what does not fit into memory on disk.
 MAX_PARTITIONS = 20_000
+# From this many rows on, it pays to look for those that fall into the same bins.
+CONDENSE_FROM_ROWS = 1_000_000
 # From fewer rows than this a tree may draw an empty sample, and would then predict zero.
 MIN_ROWS = 20
 # Every grove finds its bins and bins the rows anew, which fewer trees than this do not repay.
@@ -37,37 +38,6 @@ MIN_GROVE_TREES = 10
 MAX_CONCURRENT_FITS = 4
 
 
-def regression_forest(
-    num_trees: int = 10, max_depth: int = 5, *, max_bins: int = 120, seed: int = 0
-) -> RandomForestRegressor:
-    """A forest that splits by variance, choosing among a random third of the features."""
-    return RandomForestRegressor(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        impurity="variance",
-        featureSubsetStrategy="auto",
-        seed=seed,
-        cacheNodeIds=True,
-    )
-
-
-def boosted_trees(rounds: int = 3, *, max_bins: int = 32, seed: int = 0) -> GBTRegressor:
-    """Trees of depth 3 boosted on squared loss: the first at full weight, the rest at a tenth."""
-    return GBTRegressor(
-        maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="squared", maxBins=max_bins, seed=seed
-    )
-
-
-def classification_forest(
-    num_trees: int = 100, max_depth: int = 5, *, max_bins: int = 32, seed: int = 0
-) -> RandomForestClassifier:
-    """A forest that splits by Gini impurity, choosing among the square root of the features."""
-    return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, cacheNodeIds=True
-    )
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows with their ``label`` and ``features``, stored once for any number of fits."""
@@ -93,13 +63,19 @@ class TrainingSet:
         """Encode the rows, deal them into partitions that suit training, and store them.
 
         Trees draw their samples by a row's position, which storing makes the same for a task that
-        runs again. Of the input's columns, only the unique ``key`` and those to ``keep`` stay.
+        runs again. Besides the features, only the unique ``key`` and the columns to ``keep`` stay.
         """
-        size = rows.count()
+        kept = dict.fromkeys([key, *keep, *encoder.roles.features])
+        return cls._stored(rows.select(*kept, _target(label, classes)), encoder, classes, key)
+
+    @classmethod
+    def _stored(
+        cls, labelled: DataFrame, encoder: FeatureEncoder, classes: ClassIndex | None, key: str
+    ) -> "TrainingSet":
+        size = labelled.count()
         partitions = _partitions(size, encoder.size)
-        kept = dict.fromkeys([key, *keep])
-        encoded = encoder.encode(rows).select(*kept, _target(label, classes), FEATURES)
-        points = materialize(encoder.with_ml_vectors(_deal(encoded, key, partitions)))
+        dealt = _deal(encoder.encode(labelled).drop(UNSEEN_VALUES), key, partitions)
+        points = materialize(encoder.with_ml_vectors(dealt))
         return cls(encoder, classes, key, points, size, partitions)
 
     @property
@@ -119,20 +95,25 @@ class TrainingSet:
         held_out = self.points.where(is_held_out)
         return rest, replace(self, points=held_out, size=self.size - rest.size)
 
+    def condensed(self, bins: int) -> "TrainingSet":
+        """The set with a single, weighted point for all rows that share their label and bins.
+
+        Every row still counts in full, but a forest then samples whole points. A set stays as it
+        is if it is small, or if this would not halve it.
+        """
+        if self.size < CONDENSE_FROM_ROWS or WEIGHT in self.points.columns:
+            return self
+        columns = [LABEL, *self.encoder.roles.features]
+        snapped = snap_to_quantiles(self.points.select(columns), self.encoder.continuous, bins)
+        digest = F.xxhash64(*columns)
+        if snapped.agg(F.approx_count_distinct(digest)).first()[0] > self.size / 2:
+            return self
+        merged = materialize(merge_equal_rows(snapped).withColumn("_digest", digest))
+        return self._stored(merged, self.encoder, self.classes, "_digest")
+
     def fit(self, estimator: Estimator) -> TreeModel:
         """Train the estimator, with more bins than it asks for if a category needs them."""
-        if not self.size:
-            return TreeModel(self.encoder, [], self.classes)
-        widest = max(self.encoder.arities.values(), default=0)
-        estimator = estimator.copy({estimator.maxBins: max(estimator.getMaxBins(), widest)})
-        parts = self._in_groves(estimator)
-        points = self._merged(len(parts))
-        # Spark refuses a category with more values than there are rows. Repeating all rows
-        # equally often satisfies it and leaves their distribution as it is.
-        copies = math.ceil(max(widest, MIN_ROWS) / self.size)
-        if copies > 1:
-            points = points.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        groves = map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
+        groves = self.condensed(estimator.getMaxBins())._grow(estimator) if self.size else []
         return TreeModel(self.encoder, groves, self.classes)
 
     def predicted_by(self, model: TreeModel) -> DataFrame:
@@ -140,9 +121,23 @@ class TrainingSet:
 
         Each task has to unpack all trees first, so a forest that needed groves gets fewer tasks.
         """
-        return model.predict(self._merged(len(model.groves) or 1))
+        return model.predict(self._coalesced(len(model.groves) or 1))
+
+    def _grow(self, estimator: Estimator) -> list[Model]:
+        widest = max(self.encoder.arities.values(), default=0)
+        estimator = estimator.copy().setMaxBins(max(estimator.getMaxBins(), widest))
+        if WEIGHT in self.points.columns:
+            estimator.setWeightCol(WEIGHT)
+        parts = self._in_groves(estimator)
+        points = self._coalesced(len(parts))
+        # Spark refuses a category with more values than there are rows. Repeating all rows
+        # equally often satisfies it and leaves their distribution as it is.
+        copies = math.ceil(max(widest, MIN_ROWS) / self.size)
+        if copies > 1:
+            points = points.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        return map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
 
-    def _merged(self, groves: int) -> DataFrame:
+    def _coalesced(self, groves: int) -> DataFrame:
         return self.points.coalesce(math.ceil(self.partitions / groves))
 
     def _in_groves(self, estimator: Estimator) -> list[Estimator]:
@@ -151,6 +146,7 @@ class TrainingSet:
         Every partition fills and shuffles a histogram for every node of every tree, and for deep
         trees with many bins that costs more than reading the rows. With n groves, each on all
         rows in 1/n as many partitions, as many tasks are busy but send only 1/n of the histograms.
+        Every grove keeps at least two partitions.
         """
         if not estimator.hasParam("numTrees"):
             return [estimator]
@@ -183,7 +179,7 @@ def _deal(encoded: DataFrame, key: str, partitions: int) -> DataFrame:
     """Place the rows by their key, so that a seed gives the same trees however they were stored.
 
     This has to follow the encoder's joins, since Spark drops a sort that lies below a join. The
-    largest inputs forgo it: they are only merged, which spares them their one full shuffle.
+    largest inputs forgo it: they are only coalesced, which spares them their one full shuffle.
     """
     if partitions == MAX_PARTITIONS and encoded.rdd.getNumPartitions() >= partitions:
         return encoded.coalesce(partitions)

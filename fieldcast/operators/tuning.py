@@ -7,6 +7,7 @@ them per fold, can resume after a stop, and does not wait for one fold to end be
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from hashlib import sha256
 from itertools import product
 from statistics import fmean
@@ -85,12 +86,17 @@ def cross_validate(
         raise ValueError("Cross-validation needs at least two folds.")
     spark, points = training.points.sparkSession, training.points
     fold_of_row = fold_number(training.key, folds, seed)
-    splits = [training.split(fold_of_row == fold) for fold in range(folds)]
+    others, held_out = zip(*(training.split(fold_of_row == n) for n in range(folds)), strict=True)
     data_digest = journal and points.agg(fingerprint(training.key, LABEL, FEATURES)).first()[0]
 
+    @cache
+    def condensed_others(fold: int, bins: int) -> TrainingSet:
+        return others[fold].condensed(bins)
+
     def validate(size: ForestSize, fold: int) -> Measures:
-        others, held_out = splits[fold]
-        measures = _measure(others.fit(forest(*size)), held_out)
+        estimator = forest(*size)
+        model = condensed_others(fold, estimator.getMaxBins()).fit(estimator)
+        measures = _measure(model, held_out[fold])
         logger.info("Fold %d of %s: %s", fold, size, measures)
         return measures
 

@@ -120,11 +120,9 @@ def records(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are neither record nor header, with their place, text and cause."""
-    return (
-        parsed.where(F.col("verdict").isin(WRONG_WIDTH, BAD_NUMBER))
-        .withColumnRenamed("verdict", "reason")
-        .select(*LINE_COLUMNS, "field_count", "reason", "bad_field", "bad_text")
-    )
+    reason = F.col("verdict").alias("reason")
+    refused = parsed.where(F.col("verdict").isin(WRONG_WIDTH, BAD_NUMBER))
+    return refused.select(*LINE_COLUMNS, "field_count", reason, "bad_field", "bad_text")
 
 
 def describe_bad_number() -> Column:

@@ -82,7 +82,7 @@ def test_unreadable_numbers_are_set_aside_or_fail_a_strict_job(spark, tmp_path):
 
 
 def test_features_can_be_chosen_by_their_names_in_the_header(spark):
-    header = JOB_HEADER.replace("Crew Code", "Team")
+    header = JOB_HEADER.replace("Crew Code", "Team").replace("Remarks", "Reason")
     lines = [job_line(crew_code=crew, tool_days=days) for crew, days in [("a", 2), ("b", 9)] * 40]
     job = DurationJob(lines_table(spark, {"f": [header, *lines]}), ColumnRoles(["team"], ["team"]))
     assert job.run_forest(spark).relative_error == 0

@@ -8,20 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, LABEL, PREDICTED_CLASS, PREDICTION
+from fieldcast.columns import FEATURES, LABEL, PREDICTED_CLASS, PREDICTION, WEIGHT
 from fieldcast.functions.hashing import uniform_draw
 from fieldcast.operators.class_metrics import accuracy
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.estimators import boosted_trees, classification_forest, regression_forest
 from fieldcast.operators.inspection import column_importances, tree_nodes
 from fieldcast.operators.splitting import fold_number
-from fieldcast.operators.training import (
-    TrainingSet,
-    boosted_trees,
-    classification_forest,
-    regression_forest,
-)
+from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, RMSE, ForestSize, SearchResult, cross_validate
 from fieldcast.workspace import materialize
@@ -96,13 +92,51 @@ def test_seed_gives_the_same_trees_however_the_rows_are_stored(rows):
     assert_same_rows(first, second)
 
 
-def test_largest_inputs_are_merged_whole_without_a_shuffle(rows, monkeypatch):
+def test_largest_inputs_are_coalesced_whole_without_a_shuffle(rows, monkeypatch):
     monkeypatch.setattr("fieldcast.operators.training.MAX_PARTITIONS", 2)
     points = encoded(materialize(rows.repartitionByRange(4, "id")), "value").points
     assert points.rdd.getNumPartitions() == 2
     assert list(points.select("id").toPandas().id) == list(range(4000))
 
 
+@pytest.fixture
+def every_set_is_large(monkeypatch):
+    monkeypatch.setattr("fieldcast.operators.training.CONDENSE_FROM_ROWS", 1)
+
+
+@pytest.mark.usefixtures("every_set_is_large")
+@pytest.mark.parametrize("encoding", Encoding)
+def test_leaves_grown_on_condensed_rows_hold_the_means_of_the_original_rows(rows, encoding):
+    skewed = rows.withColumns(
+        {
+            "kind": F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("kind")),
+            "amount": F.when(F.col("id") % 50 != 0, F.col("amount") % 9),
+            "value": (F.col("amount") % 9 > 3).cast("int") + 3 * (F.col("noise") > 0.4).cast("int"),
+        }
+    )
+    training = encoded(skewed, "value", encoding)
+    condensed = training.condensed(bins=4)
+    assert condensed.size < 1000
+    assert condensed.points.agg(F.sum(WEIGHT)).first()[0] == 4000
+
+    scored = training.fit(boosted_trees(rounds=1, max_bins=4)).score(skewed)
+    predictions, means = zip(*scored.groupBy(PREDICTION).avg("value").collect(), strict=True)
+    assert len(predictions) > 3
+    assert predictions == pytest.approx(means)
+
+
+@pytest.mark.usefixtures("every_set_is_large")
+def test_rows_are_not_condensed_if_that_would_not_halve_them(levels):
+    assert levels.condensed(bins=1000) is levels
+
+
+@pytest.mark.usefixtures("every_set_is_large")
+def test_search_trains_on_condensed_folds_and_measures_on_all_rows(levels):
+    search = cross_validate(levels, partial(classification_forest, max_bins=8), SMALL_GRID[1:])
+    assert sum(measures["rows"] for measures in search.scores.values()) == 4000
+    assert search.means("accuracy")[SMALL_GRID[1]] > 0.9
+
+
 @pytest.mark.parametrize(
     ("label", "encoding", "trees"),
     [
@@ -196,3 +230,10 @@ def test_node_table_alone_reproduces_the_predictions(spark, rows, tmp_path, enco
     assert sorted(trees) == list(range(20))
     for row in model.score(rows).take(100):
         assert row.prediction == pytest.approx(fmean(walk(tree, row) for tree in trees.values()))
+
+
+@pytest.mark.usefixtures("every_set_is_large")
+def test_node_table_counts_the_rows_behind_condensed_points(spark, rows, tmp_path):
+    encoded(rows, "value").fit(boosted_trees(rounds=1, max_bins=2)).save(spark, str(tmp_path))
+    leaves = tree_nodes(spark, str(tmp_path)).where("is_leaf")
+    assert leaves.agg(F.sum("training_rows")).first()[0] == 4000
