@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FAILURE_PROBABILITY, IS_TEST, PREDICTED_CLASS
+from fieldcast.columns import FAILURE_PROBABILITY, PREDICTED_CLASS
 from fieldcast.jobs.failures import failure_probability, run_leak_free_job
 from fieldcast.operators.horizon import (
     DEFAULT_RULE,
@@ -31,7 +31,7 @@ def score_held_out_failures(
 ) -> DataFrame:
     """The readings of a tenth of the failures, scored by a forest trained on the other ones."""
     result = run_leak_free_job(readings, rule, seed, split_by=F.struct(*FAILURE_KEY))
-    return result.scored.where(F.col(IS_TEST)).select("*", failure_probability(result.model))
+    return result.test.select("*", failure_probability(result.model))
 
 
 def threshold_table(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:

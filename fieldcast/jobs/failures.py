@@ -56,19 +56,20 @@ class NoEncodingChosen(ValueError):
 class FailureResult:
     """A trained forest, every kept reading with its prediction, and the share of wrong test rows.
 
-    ``cv_score`` is the winning size's mean measure over the folds, if there was a search.
+    ``test`` is the held-out part of ``scored``. ``cv_score`` is the winning size's mean measure
+    over the folds, if there was a search.
     """
 
     model: TreeModel
     scored: DataFrame
+    test: DataFrame
     test_error: float | None
     size: ForestSize = UNTUNED_SIZE
     cv_score: float | None = None
 
     def preview(self, rows: int = 5) -> DataFrame:
         """A few test rows to look at: predicted class, true class and features."""
-        test = self.scored.where(F.col(IS_TEST))
-        return test.select(PREDICTED_CLASS, FAILURE_CLASS, FEATURES).limit(rows)
+        return self.test.select(PREDICTED_CLASS, FAILURE_CLASS, FEATURES).limit(rows)
 
 
 @dataclass(frozen=True)
@@ -170,16 +171,16 @@ class FailureJob:
         )
 
     def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
-        spark, scored = kept.points.sparkSession, materialize(model.predict(kept.points))
+        spark, scored = kept.rows.sparkSession, model.predict(kept.points)
+        test = materialize(_test_rows(scored))
 
         def write(folder: str) -> None:
-            test = scored.where(F.col(IS_TEST)).drop(IS_TEST)
             write_csv(test, f"{folder}/predictions", single_file=single_file)
             model.save(spark, f"{folder}/model")
 
         folder = VersionedFolder(spark, self.output).publish(write)
         logger.info("Wrote the forest and its test predictions to %s", folder)
-        return _measured(model, scored)
+        return _measured(model, scored, test)
 
 
 def store_training_table(
@@ -218,7 +219,8 @@ def run_leak_free_job(
     """
     kept = with_holdout(labelled_readings(readings, rule), split_by, SPLIT_WEIGHTS, seed)
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
-    return _measured(model, model.score(on_all_cores(kept, "reading_id")))
+    scored = model.score(on_all_cores(kept, "reading_id"))
+    return _measured(model, scored, _test_rows(scored))
 
 
 def search_scores(
@@ -261,10 +263,14 @@ def _check_measure(measure: str) -> None:
         raise ValueError(f"Cannot tune by {measure!r}; choose one of {', '.join(MEASURES)}.")
 
 
-def _measured(model: TreeModel, scored: DataFrame) -> FailureResult:
+def _test_rows(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col(IS_TEST)).drop(IS_TEST)
+
+
+def _measured(model: TreeModel, scored: DataFrame, test: DataFrame) -> FailureResult:
     """Measure the model on the test rows, and log what was trained and how well it does."""
     right = accuracy(FAILURE_CLASS, PREDICTED_CLASS)
-    test_accuracy, test_error = scored.where(F.col(IS_TEST)).agg(right, 1 - right).first()
+    test_accuracy, test_error = test.agg(right, 1 - right).first()
     logger.info("Forest: %s", model.summary())
     logger.info("Test accuracy: %s, test error: %s", test_accuracy, test_error)
-    return FailureResult(model, scored, test_error)
+    return FailureResult(model, scored, test, test_error)

@@ -18,6 +18,11 @@ from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.trees import TreeModel
 from fieldcast.workspace import materialize
 
+# From this many rows on, it pays to merge those that fall into the same bins.
+CONDENSE_FROM_ROWS = 1_000_000
+# From fewer rows than this a tree may draw an empty sample, and would then predict zero.
+MIN_ROWS = 20
+
 # While training, Spark holds four bytes per slot and row, plus up to about this much per row for
 # object headers and a hundred trees' sample counts. Partitions are sized for that form.
 ROW_OVERHEAD_BYTES = 900
@@ -29,10 +34,7 @@ MIN_PARTITION_ROWS = 500
 # Every level of a fit shuffles from each partition to each other, so their number is limited.
 # Beyond it they grow instead, and Spark keeps what does not fit into memory on disk.
 MAX_PARTITIONS = 20_000
-# From this many rows on, it pays to look for those that fall into the same bins.
-CONDENSE_FROM_ROWS = 1_000_000
-# From fewer rows than this a tree may draw an empty sample, and would then predict zero.
-MIN_ROWS = 20
+
 # Every grove finds its bins and bins the rows anew, which fewer trees than this do not repay.
 MIN_GROVE_TREES = 10
 MAX_CONCURRENT_FITS = 4
@@ -40,14 +42,19 @@ MAX_CONCURRENT_FITS = 4
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with their ``label`` and ``features``, stored once for any number of fits."""
+    """Rows with a ``label`` and a unique ``key``, and the encoder for their features.
+
+    Trees draw their samples by a row's position, so they train only on rows that are stored in the
+    shared folder, where a task that runs again finds the same positions. A small set is encoded
+    and stored at once, for all its parts and fits. A large one is condensed first.
+    """
 
     encoder: FeatureEncoder
     classes: ClassIndex | None
     key: str
-    points: DataFrame
+    rows: DataFrame
     size: int
-    partitions: int
+    stored_partitions: int | None = None
 
     @classmethod
     def build(
@@ -60,60 +67,42 @@ class TrainingSet:
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
     ) -> "TrainingSet":
-        """Encode the rows, deal them into partitions that suit training, and store them.
-
-        Trees draw their samples by a row's position, which storing makes the same for a task that
-        runs again. Besides the features, only the unique ``key`` and the columns to ``keep`` stay.
-        """
+        """Take the key, the label, the encoder's inputs and the columns to ``keep``."""
         kept = dict.fromkeys([key, *keep, *encoder.roles.features])
-        return cls._stored(rows.select(*kept, _target(label, classes)), encoder, classes, key)
+        labelled = rows.select(*kept, _target(label, classes))
+        built = cls(encoder, classes, key, labelled, labelled.count())
+        return built._stored() if built.size < CONDENSE_FROM_ROWS else built
 
-    @classmethod
-    def _stored(
-        cls, labelled: DataFrame, encoder: FeatureEncoder, classes: ClassIndex | None, key: str
-    ) -> "TrainingSet":
-        size = labelled.count()
-        partitions = _partitions(size, encoder.size)
-        dealt = _deal(encoder.encode(labelled).drop(UNSEEN_VALUES), key, partitions)
-        points = materialize(encoder.with_ml_vectors(dealt))
-        return cls(encoder, classes, key, points, size, partitions)
+    @property
+    def points(self) -> DataFrame:
+        """The rows with their ``features``."""
+        if self.stored_partitions:
+            return self.rows
+        return self.encoder.transform(self.rows).drop(UNSEEN_VALUES)
 
     @property
     def concurrent_fits(self) -> int:
         """How many fits to run at once: several while cores would idle, one when it fills them."""
-        cores = self.points.sparkSession.sparkContext.defaultParallelism
-        return max(1, min(MAX_CONCURRENT_FITS, MAX_CONCURRENT_FITS * cores // self.partitions))
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = _partitions(self.size, self.encoder.size)
+        return max(1, min(MAX_CONCURRENT_FITS, MAX_CONCURRENT_FITS * cores // tasks))
 
     def where(self, condition: Column) -> "TrainingSet":
         """The part of the set that meets a condition."""
-        points = self.points.where(condition)
-        return replace(self, points=points, size=points.count())
+        return self._with_rows(self.rows.where(condition))
 
     def split(self, is_held_out: Column) -> tuple["TrainingSet", "TrainingSet"]:
         """The part to train on and the held-out part, by a condition that is never null."""
         rest = self.where(~is_held_out)
-        held_out = self.points.where(is_held_out)
-        return rest, replace(self, points=held_out, size=self.size - rest.size)
+        return rest, replace(self, rows=self.rows.where(is_held_out), size=self.size - rest.size)
 
-    def condensed(self, bins: int) -> "TrainingSet":
-        """The set with a single, weighted point for all rows that share their label and bins.
-
-        Every row still counts in full, but a forest then samples whole points. A set stays as it
-        is if it is small, or if this would not halve it.
-        """
-        if self.size < CONDENSE_FROM_ROWS or WEIGHT in self.points.columns:
-            return self
-        columns = [LABEL, *self.encoder.roles.features]
-        snapped = snap_to_quantiles(self.points.select(columns), self.encoder.continuous, bins)
-        digest = F.xxhash64(*columns)
-        if snapped.agg(F.approx_count_distinct(digest)).first()[0] > self.size / 2:
-            return self
-        merged = materialize(merge_equal_rows(snapped).withColumn("_digest", digest))
-        return self._stored(merged, self.encoder, self.classes, "_digest")
+    def ready_for(self, bins: int) -> "TrainingSet":
+        """The set as trees with so many bins train on it. Keep it to fit more than once."""
+        return self if self.stored_partitions else self._condensed(bins)._stored()
 
     def fit(self, estimator: Estimator) -> TreeModel:
         """Train the estimator, with more bins than it asks for if a category needs them."""
-        groves = self.condensed(estimator.getMaxBins())._grow(estimator) if self.size else []
+        groves = self.ready_for(estimator.getMaxBins())._grow(estimator) if self.size else []
         return TreeModel(self.encoder, groves, self.classes)
 
     def predicted_by(self, model: TreeModel) -> DataFrame:
@@ -121,12 +110,35 @@ class TrainingSet:
 
         Each task has to unpack all trees first, so a forest that needed groves gets fewer tasks.
         """
-        return model.predict(self._coalesced(len(model.groves) or 1))
+        groves = len(model.groves) or 1
+        return model.predict(self._coalesced(groves) if self.stored_partitions else self.points)
+
+    def _with_rows(self, rows: DataFrame) -> "TrainingSet":
+        return replace(self, rows=rows, size=rows.count())
+
+    def _condensed(self, bins: int) -> "TrainingSet":
+        """One weighted row for all that share their label and bins, if that halves the set.
+
+        Every row still counts in full, but a forest then draws the merged rows together.
+        """
+        columns = [LABEL, *self.encoder.roles.features]
+        snapped = snap_to_quantiles(self.rows.select(columns), self.encoder.continuous, bins)
+        digest = F.xxhash64(*columns)
+        if snapped.agg(F.approx_count_distinct(digest)).first()[0] > self.size / 2:
+            return self
+        merged = materialize(merge_equal_rows(snapped).withColumn("_digest", digest))
+        return replace(self._with_rows(merged), key="_digest")
+
+    def _stored(self) -> "TrainingSet":
+        partitions = _partitions(self.size, self.encoder.size)
+        dealt = _deal(self.encoder.encode(self.rows).drop(UNSEEN_VALUES), self.key, partitions)
+        points = materialize(self.encoder.with_ml_vectors(dealt))
+        return replace(self, rows=points, stored_partitions=partitions)
 
     def _grow(self, estimator: Estimator) -> list[Model]:
         widest = max(self.encoder.arities.values(), default=0)
         estimator = estimator.copy().setMaxBins(max(estimator.getMaxBins(), widest))
-        if WEIGHT in self.points.columns:
+        if WEIGHT in self.rows.columns:
             estimator.setWeightCol(WEIGHT)
         parts = self._in_groves(estimator)
         points = self._coalesced(len(parts))
@@ -135,10 +147,14 @@ class TrainingSet:
         copies = math.ceil(max(widest, MIN_ROWS) / self.size)
         if copies > 1:
             points = points.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        return map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
+        groves = map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
+        for grove in groves:
+            # The rows on which it is measured later have no weights.
+            grove.clear(grove.weightCol)
+        return groves
 
     def _coalesced(self, groves: int) -> DataFrame:
-        return self.points.coalesce(math.ceil(self.partitions / groves))
+        return self.rows.coalesce(math.ceil(self.stored_partitions / groves))
 
     def _in_groves(self, estimator: Estimator) -> list[Estimator]:
         """Share a forest's trees among smaller forests if its histograms outweigh the rows.
@@ -150,13 +166,13 @@ class TrainingSet:
         """
         if not estimator.hasParam("numTrees"):
             return [estimator]
-        trees, seed = estimator.getNumTrees(), estimator.getSeed()
+        trees, seed, tasks = estimator.getNumTrees(), estimator.getSeed(), self.stored_partitions
         cells = 2 ** estimator.getMaxDepth() * _mean_bins(self.encoder, estimator.getMaxBins())
-        cells_per_row = int(cells * self.partitions / self.size)
-        groves = max(1, min(cells_per_row, self.partitions // 2, trees // MIN_GROVE_TREES))
+        cells_per_row = int(cells * tasks / self.size)
+        groves = max(1, min(cells_per_row, tasks // 2, trees // MIN_GROVE_TREES))
         return [
             # Spark adds the partition's number to a seed, so neighbouring seeds would share draws.
-            estimator.copy().setNumTrees((trees + n) // groves).setSeed(seed + n * self.partitions)
+            estimator.copy().setNumTrees((trees + n) // groves).setSeed(seed + n * tasks)
             for n in range(groves)
         ]
 

@@ -84,18 +84,17 @@ def cross_validate(
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    spark, points = training.points.sparkSession, training.points
-    fold_of_row = fold_number(training.key, folds, seed)
+    spark, fold_of_row = training.rows.sparkSession, fold_number(training.key, folds, seed)
     others, held_out = zip(*(training.split(fold_of_row == n) for n in range(folds)), strict=True)
-    data_digest = journal and points.agg(fingerprint(training.key, LABEL, FEATURES)).first()[0]
+    data_digest = journal and _data_digest(training)
 
     @cache
-    def condensed_others(fold: int, bins: int) -> TrainingSet:
-        return others[fold].condensed(bins)
+    def ready_others(fold: int, bins: int) -> TrainingSet:
+        return others[fold].ready_for(bins)
 
     def validate(size: ForestSize, fold: int) -> Measures:
         estimator = forest(*size)
-        model = condensed_others(fold, estimator.getMaxBins()).fit(estimator)
+        model = ready_others(fold, estimator.getMaxBins()).fit(estimator)
         measures = _measure(model, held_out[fold])
         logger.info("Fold %d of %s: %s", fold, size, measures)
         return measures
@@ -104,7 +103,7 @@ def cross_validate(
         size, fold = fit
         if not journal:
             return validate(size, fold)
-        digest = _digest(forest(*size), data_digest, training.encoder.arities, folds, seed)
+        digest = _digest(forest(*size), data_digest, folds, seed)
         name = f"{size.num_trees}x{size.max_depth}-{fold}-{digest}"
         entry = VersionedFolder(spark, f"{journal}/{name}")
         if not entry.versions():
@@ -126,6 +125,11 @@ def _measure(model: TreeModel, held_out: TrainingSet) -> Measures:
     return scored.agg(F.count("*").alias("rows"), error.alias(RMSE)).first().asDict()
 
 
+def _data_digest(training: TrainingSet) -> str:
+    points = training.points.agg(fingerprint(training.key, LABEL, FEATURES)).first()[0]
+    return f"{points} {training.encoder.arities}"
+
+
 def _digest(estimator: Estimator, *circumstances: object) -> str:
     settings = sorted((param.name, value) for param, value in estimator.extractParamMap().items())
     return sha256(repr((settings, circumstances)).encode()).hexdigest()[:16]

@@ -58,3 +58,9 @@ def nothing_fits_in_memory(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def every_set_is_large(monkeypatch):
+    """Make training take the way that it takes for millions of rows."""
+    monkeypatch.setattr("fieldcast.operators.training.CONDENSE_FROM_ROWS", 1)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from fieldcast.columns import LABEL, PREDICTION
 from fieldcast.jobs import forecasts
@@ -110,6 +111,15 @@ def test_every_boosting_round_lowers_the_training_error(spark, medium_dir):
     assert (errors.test_mse / labels.var()).between(0.1, 0.75).all()
 
 
+@pytest.mark.usefixtures("every_set_is_large")
+def test_boosting_rounds_are_measured_on_all_jobs_of_a_condensed_set(spark, small_dir):
+    jobs = read_table(spark, small_dir, "tool_jobs")
+    copies = F.explode(F.sequence(F.col("record_id") * 5, F.col("record_id") * 5 + 4))
+    errors = forecasts.errors_by_round(jobs.withColumn("record_id", copies), rounds=3).toPandas()
+    assert set(errors.used_rows) == {5 * len(finished(small_dir, "tool_jobs"))}
+    assert errors.train_mse.is_monotonic_decreasing
+
+
 def test_backtest_measures_all_models_on_the_later_jobs(spark, medium_dir):
     found = duration_trees.regressor_backtest(spark, medium_dir).toPandas().set_index("model")
     past, later = finished(medium_dir, "tool_jobs"), finished(medium_dir, "new_jobs")

@@ -73,6 +73,16 @@ def test_job_on_csv_files_writes_test_rows_and_model_to_its_own_folder(spark, sm
     assert_same_rows(rescored.select(PREDICTED_CLASS), test.select(PREDICTED_CLASS))
 
 
+@pytest.mark.usefixtures("every_set_is_large", "nothing_fits_in_memory")
+def test_job_is_as_good_on_the_ways_for_large_inputs(spark, small_dir, tmp_path):
+    readings = read_table(spark, small_dir, "sensor_readings")
+    copies = F.explode(F.sequence(F.col("reading_id") * 5, F.col("reading_id") * 5 + 4))
+    job = job_in(tmp_path, readings.withColumn("reading_id", copies))
+    result = job.run(spark, grid=[ForestSize(20, 8)])
+    assert result.scored.count() == 5 * len(labelled(small_dir))
+    assert min(result.cv_score, 1 - result.test_error) > 0.85
+
+
 def test_untuned_job_writes_one_file_with_one_header(spark, small_dir, tmp_path):
     rule = FailureRule(classes=["label1", "label3"], horizon_seconds=7200)
     job = job_in(tmp_path, read_table(spark, small_dir, "sensor_readings"), rule=rule)

@@ -99,11 +99,6 @@ def test_largest_inputs_are_coalesced_whole_without_a_shuffle(rows, monkeypatch)
     assert list(points.select("id").toPandas().id) == list(range(4000))
 
 
-@pytest.fixture
-def every_set_is_large(monkeypatch):
-    monkeypatch.setattr("fieldcast.operators.training.CONDENSE_FROM_ROWS", 1)
-
-
 @pytest.mark.usefixtures("every_set_is_large")
 @pytest.mark.parametrize("encoding", Encoding)
 def test_leaves_grown_on_condensed_rows_hold_the_means_of_the_original_rows(rows, encoding):
@@ -115,7 +110,7 @@ def test_leaves_grown_on_condensed_rows_hold_the_means_of_the_original_rows(rows
         }
     )
     training = encoded(skewed, "value", encoding)
-    condensed = training.condensed(bins=4)
+    condensed = training.ready_for(bins=4)
     assert condensed.size < 1000
     assert condensed.points.agg(F.sum(WEIGHT)).first()[0] == 4000
 
@@ -126,13 +121,15 @@ def test_leaves_grown_on_condensed_rows_hold_the_means_of_the_original_rows(rows
 
 
 @pytest.mark.usefixtures("every_set_is_large")
-def test_rows_are_not_condensed_if_that_would_not_halve_them(levels):
-    assert levels.condensed(bins=1000) is levels
+def test_rows_are_not_condensed_if_that_would_not_halve_them(rows):
+    stored = encoded(rows, "level").ready_for(bins=1000).points
+    assert_same_rows(stored.select("id", "noise"), rows.select("id", "noise"))
 
 
 @pytest.mark.usefixtures("every_set_is_large")
-def test_search_trains_on_condensed_folds_and_measures_on_all_rows(levels):
-    search = cross_validate(levels, partial(classification_forest, max_bins=8), SMALL_GRID[1:])
+def test_search_trains_on_condensed_folds_and_measures_on_all_rows(rows, tmp_path):
+    forest = partial(classification_forest, max_bins=8)
+    search = cross_validate(encoded(rows, "level"), forest, SMALL_GRID[1:], journal=str(tmp_path))
     assert sum(measures["rows"] for measures in search.scores.values()) == 4000
     assert search.means("accuracy")[SMALL_GRID[1]] > 0.9
 
