@@ -20,7 +20,7 @@ from fieldcast.columns import FEATURES, LABEL, PREDICTION
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.errors import root_mean_squared_error
 from fieldcast.functions.hashing import fingerprint
-from fieldcast.operators.class_metrics import weighted_metrics
+from fieldcast.operators.class_metrics import MEASURES, weighted_metrics
 from fieldcast.operators.splitting import fold_number
 from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 RMSE = "rmse"
 FOLDS = 3
 
-# The number of validated ``rows`` and each measure, which is None for a fold that has none.
+# The number of validated ``rows`` and each measure, which is None if either side had no rows.
 Measures = Mapping[str, float | None]
 
 
@@ -118,6 +118,8 @@ def cross_validate(
 
 
 def _measure(model: TreeModel, held_out: TrainingSet) -> Measures:
+    if not model.groves:
+        return {"rows": held_out.size, **dict.fromkeys([*MEASURES, RMSE])}
     scored = held_out.predicted_by(model)
     if model.classes:
         return weighted_metrics(scored, LABEL, PREDICTION).first().asDict()

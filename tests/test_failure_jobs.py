@@ -171,6 +171,7 @@ def test_exported_forest_names_its_columns_categories_and_classes(spark, small_d
     kept, splits = labelled(small_dir), nodes[~nodes.is_leaf]
     assert (nodes.depth == 0).sum() == nodes.is_leaf.sum() - len(splits) == 100
     assert nodes.training_rows[nodes.depth == 0].mean() == pytest.approx(len(kept), rel=0.02)
+    assert nodes.impurity.dropna().between(0, 1).all()
     assert splits.rule.notna().all()
     assert set(splits.split_column) <= set(SENSOR_FIELDS)
     assert set(splits.right_category[splits.split_column == "site"]) <= set(kept.site)

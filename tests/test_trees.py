@@ -191,6 +191,11 @@ def test_stopped_search_runs_only_the_missing_fits(levels, tmp_path):
     assert len(stored_fits()) == 9
 
 
+def test_fold_with_nothing_to_train_on_is_not_measured(levels):
+    search = cross_validate(levels.where(F.col("id") == 0), classification_forest, SMALL_GRID[:1])
+    assert search.means("accuracy") == {SMALL_GRID[0]: None}
+
+
 def test_ties_go_to_fewer_trees_and_then_to_less_depth():
     values = dict(zip(GRID, [0.5, 0.7, 0.7, 0.5], strict=True))
     search = SearchResult({(size, 0): {"accuracy": v, RMSE: v} for size, v in values.items()})
