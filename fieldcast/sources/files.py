@@ -14,9 +14,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file. An existing file is never replaced."""
-    _create(spark, path, json.dumps(content).encode())
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -31,10 +37,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is either there or not and so cannot be seen half written."""
-    _create(spark, path, b"")
+    write_bytes(spark, path, b"")
 
 
-def _create(spark: SparkSession, path: str, content: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file. An existing file is never replaced."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
