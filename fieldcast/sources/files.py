@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark resolves it to."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file. An existing file is never replaced."""
     write_bytes(spark, path, json.dumps(content).encode())

@@ -33,6 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a Parquet table, for later steps that each read a few columns."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _temporary_folder(master: str) -> str:
     if master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
