@@ -55,6 +55,11 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Copies of stretches of bytes, which may overlap."""
+    return as_binaries(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, none of them null, and the offsets of the texts in them."""
     binaries = texts.cast(pa.large_binary())

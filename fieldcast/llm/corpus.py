@@ -5,17 +5,23 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.concurrency import on_all_cores
 from fieldcast.sources.tables import table_path
 
 DOC_ID = "doc_id"
 TEXT = "text"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``benchmark`` with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents`` such that even a single small file keeps all cores busy."""
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), DOC_ID)
+
+
 def text_or_empty(column: str = TEXT) -> Column:
     """A text as the operators see it: empty if null, with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

@@ -6,14 +6,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm.corpus import DOC_ID, read_corpus_table, text_or_empty
+from fieldcast.llm.corpus import DOC_ID, read_corpus_table, read_documents, text_or_empty
 from fieldcast.llm.decontamination import Benchmark, find_contamination
+from fieldcast.llm.languages import LanguageModel
+from fieldcast.llm.licenses import LicenseScanner
 from fieldcast.llm.packing import cut_into_pieces, place_pieces
+from fieldcast.llm.pii import PiiDetector
+from fieldcast.llm.pii_candidates import CERTAIN_PATTERNS, Span
 from fieldcast.llm.quality import assess_quality
 from fieldcast.llm.sharding import assign_shards
 from fieldcast.llm.simhash import find_near_duplicates
 from fieldcast.llm.token_store import TokenStore
 from fieldcast.llm.tokenizing import Tokenization
+from fieldcast.llm.toxicity import score_toxicity
 from fieldcast.workspace import new_folder
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -22,24 +27,54 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels of four ids in five."""
+    held_out = _id_remainder(5) == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(read_documents(spark, data_dir), labels).select(
+        DOC_ID,
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("terms", ",").alias("terms"),
+        _listed(F.col("neighbours"), DOC_ID).alias("neighbours"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, and the paragraphs that hold a notice."""
+    documents = read_documents(spark, data_dir)
+    scanned = LicenseScanner.fit(documents).scan(documents)
+    return scanned.withColumn("findings", _listed(F.col("findings"), "family", "start", "end"))
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its mixture, learned from three ids in four."""
+    documents, held_out = read_documents(spark, data_dir), _id_remainder(4) == 2
+    identified = LanguageModel.fit(documents.where(~held_out)).identify(documents)
+    rounded = F.transform("mixture", lambda part: part.withField("share", F.round(part["share"], 3)))
+    mixture = _listed(rounded, "lang", "share").alias("mixture")
+    return identified.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score", mixture)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assessed = assess_quality(read_corpus_table(spark, data_dir))
+    assessed = assess_quality(read_documents(spark, data_dir))
     return assessed.select(DOC_ID, *counts, "base_failed", "kept", "broken_rules")
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids, and digest each document as it is read back."""
     tokenization = _tokenization("byte_bpe_50k.json", end_id=2)
-    documents = read_corpus_table(spark, data_dir)
+    documents = read_documents(spark, data_dir)
     decoded = TokenStore.write(documents, new_folder(spark, "tokens"), tokenization).documents()
     return decoded.select(DOC_ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir))
+    return packing_manifest(read_documents(spark, data_dir))
 
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
@@ -52,7 +87,7 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot after a reproducible shuffle into equal row counts."""
     text = text_or_empty().cast("binary")
-    digests = read_corpus_table(spark, data_dir).select(
+    digests = read_corpus_table(spark, data_dir, "documents").select(
         DOC_ID,
         (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -66,10 +101,26 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data in each document, with counts and a digest of the certain spans."""
+    found = PiiDetector.fit(spark).find(read_documents(spark, data_dir))
+    certain = F.filter("spans", lambda span: span["is_certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        DOC_ID,
+        *(count_of(kind).alias(f"n_{kind}") for kind in CERTAIN_PATTERNS),
+        F.sha2(_listed(certain, *Span._fields), 256).alias("base_sha256"),
+        _listed(F.col("spans"), *Span._fields).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in ten-word passages of the benchmark, and where."""
     benchmark = Benchmark(read_corpus_table(spark, data_dir, "benchmark"))
-    return find_contamination(read_corpus_table(spark, data_dir), benchmark).select(
+    return find_contamination(read_documents(spark, data_dir), benchmark).select(
         DOC_ID,
         "n_words",
         "n_hit",
@@ -82,11 +133,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its exact and near copies."""
-    groups = find_near_duplicates(read_corpus_table(spark, data_dir))
+    groups = find_near_duplicates(read_documents(spark, data_dir))
     in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select(DOC_ID, in_hex.alias("fingerprint"), "component_id")
 
 
+def _id_remainder(folds: int) -> Column:
+    """A split by id that any tool can recompute. A null id is on neither side."""
+    return F.crc32(F.col(DOC_ID).cast("string")) % folds
+
+
 def _tokenization(file_name: str, end_id: int) -> Tokenization:
     return Tokenization.from_file(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], file_name), end_id)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fieldcast.llm.arrays import equal_runs, owners_of, ranges
+from fieldcast.llm.arrays import equal_runs, owners_of, ranges, substrings
 from fieldcast.llm.bit_slices import BITS, close_pairs
 from fieldcast.llm.components import connected_components, join_trees
 from fieldcast.llm.corpus import DOC_ID, TEXT, unused_name
@@ -56,8 +56,7 @@ class SimHash:
         shingles = np.where(widths > 0, words.per_text - widths + 1, 0)
         first_words = ranges(words.first[:-1], shingles)
         ends = words.offsets[first_words + np.repeat(widths, shingles)] - 1
-        bounds = map(slice, memoryview(words.offsets[first_words]), memoryview(ends))
-        spelled = map(words.data.tobytes().__getitem__, bounds)
+        spelled = substrings(words.data, words.offsets[first_words], ends).to_numpy(False).tolist()
         hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(self.seed)), "<u8", len(ends))
 
         cells = owners_of(shingles) * 256

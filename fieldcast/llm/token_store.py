@@ -15,14 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldcast.llm.arrays import as_binaries, bounded_slices, offsets_of
+from fieldcast.llm.arrays import as_binaries, offsets_of
 from fieldcast.llm.corpus import DOC_ID, TEXT, text_or_empty
 from fieldcast.llm.grammar import Grammar
 from fieldcast.llm.tasks import Columns, map_batches
 from fieldcast.llm.tokenizing import ID_TYPE, Tokenization
 from fieldcast.operators.lookup import LookupTable
 
-SHARD_TOKENS = 2**19
+SHARD_TEXT_BYTES = 2**20
 
 # The arrays of a grammar hold all lowest bytes of their 32-bit numbers, then all second ones, etc.
 GRAMMAR_ARRAYS = ("left", "right", "expansion_lengths", "sequence")
@@ -56,13 +56,13 @@ class TokenStore:
         documents: DataFrame,
         folder: str,
         tokenization: Tokenization,
-        shard_tokens: int = SHARD_TOKENS,
+        shard_bytes: int = SHARD_TEXT_BYTES,
     ) -> "TokenStore":
         """Encode the documents into a new folder, in ascending order of ``doc_id``.
 
         A null or empty text is stored as the end id alone. Null ids come first, rows that share
         an id are ordered by a hash of their text, and repeated rows are all stored. A shard ends
-        with the document that takes it beyond ``shard_tokens``, so no document is split.
+        with the document that takes it beyond ``shard_bytes`` of text, so none is split.
         """
         order = [DOC_ID, F.xxhash64(TEXT)]
         in_order = (
@@ -71,7 +71,7 @@ class TokenStore:
             .repartitionByRange(*order, "origin")
             .sortWithinPartitions(*order)
         )
-        shards = map_batches(in_order, partial(_compress, tokenization, shard_tokens), SHARD_SCHEMA)
+        shards = map_batches(in_order, partial(_compress, tokenization, shard_bytes), SHARD_SCHEMA)
         numbered = shards.withColumn("part", F.spark_partition_id())
         numbered.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/shards")
 
@@ -107,18 +107,15 @@ class TokenStore:
 
 
 def _compress(
-    tokenization: Tokenization, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    tokenization: Tokenization, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     start = 0
-    for encoded in tokenization.encode(batches):
-        offsets = offsets_of(encoded.lengths)
-        for shard in bounded_slices(encoded.lengths, shard_tokens):
-            ids = encoded.ids[offsets[shard.start] : offsets[shard.stop]]
-            doc_ids, grammar = encoded.doc_ids[shard], Grammar.compress(ids)
-            index = [*pc.min_max(doc_ids).as_py().values(), doc_ids.to_pylist(), encoded.lengths[shard]]
-            arrays = [_to_byte_planes(getattr(grammar, name)) for name in GRAMMAR_ARRAYS]
-            yield [[value] for value in (start, len(ids), *index, grammar.first_rule, *arrays)]
-            start += len(ids)
+    for doc_ids, ids, lengths in tokenization.encode(batches, shard_bytes):
+        grammar = Grammar.compress(ids)
+        index = [*pc.min_max(doc_ids).as_py().values(), doc_ids.to_pylist(), lengths]
+        arrays = [_to_byte_planes(getattr(grammar, name)) for name in GRAMMAR_ARRAYS]
+        yield [[value] for value in (start, len(ids), *index, grammar.first_rule, *arrays)]
+        start += len(ids)
 
 
 def _decode_documents(only: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,6 +1,7 @@
 """Encoding texts with a ``tokenizers`` vocabulary, paying for each different word only once."""
 
 import json
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -11,20 +12,20 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from fieldcast.llm.arrays import as_binaries, bytes_of, offsets_of, ranges
+from fieldcast.llm.arrays import bytes_of, offsets_of
 from fieldcast.llm.corpus import DOC_ID, TEXT
-from fieldcast.llm.tasks import text_slices
+from fieldcast.llm.tasks import SLICE_BYTES, text_slices
+from fieldcast.llm.word_memory import WordMemory
 from fieldcast.llm.words import SPACE
 
 # Columns named ``ids`` are binary and hold token ids as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-ENCODED_AT_ONCE_BYTES = 4 * 2**20
-NEW_WORDS_AT_ONCE_BYTES = 2**17
-REMEMBERED_WORDS = 600_000
-
 # Bytes that cannot begin white space in UTF-8: visible ASCII, and all but four of the lead bytes.
-BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+BEGINS_VISIBLE = np.isin(range(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+IS_ASCII_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+# Latin, Greek and Cyrillic letters, each of which is normalised without regard to the others.
+PLAIN_LETTERS = tuple(filter(str.isalpha, map(chr, range(0x500))))
 
 # Steps of a tokenizer that treat what follows a space alike, whatever came before it.
 WORD_LOCAL_STEPS = (
@@ -72,11 +73,13 @@ class Tokenization:
         """Read the definition. It travels with the job, so executors need not see the file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, specials_as_text)
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedTexts]:
-        """Encode batches of ``doc_id`` and non-null ``text``, in order and a few MB at a time."""
+    def encode(
+        self, batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+    ) -> Iterator[EncodedTexts]:
+        """Encode batches of ``doc_id`` and non-null ``text`` in order, a slice at a time."""
         encoder = _encoder(self.definition, self.specials_as_text)
         for batch in batches:
-            for part in text_slices(batch[TEXT], ENCODED_AT_ONCE_BYTES):
+            for part in text_slices(batch[TEXT], slice_bytes):
                 ids, offsets = encoder.encode(batch[TEXT][part])
                 ended = np.insert(ids, offsets[1:], self.end_id)
                 yield EncodedTexts(batch[DOC_ID][part], ended, np.diff(offsets) + 1)
@@ -89,55 +92,57 @@ class _WordEncoder:
     """
 
     def __init__(self, definition: str, specials_as_text: bool) -> None:
+        self._splits_words = _works_word_by_word(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._splits_words = _works_word_by_word(json.loads(definition))
-        self._words = pa.array([], pa.large_binary())
-        self._lengths = np.empty(0, np.int64)
-        self._ids = np.empty(0, ID_TYPE)
+        self._model = self._tokenizer.model
+        self._spellings = self._letter_spellings() if self._splits_words else {}
+        self._letters = frozenset(map(chr, self._spellings)) - {" "}
+        self._memory = WordMemory(self._ids_of)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
         data, bounds = bytes_of(texts)
-        cuts = self._cuts(data, bounds)
-        places = self._learn(as_binaries(data, cuts))
-        lengths = self._lengths[places]
-        ids = self._ids[ranges(offsets_of(self._lengths)[places], lengths)]
-        self._forget_latest()
+        cuts = _word_cuts(data, bounds) if self._splits_words else np.unique(bounds)
+        ids, lengths = self._memory.look_up(data, cuts)
         return ids, offsets_of(lengths)[np.searchsorted(cuts, bounds)]
 
-    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_words:
-            spaces = np.flatnonzero(data[:-1] == SPACE)
-            is_cut[spaces] = BEGINS_VISIBLE[data[spaces + 1]]
-            is_cut[bounds[bounds > 0] - 1] = False
-        is_cut[bounds] = True
-        return np.flatnonzero(is_cut)
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, to which the new ones are added."""
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = encoded.dictionary[known:].cast(pa.large_string())
-        ids, lengths = [self._ids], [self._lengths]
-        for part in text_slices(new_words, NEW_WORDS_AT_ONCE_BYTES):
-            asked = new_words[part].to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, ID_TYPE))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(asked)))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
-        self._words = encoded.dictionary
-        return encoded.indices.to_numpy()[known:]
-
-    def _forget_latest(self) -> None:
-        """Bound the memory. Frequent words turn up early, so the earlier half is kept."""
-        while len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 32 * REMEMBERED_WORDS:
-            kept = len(self._words) // 2
-            self._words, self._lengths = self._words[:kept], self._lengths[:kept]
-            self._ids = self._ids[: self._lengths.sum()]
+    def _ids_of(self, word: str) -> list[int]:
+        if self._spellings and self._letters.issuperset(word.removeprefix(" ")):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How letters and a leading space reach the model, so that plain words can go straight."""
+
+        def prepared(text: str) -> list[str]:
+            normalizer = self._tokenizer.normalizer
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        pieces = {ord(letter): prepared(letter) for letter in PLAIN_LETTERS}
+        spellings = {letter: found[0] for letter, found in pieces.items() if len(found) == 1}
+        return {**spellings, SPACE: prepared(" a")[0].removesuffix("a")}
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places that no token spans.
+
+    They lie at the ends of texts, before the space that leads a word, between a letter and a full
+    stop or comma, and after a single line feed between a full stop and a word.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_cut[spaces] = BEGINS_VISIBLE[data[spaces + 1]]
+    is_cut[bounds[bounds > 0] - 1] = False
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[stops] = IS_ASCII_LETTER[data[stops - 1]]
+    new_lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+    is_cut[new_lines] |= (data[new_lines - 2] == ord(".")) & BEGINS_VISIBLE[data[new_lines]]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 @lru_cache(maxsize=1)
@@ -156,10 +161,13 @@ def _works_word_by_word(definition: dict) -> bool:
         if definition[stage]
         for step in definition[stage].get(f"{stage.replace('_', '')}s", [definition[stage]])
     ]
-    added = definition["added_tokens"]
+    spans_a_cut = (
+        token["lstrip"] or token["rstrip"] or token["single_word"] or {*" .,"} & {*token["content"]}
+        for token in definition["added_tokens"]
+    )
     return (
         any(is_among(step, WORD_SPLITTING_STEPS) for step in steps)
         and all(is_among(step, WORD_SPLITTING_STEPS + WORD_LOCAL_STEPS) for step in steps)
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(spans_a_cut)
         and not definition["model"].get("dropout")
     )

@@ -74,6 +74,27 @@ class Words:
         return spellings, encoded.indices.to_numpy()
 
 
+@dataclass(frozen=True)
+class Paragraphs:
+    """The parts of some texts, each with the number of its text and its start in code points."""
+
+    texts: pa.Array
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array, separator: str) -> "Paragraphs":
+        """Split at every separator, leaving out empty parts."""
+        split = pc.split_pattern(texts, separator)
+        parts, owners = split.flatten(), split.value_parent_indices().to_numpy()
+        lengths = pc.utf8_length(parts).to_numpy()
+        places = offsets_of(lengths + len(separator))
+        starts = places[:-1] - places[split.offsets.to_numpy()[owners]]
+        filled = np.flatnonzero(lengths)
+        return cls(parts.take(filled), owners[filled], starts[filled], lengths[filled])
+
+
 def count_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
     """The different pairs of owner and item, in order, and how often each occurs."""
     pairs, counts = np.unique(owners.astype(np.int64, copy=False) << 32 | items, return_counts=True)
