@@ -31,7 +31,8 @@ def close_pairs(
     for part in bounded_slices(block_counts, BLOCKS_AT_ONCE):
         places = np.repeat(askers[part], block_counts[part])
         blocks = ranges(first_blocks[part], block_counts[part])
-        wanted = _lanes_from(places + 1 - blocks * BITS) & ~_lanes_from(ends[places] - blocks * BITS)
+        first_lanes, end_lanes = places + 1 - blocks * BITS, ends[places] - blocks * BITS
+        wanted = _lanes_from(first_lanes) & ~_lanes_from(end_lanes)
         survivors, lanes = _within_radius(planes, fingerprints[places], blocks, wanted, radius)
         rows, lane_numbers = np.nonzero(_bits(lanes))
         yield places[survivors][rows], blocks[survivors][rows] * BITS + lane_numbers

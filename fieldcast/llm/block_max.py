@@ -47,6 +47,11 @@ class Neighbours(NamedTuple):
     cosines: np.ndarray
     opened_blocks: np.ndarray
 
+    @classmethod
+    def none(cls, queries: int, k: int) -> "Neighbours":
+        """The state before any block is opened."""
+        return cls(np.full((queries, k), -1), np.zeros((queries, k)), np.zeros(queries, np.int64))
+
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
@@ -79,13 +84,14 @@ class BlockMaxIndex:
 
     def nearest(self, queries: SparseRows, k: int) -> Neighbours:
         """The ``k`` rows of highest positive cosine for each query. Ties go to the earlier row."""
-        shape = (queries.size, k)
-        found = Neighbours(np.full(shape, -1), np.zeros(shape), np.zeros(queries.size, np.int64))
-        entries = np.bincount(queries.owners, np.diff(self.term_offsets)[queries.terms], queries.size)
+        found = Neighbours.none(queries.size, k)
+        entries_by_term = np.diff(self.term_offsets)
+        entries = np.bincount(queries.owners, entries_by_term[queries.terms], queries.size)
         asking = np.flatnonzero(entries)
         costs = BLOCK_ROWS * entries[asking].astype(np.int64) + self.n_blocks
         for part in bounded_slices(costs, POSTINGS_AT_ONCE):
-            for column, values in zip(found, self._search(queries.take(asking[part]), k), strict=True):
+            answers = self._search(queries.take(asking[part]), k)
+            for column, values in zip(found, answers, strict=True):
                 column[asking[part]] = values
         return found
 
@@ -95,12 +101,12 @@ class BlockMaxIndex:
         entries = ranges(self.term_offsets[queries.terms], counts)
         cells = np.repeat(queries.owners, counts) * self.n_blocks + self.entry_blocks[entries]
         weights = np.repeat(queries.weights, counts)
-        bounds = np.bincount(cells, weights * self.entry_maxima[entries], queries.size * self.n_blocks)
+        gains = weights * self.entry_maxima[entries]
+        bounds = np.bincount(cells, gains, queries.size * self.n_blocks)
         bounds = bounds.reshape(queries.size, self.n_blocks)
         turns = np.log2(np.argsort(np.argsort(-bounds)) + 1).astype(np.int8)
 
-        shape = (queries.size, k)
-        rows, cosines, opened = np.full(shape, -1), np.zeros(shape), np.zeros(queries.size, np.int64)
+        rows, cosines, opened = Neighbours.none(queries.size, k)
         for turn in range(turns.max() + 1):
             is_due = (turns == turn) & (bounds > 0) & (bounds >= cosines[:, -1:])
             if not is_due.any():
@@ -126,7 +132,11 @@ class BlockMaxIndex:
 
 
 def _best_of(
-    rows: np.ndarray, cosines: np.ndarray, askers: np.ndarray, rivals: np.ndarray, scores: np.ndarray
+    rows: np.ndarray,
+    cosines: np.ndarray,
+    askers: np.ndarray,
+    rivals: np.ndarray,
+    scores: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's best among those it has and some rivals."""
     queries, k = rows.shape

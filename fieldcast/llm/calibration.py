@@ -25,7 +25,8 @@ class PlattScale:
         The targets are smoothed, so that a few perfectly separated examples promise no certainty.
         """
         positives = np.count_nonzero(labels)
-        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+        negatives = len(labels) - positives
+        targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
         inputs, fitted = np.stack((scores, np.ones(len(scores)))), np.zeros(2)
         for _ in range(NEWTON_STEPS):
             chances = _sigmoid(fitted @ inputs)

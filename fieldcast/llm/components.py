@@ -16,14 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the parents (Liu and Tarjan, 2019). Chains halve, links never multiply, and no task gathers
     the links of one node.
     """
-    node, parent, own, next_up = map(F.col, ("node", "parent", "own", "next_up"))
+    node, parent, own = map(F.col, ("node", "parent", "own"))
+    next_up = F.coalesce("up", parent)
+    end = F.when(own == parent, node).otherwise(own)
+    ends = F.greatest(end, next_up).alias("node"), F.least(end, next_up).alias("parent")
+    moved = F.bool_or((own != parent) | (next_up != parent)).alias("moved")
     while True:
         smallest = LookupTable.measured(links.groupBy(node).agg(F.min(parent).alias("up")), "node")
         looked_up = smallest.attach(links, node).withColumnRenamed("up", "own")
-        looked_up = smallest.attach(looked_up, parent).withColumn("next_up", F.coalesce("up", parent))
-        end = F.when(own == parent, node).otherwise(own)
-        ends = F.greatest(end, next_up).alias("node"), F.least(end, next_up).alias("parent")
-        moved = F.bool_or((own != parent) | (next_up != parent)).alias("moved")
+        looked_up = smallest.attach(looked_up, parent)
         links = materialize(looked_up.where(end != next_up).groupBy(*ends).agg(moved))
         if not links.where("moved").count():
             return links.drop("moved")

@@ -27,6 +27,21 @@ def text_or_empty(column: str = TEXT) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def per_document(documents: DataFrame, report: Column) -> DataFrame:
+    """Each row's ``doc_id`` and the fields of a struct that is computed once per row."""
+    return documents.select(DOC_ID, report.alias("report")).select(DOC_ID, "report.*")
+
+
+def row_identity() -> Column:
+    """A key without nulls that only rows of equal id and text share. It sorts by id, null last."""
+    doc_id = F.col(DOC_ID).cast("long")
+    return F.struct(
+        doc_id.isNull().alias("has_no_id"),
+        F.zeroifnull(doc_id).alias("id"),
+        F.xxhash64(TEXT).alias("text_hash"),
+    )
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's, in any case."""
     taken = {name.lower() for name in rows.columns}

@@ -5,25 +5,30 @@ character that is no letter or digit. The automaton holds every window of consec
 every benchmark item. Each document is scanned once where it lies, so nothing is shuffled.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import bytes_of
-from fieldcast.llm.corpus import TEXT, text_or_empty
-from fieldcast.llm.tasks import Columns, per_document, text_report
+from fieldcast.llm.corpus import DOC_ID, TEXT, row_identity, text_or_empty, unused_name
+from fieldcast.llm.tasks import Columns, text_report
 from fieldcast.llm.words import NOT_ALPHANUMERIC, Words
+from fieldcast.workspace import materialize
 
 REPORT_SCHEMA = (
-    "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
+    "n_words long, item_ids array<string>, "
+    "spans array<struct<first_word: long, end_word: long, start: long, end: long>>"
 )
 
 
@@ -35,59 +40,89 @@ class Benchmark:
     and a null or wordless one is none. Rows that share an id are one item. The windows of an item
     with a null id are searched for, but the item cannot be named.
 
-    Every task holds the automaton, which takes up to 500 times the bytes of the different texts.
-    These are measured first, and more than ``max_bytes`` of them are refused.
+    Every task holds the automaton, which takes some 500 times the bytes of the different texts.
+    These are measured first. Beyond ``automaton_bytes`` of them, they are dealt among several
+    automata, each with a scan of its own; the result is the same.
     """
 
     items: DataFrame
     fields: Sequence[str] = (TEXT,)
     window_words: int = 10
-    max_bytes: int = 4 * 2**20
-
-    def report(self) -> Column:
-        """A struct with the columns of :func:`find_contamination` for a row's ``text``."""
-        spark = self.items.sparkSession
-        automaton = spark.sparkContext.broadcast(self._automaton())
-        return text_report(spark, lambda texts: _scan(automaton.value, texts), REPORT_SCHEMA)
-
-    def _automaton(self) -> ahocorasick.Automaton:
-        items = self._texts()
-        words = Words.split(items[TEXT].combine_chunks(), NOT_ALPHANUMERIC)
-        stream, offsets, first = _as_stream(words), words.offsets.tolist(), words.first.tolist()
-        owners = defaultdict(set)
-        for item_id, start, end in zip(items["item_id"].to_pylist(), first, first[1:]):
-            width = min(self.window_words, end - start)
-            for word in range(start, end - width + 1) if width else ():
-                owners[stream[offsets[word] : offsets[word + width] + 1], width].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (window, width), item_ids in owners.items():
-            automaton.add_word(window, (width, frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
-
-    def _texts(self) -> pa.Table:
-        fields = F.explode(F.array(*map(text_or_empty, self.fields)))
-        texts = self.items.select(F.col("item_id").cast("string"), fields.alias(TEXT)).distinct()
-        size = texts.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", TEXT)))).first()[0] or 0
-        if size > self.max_bytes:
-            raise ValueError(f"The benchmark has {size} bytes, but max_bytes is {self.max_bytes}.")
-        return texts.toArrow()
+    automaton_bytes: int = 2**20
+
+    def reports(self) -> Iterator[Column]:
+        """For each automaton, a struct of what it finds in a row's ``text``."""
+        spark, fields = self.items.sparkSession, F.array(*map(text_or_empty, self.fields))
+        item_id = F.col("item_id").cast("string")
+        texts = self.items.select(item_id, F.explode(fields).alias(TEXT)).distinct()
+        size = texts.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", TEXT)))).first()[0]
+        parts = math.ceil((size or 1) / self.automaton_bytes)
+        for part in range(parts):
+            own = texts.where(F.pmod(F.xxhash64("item_id", TEXT), F.lit(parts)) == part)
+            automaton = spark.sparkContext.broadcast(_build(own.toArrow(), self.window_words))
+            yield text_report(spark, partial(_scan, automaton), REPORT_SCHEMA)
 
 
 def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
     ``n_hit`` counts the words inside any occurrence of a window, each once. ``item_ids`` names the
-    items of those windows, sorted as strings. ``spans`` are the stretches of hit words, in code
-    points of the original text with exclusive ends. A null or empty text has no words, and
-    an empty benchmark hits nothing.
+    items of those windows, sorted as strings. ``spans`` are the stretches of hit words, by word
+    numbers and by code points of the original text, with exclusive ends. A null or empty text has
+    no words, and an empty benchmark hits nothing.
     """
-    return per_document(documents, benchmark.report())
+    scans = map(partial(_scanned, documents), benchmark.reports())
+    found = next(scans)
+    if further_hits := [materialize(scan.where(F.size("spans") > 0)) for scan in scans]:
+        found = materialize(found)
+        united = _united(reduce(DataFrame.union, further_hits, found))
+        lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")}
+        found = found.drop(*lists).join(united, "identity", "left").withColumns(lists)
+
+    def add_words(total: Column, span: Column) -> Column:
+        return total + span["end_word"] - span["first_word"]
+
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), add_words)
+    return found.select(DOC_ID, "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
     """The rows in which no window of the benchmark occurs, with all their columns."""
-    return documents.where(benchmark.report()["n_hit"] == 0)
+    key = unused_name(documents, "identity")
+    tests = (F.size(report["spans"]) == 0 for report in benchmark.reports())
+    clean = documents.where(next(tests)).withColumn(key, row_identity())
+    for is_clean in tests:
+        hit = materialize(documents.where(~is_clean).select(row_identity().alias(key)))
+        clean = clean.join(hit.distinct(), key, "left_anti")
+    return clean.drop(key)
+
+
+def _scanned(documents: DataFrame, report: Column) -> DataFrame:
+    reported = documents.select(DOC_ID, row_identity().alias("identity"), report.alias("report"))
+    return reported.select(DOC_ID, "identity", "report.*")
+
+
+def _united(scans: DataFrame) -> DataFrame:
+    """What several automata found in each text. Spans that overlap or touch become one."""
+    in_order = Window.partitionBy("identity").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = {"first_word": F.min, "end_word": F.max, "start": F.min, "end": F.max}
+    spans = (
+        scans.select("identity", F.inline("spans"))
+        .distinct()
+        .withColumn("follows_gap", F.col("first_word") > reached)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .groupBy("identity", "stretch")
+        .agg(F.struct(*(bound(name).alias(name) for name, bound in bounds.items())).alias("span"))
+        .groupBy("identity")
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
+    items = (
+        scans.select("identity", F.explode("item_ids").alias("item_id"))
+        .groupBy("identity")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    )
+    return spans.join(items, "identity", "left")
 
 
 def _as_stream(words: Words) -> str:
@@ -95,16 +130,33 @@ def _as_stream(words: Words) -> str:
     return " " + words.data.tobytes().decode("latin-1")
 
 
-def _scan(automaton: ahocorasick.Automaton, texts: pa.Array) -> Columns:
+def _build(items: pa.Table, window_words: int) -> ahocorasick.Automaton:
+    """An automaton that gives each window's number of words and its items."""
+    words = Words.split(items[TEXT].combine_chunks(), NOT_ALPHANUMERIC)
+    stream, offsets = _as_stream(words), words.offsets.tolist()
+    owners = defaultdict(set)
+    for number, item_id in enumerate(items["item_id"].to_pylist()):
+        start, end = words.first[number : number + 2].tolist()
+        width = min(window_words, end - start)
+        for word in range(start, end - max(width, 1) + 1):
+            owners[stream[offsets[word] : offsets[word + width] + 1], width].add(item_id)
+    automaton = ahocorasick.Automaton()
+    for (window, width), item_ids in owners.items():
+        automaton.add_word(window, (width, frozenset(item_ids - {None})))
+    automaton.make_automaton()
+    return automaton
+
+
+def _scan(automaton: Broadcast, texts: pa.Array) -> Columns:
     words = Words.split(texts, NOT_ALPHANUMERIC)
-    n_hit, item_ids, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)
-    for number, matches in groupby(_matches(automaton, words), itemgetter(0)):
+    item_ids, spans = [[]] * len(texts), [[]] * len(texts)
+    for number, matches in groupby(_matches(automaton.value, words), itemgetter(0)):
         _, starts, ends, owners = zip(*matches, strict=True)
-        starts, ends = _merged(np.array(starts), np.array(ends))
-        n_hit[number] = (ends - starts).sum()
+        stretches = _merged(np.array(starts), np.array(ends))
+        places = _in_original(texts[number : number + 1], words, *stretches)
         item_ids[number] = sorted(frozenset().union(*set(owners)))
-        spans[number] = _original_spans(texts[number : number + 1], words, starts, ends)
-    return words.per_text, n_hit, item_ids, spans
+        spans[number] = list(zip(*(stretches - words.first[number]), *places, strict=True))
+    return words.per_text, item_ids, spans
 
 
 def _matches(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple]:
@@ -117,15 +169,16 @@ def _matches(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple]:
             yield text, end - width, end, item_ids
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The union of ranges that come in the order of their ends."""
+def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The starts and ends of the union of ranges that come in the order of their ends."""
     starts = np.minimum.accumulate(starts[::-1])[::-1]
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]
+    return np.stack((starts[np.append(0, gaps + 1)], ends[np.append(gaps, -1)]))
 
 
-def _original_spans(text: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> list:
-    code_points = np.flatnonzero(bytes_of(text)[0] & 0xC0 != 0x80)
+def _in_original(text: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The code points at which ranges of words start and end in their text."""
+    first_bytes = np.flatnonzero(bytes_of(text)[0] & 0xC0 != 0x80)
     last_lengths = words.offsets[ends] - words.offsets[ends - 1] - 1
-    in_bytes = np.stack((words.sources[starts], words.sources[ends - 1] + last_lengths), axis=1)
-    return list(map(tuple, np.searchsorted(code_points, in_bytes).tolist()))
+    in_bytes = words.sources[starts], words.sources[ends - 1] + last_lengths
+    return np.searchsorted(first_bytes, in_bytes)

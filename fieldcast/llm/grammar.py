@@ -85,7 +85,8 @@ def _pair_ranks(sequence: np.ndarray, is_open: np.ndarray, symbols: int) -> np.n
     frequent = np.flatnonzero(counts >= MIN_USES)
     starts, counts = starts[frequent], counts[frequent]
     # Scrambled ties let a third of the pairs of a repeated passage beat both their neighbours.
-    by_count = np.argsort(counts.astype(np.uint64) << 32 | pairs[starts] * SCRAMBLE >> 32, stable=True)
+    tie_breaks = pairs[starts] * SCRAMBLE >> 32
+    by_count = np.argsort(counts.astype(np.uint64) << 32 | tie_breaks, stable=True)
     pair_ranks = np.empty(len(starts), np.int32)
     pair_ranks[by_count] = np.arange(1, len(starts) + 1)
     ranks = np.zeros(len(sequence), np.int32)

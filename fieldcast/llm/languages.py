@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import SCRAMBLE, as_lists, bytes_of, equal_runs
 from fieldcast.llm.calibration import softmax
-from fieldcast.llm.corpus import TEXT, text_or_empty
-from fieldcast.llm.tasks import Columns, map_batches, per_document, text_report, text_slices
+from fieldcast.llm.corpus import TEXT, per_document, text_or_empty
+from fieldcast.llm.tasks import SLICE_BYTES, Columns, map_batches, text_report, text_slices
 from fieldcast.llm.words import Words, count_pairs
 from fieldcast.workspace import materialize
 
@@ -60,7 +60,8 @@ class LanguageModel:
 
         Tasks add up their own counts, so what is shuffled does not grow with a language's share.
         """
-        labelled = documents.select(F.col(language).cast("string").alias("lang"), text_or_empty().alias(TEXT))
+        label = F.col(language).cast("string").alias("lang")
+        labelled = documents.select(label, text_or_empty().alias(TEXT))
         schema = "lang string, bucket int, count double"
         counted = map_batches(labelled.where(F.col("lang").isNotNull()), _count_ngrams, schema)
         totals = materialize(counted.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
@@ -73,7 +74,8 @@ class LanguageModel:
         counts[found["bucket"].to_numpy(), columns] = found["count"].to_numpy()
         shares = counts / counts.sum(axis=0)
         pooled = (shares.sum(axis=1, keepdims=True) + 1 / BUCKETS) / (len(names) + 1)
-        return cls(tuple(names), np.log((1 - SMOOTHING) * shares + SMOOTHING * pooled, dtype=np.float32))
+        smoothed = (1 - SMOOTHING) * shares + SMOOTHING * pooled
+        return cls(tuple(names), np.log(smoothed, dtype=np.float32))
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, ``score`` and the ``mixture``, largest share first.
@@ -84,8 +86,13 @@ class LanguageModel:
         """
         spark = documents.sparkSession
         model = spark.sparkContext.broadcast(self)
-        report = text_report(spark, lambda texts: model.value._report(texts), REPORT_SCHEMA)
-        return per_document(documents, report)
+
+        def report(texts: pa.Array) -> Columns:
+            return model.value._report(texts)
+
+        # A slice takes memory for each language, so more languages get smaller slices.
+        slice_bytes = 8 * SLICE_BYTES // (len(self.languages) + 4)
+        return per_document(documents, text_report(spark, report, REPORT_SCHEMA, slice_bytes))
 
     def _report(self, texts: pa.Array) -> Columns:
         names = np.array([*self.languages, UNDETERMINED], object)
@@ -112,7 +119,8 @@ class LanguageModel:
         by_word = np.add.reduceat(by_byte, offsets[:-1]).T / LONGEST_NGRAM
         likelihoods = np.maximum(np.exp(by_word - by_word.max(axis=0)), LEAST_LIKELIHOOD)
         owners, found, counts = count_pairs(words.owners, places)
-        return WordLikelihoods(likelihoods.take(found, axis=1), counts.astype(np.float32), *equal_runs(owners))
+        by_text = likelihoods.take(found, axis=1), counts.astype(np.float32)
+        return WordLikelihoods(*by_text, *equal_runs(owners))
 
     def _mixtures(self, words: "WordLikelihoods") -> tuple[np.ndarray, np.ndarray]:
         """Each text's shares in its best set of languages, and how sure it is that none is missing.
@@ -133,7 +141,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class WordLikelihoods:
-    """``likelihoods[language, word]`` and ``counts`` of each text's different words, text by text."""
+    """``likelihoods[language, word]`` and ``counts`` of the different words of text after text."""
 
     likelihoods: np.ndarray
     counts: np.ndarray
@@ -146,14 +154,16 @@ class WordLikelihoods:
 
     def restricted_to(self, languages: np.ndarray) -> "WordLikelihoods":
         """The same words with only ``languages[:, text]`` for each text."""
-        chosen = np.take_along_axis(self.likelihoods, languages.repeat(self.lengths, axis=1), axis=0)
+        by_word = languages.repeat(self.lengths, axis=1)
+        chosen = np.take_along_axis(self.likelihoods, by_word, axis=0)
         return WordLikelihoods(chosen, self.counts, self.starts, self.lengths)
 
     def fit_shares(self) -> tuple[np.ndarray, np.ndarray]:
         """Expectation-maximisation: ``shares[language, text]``, and each text's log likelihood."""
-        shares = np.full((len(self.likelihoods), len(self.starts)), 1 / len(self.likelihoods), np.float32)
-        joint = self.likelihoods / len(shares)
-        for _ in range(EM_STEPS if len(shares) > 1 else 0):
+        languages = len(self.likelihoods)
+        shares = np.full((languages, len(self.starts)), 1 / languages, np.float32)
+        joint = self.likelihoods / languages
+        for _ in range(EM_STEPS if languages > 1 else 0):
             expected_words = self.per_text(joint / joint.sum(axis=0))
             # The floor keeps vanishing shares out of the slow range of subnormal numbers.
             shares = np.maximum(expected_words / expected_words.sum(axis=0), 1e-12)

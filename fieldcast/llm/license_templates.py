@@ -10,7 +10,7 @@ UNKNOWN = "unknown"
 
 
 class Family(NamedTuple):
-    """The ``names`` by which a notice calls a family's licences, and their standard ``wordings``."""
+    """The ``names`` that notices use for a family's licences, and their standard ``wordings``."""
 
     names: tuple[str, ...]
     wordings: tuple[str, ...] = ()

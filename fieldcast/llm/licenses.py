@@ -7,7 +7,7 @@ templates and from a bounded sample of the corpus's own prose. Scanning shuffles
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import filterfalse, pairwise
 
@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.evaluation import once_per_row
-from fieldcast.llm.arrays import as_lists, offsets_of
+from fieldcast.llm.arrays import as_lists
 from fieldcast.llm.calibration import best_temperature, softmax, threshold_for
-from fieldcast.llm.corpus import text_or_empty
+from fieldcast.llm.corpus import DOC_ID, per_document, text_or_empty
 from fieldcast.llm.license_templates import (
     FAMILIES,
     NO_LICENSE,
@@ -29,14 +29,17 @@ from fieldcast.llm.license_templates import (
     Family,
     labelled_paragraphs,
 )
-from fieldcast.llm.tasks import Columns, per_document, text_report
+from fieldcast.llm.sampling import draw_by_id
+from fieldcast.llm.tasks import Columns, text_report
 from fieldcast.llm.words import Paragraphs, Words, count_pairs, places_in
 
 # A line like this might be a notice, and so is not taken as an example of ordinary prose.
-DOUBTFUL_PROSE = re.compile(r"(?i)licen[sc]|copyright|permi[st]|public domain|r[eé]serv|vorbehalten")
+DOUBTFUL_PROSE = re.compile("(?i)licen[sc]|copyright|permi[st]|public domain|r[eé]serv|vorbehalten")
 LONGEST_PROSE_BYTES = 2_000
 HELD_OUT_EVERY = 5
 FAMILY_PRECISION = 0.99
+# The classes are no licence, an unknown licence, and then the families.
+FIRST_FAMILY = 2
 
 FINDINGS_SCHEMA = (
     "findings array<struct<start: long, end: long, family: string, probability: double, "
@@ -108,20 +111,17 @@ class LicenseScanner:
         A fifth of them is held out to set the probabilities' temperature and the threshold.
         """
         prose = _ordinary_prose(documents, prose_examples, seed)
-        labels, texts = zip(*labelled_paragraphs(families, prose, examples_per_class, seed), strict=True)
-        bare_notices = labelled_paragraphs(families, (), examples_per_class, seed)
-        features = NgramFeatures.of([text for label, text in bare_notices if label != UNKNOWN])
-        classes, texts = np.array(list(map(_classes(families).index, labels))), pa.array(texts)
-        is_held_out = np.random.default_rng(seed).integers(HELD_OUT_EVERY, size=len(texts)) == 0
-
-        weights = _regress(documents.sparkSession, features, texts.filter(~is_held_out), classes[~is_held_out])
-        logits = cls(families, features, weights).logits(texts.filter(is_held_out))
-        temperature = best_temperature(logits, classes[is_held_out])
-        chances = softmax(logits / temperature)
-        is_named = chances.argmax(axis=1) > 1
-        is_right = chances.argmax(axis=1) == classes[is_held_out]
-        threshold = threshold_for(FAMILY_PRECISION, chances.max(axis=1)[is_named], is_right[is_named])
-        return cls(families, features, weights / temperature, threshold)
+        examples = list(labelled_paragraphs(families, prose, examples_per_class, seed))
+        classes = np.array([_classes(families).index(label) for label, _ in examples])
+        texts = pa.array([text for _, text in examples])
+        # The made-up names of unknown licences, like the corpus's own words, are no features.
+        bare = labelled_paragraphs(families, (), examples_per_class, seed)
+        features = NgramFeatures.of([text for label, text in bare if label != UNKNOWN])
+
+        is_seen = np.random.default_rng(seed).integers(HELD_OUT_EVERY, size=len(texts)) > 0
+        seen, unseen = ((texts.filter(side), classes[side]) for side in (is_seen, ~is_seen))
+        weights = _regress(documents.sparkSession, features, *seen)
+        return cls(families, features, weights)._calibrated(*unseen)
 
     def logits(self, paragraphs: pa.Array) -> np.ndarray:
         """For each paragraph, the logit of no licence, of ``unknown`` and of each family."""
@@ -139,19 +139,33 @@ class LicenseScanner:
         """
         spark = documents.sparkSession
         scanner = spark.sparkContext.broadcast(self)
-        report = text_report(spark, lambda texts: scanner.value._findings(texts, separator), FINDINGS_SCHEMA)
-        ranked = F.transform("findings", lambda one: F.struct(
-            one["confirmed"].alias("confirmed"), one["probability"].alias("probability"),
-            (-one["start"]).alias("earliness"), one["family"].alias("family")))
-        best = F.array_max(ranked)
+
+        def findings(texts: pa.Array) -> Columns:
+            return scanner.value._findings(texts, separator)
+
+        def merit(finding: Column) -> Column:
+            fields = {key: finding[key] for key in ("confirmed", "probability", "start", "family")}
+            fields["start"] *= -1
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+        report = text_report(spark, findings, FINDINGS_SCHEMA)
+        best = F.array_max(F.transform("findings", merit))
         return per_document(documents, report).select(
-            "doc_id",
+            DOC_ID,
             F.coalesce(best["family"], F.lit(NO_LICENSE)).alias("license"),
             best["probability"].alias("probability"),
             F.coalesce(best["confirmed"], F.lit(False)).alias("confirmed"),
             "findings",
         )
 
+    def _calibrated(self, unseen: pa.Array, classes: np.ndarray) -> "LicenseScanner":
+        logits = self.logits(unseen)
+        temperature = best_temperature(logits, classes)
+        calls, chances = logits.argmax(axis=1), softmax(logits / temperature).max(axis=1)
+        named = calls >= FIRST_FAMILY
+        threshold = threshold_for(FAMILY_PRECISION, chances[named], (calls == classes)[named])
+        return replace(self, weights=self.weights / temperature, family_threshold=threshold)
+
     def _findings(self, texts: pa.Array, separator: str) -> Columns:
         paragraphs = Paragraphs.split(texts, separator)
         chances = softmax(self.logits(paragraphs.texts))
@@ -164,7 +178,7 @@ class LicenseScanner:
         return [findings]
 
     def _verdict(self, chances: np.ndarray, pairs: set) -> tuple[str, float, float, bool]:
-        likeliest = 2 + chances[2:].argmax()
+        likeliest = FIRST_FAMILY + chances[FIRST_FAMILY:].argmax()
         if chances[likeliest] <= self.family_threshold:
             return UNKNOWN, chances[1], 0.0, False
         family = _classes(self.families)[likeliest]
@@ -195,12 +209,12 @@ def _word_pairs(texts: pa.Array) -> list[set]:
 
 
 def _ordinary_prose(documents: DataFrame, lines: int, seed: int) -> list[str]:
-    """One line from each of the documents whose texts hash lowest, without repeats."""
-    draw, split = F.xxhash64(F.lit(seed), text_or_empty()), F.split(text_or_empty(), "\n")
-    line = F.get(split, F.pmod(draw, F.size(split)).cast("int"))
-    drawn = documents.select(draw.alias("draw"), once_per_row(line).alias("line"))
-    short = drawn.where(F.octet_length("line") <= LONGEST_PROSE_BYTES)
-    sample = {row["line"] for row in short.orderBy("draw").take(lines)}
+    """One line from each of so many documents, without repeats, long lines and doubtful ones."""
+    split = F.split(text_or_empty(), "\n")
+    line = F.get(split, F.pmod(F.xxhash64(DOC_ID), F.size(split)).cast("int"))
+    one_each = documents.select(DOC_ID, once_per_row(line).alias("line"))
+    short = one_each.where(F.octet_length("line") <= LONGEST_PROSE_BYTES)
+    sample = {row["line"] for row in draw_by_id(short, lines, documents.count(), seed).collect()}
     return sorted(filterfalse(DOUBTFUL_PROSE.search, sample))
 
 
@@ -216,6 +230,8 @@ def _regress(
     # The examples are a few thousand whatever the corpus, and in one partition they give the same
     # model on every cluster.
     examples = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+    regression = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+    )
     model = regression.fit(examples)
     return np.vstack((model.coefficientMatrix.toArray().T, model.interceptVector.toArray()))

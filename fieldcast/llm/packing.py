@@ -114,7 +114,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     return joined.withColumns(placement).drop(rank, run)
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, its ``pieces`` in order, and ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two already.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm.boosting import BoostedTrees
 from fieldcast.llm.calibration import PlattScale, threshold_for
-from fieldcast.llm.corpus import TEXT
+from fieldcast.llm.corpus import TEXT, per_document
 from fieldcast.llm.pii_candidates import (
     KINDS,
     TRIGGER,
@@ -30,7 +30,7 @@ from fieldcast.llm.pii_candidates import (
     describe,
 )
 from fieldcast.llm.pii_examples import LabelledLine, made_up_lines
-from fieldcast.llm.tasks import Columns, per_document, text_report
+from fieldcast.llm.tasks import Columns, text_report
 from fieldcast.llm.words import Paragraphs
 
 HELD_OUT_EVERY = 4
@@ -65,7 +65,8 @@ class PiiDetector:
         A quarter of the lines is held out. It calibrates the probabilities, and sets each kind's
         threshold as low as the ``precision`` allows.
         """
-        lines = list(islice(made_up_lines(seed=seed) if examples is None else examples, max_examples))
+        examples = made_up_lines(seed=seed) if examples is None else examples
+        lines = list(islice(examples, max_examples))
         sides = np.random.default_rng(seed).integers(HELD_OUT_EVERY, size=len(lines)) == 0
         candidates = [
             (describe(line, span), span in spans, span.kind, is_held_out)
@@ -75,7 +76,9 @@ class PiiDetector:
         if all(is_held_out for *_, is_held_out in candidates):
             raise ValueError("The examples hold too few candidates to learn from.")
         points, labels, kinds, held_out = map(np.array, zip(*candidates, strict=True))
-        estimator = GBTClassifier(maxIter=10, maxDepth=6, stepSize=0.5, minInstancesPerNode=4, seed=seed)
+        estimator = GBTClassifier(
+            maxIter=10, maxDepth=6, stepSize=0.5, minInstancesPerNode=4, seed=seed
+        )
         trees = BoostedTrees.fit(spark, estimator, points[~held_out], labels[~held_out])
 
         margins, labels, kinds = trees.margins(points[held_out]), labels[held_out], kinds[held_out]

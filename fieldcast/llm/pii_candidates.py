@@ -32,13 +32,14 @@ CERTAIN_PATTERNS = {
 
 AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+HOST = r"[\w-]{1,63}+"
 DATE = r"\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d|(?:19|20)\d\d[./-]\d\d[./-]\d\d"
 
 # The first group of each pattern is the candidate.
 GENERATORS = tuple(
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
-        ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{AT}[\w-]{{1,63}}+(?:{DOT}[\w-]{{2,63}}+){{1,4}})"),
+        ("email", rf"(?<![\w.+-])([\w.+-]{{1,64}}+{AT}{HOST}(?:{DOT}{HOST}){{1,4}})"),
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})\b"),
         ("card", r"\b(\d{13,19}|\d{4}([ .-])\d{4,6}\2\d{4,5}(?:\2\d{4})?)\b"),
         ("phone", r"(?<![\w+(])(\+?\(?\d{1,5}\)?(?:[ ./-]?\(?\d{2,4}\)?){1,4}[ ./-]?\d{2,4})\b"),
@@ -106,7 +107,9 @@ def certain_spans(line: str) -> Iterator[Span]:
 
 def candidate_spans(line: str) -> list[Span]:
     """What the generators propose, each span once."""
-    proposed = (Span(kind, *match.span(1)) for kind, finder in GENERATORS for match in finder.finditer(line))
+    proposed = (
+        Span(kind, *match.span(1)) for kind, finder in GENERATORS for match in finder.finditer(line)
+    )
     return list(dict.fromkeys(proposed))
 
 
@@ -120,7 +123,7 @@ def describe(line: str, span: Span) -> list[float]:
         *(kind == span.kind for kind in KINDS),
         *(len(value), sum(groups), len(groups), max(groups), groups[0], groups[-1]),
         *(sum(map(str.isupper, value)), sum(map(str.islower, value)), _entropy(value)),
-        _passes_iban_check(value) if span.kind == "iban" else span.kind == "card" and passes_luhn(value),
+        _has_right_check_digits(span.kind, value),
         *(bool(shape.search(value)) for shape in SHAPES),
         *(bool(ending.search(before)) for ending in ENDINGS),
         *(bool(sequel.search(after)) for sequel in SEQUELS),
@@ -140,8 +143,10 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
-def _passes_iban_check(value: str) -> bool:
-    return iban_remainder(value.replace(" ", "")) == 1
+def _has_right_check_digits(kind: str, value: str) -> bool:
+    if kind == "iban":
+        return iban_remainder(value.replace(" ", "")) == 1
+    return kind == "card" and passes_luhn(value)
 
 
 def _is_valid(kind: str, value: str) -> bool:
@@ -165,4 +170,5 @@ def _entropy(value: str) -> float:
 
 
 def _distance_back(cue: re.Pattern, before: str) -> int:
-    return min((len(before) - match.end() for match in cue.finditer(before)), default=CONTEXT_LENGTH)
+    distances = (len(before) - match.end() for match in cue.finditer(before))
+    return min(distances, default=CONTEXT_LENGTH)

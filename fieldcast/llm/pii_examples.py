@@ -32,7 +32,7 @@ class LabelledLine(NamedTuple):
 
 
 class Case(NamedTuple):
-    """Values of any of the ``shapes`` in any of the ``frames`` are of this ``kind``, or harmless."""
+    """Values of these ``shapes`` in these ``frames`` are of this ``kind``, or harmless."""
 
     kind: str | None
     shapes: tuple[str, ...]
@@ -42,7 +42,7 @@ class Case(NamedTuple):
 CASES = (
     Case(
         "email",
-        ("&&&& [at] &&&&& [dot] com", "&&&.&&&(at)&&&&.org", "&&&&# at &&&& dot net", "&&& @ &&&&.de"),
+        ("&&& [at] &&&& [dot] com", "&&&.&&&(at)&&&&.org", "&&&&# at &&& dot net", "&&& @ &&&.de"),
         ("{}", "mail {}", "contact: {}", "write to {}"),
     ),
     Case("email", ("&&&&& at &&&&&.com",), ("email {}", "contact: {}", "e-mail: {}")),
@@ -74,14 +74,14 @@ CASES = (
     ),
     Case(
         "iban",
-        (IBAN + "DE## #### #### #### #### ##", IBAN + "FR" + "#" * 25, IBAN + "GB##^^^^" + "#" * 14),
+        (IBAN + "DE##" + " ####" * 4 + " ##", IBAN + "FR" + "#" * 25, IBAN + "GB##^^^^" + "#" * 14),
         ("{}", "IBAN {}", "transfer to {}", "account: {}"),
     ),
     Case(None, ("XK##" + "^" * 16, "AB## #### #### ####"), ("{}", "serial {}", "ref {}")),
     Case("national_id", ("###-##-####",), ("{}", "SSN {}", "social security number {}")),
     Case("national_id", ("#" * 9, "### ## ####"), ("SSN: {}", "taxpayer no. {}", "national id {}")),
     Case(None, ("###-##-####",), ("part {}", "order {}", "ref. {}")),
-    Case("birth_date", DATES, ("born {}", "born on {}", "date of birth: {}", "DOB {}", "né le {}")),
+    Case("birth_date", DATES, ("born {}", "born on {}", "date of birth: {}", "DOB {}", "née {}")),
     Case(None, DATES, ("{}", "on {}", "published {}", "updated: {}")),
     Case(
         "secret",
@@ -89,8 +89,8 @@ CASES = (
         ("api_key={}", "token: {}", 'secret = "{}"', "Bearer {}", "auth_token='{}'", 'KEY = "{}"'),
     ),
     Case("secret", ("AKIA#" + "^" * 15, "ghp_#" + "*" * 35, "sk-#" + "*" * 31), ("{}", "use {}")),
-    Case("secret", ("*******#", "&&&&&&##!", "*" * 13 + "#"), ("password: {}", 'pwd="{}"', "passwd={}")),
-    Case(None, DIGESTS, ("{}", "commit {}", "sha256: {}", 'checksum = "{}"', "uuid={}", "/files/{}")),
+    Case("secret", ("*******#", "&&&&&&##!", "*" * 13 + "#"), ("password: {}", 'pwd="{}"')),
+    Case(None, DIGESTS, ("{}", "commit {}", "sha256: {}", 'checksum = "{}"', "uuid={}", "/img/{}")),
     Case(
         None,
         ("&" * 6, "&" * 9, "&&&&_&&&&&", "&&&&&.&&&&()", "&&&/&&&&&&/v#/&&&&&&&-&&&&"),
@@ -100,7 +100,7 @@ CASES = (
 
 
 def made_up_lines(per_case: int = 160, seed: int = 0) -> Iterator[LabelledLine]:
-    """Personal data and harmless lookalikes amid nonsense words, with and without a telling word."""
+    """Personal data and harmless lookalikes amid nonsense words, with and without cues."""
     draw = random.Random(seed)
 
     def nonsense() -> list[str]:

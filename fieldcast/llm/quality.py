@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.corpus import text_or_empty
-from fieldcast.llm.tasks import per_document
+from fieldcast.functions.evaluation import once_per_row
+from fieldcast.llm.corpus import DOC_ID, per_document, text_or_empty, unused_name
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -100,14 +100,16 @@ def assess_quality(
     fails as too short. No text is too long.
     """
     reports = per_document(documents, quality_report(rules, stop_words))
-    return reports.select("doc_id", "counts.*", "base_failed", "kept", "broken_rules")
+    return reports.select(DOC_ID, "counts.*", "base_failed", "kept", "broken_rules")
 
 
 def keep_good_documents(
     documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that break no rule, with all their columns."""
-    return documents.where(quality_report(rules, stop_words)["kept"])
+    is_kept = unused_name(documents, "is_kept")
+    judged = documents.withColumn(is_kept, once_per_row(quality_report(rules, stop_words)["kept"]))
+    return judged.where(F.col(is_kept)).drop(is_kept)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

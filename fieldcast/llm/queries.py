@@ -52,7 +52,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its mixture, learned from three ids in four."""
     documents, held_out = read_documents(spark, data_dir), _id_remainder(4) == 2
     identified = LanguageModel.fit(documents.where(~held_out)).identify(documents)
-    rounded = F.transform("mixture", lambda part: part.withField("share", F.round(part["share"], 3)))
+    rounded = F.transform("mixture", lambda one: one.withField("share", F.round(one["share"], 3)))
     mixture = _listed(rounded, "lang", "share").alias("mixture")
     return identified.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score", mixture)
 
@@ -61,7 +61,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assessed = assess_quality(read_documents(spark, data_dir))
-    return assessed.select(DOC_ID, *counts, "base_failed", "kept", "broken_rules")
+    broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
+    return assessed.select(DOC_ID, *counts, "base_failed", "kept", broken_rules)
 
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     numbered, size = number_rows(rows, "row_number", DOC_ID, F.xxhash64(tie_break))
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     position = _as_function(FeistelPermutation(size, seed))("row_number")
     slot = F.call_function("div", position, F.lit(shards))
     return numbered.withColumns({"shard": (position % shards).cast("int"), "slot": slot})

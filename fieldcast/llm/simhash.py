@@ -20,12 +20,13 @@ from xxhash import xxh64_intdigest
 from fieldcast.llm.arrays import equal_runs, owners_of, ranges, substrings
 from fieldcast.llm.bit_slices import BITS, close_pairs
 from fieldcast.llm.components import connected_components, join_trees
-from fieldcast.llm.corpus import DOC_ID, TEXT, unused_name
+from fieldcast.llm.corpus import DOC_ID, row_identity, unused_name
 from fieldcast.llm.tasks import Columns, map_batches, text_report
 from fieldcast.llm.words import WHITE_SPACE, Words
 from fieldcast.operators.lookup import LookupTable
 from fieldcast.workspace import materialize
 
+SHINGLES_AT_ONCE = 2**13
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -47,7 +48,7 @@ class SimHash:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.radius < self.bucket_size.bit_length():
-            raise ValueError("A shingle needs a word, and a bucket room for 2**radius fingerprints.")
+            raise ValueError("A shingle needs a word, and a bucket room for 2**radius members.")
 
     def fingerprints(self, texts: pa.Array) -> np.ndarray:
         """The fingerprint of each text, as a signed number."""
@@ -56,15 +57,18 @@ class SimHash:
         shingles = np.where(widths > 0, words.per_text - widths + 1, 0)
         first_words = ranges(words.first[:-1], shingles)
         ends = words.offsets[first_words + np.repeat(widths, shingles)] - 1
-        spelled = substrings(words.data, words.offsets[first_words], ends).to_numpy(False).tolist()
-        hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(self.seed)), "<u8", len(ends))
-
-        cells = owners_of(shingles) * 256
-        votes = [
-            np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTE
-            for byte in hashes.view(np.uint8).reshape(-1, 8).T
-        ]
-        is_set = 2 * np.hstack(votes) > shingles[:, None]
+        starts, owners = words.offsets[first_words], owners_of(shingles)
+
+        # For each byte of the hashes, how often each text has each of its values.
+        tallies = np.zeros((BITS // 8, len(texts) * 256), np.int32)
+        for at in range(0, len(starts), SHINGLES_AT_ONCE):
+            part = slice(at, at + SHINGLES_AT_ONCE)
+            spelled = substrings(words.data, starts[part], ends[part]).to_numpy(False).tolist()
+            hashes = np.fromiter(map(xxh64_intdigest, spelled, repeat(self.seed)), "<u8")
+            for tally, byte in zip(tallies, hashes.view(np.uint8).reshape(-1, 8).T, strict=True):
+                np.add.at(tally, owners[part] * 256 + byte, np.int32(1))
+        votes = np.hstack([tally.reshape(-1, 256) @ BITS_OF_BYTE for tally in tallies])
+        is_set = 2 * votes > shingles[:, None]
         return np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()
 
 
@@ -85,13 +89,7 @@ def drop_near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) ->
     A null id counts as the largest. A hash of the text decides between rows that share an id, and
     of rows that share both, any one stays.
     """
-    doc_id = F.col(DOC_ID).cast("long")
-    identity = F.struct(
-        doc_id.isNull().alias("has_no_id"),
-        F.zeroifnull(doc_id).alias("id"),
-        F.xxhash64(TEXT).alias("text_hash"),
-    )
-    key = unused_name(documents, "identity")
+    identity, key = row_identity(), unused_name(documents, "identity")
     prints = materialize(documents.select(identity.alias(key), _fingerprint(documents, simhash)))
     staying = _with_group_minimum(prints, key, simhash).where(F.col(key) == F.col("least"))
     distinct_rows = documents.withColumn(key, identity).dropDuplicates([key])

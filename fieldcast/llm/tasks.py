@@ -8,14 +8,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldcast.llm.arrays import bounded_slices
-from fieldcast.llm.corpus import DOC_ID, text_or_empty
+from fieldcast.llm.corpus import text_or_empty
 from fieldcast.sources.files import qualified, write_bytes
 from fieldcast.workspace import new_folder
 
@@ -36,7 +35,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of the DDL schema."""
-    ship_library(rows.sparkSession.sparkContext)
+    ship_library(rows.sparkSession)
     arrow_schema = _arrow_schema(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,25 +44,41 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def text_report(spark: SparkSession, measure: Callable[[pa.Array], Columns], schema: str) -> Column:
+def text_report(
+    spark: SparkSession,
+    measure: Callable[[pa.Array], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """A struct of the DDL schema with what ``measure`` finds in a row's ``text``.
 
     ``measure`` gets many whole texts at once, none of them null, and gives a row for each.
     """
-    ship_library(spark.sparkContext)
+    ship_library(spark)
     arrow_schema = _arrow_schema(spark, schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def report(texts: pa.Array) -> pa.Array:
-        parts = [_as_batch(measure(texts[part]), arrow_schema) for part in text_slices(texts)]
-        return pa.concat_batches(parts).to_struct_array()
+        found = (measure(texts[part]) for part in text_slices(texts, slice_bytes))
+        batches = [_as_batch(columns, arrow_schema) for columns in found]
+        return pa.concat_batches(batches).to_struct_array()
 
     return report(text_or_empty())
 
 
-def per_document(documents: DataFrame, report: Column) -> DataFrame:
-    """Each row's ``doc_id`` and the fields of a struct that is computed once per row."""
-    return documents.select(DOC_ID, report.alias("report")).select(DOC_ID, "report.*")
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library, unless it was submitted as an archive already."""
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, package.name)}.zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
 
 
 def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
@@ -77,19 +92,3 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         for column, kind in zip(columns, schema.types, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Let the executors import this library, unless it was submitted as an archive already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{new_folder(spark, package.name)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(qualified(spark, path))

@@ -93,7 +93,8 @@ class TokenStore:
 
     def document(self, doc_id: int) -> DataFrame:
         """The rows of :meth:`documents` with this id. No other document is decoded."""
-        shards = self.shards().where(F.lit(doc_id).between(F.col("min_doc_id"), F.col("max_doc_id")))
+        may_hold_it = F.lit(doc_id).between(F.col("min_doc_id"), F.col("max_doc_id"))
+        shards = self.shards().where(may_hold_it)
         return map_batches(shards, partial(_decode_documents, doc_id), DOCUMENT_SCHEMA)
 
     def stretch(self, start: int, stop: int) -> DataFrame:

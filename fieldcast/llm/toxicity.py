@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 from fieldcast.llm.arrays import as_lists, equal_runs, offsets_of
 from fieldcast.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from fieldcast.llm.calibration import PlattScale
-from fieldcast.llm.corpus import DOC_ID
-from fieldcast.llm.tasks import Columns, map_batches, per_document
+from fieldcast.llm.corpus import DOC_ID, per_document
+from fieldcast.llm.sampling import draw_by_id
+from fieldcast.llm.tasks import Columns, map_batches
 from fieldcast.llm.toxicity_terms import (
     LABEL,
     TermChoice,
-    choose_examples,
     count_examples_by_term,
+    original_examples,
     term_counts,
 )
+from fieldcast.operators.splitting import fold_number
 from fieldcast.workspace import materialize
 
 FOLDS = 5
@@ -47,7 +49,7 @@ class ToxicitySettings:
     them by how many they stand for, so the bound does not shift the probabilities.
     """
 
-    neighbours: int = 15
+    neighbours: int = 30
     max_examples: int = 10_000
     terms: TermChoice = TermChoice()
 
@@ -60,22 +62,34 @@ class Electorate:
     idf: np.ndarray
     doc_ids: np.ndarray
     is_toxic: np.ndarray
+    norms: np.ndarray
 
     @classmethod
     def of(cls, examples: pa.Table, idf: np.ndarray) -> "Electorate":
         """Index the examples that have a term, in the order of their heaviest one."""
-        vectors = tf_idf(examples, idf)
+        vectors, norms = tf_idf(examples, idf)
         by_weight = np.lexsort((-vectors.weights, vectors.owners))
         heaviest = by_weight[equal_runs(vectors.owners)[0]]
-        order = vectors.owners[heaviest[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]]
+        heaviest = heaviest[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]
+        order = vectors.owners[heaviest]
         doc_ids, is_toxic = (examples[name].to_numpy()[order] for name in (DOC_ID, LABEL))
-        return cls(BlockMaxIndex.build(vectors.take(order), len(idf)), idf, doc_ids, is_toxic)
+        index = BlockMaxIndex.build(vectors.take(order), len(idf))
+        return cls(index, idf, doc_ids, is_toxic, norms[order])
 
     def vote(self, counted: pa.Table, neighbours: int) -> tuple[np.ndarray, Neighbours]:
-        """The log ratio of toxic to clean votes, each weighing (1 - cosine distance) squared."""
-        nearest = self.index.nearest(tf_idf(counted, self.idf), neighbours)
-        weights, is_toxic = nearest.cosines**2, np.append(self.is_toxic, False)[nearest.rows]
-        toxic, clean = ((weights * side).sum(axis=1) for side in (is_toxic, ~is_toxic))
+        """The log ratio of toxic to clean votes, and who cast them.
+
+        A cosine cannot tell one stray word from many. So a vote fades both with the angle and with
+        the ratio of the lengths that the two vectors had before they were scaled.
+        """
+        vectors, norms = tf_idf(counted, self.idf)
+        nearest = self.index.nearest(vectors, neighbours)
+        askers, ranks = np.nonzero(nearest.rows >= 0)
+        voters = nearest.rows[askers, ranks]
+        ratios = norms[askers] / self.norms[voters]
+        weights = (nearest.cosines[askers, ranks] * np.minimum(ratios, 1 / ratios)) ** 2
+        sides = self.is_toxic[voters], ~self.is_toxic[voters]
+        toxic, clean = (np.bincount(askers, weights * side, len(counted)) for side in sides)
         return np.log((toxic + ABSTAINING_WEIGHT) / (clean + ABSTAINING_WEIGHT)), nearest
 
 
@@ -92,8 +106,13 @@ def score_toxicity(
     spark = documents.sparkSession
     usable = labels.where(F.col(DOC_ID).isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     labels = materialize(usable.groupBy(DOC_ID).agg(F.max("toxic").cast("boolean").alias(LABEL)))
-    examples = choose_examples(documents, labels, settings.max_examples)
-    examples = examples.withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), DOC_ID), F.lit(FOLDS)))
+    totals = {True: 0, False: 0} | dict(labels.groupBy(LABEL).count().collect())
+    drawn = (
+        draw_by_id(labels.where(F.col(LABEL) == label), settings.max_examples, total)
+        for label, total in totals.items()
+    )
+    examples = original_examples(documents, DataFrame.union(*drawn))
+    examples = examples.withColumn("fold", fold_number(DOC_ID, FOLDS))
     vocabulary = _choose_vocabulary(examples, settings.terms)
     spellings = vocabulary["term"].combine_chunks().cast(pa.string())
 
@@ -102,7 +121,6 @@ def score_toxicity(
     idf = _inverse_document_frequencies(counted, len(spellings))
     known = examples.select(DOC_ID, LABEL, "fold", counts.alias("found"))
     known = known.select(DOC_ID, LABEL, "fold", "found.*").toArrow().sort_by(DOC_ID)
-    totals = dict(labels.groupBy(LABEL).count().collect())
     scale = _calibrate(known, vocabulary, idf, totals, settings.neighbours)
     electorate = spark.sparkContext.broadcast(Electorate.of(known, idf))
 
@@ -110,20 +128,22 @@ def score_toxicity(
         for batch in batches:
             votes, nearest = electorate.value.vote(pa.table(batch), settings.neighbours)
             terms = as_lists(spellings.take(batch["terms"].flatten()), _lengths(batch["terms"]))
-            yield batch[DOC_ID], scale.probability(votes), terms, _evidence(electorate.value, nearest)
+            evidence = _evidence(electorate.value, nearest)
+            yield batch[DOC_ID], scale.probability(votes), terms, evidence
 
     return map_batches(counted, score, SCORE_SCHEMA)
 
 
-def tf_idf(counted: pa.Table, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of (1 + log count) * idf. Terms whose ``idf`` is 0 are left out."""
+def tf_idf(counted: pa.Table, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """Vectors of (1 + log count) * idf as directions and lengths. An ``idf`` of 0 drops a term."""
     terms, counts = (pc.list_flatten(counted[name]).to_numpy() for name in ("terms", "counts"))
     owners = np.repeat(np.arange(len(counted)), _lengths(counted["terms"]))
     used = idf[terms] > 0
-    owners, terms, weights = owners[used], terms[used], (1 + np.log(counts[used])) * idf[terms[used]]
-    norms = np.sqrt(np.bincount(owners, weights**2))
+    owners, terms = owners[used], terms[used]
+    weights = (1 + np.log(counts[used])) * idf[terms]
+    norms = np.sqrt(np.bincount(owners, weights**2, len(counted)))
     offsets = offsets_of(np.bincount(owners, minlength=len(counted)))
-    return SparseRows(offsets, terms, weights / norms[owners])
+    return SparseRows(offsets, terms, weights / norms[owners]), norms
 
 
 def _choose_vocabulary(examples: DataFrame, choice: TermChoice) -> pa.Table:
@@ -151,8 +171,9 @@ def _choose_vocabulary(examples: DataFrame, choice: TermChoice) -> pa.Table:
 
 def _inverse_document_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
     """One more term, which every document is given, counts the documents in the same pass."""
-    found = counted.select(F.explode(F.array_append("terms", n_terms))).groupBy("col").count().toArrow()
-    frequencies = np.bincount(found["col"].to_numpy(), found["count"].to_numpy(), n_terms + 1)
+    terms = counted.select(F.explode(F.array_append("terms", n_terms)).alias("term"))
+    found = terms.groupBy("term").count().toArrow()
+    frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), n_terms + 1)
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
@@ -168,7 +189,7 @@ def _calibrate(
     for fold in range(FOLDS):
         others = Electorate.of(known.filter(folds != fold), idf * chosen_without[:, fold])
         votes[folds == fold], _ = others.vote(known.filter(folds == fold), k)
-    labelled = np.where(is_toxic, totals[True], totals.get(False, 0))
+    labelled = np.where(is_toxic, totals[True], totals[False])
     stands_for = labelled / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     return PlattScale.fit(votes, is_toxic, stands_for)
 

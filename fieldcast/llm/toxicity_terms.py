@@ -2,9 +2,10 @@
 
 Abuse is a few words in a long text, so over all words two texts are alike mostly by their subject.
 The vectors therefore use only terms that the labels mark as toxic (Yang and Pedersen, 1997). A
-term is a whole word or its beginning, which lets inflected forms count together.
+term is a whole word, or a beginning such as ``idiot*`` under which longer forms count together.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -15,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from fieldcast.llm.arrays import SCRAMBLE, as_lists, ranges
+from fieldcast.llm.arrays import SCRAMBLE, as_lists, offsets_of, ranges
 from fieldcast.llm.corpus import DOC_ID, TEXT, text_or_empty
 from fieldcast.llm.tasks import Columns, map_batches, text_report, text_slices
 from fieldcast.llm.words import Words, count_pairs, places_in
 from fieldcast.workspace import materialize
 
 LABEL = "is_toxic"
-BEGINNING_LENGTHS = (4, 5, 6)
+BEGINNING_LENGTHS = range(3, 9)
 
 SKETCH_KEYS = 4
 SKETCH_SHINGLE_WORDS = 5
@@ -33,12 +34,13 @@ class TermChoice:
     """At most ``max_terms`` terms are used, those of the highest evidence.
 
     A term must be ``min_lift`` times as common in toxic examples as in clean ones, and the log
-    likelihood ratio against its falling on both alike must reach ``min_evidence``.
+    likelihood ratio against its falling on both alike must reach ``margin`` plus the logarithm of
+    the number of examples, since more examples bring more terms that could pass by chance.
     """
 
     max_terms: int = 5_000
     min_lift: float = 8.0
-    min_evidence: float = 9.0
+    margin: float = 1.0
 
     def evidence(self, toxic: Column, clean: Column, sizes: Mapping[bool, int]) -> Column:
         """The log likelihood ratio of a term in so many examples; null if it does not qualify."""
@@ -50,21 +52,18 @@ class TermChoice:
 
         evidence = part(toxic, n_toxic) + part(clean, n_clean)
         is_lifted = toxic / n_toxic >= self.min_lift * clean / n_clean
-        return F.when(is_lifted & (evidence >= self.min_evidence), evidence)
+        is_evident = evidence >= self.margin + math.log(n_toxic + n_clean)
+        return F.when(is_lifted & is_evident, evidence)
 
 
-def choose_examples(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``doc_id``, label and text of at most ``per_label`` ids of each label, drawn by a hash.
+def original_examples(documents: DataFrame, drawn: DataFrame) -> DataFrame:
+    """``doc_id``, label and one text for each of a bounded sample of labels.
 
     Of texts that are nearly the same only one is kept, or all its words would look like evidence.
     """
-    drawn = [
-        labels.where(F.col(LABEL) == label).orderBy(F.xxhash64(DOC_ID), DOC_ID).limit(per_label)
-        for label in (True, False)
-    ]
     texts = materialize(
         documents.select(DOC_ID, text_or_empty().alias(TEXT))
-        .join(F.broadcast(DataFrame.union(*drawn)), DOC_ID)
+        .join(F.broadcast(drawn), DOC_ID)
         .groupBy(DOC_ID, LABEL)
         .agg(F.max(TEXT).alias(TEXT))
     )
@@ -83,12 +82,12 @@ def count_examples_by_term(examples: DataFrame, group: Column, groups: int) -> D
             for part in text_slices(batch[TEXT]):
                 words = Words.alphanumeric(batch[TEXT][part])
                 spellings, places = words.distinct()
-                terms = _terms_of(spellings).dictionary_encode()
-                numbers = terms.indices.to_numpy().reshape(len(BEGINNING_LENGTHS) + 1, -1)
-                owners, found, _ = count_pairs(words.owners, numbers[:, places])
-                counts = np.zeros((groups, len(terms.dictionary)), np.int32)
-                np.add.at(counts, (batch["group"][part].to_numpy()[owners], found), 1)
-                yield terms.dictionary, *counts
+                terms, sources = _terms_of(spellings)
+                terms = terms.dictionary_encode()
+                owners, found, _ = _terms_by_text(words, places, terms.indices.to_numpy(), sources)
+                cells = found * groups + batch["group"][part].to_numpy()[owners]
+                counts = np.bincount(cells, minlength=groups * len(terms.dictionary))
+                yield terms.dictionary, *counts.reshape(-1, groups).T
 
     names = [f"n{number}" for number in range(groups)]
     schema = ", ".join(["term string", *(f"{name} int" for name in names)])
@@ -97,30 +96,50 @@ def count_examples_by_term(examples: DataFrame, group: Column, groups: int) -> D
 
 
 def term_counts(spark: SparkSession, vocabulary: pa.Array) -> Column:
-    """A struct of the ``terms`` of the vocabulary in a row's text, by number, and their ``counts``."""
+    """A struct of the vocabulary's ``terms`` in a row's text, by number, and their ``counts``."""
+    known_openings = _openings(vocabulary).unique()
 
     def count(texts: pa.Array) -> Columns:
         words = Words.alphanumeric(texts)
         spellings, places = words.distinct()
-        numbers = places_in(vocabulary, _terms_of(spellings)).reshape(len(BEGINNING_LENGTHS) + 1, -1)
-        telling = np.flatnonzero((numbers >= 0).any(axis=0)[places])
-        forms, hits = np.nonzero(numbers[:, places[telling]] >= 0)
-        hits = telling[hits]
-        owners, terms, counts = count_pairs(words.owners[hits], numbers[forms, places[hits]])
+        likely = np.flatnonzero(places_in(known_openings, _openings(spellings)) >= 0)
+        terms, sources = _terms_of(spellings.take(likely))
+        numbers = places_in(vocabulary, terms)
+        known = numbers[numbers >= 0], likely[sources[numbers >= 0]]
+        owners, terms, counts = _terms_by_text(words, places, *known)
         lengths = np.bincount(owners, minlength=len(texts))
         return as_lists(terms, lengths), as_lists(counts, lengths)
 
     return text_report(spark, count, "terms array<int>, counts array<long>")
 
 
-def _terms_of(spellings: pa.Array) -> pa.Array:
-    """All whole words, then all their beginnings of each length, which end in an asterisk."""
-    beginnings = (pc.utf8_slice_codeunits(spellings, 0, length) for length in BEGINNING_LENGTHS)
-    marked = (pc.binary_join_element_wise(beginning, "*", "") for beginning in beginnings)
-    lengths = pc.utf8_length(spellings)
-    is_long = (pc.greater_equal(lengths, length) for length in BEGINNING_LENGTHS)
-    forms = (pc.if_else(long, form, spellings) for long, form in zip(is_long, marked, strict=True))
-    return pa.concat_arrays([spellings, *forms])
+def _openings(spellings: pa.Array) -> pa.Array:
+    """The first characters, in which a word agrees with all its terms."""
+    return pc.utf8_slice_codeunits(spellings, 0, min(BEGINNING_LENGTHS))
+
+
+def _terms_of(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The terms of word after word, and for each the number of its word."""
+    lengths = pc.utf8_length(spellings).to_numpy()
+    terms, sources = [spellings], [np.arange(len(spellings))]
+    for length in BEGINNING_LENGTHS:
+        sources.append(np.flatnonzero(lengths > length))
+        beginnings = pc.utf8_slice_codeunits(spellings.take(sources[-1]), 0, length)
+        terms.append(pc.binary_join_element_wise(beginnings, "*", ""))
+    sources = np.concatenate(sources)
+    by_word = np.argsort(sources, stable=True)
+    return pa.concat_arrays(terms).take(by_word), sources[by_word]
+
+
+def _terms_by_text(
+    words: Words, places: np.ndarray, terms: np.ndarray, sources: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Pairs of text and term with their counts, given which different word has which terms."""
+    per_word = np.bincount(sources, minlength=places.max(initial=0) + 1)
+    telling = np.flatnonzero(per_word[places])
+    counts = per_word[places[telling]]
+    found = terms[ranges(offsets_of(per_word)[places[telling]], counts)]
+    return count_pairs(np.repeat(words.owners[telling], counts), found)
 
 
 def _min_hashes(texts: pa.Array) -> Columns:
@@ -133,7 +152,8 @@ def _min_hashes(texts: pa.Array) -> Columns:
     starts = ranges(words.first[:-1], counts)
     owners, shingles = words.owners[starts], np.zeros(len(starts), np.uint64)
     for step in range(SKETCH_SHINGLE_WORDS):
-        shingles = shingles * SCRAMBLE + hashes[np.minimum(starts + step, words.first[owners + 1] - 1)]
+        word = np.minimum(starts + step, words.first[owners + 1] - 1)
+        shingles = shingles * SCRAMBLE + hashes[word]
     keys = np.full((SKETCH_KEYS, len(texts)), ~np.uint64(0))
     for smallest in keys:
         shingles = (shingles ^ shingles >> 32) * SCRAMBLE

@@ -54,7 +54,7 @@ class WordMemory:
         return ids, lengths
 
     def _learn(self, words: pa.Array) -> np.ndarray:
-        """Add the words' ids to the pool. Gives their start there and their number, 32 bits each."""
+        """Add the words' ids to the pool. Gives their start and their number, 32 bits each."""
         encoded = words.dictionary_encode()
         found = list(map(self._encode, encoded.dictionary.cast(pa.large_string()).to_numpy(False)))
         lengths = np.fromiter(map(len, found), np.int64, len(found))
