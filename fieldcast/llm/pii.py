@@ -9,6 +9,7 @@ this happens where a document lies, so nothing is shuffled.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -152,6 +153,12 @@ class PiiDetector:
         return accepted
 
 
+@cache
+def standard_detector(spark: SparkSession) -> PiiDetector:
+    """The detector of the built-in examples. No corpus shapes it, so a session trains it once."""
+    return PiiDetector.fit(spark)
+
+
 def _redacted(text: str, spans: Iterable[tuple]) -> str:
     parts, done = [], 0
     for kind, start, end, *_ in spans:

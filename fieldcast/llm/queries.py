@@ -11,7 +11,7 @@ from fieldcast.llm.decontamination import Benchmark, find_contamination
 from fieldcast.llm.languages import LanguageModel
 from fieldcast.llm.licenses import LicenseScanner
 from fieldcast.llm.packing import cut_into_pieces, place_pieces
-from fieldcast.llm.pii import PiiDetector
+from fieldcast.llm.pii import standard_detector
 from fieldcast.llm.pii_candidates import CERTAIN_PATTERNS, Span
 from fieldcast.llm.quality import assess_quality
 from fieldcast.llm.sharding import assign_shards
@@ -104,7 +104,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """All personal data in each document, with counts and a digest of the certain spans."""
-    found = PiiDetector.fit(spark).find(read_documents(spark, data_dir))
+    found = standard_detector(spark).find(read_documents(spark, data_dir))
     certain = F.filter("spans", lambda span: span["is_certain"])
 
     def count_of(kind: str) -> Column:
