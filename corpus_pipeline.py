@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.llm.corpus import read_corpus_table, read_documents
 from fieldcast.llm.decontamination import Benchmark, drop_contaminated
-from fieldcast.llm.pii import PiiDetector
+from fieldcast.llm.pii import standard_detector
 from fieldcast.llm.quality import keep_good_documents
 from fieldcast.llm.queries import packing_manifest
 from fieldcast.llm.simhash import drop_near_duplicates
@@ -32,7 +32,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags and bring ``n_chars`` up to date. No row goes."""
-    return PiiDetector.fit(spark).redact(docs, length_column="n_chars")
+    return standard_detector(spark).redact(docs, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
