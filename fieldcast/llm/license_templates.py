@@ -2,6 +2,7 @@
 
 import random
 import string
+import textwrap
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -176,6 +177,9 @@ def labelled_paragraphs(
         template = draw.choice(family.templates)
         if template in family.names:
             return draw.choice(GRANTS).format(template)
+        if draw.random() < 0.5:
+            # As the first line of a notice that is wrapped.
+            template = textwrap.wrap(template, draw.randint(60, 160))[0]
         return draw.choice(("", "", "Copyright (c) 2020 the authors. ")) + template
 
     for _ in range(per_class):
@@ -183,6 +187,9 @@ def labelled_paragraphs(
         unknown = Family(tuple(name.format(made_up) for name in UNKNOWN_NAMES))
         for name, family in {**families, UNKNOWN: unknown}.items():
             yield name, amid_prose(notice(family))
-        yield NO_LICENSE, amid_prose(draw.choice(LOOKALIKES))
+        for sentences in (1, 2, 3):
+            # Thinned out, so that what they have in common with notices is what is learned.
+            words = " ".join(draw.sample(LOOKALIKES, sentences)).split()
+            yield NO_LICENSE, amid_prose(" ".join(draw.choice((w, w, made_up)) for w in words))
     for paragraph in (*prose, *[""] * per_class):
         yield NO_LICENSE, paragraph
