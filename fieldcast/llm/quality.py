@@ -31,7 +31,7 @@ TEXT_PATTERNS = {
 }
 LINE_PATTERNS = {
     "n_bullet_lines": r"^\s*+[-*•‣◦]\s",
-    "n_ellipsis_lines": r"(?s)^.*(?:\.\.\.|…)\s*+\z",
+    "n_ellipsis_lines": r"(?s)^.*+(?<=(?:\.\.\.|…)\s{0,3})",
 }
 WINDOW_WORDS = 3
 
@@ -148,20 +148,36 @@ def _counts(parts: Column, stop_words: Collection[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n and not n squared."""
+    """Sorting brings equal windows together, so a long text costs n log n and not n squared.
 
-    def window_at(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + n] for n in range(WINDOW_WORDS)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    Numbers sort much faster than text. So each window's hash is sorted first, with its start in
+    the lower half of the number, and only windows that share a hash are spelled out and compared.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(WINDOW_WORDS)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    suspects = _with_twins(F.transform(words, hashed), lambda key: F.shiftright(key, 32))
+    starts = _with_twins(F.transform(suspects, spelled), lambda found: found["words"])["start"]
+    covered = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another one has too. Items must sort by that key first."""
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-        return F.filter(windows, has_twin)["start"]
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_at)
-    starts = _let(F.sort_array(windows), repeated_starts)
-    covered = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW_WORDS - 1)))
-    return F.when(F.size(words) > WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
+    return _let(F.sort_array(items), among)
