@@ -24,6 +24,7 @@ from fieldcast.llm.calibration import best_temperature, softmax, threshold_for
 from fieldcast.llm.corpus import DOC_ID, per_document, text_or_empty
 from fieldcast.llm.license_templates import (
     FAMILIES,
+    LOOKALIKES,
     NO_LICENSE,
     UNKNOWN,
     Family,
@@ -116,7 +117,8 @@ class LicenseScanner:
         texts = pa.array([text for _, text in examples])
         # The made-up names of unknown licences, like the corpus's own words, are no features.
         bare = labelled_paragraphs(families, (), examples_per_class, seed)
-        features = NgramFeatures.of([text for label, text in bare if label != UNKNOWN])
+        notices = [text for label, text in bare if label in families]
+        features = NgramFeatures.of([*notices, *LOOKALIKES])
 
         is_seen = np.random.default_rng(seed).integers(HELD_OUT_EVERY, size=len(texts)) > 0
         seen, unseen = ((texts.filter(side), classes[side]) for side in (is_seen, ~is_seen))
