@@ -7,10 +7,8 @@ vector becomes a ``pyspark.ml`` one only where a model reads it.
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def dense_vector(elements: Iterable[Column | str]) -> Column:
@@ -30,20 +28,6 @@ def sparse_vector(size: int, elements: Sequence[tuple[Column | int, Column]]) ->
     )
 
 
-def sparse_to_ml_vector(sparse: Column) -> Column:
-    """A :func:`sparse_vector` as a ``pyspark.ml`` vector, at a cost that ignores its width.
-
-    Spark has no function that makes a sparse vector from its parts, but it reads one from JSON.
-    """
-    parts = F.struct(
-        F.lit(0).alias("type"),
-        sparse["vector_size"].alias("size"),
-        sparse["slots"].alias("indices"),
-        sparse["slot_values"].alias("values"),
-    )
-    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
-
-
 def slot_metadata(size: int, arities: Mapping[int, int]) -> dict:
     """Column metadata that tells ``pyspark.ml`` a vector's size and its categorical slots."""
     nominal = [{"idx": slot, "num_vals": arity} for slot, arity in arities.items()]
@@ -51,7 +35,7 @@ def slot_metadata(size: int, arities: Mapping[int, int]) -> dict:
 
 
 def class_metadata(classes: int) -> dict:
-    """Column metadata that tells ``pyspark.ml`` how many classes a label has."""
+    """Column metadata that tells ``pyspark.ml`` how many values a label or category has."""
     return {"ml_attr": {"type": "nominal", "num_vals": classes}}
 
 

@@ -1,6 +1,6 @@
 """Column roles, and what they mean for missing values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,15 @@ class ColumnRoles:
         if strays:
             raise ValueError(f"Columns with a role must be features too: {sorted(strays)}")
 
+    @classmethod
+    def by_type(cls, fields: Mapping[str, str]) -> "ColumnRoles":
+        """All fields as features: numbers, then booleans, then strings as categories."""
+        flags, categories = (
+            tuple(name for name in fields if fields[name] == kind) for kind in ("boolean", "string")
+        )
+        numbers = tuple(name for name in fields if name not in flags + categories)
+        return cls(numbers + flags + categories, categories, flags)
+
     @property
     def numbers(self) -> tuple[str, ...]:
         """The features that are neither categories nor flags."""
@@ -48,9 +57,14 @@ def fill_missing(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     return fill_categories(rows.withColumns(filled), roles.categories)
 
 
-def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows in which none of the columns is null, NaN or infinite."""
+def all_finite(columns: Sequence[str]) -> Column:
+    """Whether none of a row's columns is null, NaN or infinite."""
     usable = F.lit(True)
     for column in columns:
         usable &= is_finite(F.col(column))
-    return rows.where(usable)
+    return usable
+
+
+def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which all the columns are finite."""
+    return rows.where(all_finite(columns))

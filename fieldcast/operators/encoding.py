@@ -5,17 +5,13 @@ from dataclasses import asdict
 from enum import StrEnum
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES, UNSEEN_VALUES
-from fieldcast.functions.vectors import (
-    dense_vector,
-    slot_metadata,
-    sparse_to_ml_vector,
-    sparse_vector,
-)
+from fieldcast.functions.vectors import class_metadata, dense_vector, slot_metadata, sparse_vector
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories
 from fieldcast.operators.slot_index import MAX_CATEGORIES, SlotIndex
 from fieldcast.operators.stages import FittedStage
@@ -61,6 +57,9 @@ class FeatureEncoder(FittedStage):
     :meth:`encode` gives the features in plain form, and ``transform`` as a vector for any
     ``pyspark.ml`` estimator. ``unseen_values`` counts the row's categories that the vocabulary
     lacks. A null number counts as zero, and a null category as the placeholder.
+
+    Categorical slots have a spare index for unseen values, unless the encoder ``is_closed``. It
+    then declares exactly the values that it was fitted on, and fails on any other.
     """
 
     def __init__(
@@ -69,12 +68,15 @@ class FeatureEncoder(FittedStage):
         encoding: Encoding,
         vocabulary: Vocabulary,
         slot_index: SlotIndex | None = None,
+        *,
+        is_closed: bool = False,
     ) -> None:
         super().__init__()
         self.roles = roles
         self.encoding = Encoding(encoding)
         self.vocabulary = vocabulary
         self.slot_index = slot_index
+        self.is_closed = is_closed
 
     @classmethod
     def fit(
@@ -83,20 +85,24 @@ class FeatureEncoder(FittedStage):
         roles: ColumnRoles,
         encoding: Encoding,
         max_categories: int = MAX_CATEGORIES,
+        *,
+        is_closed: bool = False,
     ) -> "FeatureEncoder":
         """Learn the layout from the rows. ``max_categories`` applies to ``VECTOR_INDEX`` only."""
         vocabulary = Vocabulary.fit(fill_categories(rows, roles.categories), roles.categories)
-        encoder = cls(roles, encoding, vocabulary)
+        encoder = cls(roles, encoding, vocabulary, is_closed=is_closed)
         if encoder.encoding is Encoding.VECTOR_INDEX:
-            vectors = encoder._assemble(rows)
-            encoder.slot_index = SlotIndex.fit(vectors, encoder.size, max_categories, OnUnseen.KEEP)
+            vectors = encoder._with_plain_vectors(encoder._with_indices(rows))
+            size, on_unseen = encoder.size, encoder._on_unseen
+            encoder.slot_index = SlotIndex.fit(vectors, size, max_categories, on_unseen)
         return encoder
 
     @classmethod
     def load_state(cls, spark: SparkSession, folder: str) -> "FeatureEncoder":
         layout = read_json(spark, f"{folder}/layout.json")
         vocabulary = Vocabulary.load(spark, f"{folder}/vocabulary")
-        encoder = cls(ColumnRoles(**layout["roles"]), layout["encoding"], vocabulary)
+        roles = ColumnRoles(**layout["roles"])
+        encoder = cls(roles, layout["encoding"], vocabulary, is_closed=layout["is_closed"])
         if encoder.encoding is Encoding.VECTOR_INDEX:
             encoder.slot_index = SlotIndex.load_state(spark, folder)
         return encoder
@@ -105,7 +111,7 @@ class FeatureEncoder(FittedStage):
         self.vocabulary.save(spark, f"{folder}/vocabulary")
         if self.slot_index:
             self.slot_index.save_state(spark, folder)
-        layout = {"roles": asdict(self.roles), "encoding": self.encoding}
+        layout = dict(roles=asdict(self.roles), encoding=self.encoding, is_closed=self.is_closed)
         write_json(spark, f"{folder}/layout.json", layout)
 
     @property
@@ -124,61 +130,96 @@ class FeatureEncoder(FittedStage):
 
     @property
     def arities(self) -> dict[int, int]:
-        """The number of indices of each categorical slot, the one for unseen values included."""
+        """The number of indices of each categorical slot, a spare one included."""
+        spare = 0 if self.is_closed else 1
         if self.encoding is Encoding.INDEXED:
-            return {self.slots[c].start: size + 1 for c, size in self.vocabulary.sizes.items()}
+            return {self.slots[c].start: size + spare for c, size in self.vocabulary.sizes.items()}
         if self.encoding is Encoding.VECTOR_INDEX:
-            return {slot: len(values) + 1 for slot, values in self.slot_index.levels.items()}
+            return {slot: len(values) + spare for slot, values in self.slot_index.levels.items()}
         # One-hot slots are left unmarked: as numbers they allow the same single split, and
         # Spark's trees count numbers several times faster than categories.
         return {}
 
-    @property
-    def continuous(self) -> list[str]:
-        """The numbers that are not treated as categories."""
-        return [c for c in self.roles.numbers if self.slots[c].start not in self.arities]
-
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the features as an array of doubles or, if one-hot, as a sparse vector's parts."""
-        encoded = self._assemble(rows)
+        found = self.look_up(rows)
+        return self._finished(self._with_plain_vectors(found) if self._is_one_hot else found)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The first half of ``transform``: all joins. The rows are still narrow afterwards."""
+        found = self._with_indices(rows)
+        if not self._is_one_hot:
+            found = self._with_plain_vectors(found)
         if self.slot_index:
-            indexed = self.slot_index.transform(encoded).drop(FEATURES, HAS_UNSEEN)
-            encoded = indexed.withColumnRenamed(INDEXED_FEATURES, FEATURES)
-        return self._with_marked_slots(encoded)
+            indexed = self.slot_index.transform(found)
+            found = indexed.drop(FEATURES, HAS_UNSEEN).withColumnRenamed(INDEXED_FEATURES, FEATURES)
+        return found
 
-    def with_ml_vectors(self, encoded: DataFrame) -> DataFrame:
-        """Turn the plain features of encoded rows into ``pyspark.ml`` vectors."""
-        to_vector = sparse_to_ml_vector if self.encoding is Encoding.ONE_HOT else array_to_vector
-        return self._with_marked_slots(encoded.withColumn(FEATURES, to_vector(F.col(FEATURES))))
+    def with_ml_vectors(self, found: DataFrame) -> DataFrame:
+        """The second half of ``transform``: building each row's ``pyspark.ml`` vector."""
+        if self._is_one_hot:
+            return self._finished(self._with_one_hot_vectors(found))
+        return self._finished(found.withColumn(FEATURES, array_to_vector(F.col(FEATURES))))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.with_ml_vectors(self.encode(dataset))
+        return self.with_ml_vectors(self.look_up(dataset))
+
+    @property
+    def _is_one_hot(self) -> bool:
+        return self.encoding is Encoding.ONE_HOT
 
-    def _with_marked_slots(self, encoded: DataFrame) -> DataFrame:
-        return encoded.withMetadata(FEATURES, slot_metadata(self.size, self.arities))
+    @property
+    def _on_unseen(self) -> OnUnseen:
+        return OnUnseen.ERROR if self.is_closed else OnUnseen.KEEP
+
+    def _value(self, column: str) -> Column:
+        if column in self.roles.categories:
+            return F.col(_index(column))
+        return F.zeroifnull(F.col(column).cast("double"))
 
-    def _assemble(self, rows: DataFrame) -> DataFrame:
+    def _with_indices(self, rows: DataFrame) -> DataFrame:
         sizes = self.vocabulary.sizes
-        indexed = self.vocabulary.index(fill_categories(rows, sizes), OnUnseen.KEEP, _index)
-        values = {
-            c: F.col(_index(c)) if c in sizes else F.zeroifnull(F.col(c).cast("double"))
-            for c in self.roles.features
-        }
-        unseen = [(values[column] == size).cast("int") for column, size in sizes.items()]
-        is_one_hot = self.encoding is Encoding.ONE_HOT
-        vector = self._one_hot(values) if is_one_hot else dense_vector(values.values())
-        added = {FEATURES: vector, UNSEEN_VALUES: sum(unseen, F.lit(0))}
-        return indexed.withColumns(added).drop(*map(_index, sizes))
-
-    def _one_hot(self, values: dict[str, Column]) -> Column:
+        indexed = self.vocabulary.index(fill_categories(rows, sizes), self._on_unseen, _index)
+        unseen = [(self._value(column) == size).cast("int") for column, size in sizes.items()]
+        return indexed.withColumn(UNSEEN_VALUES, sum(unseen, F.lit(0)))
+
+    def _with_plain_vectors(self, indexed: DataFrame) -> DataFrame:
+        if not self._is_one_hot:
+            return indexed.withColumn(FEATURES, dense_vector(map(self._value, self.roles.features)))
         elements = []
         for column, slots in self.slots.items():
-            value = values[column]
+            value = self._value(column)
             if column in self.roles.categories:
                 elements.append((value + slots.start, (value < len(slots)).cast("double")))
             else:
                 elements.append((slots.start, value))
-        return sparse_vector(self.size, elements)
+        return indexed.withColumn(FEATURES, sparse_vector(self.size, elements))
+
+    def _with_one_hot_vectors(self, indexed: DataFrame) -> DataFrame:
+        """Spark's stages get each column's number of values, and so need no pass over the rows."""
+        inputs, blocks = {}, {}
+        for column, slots in self.slots.items():
+            name, value = f"_slot_{slots.start}", self._value(column)
+            if column not in self.roles.categories:
+                inputs[name] = value.alias(name)
+            elif slots:
+                # Like the last index, that of unseen values sets no slot.
+                index = F.least(value, F.lit(len(slots)))
+                inputs[name] = index.alias(name, metadata=class_metadata(len(slots) + 1))
+                blocks[name] = f"{name}_block"
+        if not inputs:
+            return indexed.withColumn(FEATURES, array_to_vector(F.array().cast("array<double>")))
+        rows = indexed.drop(FEATURES).select("*", *inputs.values())
+        if blocks:
+            one_hot = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
+            rows = one_hot.fit(rows).transform(rows)
+        parts = [blocks.get(name, name) for name in inputs]
+        assembler = VectorAssembler(inputCols=parts, outputCol=FEATURES, handleInvalid="keep")
+        return assembler.transform(rows).drop(*inputs, *blocks.values())
+
+    def _finished(self, encoded: DataFrame) -> DataFrame:
+        marked = encoded.withMetadata(FEATURES, slot_metadata(self.size, self.arities))
+        return marked.drop(*map(_index, self.roles.categories))
 
 
 def has_unseen() -> Column:

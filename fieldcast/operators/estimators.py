@@ -19,10 +19,17 @@ def regression_forest(
     )
 
 
-def boosted_trees(rounds: int = 3, *, max_bins: int = 32, seed: int = 0) -> GBTRegressor:
-    """Trees of depth 3 boosted on squared loss: the first at full weight, the rest at a tenth."""
+def boosted_trees(
+    rounds: int = 3, max_depth: int = 3, *, max_bins: int = 32, seed: int = 0
+) -> GBTRegressor:
+    """Trees boosted on squared loss: the first at full weight, the rest at a tenth."""
     return GBTRegressor(
-        maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="squared", maxBins=max_bins, seed=seed
+        maxIter=rounds,
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        stepSize=0.1,
+        lossType="squared",
+        seed=seed,
     )
 
 

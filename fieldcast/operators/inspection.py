@@ -94,7 +94,7 @@ def _flatten(saved: DataFrame, model: TreeModel) -> DataFrame:
         F.when(splits & ~is_categorical, F.get(cut, 0)).alias("threshold"),
         F.when(splits & is_categorical, cut.cast("array<int>")).alias("left_levels"),
         F.when(splits, node["gain"]).alias("gain"),
-        rows.cast("long").alias("training_rows"),
+        F.round(rows).cast("long").alias("training_rows"),
         # Spark notes -1 for a leaf at which it found no split.
         F.nullif(node["impurity"], F.lit(-1.0)).alias("impurity"),
         node["prediction"].alias("prediction"),

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES
-from fieldcast.functions.evaluation import constant_array
 from fieldcast.functions.vectors import slot_metadata
 from fieldcast.operators.stages import FittedStage
 from fieldcast.operators.vocabulary import OnUnseen
 from fieldcast.sources.files import read_json, write_json
+from fieldcast.sources.tables import report_table
 
 # The most distinct values that a slot may have and still be a category.
 MAX_CATEGORIES = 1550
@@ -75,27 +75,37 @@ class SlotIndex(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         elements = [F.get(FEATURES, slot) for slot in range(self.size)]
-        positions, has_unseen = {}, F.lit(False)
-        for slot, values in self.levels.items():
-            name = f"_position_{slot}"
-            positions[name] = F.array_position(constant_array(values, "double"), elements[slot])
-            position = F.col(name)
-            unseen = self._unseen_index(slot, elements[slot])
-            elements[slot] = F.when(position > 0, position - 1.0).otherwise(unseen)
-            has_unseen |= position == 0
-        indexed = (
-            dataset.withColumns(positions)
-            .withColumns({INDEXED_FEATURES: F.array(*elements), HAS_UNSEEN: has_unseen})
-            .drop(*positions)
-        )
+        rows, has_unseen = dataset, F.lit(False)
+        for slot in self.levels:
+            rows, rank = self._with_rank(rows, slot, elements[slot]), F.col(_rank(slot))
+            unseen = F.lit(self._unseen_index(slot, elements[slot]))
+            elements[slot] = F.coalesce(rank, unseen)
+            has_unseen |= rank.isNull()
+        indexed = rows.withColumns({INDEXED_FEATURES: F.array(*elements), HAS_UNSEEN: has_unseen})
+        indexed = indexed.drop(*map(_rank, self.levels))
         return indexed.where(~F.col(HAS_UNSEEN)) if self.on_unseen is OnUnseen.SKIP else indexed
 
+    def _with_rank(self, rows: DataFrame, slot: int, value: Column) -> DataFrame:
+        """Add a value's rank in its slot, or null. A slot that holds ranks needs no lookup."""
+        values = self.levels[slot]
+        if list(values) == list(range(len(values))):
+            is_rank = value.between(0, len(values) - 1) & (F.rint(value) == value)
+            return rows.withColumn(_rank(slot), F.when(is_rank, F.abs(value)))
+        pairs = ((float(level), float(rank)) for rank, level in enumerate(values))
+        ranks = report_table(rows.sparkSession, pairs, f"_level double, {_rank(slot)} double")
+        # The stage holds these values itself, and fitting bounds their number.
+        return rows.join(F.broadcast(ranks), value == F.col("_level"), "left").drop("_level")
+
     def _unseen_index(self, slot: int, value: Column) -> Column | int | None:
         if self.on_unseen is OnUnseen.ERROR:
             return F.raise_error(F.format_string(f"Slot {slot} has no index for %s", value))
         return len(self.levels[slot]) if self.on_unseen is OnUnseen.KEEP else None
 
 
+def _rank(slot: int) -> str:
+    return f"_rank_{slot}"
+
+
 def _in_index_order(values: list[str]) -> list[float]:
     numbers = map(float, values)
     return sorted(numbers, key=lambda number: (math.isnan(number), number != 0, number))

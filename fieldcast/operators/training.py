@@ -1,28 +1,25 @@
-"""Laying rows out for Spark's forests and boosted trees, and training these on them."""
+"""Laying rows out for Spark's forests and boosted trees, and training these on them.
+
+Every fit reads all its rows with their true values, in the same way at every size.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from statistics import fmean
+from functools import cached_property
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.columns import LABEL, UNSEEN_VALUES, WEIGHT
+from fieldcast.columns import FEATURES, LABEL, UNSEEN_VALUES, WEIGHT
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.vectors import class_metadata
-from fieldcast.operators.binning import merge_equal_rows, snap_to_quantiles
 from fieldcast.operators.classes import ClassIndex
-from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.encoding import FeatureEncoder
 from fieldcast.operators.trees import TreeModel
 from fieldcast.workspace import materialize
 
-# From this many rows on, it pays to merge those that fall into the same bins.
-CONDENSE_FROM_ROWS = 1_000_000
-# From fewer rows than this a tree may draw an empty sample, and would then predict zero.
-MIN_ROWS = 20
-
 # While training, Spark holds four bytes per slot and row, plus up to about this much per row for
 # object headers and a hundred trees' sample counts. Partitions are sized for that form.
 ROW_OVERHEAD_BYTES = 900
@@ -35,26 +32,28 @@ MIN_PARTITION_ROWS = 500
 # Beyond it they grow instead, and Spark keeps what does not fit into memory on disk.
 MAX_PARTITIONS = 20_000
 
-# Every grove finds its bins and bins the rows anew, which fewer trees than this do not repay.
+# A forest gets one grove for so many histogram cells per feature at a tree's last level.
+CELLS_PER_GROVE = 2**15
+# Every grove finds its bins and bins the rows anew, which few trees do not repay.
 MIN_GROVE_TREES = 10
+MAX_GROVES = 4
 MAX_CONCURRENT_FITS = 4
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with a ``label`` and a unique ``key``, and the encoder for their features.
+    """The ``points`` to train on: a unique ``key``, a ``label`` and encoded ``features``.
 
-    Trees draw their samples by a row's position, so they train only on rows that are stored in the
-    shared folder, where a task that runs again finds the same positions. A small set is encoded
-    and stored at once, for all its parts and fits. A large one is condensed first.
+    Trees draw their samples by a row's position. The points are therefore placed by their key and
+    stored in the shared folder, once for all parts and fits. The same rows and seed then give the
+    same trees, however the input was laid out and whichever tasks had to run again.
     """
 
     encoder: FeatureEncoder
     classes: ClassIndex | None
     key: str
-    rows: DataFrame
-    size: int
-    stored_partitions: int | None = None
+    points: DataFrame
+    partitions: int
 
     @classmethod
     def build(
@@ -67,114 +66,69 @@ class TrainingSet:
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
     ) -> "TrainingSet":
-        """Take the key, the label, the encoder's inputs and the columns to ``keep``."""
-        kept = dict.fromkeys([key, *keep, *encoder.roles.features])
-        labelled = rows.select(*kept, _target(label, classes))
-        built = cls(encoder, classes, key, labelled, labelled.count())
-        return built._stored() if built.size < CONDENSE_FROM_ROWS else built
-
-    @property
-    def points(self) -> DataFrame:
-        """The rows with their ``features``."""
-        if self.stored_partitions:
-            return self.rows
-        return self.encoder.transform(self.rows).drop(UNSEEN_VALUES)
+        """Encode and store the rows, along with the columns to ``keep``."""
+        kept = list(dict.fromkeys([key, *keep]))
+        inputs = dict.fromkeys([*kept, *encoder.roles.features])
+        partitions = _partitions(rows.count(), encoder.size)
+        # Placing has to follow the encoder's joins, since Spark drops a sort below a join.
+        indexed = encoder.look_up(rows.select(*inputs, _target(label, classes)))
+        points = encoder.with_ml_vectors(_placed(indexed.drop(UNSEEN_VALUES), key, partitions))
+        stored = materialize(points.select(*kept, LABEL, FEATURES))
+        return cls(encoder, classes, key, stored, partitions)
+
+    @cached_property
+    def size(self) -> int:
+        """The number of points."""
+        return self.points.count()
 
     @property
     def concurrent_fits(self) -> int:
         """How many fits to run at once: several while cores would idle, one when it fills them."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = _partitions(self.size, self.encoder.size)
-        return max(1, min(MAX_CONCURRENT_FITS, MAX_CONCURRENT_FITS * cores // tasks))
+        cores = self.points.sparkSession.sparkContext.defaultParallelism
+        return max(1, min(MAX_CONCURRENT_FITS, MAX_CONCURRENT_FITS * cores // self.partitions))
 
     def where(self, condition: Column) -> "TrainingSet":
-        """The part of the set that meets a condition."""
-        return self._with_rows(self.rows.where(condition))
+        """The part of the set that meets a condition. It is a view, not a copy."""
+        return replace(self, points=self.points.where(condition))
 
     def split(self, is_held_out: Column) -> tuple["TrainingSet", "TrainingSet"]:
         """The part to train on and the held-out part, by a condition that is never null."""
-        rest = self.where(~is_held_out)
-        return rest, replace(self, rows=self.rows.where(is_held_out), size=self.size - rest.size)
-
-    def ready_for(self, bins: int) -> "TrainingSet":
-        """The set as trees with so many bins train on it. Keep it to fit more than once."""
-        return self if self.stored_partitions else self._condensed(bins)._stored()
+        return self.where(~is_held_out), self.where(is_held_out)
 
     def fit(self, estimator: Estimator) -> TreeModel:
         """Train the estimator, with more bins than it asks for if a category needs them."""
-        groves = self.ready_for(estimator.getMaxBins())._grow(estimator) if self.size else []
-        return TreeModel(self.encoder, groves, self.classes)
+        return TreeModel(self.encoder, self._grow(estimator), self.classes)
 
     def predicted_by(self, model: TreeModel) -> DataFrame:
         """The points with a model's predictions.
 
         Each task has to unpack all trees first, so a forest that needed groves gets fewer tasks.
         """
-        groves = len(model.groves) or 1
-        return model.predict(self._coalesced(groves) if self.stored_partitions else self.points)
-
-    def _with_rows(self, rows: DataFrame) -> "TrainingSet":
-        return replace(self, rows=rows, size=rows.count())
-
-    def _condensed(self, bins: int) -> "TrainingSet":
-        """One weighted row for all that share their label and bins, if that halves the set.
-
-        Every row still counts in full, but a forest then draws the merged rows together.
-        """
-        columns = [LABEL, *self.encoder.roles.features]
-        snapped = snap_to_quantiles(self.rows.select(columns), self.encoder.continuous, bins)
-        digest = F.xxhash64(*columns)
-        if snapped.agg(F.approx_count_distinct(digest)).first()[0] > self.size / 2:
-            return self
-        merged = materialize(merge_equal_rows(snapped).withColumn("_digest", digest))
-        return replace(self._with_rows(merged), key="_digest")
-
-    def _stored(self) -> "TrainingSet":
-        partitions = _partitions(self.size, self.encoder.size)
-        dealt = _deal(self.encoder.encode(self.rows).drop(UNSEEN_VALUES), self.key, partitions)
-        points = materialize(self.encoder.with_ml_vectors(dealt))
-        return replace(self, rows=points, stored_partitions=partitions)
+        tasks = math.ceil(self.partitions / max(len(model.groves), 1))
+        return model.predict(self.points.coalesce(tasks))
 
     def _grow(self, estimator: Estimator) -> list[Model]:
-        widest = max(self.encoder.arities.values(), default=0)
-        estimator = estimator.copy().setMaxBins(max(estimator.getMaxBins(), widest))
-        if WEIGHT in self.rows.columns:
-            estimator.setWeightCol(WEIGHT)
-        parts = self._in_groves(estimator)
-        points = self._coalesced(len(parts))
-        # Spark refuses a category with more values than there are rows. Repeating all rows
-        # equally often satisfies it and leaves their distribution as it is.
-        copies = math.ceil(max(widest, MIN_ROWS) / self.size)
-        if copies > 1:
-            points = points.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        groves = map_concurrently(points.sparkSession, lambda part: part.fit(points), parts)
-        for grove in groves:
+        widest = max([1, *self.encoder.arities.values()])
+        rows_found = self.points.select(F.lit(True)).limit(widest).toArrow().num_rows
+        if not rows_found:
+            return []
+        parts, points = _in_groves(estimator), self.points.select(self.key, LABEL, FEATURES)
+        if len(parts) > 1:
+            points = materialize(_placed(points, self.key, math.ceil(self.partitions / len(parts))))
+        settings = {"maxBins": max(estimator.getMaxBins(), widest)}
+        # Spark refuses a category with more values than there are rows. Each row then comes as
+        # several copies that together weigh as much as the one row.
+        if (copies := math.ceil(widest / rows_found)) > 1:
+            points = points.withColumn(WEIGHT, F.explode(F.array_repeat(F.lit(1 / copies), copies)))
+            settings["weightCol"] = WEIGHT
+
+        def grow(part: Estimator) -> Model:
+            grove = part.setParams(**settings).fit(points)
             # The rows on which it is measured later have no weights.
             grove.clear(grove.weightCol)
-        return groves
+            return grove
 
-    def _coalesced(self, groves: int) -> DataFrame:
-        return self.rows.coalesce(math.ceil(self.stored_partitions / groves))
-
-    def _in_groves(self, estimator: Estimator) -> list[Estimator]:
-        """Share a forest's trees among smaller forests if its histograms outweigh the rows.
-
-        Every partition fills and shuffles a histogram for every node of every tree, and for deep
-        trees with many bins that costs more than reading the rows. With n groves, each on all
-        rows in 1/n as many partitions, as many tasks are busy but send only 1/n of the histograms.
-        Every grove keeps at least two partitions.
-        """
-        if not estimator.hasParam("numTrees"):
-            return [estimator]
-        trees, seed, tasks = estimator.getNumTrees(), estimator.getSeed(), self.stored_partitions
-        cells = 2 ** estimator.getMaxDepth() * _mean_bins(self.encoder, estimator.getMaxBins())
-        cells_per_row = int(cells * tasks / self.size)
-        groves = max(1, min(cells_per_row, tasks // 2, trees // MIN_GROVE_TREES))
-        return [
-            # Spark adds the partition's number to a seed, so neighbouring seeds would share draws.
-            estimator.copy().setNumTrees((trees + n) // groves).setSeed(seed + n * tasks)
-            for n in range(groves)
-        ]
+        return map_concurrently(points.sparkSession, grow, parts)
 
 
 def _target(label: str, classes: ClassIndex | None) -> Column:
@@ -191,18 +145,24 @@ def _partitions(rows: int, slots: int) -> int:
     return min(max(1, for_memory, for_speed), MAX_PARTITIONS)
 
 
-def _deal(encoded: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Place the rows by their key, so that a seed gives the same trees however they were stored.
+def _placed(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
-    This has to follow the encoder's joins, since Spark drops a sort that lies below a join. The
-    largest inputs forgo it: they are only coalesced, which spares them their one full shuffle.
-    """
-    if partitions == MAX_PARTITIONS and encoded.rdd.getNumPartitions() >= partitions:
-        return encoded.coalesce(partitions)
-    return encoded.repartition(partitions, key).sortWithinPartitions(key)
 
+def _in_groves(estimator: Estimator) -> list[Estimator]:
+    """Share the trees of a deep forest with many bins among smaller forests.
 
-def _mean_bins(encoder: FeatureEncoder, max_bins: int) -> float:
-    if encoder.encoding is Encoding.ONE_HOT:
-        return 2
-    return fmean(encoder.arities.get(slot, max_bins) for slot in range(encoder.size))
+    Every partition fills and shuffles a histogram for every node of every tree. With n groves,
+    each on all rows in 1/n as many partitions, as many tasks are busy but send only 1/n of the
+    histograms. The groves and their seeds follow from the forest's settings alone.
+    """
+    if not estimator.hasParam("numTrees"):
+        return [estimator.copy()]
+    trees, cells = estimator.getNumTrees(), 2 ** estimator.getMaxDepth() * estimator.getMaxBins()
+    groves = max(1, min(cells // CELLS_PER_GROVE, trees // MIN_GROVE_TREES, MAX_GROVES))
+    # Spark adds the partition's number to a seed, so neighbouring seeds would share draws.
+    seeds = (estimator.getSeed() + number * MAX_PARTITIONS for number in range(groves))
+    return [
+        estimator.copy().setNumTrees((trees + number) // groves).setSeed(seed)
+        for number, seed in enumerate(seeds)
+    ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldcast.columns import PREDICTED_CLASS, PREDICTION, PROBABILITY
 from fieldcast.concurrency import map_concurrently
 from fieldcast.operators.classes import ClassIndex
+from fieldcast.operators.cleaning import all_finite
 from fieldcast.operators.encoding import FeatureEncoder
 from fieldcast.sources.files import read_json, write_json
 
@@ -70,8 +71,15 @@ class TreeModel:
         return [grove.getNumTrees / self.num_trees for grove in self.groves]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Encode the rows and add the columns of :meth:`predict`."""
-        return self.predict(self.encoder.transform(rows))
+        """Encode the rows and add the columns of :meth:`predict`.
+
+        A regressor learns from finite numbers only, and predicts null for a row with any other.
+        """
+        scored = self.predict(self.encoder.transform(rows))
+        if self.classes:
+            return scored
+        is_usable = all_finite(self.encoder.roles.numbers)
+        return scored.withColumn(PREDICTION, F.when(is_usable, F.col(PREDICTION)))
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``prediction``; a classifier also ``predicted_class`` and ``probability`` per class.
@@ -113,16 +121,24 @@ class TreeModel:
         return {grove.rawPredictionCol: column, grove.probabilityCol: "", grove.predictionCol: ""}
 
     def _mean(self, votes: Sequence[Column]) -> Column:
+        """A tree that happened to draw none of very few rows adds zero, and is not counted."""
         if not votes:
             return F.lit(None).cast("double")
-        return reduce(operator.add, map(operator.mul, votes, self.shares))
+        mean = reduce(operator.add, map(operator.mul, votes, self.shares))
+        return F.try_divide(mean, F.lit(1 - self._empty_trees / self.num_trees))
+
+    @cached_property
+    def _empty_trees(self) -> int:
+        roots = (tree.rootNode() for grove in self.groves for tree in grove._java_obj.trees())
+        return sum(root.impurityStats().count() == 0 for root in roots)
 
     def _probabilities(self, votes: Sequence[Column]) -> Column:
         """A grove's vote is the sum of its trees' class probabilities."""
         if not votes:
             return F.lit(None).cast("array<double>")
         totals = reduce(partial(F.zip_with, f=operator.add), map(vector_to_array, votes))
-        return F.transform(totals, lambda total: total / self.num_trees)
+        voters = F.lit(self.num_trees - self._empty_trees)
+        return F.transform(totals, lambda total: F.try_divide(total, voters))
 
 
 def grove_folder(model_folder: str, number: int) -> str:

@@ -7,7 +7,6 @@ them per fold, can resume after a stop, and does not wait for one fold to end be
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from hashlib import sha256
 from itertools import product
 from statistics import fmean
@@ -53,6 +52,11 @@ class SearchResult:
 
     scores: Mapping[tuple[ForestSize, int], Measures]
 
+    @property
+    def rows(self) -> int:
+        """The rows of all folds together."""
+        return sum({fold: found["rows"] for (_, fold), found in self.scores.items()}.values())
+
     def means(self, measure: str) -> dict[ForestSize, float | None]:
         """Each size's mean over the folds that could be measured."""
         values = {size: [] for size, _ in sorted(self.scores)}
@@ -84,18 +88,12 @@ def cross_validate(
     """
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    spark, fold_of_row = training.rows.sparkSession, fold_number(training.key, folds, seed)
-    others, held_out = zip(*(training.split(fold_of_row == n) for n in range(folds)), strict=True)
+    spark, fold_of_row = training.points.sparkSession, fold_number(training.key, folds, seed)
     data_digest = journal and _data_digest(training)
 
-    @cache
-    def ready_others(fold: int, bins: int) -> TrainingSet:
-        return others[fold].ready_for(bins)
-
     def validate(size: ForestSize, fold: int) -> Measures:
-        estimator = forest(*size)
-        model = ready_others(fold, estimator.getMaxBins()).fit(estimator)
-        measures = _measure(model, held_out[fold])
+        others, held_out = training.split(fold_of_row == fold)
+        measures = _measure(others.fit(forest(*size)), held_out)
         logger.info("Fold %d of %s: %s", fold, size, measures)
         return measures
 
@@ -106,10 +104,10 @@ def cross_validate(
         digest = _digest(forest(*size), data_digest, folds, seed)
         name = f"{size.num_trees}x{size.max_depth}-{fold}-{digest}"
         entry = VersionedFolder(spark, f"{journal}/{name}")
-        if not entry.versions():
+        if not entry.folder_of(0):
             measures = validate(size, fold)
             entry.publish(lambda folder: write_json(spark, f"{folder}/measures.json", measures))
-        return read_json(spark, f"{entry.latest()}/measures.json")
+        return read_json(spark, f"{entry.folder_of(0)}/measures.json")
 
     # The longest fits start first, so that the short ones fill the gaps they leave.
     fits = list(product(sorted(grid, reverse=True), range(folds)))

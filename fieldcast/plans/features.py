@@ -78,7 +78,7 @@ def failure_one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_vector_index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure classifier's input with every slot that has few values turned into an index."""
     labelled = labelled_readings(read_table(spark, data_dir, "sensor_readings"))
-    encoder = FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.VECTOR_INDEX)
+    encoder = FeatureEncoder.fit(labelled, SENSOR_ROLES, Encoding.VECTOR_INDEX, is_closed=True)
     return encoder.encode(labelled).select(
         "reading_id",
         F.col(FEATURES).alias(INDEXED_FEATURES),
@@ -125,4 +125,4 @@ def vector_index_unseen_values(
 
 def _encoded_jobs(spark: SparkSession, data_dir: str, encoding: Encoding) -> DataFrame:
     jobs = with_whole_days(read_table(spark, data_dir, "tool_jobs"))
-    return FeatureEncoder.fit(jobs, JOB_ROLES, encoding).encode(jobs)
+    return FeatureEncoder.fit(jobs, JOB_ROLES, encoding, is_closed=True).encode(jobs)

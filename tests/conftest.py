@@ -7,11 +7,18 @@ import pytest
 
 from fieldcast.operators.lookup import BROADCAST_LIMIT_SETTING
 from fieldcast.session import start_session
+from fieldcast.sources.files import list_names
 from tests import awkward_rows
 
 pytest.register_assert_rewrite("tests.support")
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = start_session(
@@ -28,12 +35,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +73,13 @@ def nothing_fits_in_memory(spark):
 
 
 @pytest.fixture
-def every_set_is_large(monkeypatch):
-    """Make training take the way that it takes for millions of rows."""
-    monkeypatch.setattr("fieldcast.operators.training.CONDENSE_FROM_ROWS", 1)
+def listed_folders(monkeypatch):
+    """The folders that versioned outputs list from now on."""
+    folders = []
+
+    def list_and_note(spark, folder):
+        folders.append(folder)
+        return list_names(spark, folder)
+
+    monkeypatch.setattr("fieldcast.sources.versioned.list_names", list_and_note)
+    return folders

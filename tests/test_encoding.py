@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, HAS_UNSEEN, INDEXED_FEATURES
+from fieldcast.jobs.durations import JOB_ROLES
+from fieldcast.jobs.forecasts import finished_jobs
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.horizon import (
@@ -19,6 +21,7 @@ from fieldcast.operators.horizon import (
     labelled_readings,
 )
 from fieldcast.operators.slot_index import SlotIndex
+from fieldcast.plans import features
 from fieldcast.sources.tables import read_table, report_table
 
 
@@ -65,6 +68,30 @@ def test_indexed_slots_are_marked_as_categories_with_room_for_unseen_values(spar
     assert slots == {"num_attrs": 2, "attrs": {"nominal": [{"idx": 1, "num_vals": 3}]}}
 
 
+def test_indexed_job_vectors_declare_exactly_the_values_in_the_data(spark, small_dir):
+    jobs = finished_jobs(read_table(spark, small_dir, "tool_jobs")).toPandas()
+    counts = [jobs[column].fillna("empty").nunique() for column in JOB_ROLES.categories]
+    slots = features.indexed_feature_vectors(spark, small_dir).schema[FEATURES].metadata["ml_attr"]
+    assert slots["attrs"]["nominal"] == [{"idx": n, "num_vals": k} for n, k in enumerate(counts)]
+
+
+def test_closed_encoder_refuses_a_value_for_which_it_has_no_index(spark):
+    known, new = (report_table(spark, [(kind,)], "kind string") for kind in "ab")
+    roles = ColumnRoles(["kind"], ["kind"])
+    with pytest.raises(SparkRuntimeException, match="kind"):
+        FeatureEncoder.fit(known, roles, Encoding.INDEXED, is_closed=True).encode(new).collect()
+
+
+def test_one_hot_vectors_keep_extreme_numbers_and_set_no_slot_for_unseen_values(spark):
+    amounts = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, 0.0]
+    rows = report_table(spark, zip(amounts, "aabcd"), "amount double, kind string")
+    roles = ColumnRoles(rows.columns, ["kind"])
+    encoder = FeatureEncoder.fit(rows.where("kind != 'd'"), roles, Encoding.ONE_HOT)
+    vectors = [list(row.features.toArray()) for row in encoder.transform(rows).collect()]
+    blocks = [[1, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
+    assert vectors == [[amount, *block] for amount, block in zip(amounts, blocks)]
+
+
 def test_flags_nulls_and_names_with_spaces_are_encoded(spark):
     schema = "`Tool Days` double, `Is Urgent` boolean, `Tool Size` string, constant string"
     rows = report_table(spark, [(2.5, True, "big", "x"), (None, None, None, "x")], schema)
@@ -102,3 +129,9 @@ def test_unseen_slot_value_follows_the_policy(spark):
     assert index("skip") == [([1, 99], False)]
     with pytest.raises(SparkRuntimeException, match="Slot 0 has no index for 8"):
         index("error")
+
+
+def test_slot_that_holds_its_ranks_still_notices_unseen_values(spark):
+    rows = arrays(spark, [[1.0], [-0.0], [0.5], [2.0], [math.nan]])
+    indexed = SlotIndex(1, {0: [0.0, 1.0]}, "keep").transform(rows).collect()
+    assert [row.indexed_features for row in indexed] == [[1], [0], [2], [2], [2]]

@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from fieldcast.functions.hashing import fingerprint
@@ -17,7 +16,7 @@ from fieldcast.functions.numbers import (
     truncate,
     truncate_to_int,
 )
-from fieldcast.functions.vectors import sparse_to_ml_vector, sparse_vector
+from fieldcast.functions.vectors import sparse_vector
 from fieldcast.sources.tables import report_table
 
 
@@ -53,14 +52,13 @@ def test_floor_division_is_exact_over_the_whole_range(spark):
     assert days == [value // 86400 for value in values]
 
 
-def test_sparse_parts_become_the_same_ml_vector(spark):
+def test_sparse_vector_leaves_out_zeros_and_keeps_other_values_exactly(spark):
     def as_vector(value):
-        return sparse_to_ml_vector(sparse_vector(5000, [(2, value), (4999, F.lit(1.0))]))
+        return sparse_vector(5000, [(2, value), (4999, F.lit(1.0))])
 
-    values = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, 0.0]
-    vectors = evaluate(spark, as_vector, values, "double")
-    assert [vector[2] for vector in vectors] == values
-    assert vectors[-1] == Vectors.sparse(5000, [4999], [1.0])
+    values = [0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf]
+    expected = [*((5000, [2, 4999], [value, 1]) for value in values), (5000, [4999], [1])]
+    assert evaluate(spark, as_vector, [*values, 0.0], "double") == expected
 
 
 def test_fingerprint_ignores_order_but_not_repeats(spark):

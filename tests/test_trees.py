@@ -6,9 +6,11 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, LABEL, PREDICTED_CLASS, PREDICTION, WEIGHT
+from fieldcast.columns import FEATURES, LABEL, PREDICTED_CLASS, PREDICTION
 from fieldcast.functions.hashing import uniform_draw
 from fieldcast.operators.class_metrics import accuracy
 from fieldcast.operators.classes import ClassIndex
@@ -16,6 +18,7 @@ from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.estimators import boosted_trees, classification_forest, regression_forest
 from fieldcast.operators.inspection import column_importances, tree_nodes
+from fieldcast.operators.learners import LinearLearner, TreeLearner
 from fieldcast.operators.splitting import fold_number
 from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
@@ -55,7 +58,7 @@ def levels(rows):
 
 
 def test_classifier_grown_in_groves_votes_as_one_forest(rows, levels):
-    model = levels.fit(classification_forest(32, 10))
+    model = levels.fit(classification_forest(32, 10, max_bins=128))
     assert sorted(grove.getNumTrees for grove in model.groves) == [10, 11, 11]
     assert len({grove.trees[0].toDebugString.partition("\n")[2] for grove in model.groves}) == 3
 
@@ -68,7 +71,7 @@ def test_classifier_grown_in_groves_votes_as_one_forest(rows, levels):
 
 
 def test_regressor_grown_in_groves_predicts_the_mean_of_all_trees(rows):
-    model = encoded(rows, "value").fit(regression_forest(21, 6))
+    model = encoded(rows, "value").fit(regression_forest(21, 6, max_bins=1024))
     trees = [tree for grove in model.groves for tree in grove.trees]
     assert (len(model.groves), len(trees)) == (2, 21)
     for row in model.score(rows).take(4):
@@ -84,60 +87,60 @@ def test_one_split_can_separate_any_set_of_categories(rows):
     assert sorted(by_parity.collect()) == [(0, 20), (1, 70)]
 
 
-def test_seed_gives_the_same_trees_however_the_rows_are_stored(rows):
+@pytest.mark.parametrize(("most_partitions", "bins"), [(20_000, 120), (20_000, 2048), (2, 120)])
+def test_seed_gives_the_same_trees_however_the_rows_are_stored(
+    rows, monkeypatch, most_partitions, bins
+):
+    monkeypatch.setattr("fieldcast.operators.training.MAX_PARTITIONS", most_partitions)
+    layouts = rows.repartitionByRange(4, "id"), rows.repartition(3).sortWithinPartitions("noise")
+    forest = regression_forest(20, max_bins=bins)
     first, second = (
-        encoded(stored, "value").fit(regression_forest()).score(rows).select("id", PREDICTION)
-        for stored in (rows, rows.repartition(3).sortWithinPartitions("noise"))
+        encoded(materialize(stored), "value").fit(forest).score(rows).select("id", PREDICTION)
+        for stored in layouts
     )
     assert_same_rows(first, second)
 
 
-def test_largest_inputs_are_coalesced_whole_without_a_shuffle(rows, monkeypatch):
-    monkeypatch.setattr("fieldcast.operators.training.MAX_PARTITIONS", 2)
-    points = encoded(materialize(rows.repartitionByRange(4, "id")), "value").points
-    assert points.rdd.getNumPartitions() == 2
-    assert list(points.select("id").toPandas().id) == list(range(4000))
+def test_groves_and_their_seeds_do_not_depend_on_the_rows(rows, levels):
+    forest = classification_forest(20, 6, max_bins=1024)
+    of_many, of_few = (
+        [(grove.getNumTrees, grove.getSeed()) for grove in training.fit(forest).groves]
+        for training in (levels, encoded(rows.where("id < 30"), "level"))
+    )
+    assert of_many == of_few == [(10, 0), (10, 20_000)]
 
 
-@pytest.mark.usefixtures("every_set_is_large")
-@pytest.mark.parametrize("encoding", Encoding)
-def test_leaves_grown_on_condensed_rows_hold_the_means_of_the_original_rows(rows, encoding):
-    skewed = rows.withColumns(
+def test_class_in_a_one_percent_tail_is_found_among_more_than_a_million_rows(spark):
+    is_hot = F.col("id") % 100 == 0
+    readings = spark.range(1_050_000).withColumns(
         {
-            "kind": F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("kind")),
-            "amount": F.when(F.col("id") % 50 != 0, F.col("amount") % 9),
-            "value": (F.col("amount") % 9 > 3).cast("int") + 3 * (F.col("noise") > 0.4).cast("int"),
+            "temperature": F.when(is_hot, 120).otherwise(50 + F.col("id") % 21),
+            "state": F.when(is_hot, "overheated").otherwise("fine"),
         }
     )
-    training = encoded(skewed, "value", encoding)
-    condensed = training.ready_for(bins=4)
-    assert condensed.size < 1000
-    assert condensed.points.agg(F.sum(WEIGHT)).first()[0] == 4000
-
-    scored = training.fit(boosted_trees(rounds=1, max_bins=4)).score(skewed)
-    predictions, means = zip(*scored.groupBy(PREDICTION).avg("value").collect(), strict=True)
-    assert len(predictions) > 3
-    assert predictions == pytest.approx(means)
-
-
-@pytest.mark.usefixtures("every_set_is_large")
-def test_rows_are_not_condensed_if_that_would_not_halve_them(rows):
-    stored = encoded(rows, "level").ready_for(bins=1000).points
-    assert_same_rows(stored.select("id", "noise"), rows.select("id", "noise"))
+    forest, roles = classification_forest(3, 2), ColumnRoles(["temperature"])
+    scored = TreeLearner(forest, roles, key="id", label="state").fit(readings).transform(readings)
+    outcomes = scored.groupBy("state", PREDICTED_CLASS).count().collect()
+    assert sorted(outcomes) == [("fine", "fine", 1_039_500), ("overheated", "overheated", 10_500)]
 
 
-@pytest.mark.usefixtures("every_set_is_large")
-def test_search_trains_on_condensed_folds_and_measures_on_all_rows(rows, tmp_path):
-    forest = partial(classification_forest, max_bins=8)
-    search = cross_validate(encoded(rows, "level"), forest, SMALL_GRID[1:], journal=str(tmp_path))
-    assert sum(measures["rows"] for measures in search.scores.values()) == 4000
-    assert search.means("accuracy")[SMALL_GRID[1]] > 0.9
+def test_saved_pipeline_leads_from_raw_columns_to_predictions(rows, tmp_path):
+    stages = [
+        SQLTransformer(statement="SELECT *, 2 * amount AS doubled FROM __THIS__"),
+        LinearLearner(["amount"], label="doubled"),
+        SQLTransformer(statement="SELECT *, round(prediction) AS guess FROM __THIS__"),
+        TreeLearner(classification_forest(10), ROLES, key="id", label="level"),
+    ]
+    Pipeline(stages=stages).fit(rows).save(str(tmp_path / "pipeline"))
+    scored = PipelineModel.load(str(tmp_path / "pipeline")).transform(rows)
+    right = scored.agg(accuracy("doubled", "guess"), accuracy("level", PREDICTED_CLASS)).first()
+    assert right == (1, pytest.approx(1, abs=0.05))
 
 
 @pytest.mark.parametrize(
     ("label", "encoding", "trees"),
     [
-        ("level", Encoding.VECTOR_INDEX, partial(classification_forest, 20, 8)),
+        ("level", Encoding.VECTOR_INDEX, partial(classification_forest, 20, 8, max_bins=256)),
         ("value", Encoding.ONE_HOT, boosted_trees),
     ],
 )
@@ -156,7 +159,7 @@ def test_fewer_rows_than_categories_can_be_trained_on(rows, levels):
 
 def test_forest_trained_on_a_single_row_predicts_its_label(rows):
     model = encoded(rows.where("id = 1"), "value").fit(regression_forest(100))
-    assert model.score(rows).select(PREDICTION).distinct().collect() == [(57,)]
+    assert model.score(rows).select(PREDICTION).distinct().collect() == [(pytest.approx(57),)]
 
 
 def test_label_with_too_many_classes_is_refused(rows):
@@ -214,7 +217,7 @@ def goes_left(node, row):
 
 @pytest.mark.parametrize("encoding", Encoding)
 def test_node_table_alone_reproduces_the_predictions(spark, rows, tmp_path, encoding):
-    model = encoded(rows, "value", encoding).fit(regression_forest(20, 6))
+    model = encoded(rows, "value", encoding).fit(regression_forest(20, 6, max_bins=1024))
     model.save(spark, str(tmp_path))
     trees = defaultdict(dict)
     for node in tree_nodes(spark, str(tmp_path)).collect():
@@ -234,8 +237,11 @@ def test_node_table_alone_reproduces_the_predictions(spark, rows, tmp_path, enco
         assert row.prediction == pytest.approx(fmean(walk(tree, row) for tree in trees.values()))
 
 
-@pytest.mark.usefixtures("every_set_is_large")
-def test_node_table_counts_the_rows_behind_condensed_points(spark, rows, tmp_path):
-    encoded(rows, "value").fit(boosted_trees(rounds=1, max_bins=2)).save(spark, str(tmp_path))
+@pytest.mark.parametrize("size", [3, 15, 4000])
+def test_node_table_counts_each_row_once_even_with_fewer_rows_than_categories(
+    spark, rows, tmp_path, size
+):
+    training = encoded(rows, "value").where(F.col("id") < size)
+    training.fit(boosted_trees(rounds=1)).save(spark, str(tmp_path))
     leaves = tree_nodes(spark, str(tmp_path)).where("is_leaf")
-    assert leaves.agg(F.sum("training_rows")).first()[0] == 4000
+    assert leaves.agg(F.sum("training_rows")).first()[0] == size
