@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.lookup import LookupTable
@@ -12,7 +12,7 @@ from fieldcast.sources import delimited
 from fieldcast.sources.delimited import BAD_NUMBER, FINDINGS, HEADER, RECORD, ExportLayout
 from fieldcast.sources.files import list_names
 from fieldcast.sources.tables import JOB_FIELDS, LINE_COLUMNS, as_ddl
-from fieldcast.sources.text_lines import LineSource, open_lines
+from fieldcast.sources.text_lines import LineSource, header_line, open_lines
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.workspace import materialize
 
@@ -62,8 +62,10 @@ def store_lines(lines: DataFrame, header: str, folder: str) -> None:
     """
     is_record = F.col("verdict") == RECORD
     section = F.when(is_record, TYPED).when(F.col("verdict") == HEADER, HEADERS)
+    intake = Observation()
+    counted = lines.observe(intake, F.count("*").alias("lines"))
     # A record is kept as fields and any other line as text, never as both.
-    stored = delimited.parse_lines(lines, ExportLayout(header, JOB_FIELDS)).withColumns(
+    stored = delimited.parse_lines(counted, ExportLayout(header, JOB_FIELDS)).withColumns(
         {
             **{field: F.when(is_record, F.col(field)) for field in JOB_FIELDS},
             "line_text": F.when(~is_record, F.col("line_text")),
@@ -73,7 +75,9 @@ def store_lines(lines: DataFrame, header: str, folder: str) -> None:
     stored.write.partitionBy("section").parquet(folder)
 
     written = lines.sparkSession.read.schema(stored.schema).parquet(folder)
-    counts, expected = dict(written.groupBy("section").count().collect()), lines.count()
+    counts = dict(written.groupBy("section").count().collect())
+    # Spark observes nothing in a plan that it has found to be empty.
+    expected = intake.get["lines"] if counts else lines.count()
     if sum(counts.values()) != expected:
         raise LoadFailed(f"The input has {expected} lines, but the load stored {counts}.")
     logger.info("Stored %d lines: %s", expected, counts)
@@ -81,8 +85,7 @@ def store_lines(lines: DataFrame, header: str, folder: str) -> None:
 
 def load_exports(spark: SparkSession, source: LineSource, output: str) -> StoredLines:
     """Load what can be read and quarantine the rest. A rerun replaces both tables together."""
-    lines = open_lines(spark, source)
-    header = ExportLayout.of(lines, JOB_FIELDS).header
+    lines, header = open_lines(spark, source), header_line(spark, source)
     folder = VersionedFolder(spark, output).publish(lambda path: store_lines(lines, header, path))
     return StoredLines(spark, [folder])
 
@@ -96,7 +99,7 @@ def load_exports_strictly(
     ``all_or_nothing``, one failed file raises :class:`LoadFailed` before anything is stored.
     """
     lines = open_lines(spark, source)
-    layout = ExportLayout.of(lines, JOB_FIELDS)
+    layout = ExportLayout(header_line(spark, source), JOB_FIELDS)
     files = materialize(_judge_files(delimited.parse_lines(lines, layout)))
     failed = files.where(F.col("failure").isNotNull())
 

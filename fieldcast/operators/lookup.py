@@ -28,21 +28,25 @@ def fits_in_memory(spark: SparkSession, size_bytes: int) -> bool:
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Numeric values by a unique ``LOOKUP_KEY``, together with the table's measured size."""
+    """Numeric values by a unique ``LOOKUP_KEY``, together with the table's measured size.
+
+    It is broadcast if it is within ``allowance`` times the session's limit.
+    """
 
     table: DataFrame
     size_bytes: int
+    allowance: int = 1
 
     @classmethod
-    def measured(cls, table: DataFrame, key: str) -> "LookupTable":
+    def measured(cls, table: DataFrame, key: str, allowance: int = 1) -> "LookupTable":
         """Compute a table once and measure it."""
         stored = materialize(table.withColumnRenamed(key, LOOKUP_KEY))
-        return cls(stored, stored.agg(total_bytes(F.col(LOOKUP_KEY))).first()[0])
+        return cls(stored, stored.agg(total_bytes(F.col(LOOKUP_KEY))).first()[0], allowance)
 
     @property
     def is_small(self) -> bool:
         """Whether the table is broadcast. Only then can it be attached to a stream."""
-        return fits_in_memory(self.table.sparkSession, self.size_bytes)
+        return fits_in_memory(self.table.sparkSession, self.size_bytes // self.allowance)
 
     def attach(self, rows: DataFrame, key: Column) -> DataFrame:
         """Add the table's values to every row; they are null where the row's key is not found."""

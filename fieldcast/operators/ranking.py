@@ -14,7 +14,7 @@ def with_preceding_total(
     name: str,
     *,
     weight: Column,
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     within: Sequence[str] = (),
 ) -> DataFrame:
     """Add the total ``weight`` of the rows that come earlier in each row's group.

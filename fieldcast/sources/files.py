@@ -3,7 +3,8 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -14,10 +15,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each non-empty file that Spark's readers would open. None is read."""
+    listing = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
+    return listing.select(F.col("_metadata.file_path").alias("path"))
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldcast.operators.lookup import LookupTable
+from fieldcast.operators.lookup import LOOKUP_KEY, ROW_OVERHEAD_BYTES, LookupTable, fits_in_memory
 from fieldcast.operators.ranking import with_preceding_total
+from fieldcast.sources.files import data_files
 from fieldcast.workspace import materialize
 
 # A table of numbered lines, or the path of a folder of text files.
 LineSource = DataFrame | str
 
+# Left open, this follows the number of cores, and with it the places at which files are split.
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# A table of blocks may be this many times the usual size of a broadcast, as it stands for
+# hundreds of terabytes that would have to be shuffled otherwise.
+BLOCK_TABLE_ALLOWANCE = 16
+
 
 def open_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """The numbered lines of a source."""
@@ -19,35 +26,43 @@ def open_lines(spark: SparkSession, source: LineSource) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Number the lines of a folder's text files from 1, taking the files in order of their paths.
 
-    Large files are read in parallel blocks. Only the blocks' line counts are shuffled to find
-    where each block starts, so no file has to pass through a single task.
+    Large files are read in parallel blocks. A first scan counts the lines of each block, and every
+    use of the result scans the files again, so the text is neither copied nor shuffled. If they
+    are split differently by then, because a setting was changed, that use fails.
     """
-    lines = materialize(
-        spark.read.text(folder).select(
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("counter"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("block").agg(F.count("*").alias("size"), F.min("counter").alias("first"))
-    blocks = with_preceding_total(blocks, "before", weight=F.col("size"), order=[F.col("block")])
-    before_file = F.min("before").over(Window.partitionBy("block.file_path"))
-    to_line_id = F.col("before") - F.col("first") + 1
-    shifts = blocks.select(
-        "block", to_line_id.alias("to_line_id"), (to_line_id - before_file).alias("to_line_no")
+    if spark.conf.get(SPLITS_SETTING, None) is None:
+        spark.conf.set(SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(folder).select(
+        block.alias("block"),
+        F.monotonically_increasing_id().alias("counter"),
+        F.col("value").alias("line_text"),
     )
+    in_block = F.col("counter") - F.col("first") + 1
+    changed = F.raise_error(F.lit(f"{folder} is no longer split as when its lines were counted."))
+    place = F.when(in_block.between(1, F.col("size")), in_block).otherwise(changed)
     return (
-        LookupTable.measured(shifts, "block")
+        _block_starts(lines, folder)
         .attach(lines, F.col("block"))
         .select(
-            (F.col("counter") + F.col("to_line_id")).alias("line_id"),
+            (F.col("before") + place).alias("line_id"),
             F.col("block.file_path").alias("file_name"),
-            (F.col("counter") + F.col("to_line_no")).alias("line_no"),
+            (F.col("before") - F.col("before_file") + place).alias("line_no"),
             "line_text",
         )
     )
 
 
+def header_line(spark: SparkSession, source: LineSource) -> str:
+    """A source's very first line, or the empty string. Of a folder, only one block is opened."""
+    if isinstance(source, DataFrame):
+        return first_line(source)
+    first_file = data_files(spark, str(source)).agg(F.min("path")).first()[0]
+    is_first = F.col("_metadata.file_path") == first_file
+    text = spark.read.text(str(source)).where(is_first & (F.col("_metadata.file_block_start") == 0))
+    return next((row.value for row in text.take(1)), "")
+
+
 def first_line(lines: DataFrame) -> str:
     """The text with the lowest ``line_id``, or the empty string if there are no lines.
 
@@ -71,3 +86,21 @@ def first_line_of_each_file(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min_by("line_text", F.struct("line_no", "line_id")).alias("line_text"))
     )
+
+
+def _block_starts(lines: DataFrame, folder: str) -> LookupTable:
+    """Each block's ``size`` and ``first`` counter, and the lines before it and before its file."""
+    size = F.col("size")
+    blocks = lines.groupBy("block").agg(F.count("*").alias("size"), F.min("counter").alias("first"))
+    before_file = {"before_file": F.min("before").over(Window.partitionBy("block.file_path"))}
+
+    # A block ends a file or fills a partition, so the listing bounds the table before any scan.
+    spark, longest_path = lines.sparkSession, F.zeroifnull(F.max(F.octet_length("path")))
+    files, path_bytes = data_files(spark, folder).agg(F.count("*"), longest_path).first()
+    size_bytes = (files + lines.rdd.getNumPartitions()) * (path_bytes + ROW_OVERHEAD_BYTES)
+    if fits_in_memory(spark, size_bytes):
+        starts = blocks.withColumn("before", F.sum(size).over(Window.orderBy("block")) - size)
+        table = starts.withColumns(before_file).withColumnRenamed("block", LOOKUP_KEY)
+        return LookupTable(spark.createDataFrame(table.toArrow(), table.schema), size_bytes)
+    starts = with_preceding_total(materialize(blocks), "before", weight=size, order=["block"])
+    return LookupTable.measured(starts.withColumns(before_file), "block", BLOCK_TABLE_ALLOWANCE)
