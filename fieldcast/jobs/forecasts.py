@@ -27,7 +27,7 @@ from fieldcast.operators.splitting import fold_number, is_held_out
 from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import FOLDS, RMSE, cross_validate
-from fieldcast.operators.upsert import latest_by_key, upsert
+from fieldcast.operators.upsert import MergedTable, latest_by_key
 from fieldcast.sources.tables import report_table
 from fieldcast.sources.versioned import VersionedFolder
 
@@ -58,18 +58,23 @@ def forecast_with_trees(model: TreeModel, jobs: DataFrame) -> DataFrame:
     return scored.select("record_id", has_unseen(), F.col(PREDICTION).alias("predicted_days"))
 
 
+def forecast_table(folder: VersionedFolder) -> MergedTable:
+    """The table that :func:`upsert_forecasts` keeps in a folder."""
+    return MergedTable(folder, partial(latest_by_key, key=["job_ref"], sequence="record_id"))
+
+
 def upsert_forecasts(
-    table: VersionedFolder, model: LinearModel, batches: Iterable[DataFrame]
+    folder: VersionedFolder, model: LinearModel, batches: Iterable[DataFrame]
 ) -> DataFrame:
     """Keep, for each ``job_ref``, the forecast for its latest entry that can be scored.
 
     The highest ``record_id`` wins, so batches may come in any order and more than once.
     """
-    keep_latest = partial(latest_by_key, key=["job_ref"], sequence="record_id")
+    table = forecast_table(folder)
     for jobs in batches:
         usable = finite_rows(jobs, model.features).where(F.col("job_ref").isNotNull())
         days = model.prediction().alias("predicted_days")
-        upsert(table, usable.select("job_ref", "record_id", days), keep_latest)
+        table.upsert(usable.select("job_ref", "record_id", days))
     return table.read()
 
 
@@ -83,7 +88,7 @@ def tune_forest(jobs: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
     VersionedFolder(spark, model_folder).publish(partial(model.save, spark))
     return report_table(
         spark,
-        [(*size, training.size, rmse, size == best) for size, rmse in search.means(RMSE).items()],
+        [(*size, search.rows, rmse, size == best) for size, rmse in search.means(RMSE).items()],
         "num_trees int, max_depth int, used_rows bigint, cv_rmse double, is_best boolean",
     )
 

@@ -1,27 +1,73 @@
-"""Merging batches into a stored table that has one row per key."""
+"""Merging batches into a stored table that has one row per key, at the cost of the batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.sources.files import folder_bytes, read_json, write_json
 from fieldcast.sources.versioned import VersionedFolder
 
+SEGMENT_LIST = "_segments.json"
 
-def upsert(
-    table: VersionedFolder,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    version: int | None = None,
-) -> DataFrame:
-    """Publish what ``combine`` makes of the stored rows and the changes, and return it.
 
-    ``combine`` is an aggregation by the key. Unlike a join it shrinks a hot key before the shuffle.
+@dataclass(frozen=True)
+class MergedTable:
+    """A table kept as a few segments of falling size, which ``combine`` merges when it is read.
+
+    ``combine`` is an aggregation by the key that can be applied to its own results. Unlike a join
+    it shrinks a hot key before the shuffle.
+
+    A batch becomes a new segment. An older one is folded into it only once the later segments
+    outweigh it, or if it is within ``small_bytes`` of that. So a row is rewritten, and a reader
+    opens segments, only logarithmically often.
     """
-    if table.versions():
-        stored = table.spark.read.schema(changes.schema).parquet(table.latest())
-        changes = changes.unionByName(stored)
-    return table.write(combine(changes), version)
+
+    folder: VersionedFolder
+    combine: Callable[[DataFrame], DataFrame]
+    small_bytes: int = 2**20
+
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+        """Publish the table with the changes merged in, as the next version."""
+        spark = self.folder.spark
+        version = self.folder.next_version() if version is None else version
+        segments = self._segments(self.folder.folder_of(version - 1) if version else None)
+        kept = self._outweighing(segments)
+        if folded := self._paths([name for name in segments if name not in kept]):
+            changes = changes.unionByName(spark.read.schema(changes.schema).parquet(*folded))
+
+        def write(path: str) -> None:
+            self.combine(changes).write.parquet(path)
+            listed = {**kept, basename(path): folder_bytes(spark, path)}
+            write_json(spark, f"{path}/{SEGMENT_LIST}", listed)
+
+        self.folder.publish(write, version)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        paths = self._paths(self._segments(self.folder.latest()))
+        rows = self.folder.spark.read.parquet(*paths)
+        return self.combine(rows) if len(paths) > 1 else rows
+
+    def _segments(self, version_folder: str | None) -> dict[str, int]:
+        """The names and sizes of a version's segments, oldest first."""
+        if version_folder is None:
+            return {}
+        return read_json(self.folder.spark, f"{version_folder}/{SEGMENT_LIST}")
+
+    def _outweighing(self, segments: Mapping[str, int]) -> dict[str, int]:
+        kept, later = {}, sum(segments.values())
+        for name, size in segments.items():
+            later -= size
+            if size <= later + self.small_bytes:
+                break
+            kept[name] = size
+        return kept
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self.folder.path}/{name}" for name in names]
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Output folders that change by gaining a version, so that a rerun never destroys good data."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,29 +15,49 @@ from fieldcast.sources.files import list_names, write_marker
 class VersionedFolder:
     """A table or model stored as ``<path>/<version>-<attempt>``, for one writer at a time.
 
-    A version counts once its marker is in ``<path>/_published``. A write that dies leaves no
-    marker, so readers keep seeing the version before it. Nothing is overwritten or removed.
+    Versions run from 0 without gaps. One counts once its marker is in
+    ``<path>/_published/<version>``, where it is found without listing the others. A write that dies
+    leaves no marker, so readers keep seeing the version before it. Nothing is overwritten or
+    removed.
     """
 
     spark: SparkSession
     path: str
 
+    def folder_of(self, version: int) -> str | None:
+        """The folder of a version, if that has been published."""
+        names = list_names(self.spark, self._markers(version))
+        return f"{self.path}/{names[0]}" if names else None
+
     def versions(self) -> dict[int, str]:
         """The folder of every published version, oldest first."""
-        names = list_names(self.spark, f"{self.path}/_published")
-        return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+        return dict(enumerate(takewhile(bool, map(self.folder_of, count()))))
+
+    def next_version(self) -> int:
+        """The first version that has not been published, found by bisection."""
+        beyond = 1
+        while self.folder_of(beyond - 1):
+            beyond *= 2
+        missing = range(beyond - 1)
+        return bisect_left(missing, True, beyond // 2, key=lambda v: not self.folder_of(v))
 
     def latest(self) -> str:
         """The folder of the newest version."""
-        return self._folders()[-1]
+        self._check_published()
+        return self.folder_of(self.next_version() - 1)
 
     def publish(self, write: Callable[[str], None], version: int | None = None) -> str:
-        """Let ``write`` fill a new folder and publish it, by default as the next version."""
+        """Let ``write`` fill a new folder and publish it as the next version.
+
+        A caller who knows that ``version`` spares the search for it.
+        """
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.next_version()
+        elif self.folder_of(version) or version and not self.folder_of(version - 1):
+            raise ValueError(f"Version {version} is not the next one of {self.path}.")
         name = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         write(f"{self.path}/{name}")
-        write_marker(self.spark, f"{self.path}/_published/{name}")
+        write_marker(self.spark, f"{self._markers(version)}/{name}")
         return f"{self.path}/{name}"
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -49,10 +71,12 @@ class VersionedFolder:
 
     def read_all(self) -> DataFrame:
         """The rows of a table to which each version adds."""
-        return self.spark.read.parquet(*self._folders())
+        self._check_published()
+        return self.spark.read.parquet(*self.versions().values())
+
+    def _markers(self, version: int) -> str:
+        return f"{self.path}/_published/{version:010d}"
 
-    def _folders(self) -> list[str]:
-        folders = list(self.versions().values())
-        if not folders:
+    def _check_published(self) -> None:
+        if not self.folder_of(0):
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return folders

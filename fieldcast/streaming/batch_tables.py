@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fieldcast.operators.upsert import upsert
+from fieldcast.operators.upsert import MergedTable
 from fieldcast.sources.versioned import VersionedFolder
 
 
@@ -23,14 +23,15 @@ class AppendedTable:
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table has it already."""
-        if batch_id in self.folder.versions():
+        if self.folder.folder_of(batch_id):
             _drain(batch)
         else:
             self.folder.publish(self.prepare(batch).write.parquet, batch_id)
 
     def read(self, stream: DataFrame) -> DataFrame:
         """What the stream has stored so far."""
-        return self.folder.read_all() if self.folder.versions() else self.prepare(_no_rows(stream))
+        has_begun = self.folder.folder_of(0)
+        return self.folder.read_all() if has_begun else self.prepare(_no_rows(stream))
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,16 @@ class RunningTotals:
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch in, unless the table has it already."""
-        if batch_id in self.folder.versions():
+        if self.folder.folder_of(batch_id):
             _drain(batch)
         else:
-            upsert(self.folder, batch, self.add_up, batch_id)
+            MergedTable(self.folder, self.add_up).upsert(batch, batch_id)
 
     def read(self, stream: DataFrame) -> DataFrame:
         """What the stream has added up to so far."""
-        return self.folder.read() if self.folder.versions() else self.add_up(_no_rows(stream))
+        if not self.folder.folder_of(0):
+            return self.add_up(_no_rows(stream))
+        return MergedTable(self.folder, self.add_up).read()
 
 
 def _drain(batch: DataFrame) -> None:

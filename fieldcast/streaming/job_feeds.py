@@ -19,7 +19,7 @@ def load_export_lines(inbox: Inbox, output: str, header: str) -> StoredLines:
     batches = VersionedFolder(inbox.spark, f"{output}/lines")
 
     def store(lines: DataFrame, batch_id: int) -> None:
-        if batch_id not in batches.versions():
+        if not batches.folder_of(batch_id):
             batches.publish(partial(store_lines, lines, header), batch_id)
 
     inbox.run(inbox.stream("job_lines"), output, store)
@@ -42,12 +42,12 @@ class RunningFit:
 
     def moments(self, version: int | None = None) -> Moments:
         """The sums of a version, by default the newest."""
-        folder = self.folder.latest() if version is None else self.folder.versions()[version]
+        folder = self.folder.latest() if version is None else self.folder.folder_of(version)
         return Moments.load(self.spark, folder)
 
     def add_once(self, jobs: DataFrame, version: int) -> None:
         """Add the jobs to the sums of the version before and solve again, unless that is done."""
-        if version in self.folder.versions():
+        if self.folder.folder_of(version):
             return
         moments = job_moments(jobs)
         if version:

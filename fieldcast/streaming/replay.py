@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.splitting import random_split
+from fieldcast.sources.files import data_files
 from fieldcast.sources.tables import read_table, table_path
 from fieldcast.streaming.inbox import Inbox
 from fieldcast.workspace import new_folder
@@ -18,16 +19,18 @@ Result = TypeVar("Result")
 def replay(
     spark: SparkSession, data_dir: str, table: str, job: Callable[[Inbox], Result], batches: int = 3
 ) -> Result:
-    """Run a job over all rows of a table in about so many batches, and return its result.
+    """Run a job over all rows of a table in at least about so many batches, and return its result.
 
-    A table with enough files is streamed where it lies. The rows of any other are delivered to an
-    inbox in parts, and the job resumes from its checkpoint for each, as it does under a scheduler.
+    A table with enough files is streamed where it lies, with no more of them in a batch than any
+    inbox takes. The rows of any other are delivered to an inbox in parts, and the job resumes from
+    its checkpoint for each, as it does under a scheduler.
     """
-    rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
+    files = data_files(spark, table_path(data_dir, table)).count()
     if files >= batches:
-        return job(Inbox(spark, table_path(data_dir, table), math.ceil(files / batches)))
+        files_per_batch = min(math.ceil(files / batches), Inbox.files_per_batch)
+        return job(Inbox(spark, table_path(data_dir, table), files_per_batch))
 
+    rows = read_table(spark, data_dir, table)
     inbox = Inbox(spark, new_folder(spark, "inbox"))
     place = F.struct("_metadata.file_path", "_metadata.row_index")
     for delivery in random_split(rows, place, [1] * batches):

@@ -47,8 +47,12 @@ def grow_training_table(inbox: Inbox, output: str, rule: FailureRule = DEFAULT_R
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        training.store(batch, batch_id)
-        counts.store(batch.select(FAILURE_CLASS, *tally), batch_id)
+        batch.persist()
+        try:
+            training.store(batch, batch_id)
+            counts.store(batch.select(FAILURE_CLASS, *tally), batch_id)
+        finally:
+            batch.unpersist()
 
     labelled = labelled_readings(inbox.stream("sensor_readings").withColumns(tally), rule)
     inbox.run(labelled, output, store)

@@ -1,11 +1,15 @@
 """The shared folder, versioned outputs and merges into them."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldcast.jobs.vocabulary_store import VocabularyStore
+from fieldcast.operators.upsert import MergedTable, latest_by_key
 from fieldcast.sources.tables import report_table
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -34,6 +38,42 @@ def test_write_that_dies_is_never_seen(spark, table):
     assert table.write(spark.range(4)).count() == table.read().count() == 4
 
 
+def test_newest_version_is_found_without_listing_the_history(table, listed_folders):
+    for version in range(40):
+        assert table.next_version() == version
+        newest = table.publish(lambda folder: None, version)
+    listed_folders.clear()
+    assert table.latest() == newest
+    assert len(listed_folders) < 16
+    assert all(folder.rpartition("/")[2].isdigit() for folder in listed_folders)
+
+
+@pytest.mark.parametrize("version", [0, 2])
+def test_version_that_is_taken_or_would_leave_a_gap_is_refused(table, version):
+    table.publish(lambda folder: None)
+    with pytest.raises(ValueError, match="not the next one"):
+        table.publish(lambda folder: None, version)
+
+
+def test_small_batches_leave_the_bulk_of_a_merged_table_untouched(spark, table, tmp_path):
+    def batch(keys, sequence):
+        return spark.range(keys, numPartitions=1).withColumn("sequence", F.lit(sequence))
+
+    keep_latest = partial(latest_by_key, key=["id"], sequence="sequence")
+    merged = MergedTable(table, keep_latest, small_bytes=0)
+    merged.upsert(batch(50_000, 0))
+    bulk = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
+    for sequence in range(1, 9):
+        merged.upsert(batch(10 - sequence, sequence))
+
+    later_files = set(tmp_path.rglob("*.parquet")) - set(bulk)
+    assert bulk == {path: path.stat().st_mtime_ns for path in bulk}
+    assert sum(pq.read_metadata(path).num_rows for path in later_files) < 80
+    assert len({Path(name).parent for name in merged.read().inputFiles()}) <= 4
+    counts = dict(merged.read().groupBy("sequence").count().collect())
+    assert counts == {0: 49_991, **dict.fromkeys(range(1, 8), 1), 8: 2}
+
+
 def test_reading_before_any_write_says_so(table):
     with pytest.raises(FileNotFoundError, match="Nothing has been published"):
         table.read()

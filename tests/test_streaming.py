@@ -5,6 +5,7 @@ from functools import partial
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from fieldcast.columns import HAS_UNSEEN, PREDICTED_CLASS
 from fieldcast.jobs.failures import LIVE_ROLES, failure_probability, train_live_forest
@@ -99,6 +100,30 @@ def test_daily_accuracy_counts_each_call_once(run_with_crash, awkward_dir):
     assert_same_rows(days, run_sql(backfills_sql.DAILY_ACCURACY, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    ("table", "job"),
+    [
+        ("job_lines", partial(job_feeds.load_export_lines, header=JOB_HEADER)),
+        ("sensor_readings", sensor_feeds.grow_training_table),
+    ],
+)
+def test_batch_is_computed_once_and_lists_no_history(
+    spark, tmp_path, monkeypatch, listed_folders, table, job
+):
+    start, started = DataStreamWriter.start, []
+
+    def start_and_note(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox" / "delivery.parquet", table, ROWS[table])
+    job(Inbox(spark, str(tmp_path / "inbox")), str(tmp_path / "output"))
+    assert sum(batch.numInputRows for batch in started[0].recentProgress) == len(ROWS[table])
+    assert all(folder.rpartition("/")[2].isdigit() for folder in listed_folders)
+
+
 def test_row_is_passed_on_in_its_first_batch_only_however_many_copies_come(spark, tmp_path):
     inbox, passed_on = Inbox(spark, str(tmp_path / "inbox")), []
 
