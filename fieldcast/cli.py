@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldcast.columns import FEATURES
 from fieldcast.jobs.durations import DurationJob
 from fieldcast.jobs.export_load import LoadFailed, load_exports, load_exports_strictly
-from fieldcast.jobs.failures import LIVE_ROLES, FailureJob, NoEncodingChosen
+from fieldcast.jobs.failures import FailureJob, NoEncodingChosen, publish_live_forest
 from fieldcast.operators.class_metrics import MEASURES
-from fieldcast.operators.horizon import DEFAULT_RULE, SENSOR_ROLES, FailureRule
+from fieldcast.operators.horizon import DEFAULT_RULE, FailureRule
 from fieldcast.operators.linear import LinearModel
 from fieldcast.operators.trees import TreeModel
 from fieldcast.plans import (
@@ -60,7 +60,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    rows = ready_made_queries()[args.name](spark, args.data_dir)
+    run = ready_made_queries()[args.name]
+    if args.store and "store" not in inspect.signature(run).parameters:
+        sys.exit(f"{args.name} keeps nothing between runs and takes no --store.")
+    rows = run(spark, args.data_dir, **_given(store=args.store))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -86,13 +89,15 @@ def load_sensors(spark: SparkSession, args: Namespace) -> None:
 
 def train_durations(spark: SparkSession, args: Namespace) -> None:
     """Train a model of tool days on a folder of job exports, and store it with its predictions."""
-    job = DurationJob(args.source, strict=args.strict, seed=args.seed)
+    job = DurationJob(args.source, strict=args.strict, seed=args.seed, label=args.label)
+    shape = _given(max_depth=args.depth, max_bins=args.bins)
     if args.model == "boosting":
-        results = {f"boosted_{name}": result for name, result in job.run_boosting(spark).items()}
+        boosted = job.run_boosting(spark, **shape, **_given(rounds=args.trees))
+        results = {f"boosted_{name}": result for name, result in boosted.items()}
     elif args.model == "linear":
         results = {"linear": job.run_linear(spark)}
     else:
-        results = {"forest": job.run_forest(spark)}
+        results = {"forest": job.run_forest(spark, **shape, **_given(num_trees=args.trees))}
     for name, result in results.items():
         folder = VersionedFolder(spark, f"{args.output}/{name}").publish(result.save)
         print(f"{name}: relative error {result.relative_error}, stored in {folder}")
@@ -100,20 +105,28 @@ def train_durations(spark: SparkSession, args: Namespace) -> None:
 
 def train_failures(spark: SparkSession, args: Namespace) -> None:
     """Train the failure forest on a folder of sensor files, and store it with its predictions."""
+    rule = FailureRule(args.classes, args.horizon_seconds)
     job = FailureJob(
         args.source,
         one_hot_output=f"{args.output}/one_hot",
         vector_index_output=f"{args.output}/vector_index",
-        rule=FailureRule(args.classes, args.horizon_seconds),
-        roles=LIVE_ROLES if args.live_features else SENSOR_ROLES,
+        rule=rule,
         do_one_hot=args.one_hot,
         do_vector_index=args.vector_index,
         seed=args.seed,
+        fields=args.fields or SENSOR_FIELDS,
     )
+    if args.live_features and (args.dry_run or args.fields):
+        sys.exit("--live-features trains one fixed forest and takes no --dry-run or --fields.")
     if args.dry_run:
         job.dry_run(spark).show()
         return
-    result = job.run_untuned(spark) if args.untuned else job.run(spark, measure=args.measure)
+    if args.live_features:
+        result = publish_live_forest(spark, args.source, f"{args.output}/live", rule, args.seed)
+    elif args.untuned:
+        result = job.run_untuned(spark, single_file=args.single_file)
+    else:
+        result = job.run(spark, measure=args.measure)
     result.preview().show()
 
 
@@ -208,6 +221,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         sys.exit(str(refusal))
 
 
+def _given(**options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if value is not None}
+
+
+def _fields(listed: str) -> dict[str, str]:
+    return dict(field.split() for field in listed.split(","))
+
+
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
     return Inbox(spark, args.inbox, args.files_per_batch, args.interval)
 
@@ -217,6 +238,7 @@ def _add_query_options(command: ArgumentParser) -> None:
     command.add_argument("name", choices=queries, metavar="name")
     command.add_argument("data_dir")
     command.add_argument("--output", help="a new folder for the result; default: show a few rows")
+    command.add_argument("--store", help="where a query keeps its table or journal between runs")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "queries:\n" + "\n".join(
         f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in queries.items()
@@ -226,6 +248,10 @@ def _add_query_options(command: ArgumentParser) -> None:
 def _add_duration_options(command: ArgumentParser) -> None:
     command.add_argument("--model", choices=("linear", "forest", "boosting"), default="forest")
     command.add_argument("--strict", action="store_true", help="fail on an unreadable number")
+    command.add_argument("--label", help="the column to predict, as the header names it")
+    command.add_argument("--trees", type=int, help="default: 10 for the forest, 3 for boosting")
+    command.add_argument("--depth", type=int, help="default: 5 for the forest, 3 for boosting")
+    command.add_argument("--bins", type=int, help="default: 120, but 32 for one-hot boosting")
     command.add_argument("--seed", type=int, default=0)
 
 
@@ -233,9 +259,16 @@ def _add_failure_options(command: ArgumentParser) -> None:
     _add_rule_options(command)
     command.add_argument("--one-hot", action=argparse.BooleanOptionalAction, default=True)
     command.add_argument("--vector-index", action="store_true", help="applies with --no-one-hot")
-    command.add_argument("--live-features", action="store_true", help="only what a live feed has")
+    command.add_argument("--live-features", action="store_true", help="the forest for live feeds")
+    command.add_argument("--fields", type=_fields, help="such as 'acq_time bigint, is_wet boolean'")
     command.add_argument("--measure", choices=MEASURES, default="accuracy", help="what to tune by")
-    command.add_argument("--untuned", action="store_true", help="one forest, one prediction file")
+    command.add_argument("--untuned", action="store_true", help="one forest instead of a search")
+    command.add_argument(
+        "--single-file",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether --untuned writes its predictions through one task into one file",
+    )
     command.add_argument("--dry-run", action="store_true", help="only say what would be trained")
     command.add_argument("--seed", type=int, default=0)
 

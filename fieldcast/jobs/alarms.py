@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FAILURE_PROBABILITY, PREDICTED_CLASS
-from fieldcast.jobs.failures import failure_probability, run_leak_free_job
+from fieldcast.jobs.failures import failure_probability, held_out_rows, score_leak_free
 from fieldcast.operators.horizon import (
     DEFAULT_RULE,
     FAILURE_CLASS,
@@ -30,8 +30,8 @@ def score_held_out_failures(
     readings: DataFrame, rule: FailureRule = DEFAULT_RULE, seed: int = 0
 ) -> DataFrame:
     """The readings of a tenth of the failures, scored by a forest trained on the other ones."""
-    result = run_leak_free_job(readings, rule, seed, split_by=F.struct(*FAILURE_KEY))
-    return result.test.select("*", failure_probability(result.model))
+    model, scored = score_leak_free(readings, rule, seed, split_by=F.struct(*FAILURE_KEY))
+    return held_out_rows(scored).select("*", failure_probability(model))
 
 
 def threshold_table(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:

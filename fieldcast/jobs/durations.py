@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, IS_TEST, LABEL, PREDICTION, UNSEEN_VALUES, WEIGHT
@@ -27,9 +27,9 @@ from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.vocabulary import Vocabulary
 from fieldcast.sources import delimited
-from fieldcast.sources.delimited import ExportLayout
+from fieldcast.sources.delimited import ExportLayout, column_name
 from fieldcast.sources.tables import JOB_FIELDS
-from fieldcast.sources.text_lines import LineSource, open_lines
+from fieldcast.sources.text_lines import LineSource, header_line, open_lines
 from fieldcast.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -108,13 +108,15 @@ class DurationJob:
 
     ``source`` is a folder of exports or a table of their lines. Lines with an unreadable number
     are set aside, or fail the job if it is ``strict``. The header names the columns, and
-    ``roles`` can choose features by these names instead of by their usual positions.
+    ``roles`` and ``label`` can choose among them by name instead of by their usual positions. A
+    name may be spelled as in the header (``Tool Days``) or as a column (``tool_days``).
     """
 
     source: LineSource
     roles: ColumnRoles | None = None
     strict: bool = False
     seed: int = 0
+    label: str | None = None
 
     def run_linear(self, spark: SparkSession, descent: Descent = DEFAULT_DESCENT) -> DurationResult:
         """Fit the days to the numbers by gradient descent. The error is relative to the label."""
@@ -124,21 +126,29 @@ class DurationJob:
         logger.info("Weights after %s steps on %d records: %s", steps, moments.rows, model)
         return records.measure("linear model", model, model.score(records.rows), relative_to=LABEL)
 
-    def run_forest(self, spark: SparkSession) -> DurationResult:
-        """Fit a random forest to the whole days. The error is relative to the prediction."""
+    def run_forest(self, spark: SparkSession, **settings: int) -> DurationResult:
+        """Fit a random forest to the whole days. The error is relative to the prediction.
+
+        The ``settings`` are ``num_trees`` (10), ``max_depth`` (5) and ``max_bins`` (120).
+        """
+        forest = regression_forest(**settings, seed=self.seed)
         records = self._read(spark, for_trees=True)
         encoder = FeatureEncoder.fit(records.rows, records.roles, Encoding.INDEXED)
-        return records.fit_trees("forest", encoder, regression_forest(seed=self.seed))
+        return records.fit_trees("forest", encoder, forest)
+
+    def run_boosting(self, spark: SparkSession, **settings: int) -> dict[Encoding, DurationResult]:
+        """Boost trees on the whole days under both encodings, with one split and vocabulary.
 
-    def run_boosting(self, spark: SparkSession) -> dict[Encoding, DurationResult]:
-        """Boost trees on the whole days under both encodings, with one split and vocabulary."""
+        The ``settings`` are ``rounds`` (3), ``max_depth`` (3) and ``max_bins`` (by encoding).
+        """
         records = self._read(spark, for_trees=True)
         vocabulary = Vocabulary.fit(records.rows, records.roles.categories)
         logger.info("Distinct values per category: %s", vocabulary.sizes)
 
         def boost(encoding: Encoding) -> tuple[Encoding, DurationResult]:
             encoder = FeatureEncoder(records.roles, encoding, vocabulary)
-            trees = boosted_trees(max_bins=BOOSTING_BINS[encoding], seed=self.seed)
+            own_settings = {"max_bins": BOOSTING_BINS[encoding]} | settings
+            trees = boosted_trees(**own_settings, seed=self.seed)
             return encoding, records.fit_trees(f"{encoding} boosted trees", encoder, trees)
 
         return dict(map_concurrently(spark, boost, BOOSTING_BINS))
@@ -146,11 +156,10 @@ class DurationJob:
     def _read(self, spark: SparkSession, *, for_trees: bool) -> _Records:
         """Parse the lines once, and keep only the columns that the model reads."""
         lines = open_lines(spark, self.source)
-        layout = ExportLayout.of(lines, JOB_FIELDS).named_by_header(
+        layout = ExportLayout(header_line(spark, self.source), JOB_FIELDS).named_by_header(
             reserved=(LABEL, WEIGHT, IS_TEST, FEATURES, UNSEEN_VALUES, PREDICTION)
         )
-        names = list(layout.fields)
-        roles, days = self.roles or roles_by_position(names), F.col(names[LABEL_POSITION])
+        roles, days = self._choose_columns(layout)
         features, label = (roles.features, truncate(days)) if for_trees else (roles.numbers, days)
 
         parsed = delimited.parse_lines(lines, layout)
@@ -158,3 +167,13 @@ class DurationJob:
         labelled = typed.select("line_id", label.alias(LABEL), *features)
         split = with_holdout(labelled, "line_id", SPLIT_WEIGHTS, self.seed)
         return _Records(materialize(split), roles, delimited.rejects(parsed))
+
+    def _choose_columns(self, layout: ExportLayout) -> tuple[ColumnRoles, Column]:
+        names = list(layout.fields)
+        label = column_name(self.label) if self.label else names[LABEL_POSITION]
+        if layout.fields.get(label, "string") == "string":
+            numeric = [name for name, kind in layout.fields.items() if kind != "string"]
+            raise ValueError(f"The label must be one of {', '.join(numeric)}, not {self.label!r}.")
+        chosen = astuple(self.roles or roles_by_position(names))
+        roles = ([c for c in map(column_name, columns) if c != label] for columns in chosen)
+        return ColumnRoles(*roles), F.col(label)

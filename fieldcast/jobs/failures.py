@@ -1,8 +1,8 @@
 """From sensor readings to a random forest that names the component about to fail."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,18 +79,22 @@ class FailureJob:
     ``source`` is a folder of sensor CSV files, a table of their lines, or a table of typed
     readings with a ``reading_id``. Each encoding writes to its own folder.
 
-    The default roles include the columns from which the class is computed, so the scores flatter
-    the model. Pass ``LIVE_ROLES`` for one that can be used before a failure.
+    ``fields`` gives the name and type of each field of a line. They may be any, in any order, as
+    long as ``failed_folder``, ``acq_time``, ``sub_component`` and ``fail_utc`` are among them.
+
+    Without ``roles`` all fields are features, also those from which the class is computed, so the
+    scores flatter the model. :func:`publish_live_forest` trains one for use before a failure.
     """
 
     source: LineSource
     one_hot_output: str
     vector_index_output: str
     rule: FailureRule = DEFAULT_RULE
-    roles: ColumnRoles = SENSOR_ROLES
+    roles: ColumnRoles | None = None
     do_one_hot: bool = True
     do_vector_index: bool = False
     seed: int = 0
+    fields: Mapping[str, str] = field(default_factory=SENSOR_FIELDS.copy)
 
     @property
     def encoding(self) -> Encoding:
@@ -110,13 +114,13 @@ class FailureJob:
     def dry_run(self, spark: SparkSession) -> DataFrame:
         """One row that says what would be trained, without training or writing any output."""
         encoding, name = self.encoding, F.col("column_name")
-        feature_count = F.lit(len(self.roles.features))
+        feature_count = F.lit(len(self._roles.features))
         if encoding is Encoding.ONE_HOT:
-            for column in self.roles.categories:
+            for column in self._roles.categories:
                 feature_count += F.greatest(F.count_if(name == column) - 1, F.lit(0)) - 1
         kept, _ = self._kept_readings(spark)
         is_class = name == FAILURE_CLASS
-        return count_categories(kept, [*self.roles.categories, FAILURE_CLASS]).agg(
+        return count_categories(kept, [*self._roles.categories, FAILURE_CLASS]).agg(
             F.lit(encoding.value).alias("encoding"),
             F.zeroifnull(F.sum(F.when(is_class, F.col("frequency")))).alias("kept_rows"),
             F.count_if(is_class).cast("int").alias("class_count"),
@@ -147,15 +151,17 @@ class FailureJob:
         model = kept.where(~F.col(IS_TEST)).fit(forest(*UNTUNED_SIZE))
         return self._publish(model, kept, single_file=single_file)
 
+    @property
+    def _roles(self) -> ColumnRoles:
+        return self.roles or ColumnRoles.by_type(self.fields)
+
     def _forest(self) -> partial:
         return partial(classification_forest, max_bins=FOREST_BINS[self.encoding], seed=self.seed)
 
     def _kept_readings(self, spark: SparkSession) -> tuple[DataFrame, str]:
-        if isinstance(self.source, DataFrame) and "reading_id" in self.source.columns:
-            readings, key = self.source, "reading_id"
-        else:
-            readings, key = read_records(spark, self.source, SENSOR_FIELDS), "line_id"
-        return fill_missing(labelled_readings(readings, self.rule), self.roles), key
+        readings, key = _open_readings(spark, self.source, self.fields)
+        labelled = labelled_readings(readings, self.rule, ColumnRoles.by_type(self.fields))
+        return fill_missing(labelled, self._roles), key
 
     def _encoded_readings(self, spark: SparkSession) -> TrainingSet:
         """Training and test readings, encoded with indices that are fitted on them all."""
@@ -163,7 +169,7 @@ class FailureJob:
         kept = materialize(with_holdout(kept, key, SPLIT_WEIGHTS, self.seed))
         return TrainingSet.build(
             kept,
-            FeatureEncoder.fit(kept, self.roles, self.encoding),
+            FeatureEncoder.fit(kept, self._roles, self.encoding),
             key=key,
             label=FAILURE_CLASS,
             classes=ClassIndex.fit(kept, FAILURE_CLASS),
@@ -171,16 +177,7 @@ class FailureJob:
         )
 
     def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
-        spark, scored = kept.rows.sparkSession, model.predict(kept.points)
-        test = materialize(_test_rows(scored))
-
-        def write(folder: str) -> None:
-            write_csv(test, f"{folder}/predictions", single_file=single_file)
-            model.save(spark, f"{folder}/model")
-
-        folder = VersionedFolder(spark, self.output).publish(write)
-        logger.info("Wrote the forest and its test predictions to %s", folder)
-        return _measured(model, scored, test)
+        return _publish(model, model.predict(kept.points), self.output, single_file=single_file)
 
 
 def store_training_table(
@@ -207,20 +204,42 @@ def train_live_forest(labelled: DataFrame, seed: int = 0) -> TreeModel:
     return training.fit(classification_forest(*UNTUNED_SIZE, seed=seed))
 
 
-def run_leak_free_job(
+def score_leak_free(
     readings: DataFrame,
     rule: FailureRule = DEFAULT_RULE,
     seed: int = 0,
     split_by: Column | str = "reading_id",
-) -> FailureResult:
-    """Measure the live forest on test rows that shape neither its trees nor its vocabularies.
+) -> tuple[TreeModel, DataFrame]:
+    """The live forest and the kept readings as it scores them.
 
-    Readings that agree in ``split_by`` are held out together.
+    The test rows shape neither its trees nor its vocabularies. Readings that agree in ``split_by``
+    are held out together. The input is filtered and labelled once, and only kept rows are stored.
     """
     kept = with_holdout(labelled_readings(readings, rule), split_by, SPLIT_WEIGHTS, seed)
+    kept = materialize(on_all_cores(kept, "reading_id"))
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
-    scored = model.score(on_all_cores(kept, "reading_id"))
-    return _measured(model, scored, _test_rows(scored))
+    return model, model.score(kept)
+
+
+def run_leak_free_job(
+    readings: DataFrame, rule: FailureRule = DEFAULT_RULE, seed: int = 0
+) -> FailureResult:
+    """Train the live forest and measure it on the test rows."""
+    model, scored = score_leak_free(readings, rule, seed)
+    return _measured(model, scored, held_out_rows(scored))
+
+
+def publish_live_forest(
+    spark: SparkSession,
+    source: LineSource,
+    output: str,
+    rule: FailureRule = DEFAULT_RULE,
+    seed: int = 0,
+) -> FailureResult:
+    """Train and measure the live forest, and publish its ``model`` and ``predictions``."""
+    readings, key = _open_readings(spark, source, SENSOR_FIELDS)
+    model, scored = score_leak_free(readings.withColumnRenamed(key, "reading_id"), rule, seed)
+    return _publish(model, scored, output, single_file=False)
 
 
 def search_scores(
@@ -244,7 +263,7 @@ def search_scores(
     return report_table(
         readings.sparkSession,
         [
-            (*size, fold, training.size, found["rows"], *map(found.get, MEASURES), size == best)
+            (*size, fold, search.rows, found["rows"], *map(found.get, MEASURES), size == best)
             for (size, fold), found in search.scores.items()
         ],
         "num_trees int, max_depth int, fold int, kept_rows bigint, fold_rows bigint, "
@@ -258,13 +277,37 @@ def failure_probability(model: TreeModel) -> Column:
     return (1 - model.probability_of(HEALTHY)).alias(FAILURE_PROBABILITY)
 
 
+def held_out_rows(scored: DataFrame) -> DataFrame:
+    """The test rows among scored readings."""
+    return scored.where(F.col(IS_TEST)).drop(IS_TEST)
+
+
 def _check_measure(measure: str) -> None:
     if measure not in MEASURES:
         raise ValueError(f"Cannot tune by {measure!r}; choose one of {', '.join(MEASURES)}.")
 
 
-def _test_rows(scored: DataFrame) -> DataFrame:
-    return scored.where(F.col(IS_TEST)).drop(IS_TEST)
+def _open_readings(
+    spark: SparkSession, source: LineSource, fields: Mapping[str, str]
+) -> tuple[DataFrame, str]:
+    """The typed readings of a source, and the column that identifies them."""
+    if isinstance(source, DataFrame) and "reading_id" in source.columns:
+        return source, "reading_id"
+    return read_records(spark, source, fields), "line_id"
+
+
+def _publish(
+    model: TreeModel, scored: DataFrame, output: str, *, single_file: bool
+) -> FailureResult:
+    spark, test = scored.sparkSession, materialize(held_out_rows(scored))
+
+    def write(folder: str) -> None:
+        write_csv(test, f"{folder}/predictions", single_file=single_file)
+        model.save(spark, f"{folder}/model")
+
+    folder = VersionedFolder(spark, output).publish(write)
+    logger.info("Wrote the forest and its test predictions to %s", folder)
+    return _measured(model, scored, test)
 
 
 def _measured(model: TreeModel, scored: DataFrame, test: DataFrame) -> FailureResult:

@@ -17,9 +17,8 @@ HEALTHY = "all_good"
 # The columns from which the class is computed. As features they give the answer away.
 LABEL_INPUTS = ("acq_time", "fail_utc", "sub_component")
 
-SENSOR_NUMBERS = tuple(name for name, kind in SENSOR_FIELDS.items() if kind != "string")
-SENSOR_CATEGORIES = tuple(name for name, kind in SENSOR_FIELDS.items() if kind == "string")
-SENSOR_ROLES = ColumnRoles(SENSOR_NUMBERS + SENSOR_CATEGORIES, SENSOR_CATEGORIES)
+SENSOR_ROLES = ColumnRoles.by_type(SENSOR_FIELDS)
+SENSOR_NUMBERS, SENSOR_CATEGORIES = SENSOR_ROLES.numbers, SENSOR_ROLES.categories
 
 
 @dataclass(frozen=True)
@@ -56,11 +55,13 @@ def before_failure(readings: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
-def labelled_readings(readings: DataFrame, rule: FailureRule = DEFAULT_RULE) -> DataFrame:
+def labelled_readings(
+    readings: DataFrame, rule: FailureRule = DEFAULT_RULE, roles: ColumnRoles = SENSOR_ROLES
+) -> DataFrame:
     """The classifier's input: readings filtered, then labelled, and only then filled."""
     kept = before_failure(readings, rule.classes)
     labelled = kept.withColumn(FAILURE_CLASS, failure_class(rule.horizon_seconds))
-    return fill_missing(labelled, SENSOR_ROLES)
+    return fill_missing(labelled, roles)
 
 
 def filter_funnel(readings: DataFrame, rule: FailureRule = DEFAULT_RULE) -> DataFrame:

@@ -66,13 +66,17 @@ def union_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_pooled(history, live, LIVE_ROLES.categories)
 
 
-def vocabulary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the past jobs' vocabulary, merge the new jobs in, and return the stored entries."""
+def vocabulary_extend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Store the past jobs' vocabulary, merge the new jobs in, and return the stored entries.
+
+    A ``store`` folder that holds a vocabulary keeps its indices, and takes no batch in twice.
+    """
     past, new = (fill_categories(jobs, JOB_ROLES.categories) for jobs in _jobs(spark, data_dir))
-    store = VocabularyStore(VersionedFolder(spark, new_folder(spark, "vocabulary")))
-    store.fit(past, JOB_ROLES.categories)
-    store.merge(new, key="record_id")
-    return store.entries().select(*ENTRY_KEY, "category_index", "frequency", "is_new")
+    stored = VocabularyStore(VersionedFolder(spark, store or new_folder(spark, "vocabulary")))
+    if not stored.folder.folder_of(0):
+        stored.fit(past, JOB_ROLES.categories)
+    stored.merge(new, key="record_id")
+    return stored.entries().select(*ENTRY_KEY, "category_index", "frequency", "is_new")
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

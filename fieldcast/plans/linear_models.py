@@ -81,12 +81,17 @@ def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_ridge(read_table(spark, data_dir, "tool_jobs"), (0, *RIDGE_PENALTIES))
 
 
-def linear_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model, upsert the loaded copy's forecasts in two batches, and return the table."""
+def linear_forecast_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Save the model, upsert the loaded copy's forecasts in two batches, and return the table.
+
+    Runs with the same ``store`` folder keep one table up to date.
+    """
     saved = new_folder(spark, "linear-model")
     fit_least_squares(_past_moments(spark, data_dir)).save(spark, saved)
     batches = random_split(read_table(spark, data_dir, "new_jobs"), "record_id", (1, 1))
-    table = VersionedFolder(spark, new_folder(spark, "forecasts"))
+    table = VersionedFolder(spark, store or new_folder(spark, "forecasts"))
     return upsert_forecasts(table, LinearModel.load(spark, saved), batches)
 
 

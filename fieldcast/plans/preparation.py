@@ -36,9 +36,14 @@ def readings_null_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(_readings(spark, data_dir), SENSOR_ROLES)
 
 
-def failure_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the classifier's filtered, labelled and filled input, and return it as stored."""
-    output = new_folder(spark, "training-table")
+def failure_training_table(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Store the classifier's filtered, labelled and filled input, and return it as stored.
+
+    A rerun with the same ``store`` folder replaces the table.
+    """
+    output = store or new_folder(spark, "training-table")
     return failures.store_training_table(_readings(spark, data_dir), output)
 
 

@@ -43,14 +43,18 @@ class ExportLayout:
 
         The declared names stay if the header does not give each field a free name of its own.
         """
-        pieces = self.header.lower().split(SEPARATOR)
-        names = ["_".join(re.findall(r"[^\W_]+", piece)) for piece in pieces]
+        names = list(map(column_name, self.header.split(SEPARATOR)))
         usable = set(names) - {"", *LINE_COLUMNS, *FINDINGS, *reserved}
         if not len(usable) == len(names) == len(self.fields):
             return self
         return replace(self, fields=dict(zip(names, self.fields.values(), strict=True)))
 
 
+def column_name(heading: str) -> str:
+    """The name of the column under a heading. A column's name stays as it is."""
+    return "_".join(re.findall(r"[^\W_]+", heading.lower()))
+
+
 def header_schemas(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """One row per file and piece of its first line, typed by position and held to the header."""
     field_no, name = F.col("field_no"), F.col("column_name")

@@ -45,14 +45,41 @@ def test_only_the_right_component_inside_the_horizon_announces_a_failure(scored)
 
 def test_failures_are_held_out_with_all_their_readings(spark, small_dir):
     readings = read_table(spark, small_dir, "sensor_readings")
-    held_out, everything = (
+    some, everything = (
         set(rows.groupBy(*alarms.FAILURE_KEY).count().collect())
         for rows in (alarms.score_held_out_failures(readings), labelled_readings(readings))
     )
-    assert set() < held_out < everything
+    assert set() < some < everything
 
 
 def test_every_class_is_recognised_in_unseen_failures(spark, medium_dir):
     measured = failure_forests.failure_holdout_class_metrics(spark, medium_dir).toPandas()
     assert set(measured.class_name) == {HEALTHY, *DEFAULT_RULE.classes}
     assert measured.class_f1.min() > 0.7
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, small_dir):
+    readings = read_table(spark, small_dir, "sensor_readings")
+    return alarms.score_held_out_failures(readings).toPandas()
+
+
+def test_threshold_report_counts_the_held_out_readings(spark, small_dir, held_out):
+    is_failing = held_out.failure_class != HEALTHY
+    report = failure_forests.failure_alarm_thresholds(spark, small_dir).collect()
+    assert [row.threshold for row in report] == list(alarms.THRESHOLDS)
+    for row in report:
+        is_raised = held_out.failure_probability >= row.threshold
+        assert (row.alarms, row.true_alarms) == (is_raised.sum(), is_raised[is_failing].sum())
+        assert row.false_alarm_rate == pytest.approx(is_raised[~is_failing].mean())
+
+
+def test_lead_time_report_takes_each_failures_first_right_warning(spark, small_dir, held_out):
+    right = held_out.query("predicted_class == failure_class and failure_class != @HEALTHY")
+    hours = (right.fail_utc // 1 - right.acq_time) / HOUR
+    leads = hours.groupby([right.sub_component, right.fail_utc]).max().groupby("sub_component")
+    expected = leads.agg(["count", "min", "mean"])
+    found = failure_forests.failure_warning_lead_times(spark, small_dir).toPandas().dropna()
+    found = found.set_index("sub_component").sort_index().drop(columns="failures")
+    assert list(found.index) == list(expected.index) != []
+    assert found.to_numpy() == pytest.approx(expected.to_numpy())

@@ -1,13 +1,17 @@
 """The command line, run in the tests' own session."""
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from fieldcast.cli import main, ready_made_queries
 from fieldcast.jobs.durations import JOB_ROLES
-from fieldcast.sources.tables import table_path
-from tests.awkward_rows import JOB_FILES, ROWS, SENSOR_FILES, write_table
-from tests.support import export_lines, write_files
+from fieldcast.operators.horizon import DEFAULT_RULE, HEALTHY
+from fieldcast.operators.trees import TreeModel
+from fieldcast.sources.tables import SENSOR_FIELDS, table_path
+from fieldcast.sources.versioned import VersionedFolder
+from tests.awkward_rows import JOB_FILES, PLAIN_JOB, ROWS, SENSOR_FILES, write_table
+from tests.support import assert_same_rows, export_lines, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -37,6 +41,8 @@ def test_refused_jobs_end_with_their_reason(tmp_path):
         run("load-jobs", exports, tmp_path / "output", "--strict", "run")
     with pytest.raises(SystemExit, match="Nothing to train"):
         run("train-failures", exports, tmp_path / "output", "--no-one-hot")
+    with pytest.raises(SystemExit, match="takes no --store"):
+        run("query", "call_accuracy", tmp_path, "--store", tmp_path / "store")
 
 
 def test_sensor_files_are_loaded_with_their_audit(tmp_path):
@@ -52,14 +58,52 @@ def test_model_trained_on_exports_scores_a_typed_table(small_dir, tmp_path, kind
     (stored,) = tmp_path.glob(f"{kind}/0*")
     assert {path.name for path in stored.iterdir()} == {"model", "predictions", "set_aside"}
     run("score", table_path(small_dir, "new_jobs"), tmp_path / "scored", stored / "model", *flags)
-    scored = pd.read_parquet(tmp_path / "scored").dropna(subset=list(JOB_ROLES.numbers))
-    assert len(scored) == scored.prediction.count() > 0
+    scored = pd.read_parquet(tmp_path / "scored")
+    numbers = scored[list(JOB_ROLES.numbers)]
+    assert set(scored.prediction[np.isfinite(numbers).all(axis=1)].isna()) == {False}
+    assert set(scored.prediction[numbers.isna().any(axis=1)].isna()) == {True}
+
+
+def test_options_choose_the_label_and_the_size_of_the_trees(spark, tmp_path):
+    exports = write_files(tmp_path / "exports", JOB_FILES)
+    options = ["--label", "Planned Days", "--trees", 2, "--depth", 1, "--bins", 9]
+    run("train-durations", exports, tmp_path, *options)
+    (stored,) = tmp_path.glob("forest/0*")
+    (forest,) = TreeModel.load(spark, str(stored / "model")).groves
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (2, 1, 9)
+    assert pd.read_parquet(stored / "predictions").label.mode()[0] == PLAIN_JOB["planned_days"]
+
+
+def test_untuned_forest_can_write_its_predictions_from_many_tasks(small_dir, tmp_path):
+    files = export_lines(small_dir, "sensor_lines", tmp_path / "csv")
+    fields = ", ".join(f"{name} {kind}" for name, kind in list(SENSOR_FIELDS.items())[:-1])
+    run("train-failures", files, tmp_path, "--untuned", "--no-single-file", "--fields", fields)
+    first, *others = tmp_path.glob("one_hot/*/predictions/*.csv")
+    assert others
+    assert "temperature" not in pd.read_csv(first).columns
+
+
+@pytest.mark.parametrize(
+    ("name", "versions"),
+    [("failure_training_table", 2), ("linear_forecast_upsert", 4), ("vocabulary_extend", 2)],
+)
+def test_rerun_with_the_same_store_keeps_one_table(spark, awkward_dir, tmp_path, name, versions):
+    results = [str(tmp_path / result) for result in ("first", "second")]
+    for result in results:
+        run("query", name, awkward_dir, "--store", tmp_path / "store", "--output", result)
+    assert_same_rows(*map(spark.read.parquet, results))
+    assert len(VersionedFolder(spark, str(tmp_path / "store")).versions()) == versions
 
 
 def test_forest_trained_on_sensor_files_serves_the_live_feed(small_dir, tmp_path):
     files = export_lines(small_dir, "sensor_lines", tmp_path / "csv")
-    run("train-failures", files, tmp_path, "--live-features", "--untuned")
-    (model,) = tmp_path.glob("one_hot/*/model")
+    run("train-failures", files, tmp_path, "--live-features")
+    test = pd.concat(map(pd.read_csv, tmp_path.glob("live/*/predictions/*.csv")))
+    commonest_share = test.failure_class.value_counts(normalize=True).max()
+    assert set(test.predicted_class) == {HEALTHY, *DEFAULT_RULE.classes}
+    assert (test.predicted_class == test.failure_class).mean() >= commonest_share + 0.2
+
+    (model,) = tmp_path.glob("live/*/model")
     (tmp_path / "inbox").mkdir()
     write_table(tmp_path / "inbox" / "delivery.parquet", "live_readings", ROWS["live_readings"])
 

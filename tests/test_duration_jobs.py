@@ -1,5 +1,6 @@
 """The duration models from end to end, judged by their errors on held-out jobs."""
 
+import logging
 import math
 
 import numpy as np
@@ -16,7 +17,7 @@ from fieldcast.operators.trees import TreeModel
 from fieldcast.plans import duration_trees, ingest_sql, linear_models
 from fieldcast.sources.tables import read_table, table_path
 from fieldcast.sources.versioned import VersionedFolder
-from tests.awkward_rows import JOB_FILES, JOB_HEADER, job_line
+from tests.awkward_rows import JOB_FILES, JOB_HEADER, PLAIN_JOB, job_line, numbered, write_table
 from tests.support import about_share, lines_table, run_sql, write_files
 
 
@@ -89,6 +90,21 @@ def test_features_can_be_chosen_by_their_names_in_the_header(spark):
     assert job.run_forest(spark).relative_error == 0
 
 
+def test_label_and_tree_settings_can_be_chosen(spark, caplog):
+    caplog.set_level(logging.INFO, "fieldcast")
+    lines = [job_line(terrain=kind, planned_days=days) for kind, days in [("a", 2), ("b", 9)] * 40]
+    exports = lines_table(spark, {"f": [JOB_HEADER, *lines]})
+    job = DurationJob(exports, ColumnRoles(["Terrain"], ["Terrain"]), label="Planned Days")
+    forest = job.run_forest(spark, num_trees=2, max_depth=1, max_bins=7)
+    for result in (forest, *job.run_boosting(spark, rounds=2, max_depth=1, max_bins=7).values()):
+        (trees,) = result.model.groves
+        assert (trees.getNumTrees, trees.getMaxDepth(), trees.getMaxBins()) == (2, 1, 7)
+        assert set(result.scored.select(LABEL, PREDICTION).collect()) == {(2, 2), (9, 9)}
+    assert "Relative error of the forest: 0.0" in caplog.text
+    with pytest.raises(ValueError, match="label must be one of"):
+        DurationJob(exports, label="Remarks").run_linear(spark)
+
+
 def test_saved_forest_forecasts_new_jobs_with_unseen_categories_too(spark, medium_dir):
     scored = duration_trees.forest_score_new_jobs(spark, medium_dir).toPandas()
     past = finished(medium_dir, "tool_jobs").fillna(dict.fromkeys(JOB_ROLES.categories, "empty"))
@@ -111,8 +127,7 @@ def test_every_boosting_round_lowers_the_training_error(spark, medium_dir):
     assert (errors.test_mse / labels.var()).between(0.1, 0.75).all()
 
 
-@pytest.mark.usefixtures("every_set_is_large")
-def test_boosting_rounds_are_measured_on_all_jobs_of_a_condensed_set(spark, small_dir):
+def test_boosting_rounds_count_every_repeat_of_a_job(spark, small_dir):
     jobs = read_table(spark, small_dir, "tool_jobs")
     copies = F.explode(F.sequence(F.col("record_id") * 5, F.col("record_id") * 5 + 4))
     errors = forecasts.errors_by_round(jobs.withColumn("record_id", copies), rounds=3).toPandas()
@@ -145,7 +160,17 @@ def test_tuning_saves_the_forest_with_the_lowest_error(spark, medium_dir, tmp_pa
     assert (saved.num_trees, saved.groves[0].getMaxDepth()) == (best.num_trees, best.max_depth)
 
 
-def test_importances_cover_the_nine_columns(spark, small_dir):
-    importances = dict(duration_trees.tool_days_feature_importance(spark, small_dir).collect())
+def test_importance_goes_to_no_column_that_never_varies(spark, tmp_path):
+    changes = [{"temp_c": n % 7, "terrain": "ab"[n % 2], "tool_days": n % 2} for n in range(280)]
+    jobs = numbered("record_id", PLAIN_JOB, changes)
+    write_table(tmp_path / "tool_jobs.parquet", "tool_jobs", jobs)
+    importances = dict(duration_trees.tool_days_feature_importance(spark, str(tmp_path)).collect())
     assert list(importances) == list(JOB_ROLES.features)
-    assert sum(importances.values()) == pytest.approx(1)
+    assert importances.pop("terrain") > 0.2
+    assert {column for column, share in importances.items() if share} <= {"temp_c"}
+
+
+def test_importances_are_those_of_sparks_forest(spark, small_dir):
+    (forest,) = forecasts.train_forest(read_table(spark, small_dir, "tool_jobs")).groves
+    found = duration_trees.tool_days_feature_importance(spark, small_dir).toPandas()
+    assert list(found.importance) == pytest.approx(forest.featureImportances.toArray())

@@ -1,5 +1,8 @@
 """The failure classifier from end to end, judged by its accuracy on held-out readings."""
 
+import logging
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,13 +14,16 @@ from fieldcast.jobs import failures
 from fieldcast.jobs.failures import FailureJob, NoEncodingChosen
 from fieldcast.operators.horizon import FAILURE_CLASS, HEALTHY, SENSOR_CATEGORIES, FailureRule
 from fieldcast.operators.splitting import is_held_out
+from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, ForestSize
 from fieldcast.plans import failure_forests, ingest_sql, preparation_sql
 from fieldcast.sources.csv_export import read_csv
 from fieldcast.sources.tables import SENSOR_FIELDS, read_table
 from fieldcast.sources.versioned import VersionedFolder
-from tests.support import about_share, assert_same_rows, export_lines, run_sql
+from fieldcast.workspace import shared_folder
+from tests.awkward_rows import PLAIN_READING, SENSOR_FILES, numbered, write_table
+from tests.support import about_share, assert_same_rows, export_lines, run_sql, write_files
 
 
 def labelled(data_dir):
@@ -73,7 +79,7 @@ def test_job_on_csv_files_writes_test_rows_and_model_to_its_own_folder(spark, sm
     assert_same_rows(rescored.select(PREDICTED_CLASS), test.select(PREDICTED_CLASS))
 
 
-@pytest.mark.usefixtures("every_set_is_large", "nothing_fits_in_memory")
+@pytest.mark.usefixtures("nothing_fits_in_memory")
 def test_job_is_as_good_on_the_ways_for_large_inputs(spark, small_dir, tmp_path):
     readings = read_table(spark, small_dir, "sensor_readings")
     copies = F.explode(F.sequence(F.col("reading_id") * 5, F.col("reading_id") * 5 + 4))
@@ -83,7 +89,8 @@ def test_job_is_as_good_on_the_ways_for_large_inputs(spark, small_dir, tmp_path)
     assert min(result.cv_score, 1 - result.test_error) > 0.85
 
 
-def test_untuned_job_writes_one_file_with_one_header(spark, small_dir, tmp_path):
+def test_untuned_job_writes_one_file_and_reports_its_forest(spark, small_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "fieldcast")
     rule = FailureRule(classes=["label1", "label3"], horizon_seconds=7200)
     job = job_in(tmp_path, read_table(spark, small_dir, "sensor_readings"), rule=rule)
     result = job.run_untuned(spark)
@@ -91,6 +98,47 @@ def test_untuned_job_writes_one_file_with_one_header(spark, small_dir, tmp_path)
     test_ids = result.scored.where(IS_TEST).select("reading_id").toPandas().reading_id
     assert sorted(pd.read_csv(file).reading_id) == sorted(test_ids)
     assert (result.model.summary()["trees"], result.model.summary()["classes"]) == (100, 3)
+    assert str(result.model.summary()) in caplog.text
+    assert f"test error: {result.test_error}" in caplog.text
+
+
+def test_test_rows_have_no_effect_on_the_search_or_the_refit(spark, small_dir, tmp_path):
+    readings = read_table(spark, small_dir, "sensor_readings")
+    is_test = is_held_out("reading_id", failures.SPLIT_WEIGHTS)
+    nonsense = {"vibration": -5, "temperature": 999, "acq_time": F.col("acq_time") - 10**6}
+    is_kept_test = is_test & (F.col("fail_utc") >= F.col("acq_time"))
+    garbled = readings.withColumns(
+        {name: F.when(is_kept_test, bad).otherwise(F.col(name)) for name, bad in nonsense.items()}
+    )
+    first, second = (
+        job_in(tmp_path / name, rows).run(spark, grid=[ForestSize(5, 4)])
+        for name, rows in {"true": readings, "garbled": garbled}.items()
+    )
+    assert first.cv_score == second.cv_score
+    assert first.test_error != second.test_error
+    kept = (result.scored.where(~is_test) for result in (first, second))
+    trained_on = (rows.select("reading_id", PROBABILITY) for rows in kept)
+    assert_same_rows(*trained_on)
+
+
+def test_files_with_other_fields_can_supply_a_boolean_feature(spark, tmp_path):
+    needed = ("sub_component", "acq_time", "fail_utc", "failed_folder")
+    fields = {"is_leaking": "boolean"} | {name: SENSOR_FIELDS[name] for name in needed}
+    lines = ["true,label1,100,200,1", "FALSE,label1,100,900000,1", "maybe,label1,100,900000,1"]
+    files = write_files(tmp_path / "csv", {"a.csv": ["header", *lines * 30]})
+    result = job_in(tmp_path, files, fields=fields).run_untuned(spark, single_file=False)
+    assert result.model.encoder.roles.flags == ("is_leaking",)
+    slot = vector_to_array(F.col(FEATURES))[result.model.encoder.slots["is_leaking"].start]
+    outcomes = result.scored.select("is_leaking", slot, PREDICTED_CLASS).distinct().collect()
+    assert sorted(outcomes) == [(False, 0, HEALTHY), (True, 1, "label1")]
+
+
+def test_dry_run_on_a_folder_writes_nothing_at_all(spark, tmp_path):
+    files = write_files(tmp_path / "csv", SENSOR_FILES)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = {*shared.rglob("*"), *tmp_path.rglob("*")}
+    assert job_in(tmp_path, files).dry_run(spark).first()[:3] == ("one_hot", 6, 3)
+    assert {*shared.rglob("*"), *tmp_path.rglob("*")} <= before
 
 
 def test_untuned_forest_ranks_failing_readings_above_healthy_ones(spark, medium_dir):
@@ -123,8 +171,26 @@ def test_dry_run_says_what_each_setting_of_the_flags_would_train(spark, request,
     ]
 
 
-def test_grid_scores_share_their_folds_and_mark_the_most_accurate_size(spark, small_dir):
-    scores = failure_forests.failure_grid_search_scores(spark, small_dir).toPandas()
+def test_stopped_grid_search_resumes_and_marks_the_most_accurate_size(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    fit, fitted, broken_sizes = TrainingSet.fit, [], {ForestSize(10, 5)}
+
+    def fit_or_die(training, forest):
+        size = ForestSize(forest.getNumTrees(), forest.getMaxDepth())
+        if size in broken_sizes:
+            raise OSError("made-up crash")
+        fitted.append(size)
+        return fit(training, forest)
+
+    monkeypatch.setattr(TrainingSet, "fit", fit_or_die)
+    with pytest.raises(OSError, match="made-up crash"):
+        failure_forests.failure_grid_search_scores(spark, small_dir, store=str(tmp_path))
+    assert len(fitted) == 9
+    broken_sizes.clear()
+    scores = failure_forests.failure_grid_search_scores(spark, small_dir, str(tmp_path)).toPandas()
+    assert sorted(fitted) == sorted(GRID * 3)
+
     kept, sizes = labelled(small_dir), scores.groupby(["num_trees", "max_depth"])
     assert list(sizes.fold_rows.sum()) == [len(kept)] * 4
     assert list(scores.groupby("fold").fold_rows.nunique()) == [1] * 3
@@ -176,3 +242,10 @@ def test_exported_forest_names_its_columns_categories_and_classes(spark, small_d
     assert set(splits.split_column) <= set(SENSOR_FIELDS)
     assert set(splits.right_category[splits.split_column == "site"]) <= set(kept.site)
     assert set(nodes.predicted_class) == set(kept.failure_class)
+
+
+def test_exported_forest_of_a_tiny_table_counts_its_true_rows(spark, tmp_path):
+    readings = numbered("reading_id", PLAIN_READING, [{"temperature": n} for n in range(4)])
+    write_table(tmp_path / "sensor_readings.parquet", "sensor_readings", readings)
+    roots = failure_forests.failure_forest_nodes(spark, str(tmp_path)).where("depth = 0")
+    assert roots.agg(F.avg("training_rows")).first()[0] == pytest.approx(4, abs=0.7)
