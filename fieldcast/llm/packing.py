@@ -94,24 +94,26 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     Both run from 0 without gaps. Pieces of one length are ranked by a hash of their ``doc_id`` and
     ``start``, which keeps related documents apart and spreads the commonest length over many
     tasks. Repeated pieces each get a place of their own.
+
+    The pieces are stored once. Only their keys are ranked, and their ids move in one final join.
     """
-    stored = store_table(pieces, "pieces")
+    row = unused_name(pieces, "row")
+    stored = store_table(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     patterns = plan_patterns(dict(stored.groupBy("length").count().collect()), capacity)
-    rank, run = unused_name(pieces, "rank"), unused_name(pieces, "run")
-    ranked, _ = number_rows(stored, rank, "length", F.xxhash64(DOC_ID, "start"))
+    keys = stored.select(row, "length", F.xxhash64(DOC_ID, "start").alias("draw"))
+    ranked, _ = number_rows(keys, "rank", "length", "draw")
 
     # At most 2 * capacity patterns of sqrt(2 * capacity) different lengths each are broadcast.
-    runs = report_table(pieces.sparkSession, _runs_by_rank(patterns), RUN_SCHEMA)
-    runs = F.broadcast(runs.select(F.struct("*").alias(run)))
-    own = F.col(run)
-    in_run = F.col(rank).between(own["first_rank"], own["end_rank"] - 1)
-    place = F.col(rank) - own["first_rank"]
-    placement = {
-        "sequence_id": own["first_sequence"] + F.call_function("div", place, own["repeats"]),
-        "offset": own["offset"] + place % own["repeats"] * own["length"],
-    }
-    joined = ranked.join(runs, (F.col("length") == own["length"]) & in_run)
-    return joined.withColumns(placement).drop(rank, run)
+    runs = F.broadcast(report_table(pieces.sparkSession, _runs_by_rank(patterns), RUN_SCHEMA))
+    in_run, repeats = F.col("rank") - F.col("first_rank"), F.col("repeats")
+    sequence_id = F.col("first_sequence") + F.call_function("div", in_run, repeats)
+    offset = F.col("offset") + in_run % repeats * F.col("length")
+    places = (
+        ranked.join(runs, "length")
+        .where((in_run >= 0) & (F.col("rank") < F.col("end_rank")))
+        .select(row, sequence_id.alias("sequence_id"), offset.alias("offset"))
+    )
+    return stored.drop("sequence_id", "offset").join(places, row).drop(row)
 
 
 def assemble_sequences(

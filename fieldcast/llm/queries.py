@@ -75,14 +75,14 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing_manifest(read_documents(spark, data_dir))
+    return place_pieces(checked_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack any documents. The pieces carry a checksum instead of their ids, which need not move."""
+def checked_pieces(documents: DataFrame) -> DataFrame:
+    """Documents cut into pieces for packing, each with its ids and their checksum."""
     pieces = cut_into_pieces(documents, _tokenization("word_bpe_49k.json", end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select(DOC_ID, "start", "length", checksum, "doc_tokens"))
+    return pieces.select(DOC_ID, "start", "length", checksum, "doc_tokens", "ids")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

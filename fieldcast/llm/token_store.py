@@ -77,6 +77,7 @@ class TokenStore:
 
         store = cls(documents.sparkSession, folder)
         sizes = store._stored_shards().groupBy("part").agg(F.sum("n_tokens").alias("size"))
+        # One row per writing task, so a single window can add them up.
         part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
         sizes.select("part", part_start.alias("part_start")).write.parquet(f"{folder}/parts")
         return store
