@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.llm.corpus import read_corpus_table, read_documents
 from fieldcast.llm.decontamination import Benchmark, drop_contaminated
+from fieldcast.llm.packing import place_pieces
 from fieldcast.llm.pii import standard_detector
 from fieldcast.llm.quality import keep_good_documents
-from fieldcast.llm.queries import packing_manifest
+from fieldcast.llm.queries import checked_pieces
 from fieldcast.llm.simhash import drop_near_duplicates
 from fieldcast.workspace import store_table
 
@@ -36,8 +37,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
-    return packing_manifest(docs)
+    """Encode the documents, and give each piece of ids its place in a sequence of 2048 tokens."""
+    return place_pieces(checked_pieces(docs))
 
 
 STAGES = [
