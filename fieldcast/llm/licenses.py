@@ -145,13 +145,8 @@ class LicenseScanner:
         def findings(texts: pa.Array) -> Columns:
             return scanner.value._findings(texts, separator)
 
-        def merit(finding: Column) -> Column:
-            fields = {key: finding[key] for key in ("confirmed", "probability", "start", "family")}
-            fields["start"] *= -1
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
-
         report = text_report(spark, findings, FINDINGS_SCHEMA)
-        best = F.array_max(F.transform("findings", merit))
+        best = F.array_max(F.transform("findings", _merit))
         return per_document(documents, report).select(
             DOC_ID,
             F.coalesce(best["family"], F.lit(NO_LICENSE)).alias("license"),
@@ -173,41 +168,49 @@ class LicenseScanner:
         chances = softmax(self.logits(paragraphs.texts))
         notices = np.flatnonzero(chances[:, 0] < 0.5)
         findings = [[] for _ in range(len(texts))]
-        for notice, pairs in zip(notices, _word_pairs(paragraphs.texts.take(notices)), strict=True):
+        for notice, words in zip(notices, _spelled(paragraphs.texts.take(notices)), strict=True):
             start, length = paragraphs.starts[notice], paragraphs.lengths[notice]
-            verdict = self._verdict(chances[notice], pairs)
+            verdict = self._verdict(chances[notice], words)
             findings[paragraphs.owners[notice]].append((start, start + length, *verdict))
         return [findings]
 
-    def _verdict(self, chances: np.ndarray, pairs: set) -> tuple[str, float, float, bool]:
+    def _verdict(self, chances: np.ndarray, words: list[str]) -> tuple[str, float, float, bool]:
         likeliest = FIRST_FAMILY + chances[FIRST_FAMILY:].argmax()
         if chances[likeliest] <= self.family_threshold:
-            return UNKNOWN, chances[1], 0.0, False
+            return UNKNOWN, 1 - chances[0] - chances[likeliest], 0.0, False
         family = _classes(self.families)[likeliest]
-        similarity = max(len(pairs & wanted) / len(wanted) for wanted in self._templates[family])
+        similarity = max(_share_held(template, words) for template in self._templates[family])
         return family, chances[likeliest], similarity, similarity >= self.min_similarity
 
     @cached_property
-    def _templates(self) -> dict[str, list[set]]:
-        return {
-            name: [
-                {pair for pair in pairs if isinstance(pair, tuple)} or pairs
-                for pairs in _word_pairs(pa.array(family.templates))
-            ]
-            for name, family in self.families.items()
-        }
+    def _templates(self) -> dict[str, list[list[str]]]:
+        return {name: _spelled(pa.array(own.templates)) for name, own in self.families.items()}
 
 
 def _classes(families: Mapping[str, Family]) -> list[str]:
     return [NO_LICENSE, UNKNOWN, *families]
 
 
-def _word_pairs(texts: pa.Array) -> list[set]:
-    """Each text's adjacent words, and its single words for templates that have only one."""
+def _spelled(texts: pa.Array) -> list[list[str]]:
     words = Words.alphanumeric(texts)
     spellings, places = words.distinct()
-    spelled = as_lists(spellings.take(places), words.per_text).to_pylist()
-    return [{*text, *pairwise(text)} for text in spelled]
+    return as_lists(spellings.take(places), words.per_text).to_pylist()
+
+
+def _share_held(template: list[str], words: list[str]) -> float:
+    """How many of a template's word pairs a paragraph has. A single word counts by itself."""
+    if len(template) == 1:
+        return float(template[0] in words)
+    wanted = set(pairwise(template))
+    return len(wanted.intersection(pairwise(words))) / len(wanted)
+
+
+def _merit(finding: Column) -> Column:
+    """A finding as a struct that sorts confirmed, likelier and earlier ones higher."""
+    confirmed, probability, family = (
+        finding[name].alias(name) for name in ("confirmed", "probability", "family")
+    )
+    return F.struct(confirmed, probability, (-finding["start"]).alias("earliness"), family)
 
 
 def _ordinary_prose(documents: DataFrame, lines: int, seed: int) -> list[str]:

@@ -65,22 +65,27 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select(DOC_ID, *counts, "base_failed", "kept", broken_rules)
 
 
-def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_store_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as compressed token ids, and digest each document as it is read back."""
-    tokenization = _tokenization("byte_bpe_50k.json", end_id=2)
+    tokenization = _tokenization(tokenizer_dir, "byte_bpe_50k.json", end_id=2)
     documents = read_documents(spark, data_dir)
     decoded = TokenStore.write(documents, new_folder(spark, "tokens"), tokenization).documents()
     return decoded.select(DOC_ID, "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
-    return place_pieces(checked_pieces(read_documents(spark, data_dir)).drop("ids"))
+    pieces = checked_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return place_pieces(pieces.drop("ids"))
 
 
-def checked_pieces(documents: DataFrame) -> DataFrame:
+def checked_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents cut into pieces for packing, each with its ids and their checksum."""
-    pieces = cut_into_pieces(documents, _tokenization("word_bpe_49k.json", end_id=1))
+    pieces = cut_into_pieces(documents, _tokenization(tokenizer_dir, "word_bpe_49k.json", end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(DOC_ID, "start", "length", checksum, "doc_tokens", "ids")
 
@@ -144,8 +149,10 @@ def _id_remainder(folds: int) -> Column:
     return F.crc32(F.col(DOC_ID).cast("string")) % folds
 
 
-def _tokenization(file_name: str, end_id: int) -> Tokenization:
-    return Tokenization.from_file(Path(os.environ[TOKENIZER_FOLDER_VARIABLE], file_name), end_id)
+def _tokenization(folder: str | None, file_name: str, end_id: int) -> Tokenization:
+    """A vocabulary in the given folder, or else in the one that the environment names."""
+    path = Path(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], file_name)
+    return Tokenization.from_file(path, end_id)
 
 
 def _listed(structs: Column, *fields: str) -> Column:

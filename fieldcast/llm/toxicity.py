@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Texts become TF-IDF vectors, with document frequencies from the whole corpus. Each one's nearest
-examples by exact cosine vote, the nearer the louder, and a sigmoid that was fitted on
-cross-validated votes turns the result into a probability.
+Texts become TF-IDF vectors over the terms that the labels mark as telling, with document
+frequencies from the whole corpus. The examples of highest exact cosine vote on a text, the nearer
+the louder, and a sigmoid that was fitted on cross-validated votes makes a probability of that.
 """
 
 from collections.abc import Iterator, Mapping
@@ -100,8 +100,9 @@ def score_toxicity(
 
     ``labels`` has a ``doc_id`` and ``toxic``, which is 1 or 0; other rows are ignored, and an id
     with both values is toxic. A score depends on the text alone. Texts without a telling term, null
-    and empty ones included, have no neighbours and get the share of toxic ones among such
-    examples. Without any toxic example every score is 0.
+    and empty ones included, have no neighbours and get about the share of toxic ones among such
+    examples. Ties in cosine go to the same examples on every run.
+    Without any toxic example every score is 0.
     """
     spark = documents.sparkSession
     usable = labels.where(F.col(DOC_ID).isNotNull() & F.col("toxic").cast("int").isin(0, 1))
