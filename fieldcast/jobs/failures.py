@@ -28,7 +28,7 @@ from fieldcast.operators.splitting import with_holdout
 from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, ForestSize, cross_validate
-from fieldcast.operators.vocabulary import count_categories
+from fieldcast.operators.vocabulary import Vocabulary, count_categories
 from fieldcast.sources.csv_export import write_csv
 from fieldcast.sources.quoted_csv import read_records
 from fieldcast.sources.tables import SENSOR_FIELDS, report_table
@@ -167,14 +167,7 @@ class FailureJob:
         """Training and test readings, encoded with indices that are fitted on them all."""
         kept, key = self._kept_readings(spark)
         kept = materialize(with_holdout(kept, key, SPLIT_WEIGHTS, self.seed))
-        return TrainingSet.build(
-            kept,
-            FeatureEncoder.fit(kept, self._roles, self.encoding),
-            key=key,
-            label=FAILURE_CLASS,
-            classes=ClassIndex.fit(kept, FAILURE_CLASS),
-            keep=kept.columns,
-        )
+        return training_set(kept, self._roles, self.encoding, key=key, keep=kept.columns)
 
     def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
         return _publish(model, model.predict(kept.points), self.output, single_file=single_file)
@@ -187,14 +180,29 @@ def store_training_table(
     return VersionedFolder(readings.sparkSession, output).write(labelled_readings(readings, rule))
 
 
-def training_set(labelled: DataFrame, roles: ColumnRoles, encoding: Encoding) -> TrainingSet:
-    """Labelled readings, encoded with classes and categories fitted on these readings alone."""
+def training_set(
+    labelled: DataFrame,
+    roles: ColumnRoles,
+    encoding: Encoding,
+    *,
+    key: str = "reading_id",
+    keep: Sequence[str] = (),
+) -> TrainingSet:
+    """Labelled and filled readings, encoded with classes and categories fitted on them alone.
+
+    One pass counts the categories, the classes and with them the rows.
+    """
+    counts = materialize(count_categories(labelled, [*roles.categories, FAILURE_CLASS]))
+    is_class = F.col("column_name") == FAILURE_CLASS
+    vocabulary = Vocabulary.from_counts(counts.where(~is_class), roles.categories)
     return TrainingSet.build(
         labelled,
-        FeatureEncoder.fit(labelled, roles, encoding),
-        key="reading_id",
+        FeatureEncoder.fit(labelled, roles, encoding, vocabulary=vocabulary),
+        key=key,
         label=FAILURE_CLASS,
-        classes=ClassIndex.fit(labelled, FAILURE_CLASS),
+        classes=ClassIndex.from_counts(counts.where(is_class)),
+        keep=keep,
+        size=counts.where(is_class).agg(F.zeroifnull(F.sum("frequency"))).first()[0],
     )
 
 

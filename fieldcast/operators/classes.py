@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.functions.evaluation import constant_array
+from fieldcast.operators.vocabulary import count_categories
 
 # Every tree node keeps a count per class; far more classes than this mean a wrong label column.
 MAX_CLASSES = 1000
@@ -20,15 +21,19 @@ class ClassIndex:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "ClassIndex":
         """Rank the column's non-null values."""
-        counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-        ranked = counts.orderBy(F.desc("count"), column).take(MAX_CLASSES + 1)
+        return cls.from_counts(count_categories(rows, [column]))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "ClassIndex":
+        """Rank the classes from a ``frequency`` per ``category``."""
+        ranked = counts.orderBy(F.desc("frequency"), "category").take(MAX_CLASSES + 1)
         if len(ranked) > MAX_CLASSES:
-            raise ValueError(f"{column} has more than {MAX_CLASSES} classes.")
-        return cls(tuple(row[column] for row in ranked))
+            raise ValueError(f"The label has more than {MAX_CLASSES} classes.")
+        return cls(tuple(row["category"] for row in ranked))
 
     def index_of(self, name: Column) -> Column:
         """The index of a class name; null for one that is not in the list."""
-        return F.nullifzero(F.array_position(self._listed(), name)).cast("int") - 1
+        return F.nullifzero(F.array_position(self._listed(), name.cast("string"))).cast("int") - 1
 
     def name_of(self, index: Column) -> Column:
         """The class name that an index or a classifier's prediction stands for."""

@@ -87,9 +87,14 @@ class FeatureEncoder(FittedStage):
         max_categories: int = MAX_CATEGORIES,
         *,
         is_closed: bool = False,
+        vocabulary: Vocabulary | None = None,
     ) -> "FeatureEncoder":
-        """Learn the layout from the rows. ``max_categories`` applies to ``VECTOR_INDEX`` only."""
-        vocabulary = Vocabulary.fit(fill_categories(rows, roles.categories), roles.categories)
+        """Learn the layout from the rows, which need no counting if their ``vocabulary`` is given.
+
+        ``max_categories`` applies to ``VECTOR_INDEX`` only.
+        """
+        if vocabulary is None:
+            vocabulary = Vocabulary.fit(fill_categories(rows, roles.categories), roles.categories)
         encoder = cls(roles, encoding, vocabulary, is_closed=is_closed)
         if encoder.encoding is Encoding.VECTOR_INDEX:
             vectors = encoder._with_plain_vectors(encoder._with_indices(rows))

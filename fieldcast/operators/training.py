@@ -65,11 +65,12 @@ class TrainingSet:
         label: str,
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
+        size: int | None = None,
     ) -> "TrainingSet":
-        """Encode and store the rows, along with the columns to ``keep``."""
+        """Encode and store the rows with the columns to ``keep``. Their ``size`` spares a count."""
         kept = list(dict.fromkeys([key, *keep]))
         inputs = dict.fromkeys([*kept, *encoder.roles.features])
-        partitions = _partitions(rows.count(), encoder.size)
+        partitions = _partitions(rows.count() if size is None else size, encoder.size)
         # Placing has to follow the encoder's joins, since Spark drops a sort below a join.
         indexed = encoder.look_up(rows.select(*inputs, _target(label, classes)))
         points = encoder.with_ml_vectors(_placed(indexed.drop(UNSEEN_VALUES), key, partitions))
