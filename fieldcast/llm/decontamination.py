@@ -2,28 +2,27 @@
 
 Texts are normalised alike on both sides: A to Z in lower case, and words split at every ASCII
 character that is no letter or digit. The automaton holds every window of consecutive words of
-every benchmark item. Each document is scanned once where it lies, so nothing is shuffled.
+every benchmark item. Its symbols are whole words, so a window takes one state per word and not one
+per byte. Each document is scanned once where it lies, so nothing is shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.llm.arrays import bytes_of
+from fieldcast.llm.arrays import bytes_of, equal_runs, ranges
+from fieldcast.llm.automaton import Automaton
 from fieldcast.llm.corpus import DOC_ID, TEXT, row_identity, text_or_empty, unused_name
 from fieldcast.llm.tasks import Columns, text_report
-from fieldcast.llm.words import NOT_ALPHANUMERIC, Words
+from fieldcast.llm.words import NOT_ALPHANUMERIC, Words, count_pairs, places_in
 from fieldcast.workspace import materialize
 
 REPORT_SCHEMA = (
@@ -40,7 +39,7 @@ class Benchmark:
     and a null or wordless one is none. Rows that share an id are one item. The windows of an item
     with a null id are searched for, but the item cannot be named.
 
-    Every task holds the automaton, which takes some 500 times the bytes of the different texts.
+    Every task holds the automaton, which takes some 20 times the bytes of the different texts.
     These are measured first. Beyond ``automaton_bytes`` of them, they are dealt among several
     automata, each with a scan of its own; the result is the same.
     """
@@ -48,7 +47,7 @@ class Benchmark:
     items: DataFrame
     fields: Sequence[str] = (TEXT,)
     window_words: int = 10
-    automaton_bytes: int = 2**20
+    automaton_bytes: int = 16 * 2**20
 
     def reports(self) -> Iterator[Column]:
         """For each automaton, a struct of what it finds in a row's ``text``."""
@@ -59,8 +58,53 @@ class Benchmark:
         parts = math.ceil((size or 1) / self.automaton_bytes)
         for part in range(parts):
             own = texts.where(F.pmod(F.xxhash64("item_id", TEXT), F.lit(parts)) == part)
-            automaton = spark.sparkContext.broadcast(_build(own.toArrow(), self.window_words))
-            yield text_report(spark, partial(_scan, automaton), REPORT_SCHEMA)
+            windows = spark.sparkContext.broadcast(ItemWindows.of(own.toArrow(), self.window_words))
+            yield text_report(spark, partial(_scan, windows), REPORT_SCHEMA)
+
+
+@dataclass(frozen=True)
+class ItemWindows:
+    """The windows of some items in an ``automaton``, whose symbols are places in ``vocabulary``.
+
+    ``finals`` and ``owners`` are the sorted pairs of a window's state and an item that has the
+    window, which is given by its place among the sorted ``item_ids``.
+    """
+
+    vocabulary: pa.Array
+    automaton: Automaton
+    item_ids: pa.Array
+    finals: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, window_words: int) -> "ItemWindows":
+        """Take in rows of ``item_id`` and non-null ``text``."""
+        words = Words.split(items[TEXT].combine_chunks(), NOT_ALPHANUMERIC)
+        vocabulary, symbols = words.distinct()
+        widths = np.minimum(words.per_text, window_words)
+        counts = np.where(widths > 0, words.per_text - widths + 1, 0)
+        starts = ranges(words.first[:-1], counts)
+        automaton, finals = Automaton.build(symbols, starts, np.repeat(widths, counts))
+        item_ids = pc.unique(items["item_id"]).drop_null().sort()
+        owners = np.repeat(places_in(item_ids, items["item_id"].combine_chunks()), counts)
+        finals, owners, _ = count_pairs(finals[owners >= 0], owners[owners >= 0])
+        return cls(vocabulary, automaton, item_ids, finals, owners)
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each text that holds windows: its number, their first words, end words and states."""
+        spellings, places = words.distinct()
+        found = np.stack(self.automaton.matches(places_in(self.vocabulary, spellings)[places]))
+        texts = np.searchsorted(words.first, found[1]) - 1
+        in_one_text = found[0] >= words.first[texts]
+        texts, found = texts[in_one_text], found[:, in_one_text]
+        for start, size in zip(*equal_runs(texts), strict=True):
+            yield int(texts[start]), *found[:, start : start + size]
+
+    def items_of(self, finals: np.ndarray) -> list[str]:
+        """The sorted ids of the items that have a window with one of these states."""
+        finals = np.unique(finals)
+        first, end = (np.searchsorted(self.finals, finals, side) for side in ("left", "right"))
+        return self.item_ids.take(np.unique(self.owners[ranges(first, end - first)])).to_pylist()
 
 
 def find_contamination(documents: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -125,50 +169,17 @@ def _united(scans: DataFrame) -> DataFrame:
     return spans.join(items, "identity", "left")
 
 
-def _as_stream(words: Words) -> str:
-    """One character per byte. A word's offset points at the space before it."""
-    return " " + words.data.tobytes().decode("latin-1")
-
-
-def _build(items: pa.Table, window_words: int) -> ahocorasick.Automaton:
-    """An automaton that gives each window's number of words and its items."""
-    words = Words.split(items[TEXT].combine_chunks(), NOT_ALPHANUMERIC)
-    stream, offsets = _as_stream(words), words.offsets.tolist()
-    owners = defaultdict(set)
-    for number, item_id in enumerate(items["item_id"].to_pylist()):
-        start, end = words.first[number : number + 2].tolist()
-        width = min(window_words, end - start)
-        for word in range(start, end - max(width, 1) + 1):
-            owners[stream[offsets[word] : offsets[word + width] + 1], width].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (window, width), item_ids in owners.items():
-        automaton.add_word(window, (width, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(automaton: Broadcast, texts: pa.Array) -> Columns:
+def _scan(windows: Broadcast, texts: pa.Array) -> Columns:
     words = Words.split(texts, NOT_ALPHANUMERIC)
     item_ids, spans = [[]] * len(texts), [[]] * len(texts)
-    for number, matches in groupby(_matches(automaton.value, words), itemgetter(0)):
-        _, starts, ends, owners = zip(*matches, strict=True)
-        stretches = _merged(np.array(starts), np.array(ends))
+    for number, starts, ends, finals in windows.value.occurrences(words):
+        stretches = _merged(starts, ends)
         places = _in_original(texts[number : number + 1], words, *stretches)
-        item_ids[number] = sorted(frozenset().union(*set(owners)))
+        item_ids[number] = windows.value.items_of(finals)
         spans[number] = list(zip(*(stretches - words.first[number]), *places, strict=True))
     return words.per_text, item_ids, spans
 
 
-def _matches(automaton: ahocorasick.Automaton, words: Words) -> Iterator[tuple]:
-    """The text, first word, end word and items of each window that lies within one text."""
-    found = list(automaton.iter(_as_stream(words))) if len(automaton) else []
-    ends = np.searchsorted(words.offsets, [last_space for last_space, _ in found])
-    texts = np.searchsorted(words.first, ends) - 1
-    for text, end, (_, (width, item_ids)) in zip(texts.tolist(), ends.tolist(), found, strict=True):
-        if end - width >= words.first[text]:
-            yield text, end - width, end, item_ids
-
-
 def _merged(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The starts and ends of the union of ranges that come in the order of their ends."""
     starts = np.minimum.accumulate(starts[::-1])[::-1]

@@ -1,5 +1,6 @@
 """Benchmark passages are found with their places, and only they. The items are made up."""
 
+import pyarrow as pa
 import pytest
 
 from fieldcast.llm.decontamination import Benchmark, drop_contaminated, find_contamination
@@ -61,6 +62,16 @@ def test_only_the_contaminated_odd_row_goes(odd, items):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(expected)
 
 
+def test_benchmark_of_megabytes_takes_a_single_scan(spark):
+    texts = [prose(number, 100) for number in range(4000)]
+    items = spark.createDataFrame(pa.table({"item_id": range(len(texts)), "text": texts}))
+    quote = " ".join(texts[-1].split()[40:55])
+    found = find_contamination(documents(spark, [f"As in {quote}", prose("new")]), Benchmark(items))
+    assert sum(map(len, texts)) > 2 * 2**20
+    assert "Join" not in physical_plan(found)
+    assert [row[1:4] for row in sorted(found.collect())] == [(17, 15, ["3999"]), (80, 0, [])]
+
+
 def test_either_side_may_be_empty(spark, nothing, items):
     assert find_contamination(nothing, Benchmark(items)).isEmpty()
     found = find_contamination(documents(spark, [prose(0), None]), Benchmark(items.limit(0)))
