@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.arrays import SCRAMBLE, as_lists, bytes_of, equal_runs
+from fieldcast.llm.arrays import SCRAMBLE, as_lists, bytes_of, equal_runs, offsets_of, ranges
 from fieldcast.llm.calibration import softmax
 from fieldcast.llm.corpus import TEXT, per_document, text_or_empty
 from fieldcast.llm.tasks import SLICE_BYTES, Columns, map_batches, text_report, text_slices
@@ -36,7 +36,11 @@ MAX_LANGUAGES = 256
 SMOOTHING = 0.01
 # No single word makes a language less likely than this, compared with the word's best one.
 LEAST_LIKELIHOOD = 1e-4
-EM_STEPS = 10
+# A text's shares are final once a step moves none of them by more than this.
+TOLERANCE = 1e-4
+STEPS_BETWEEN_CHECKS = 4
+# A language is a candidate for a text if it accounts for so many words when all are allowed.
+LEAST_WORDS = 0.5
 
 REPORT_SCHEMA = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"
 
@@ -45,13 +49,12 @@ REPORT_SCHEMA = "lang_pred string, score double, mixture array<struct<lang: stri
 class LanguageModel:
     """The log probability of every hashed n-gram in every language.
 
-    A document gets at most ``most_per_document`` languages. Each beyond the first costs
-    ``penalty`` times the logarithm of one more than the document's words.
+    A document may get any number of languages. Each beyond the first costs ``penalty`` times the
+    logarithm of one more than the document's words.
     """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
-    most_per_document: int = 3
     penalty: float = 2.0
 
     @classmethod
@@ -125,18 +128,27 @@ class LanguageModel:
     def _mixtures(self, words: "WordLikelihoods") -> tuple[np.ndarray, np.ndarray]:
         """Each text's shares in its best set of languages, and how sure it is that none is missing.
 
-        The sets that are tried are the one, two and more languages that lead when all are allowed.
+        Languages are tried in the order of their shares when all are allowed, and each joins the
+        set if it repays its cost. No set is likelier than that of all languages, so a text is
+        settled once it is within one cost of that ceiling; most are with their first language.
         """
-        ranking = np.argsort(-words.fit_shares()[0], axis=0, stable=True)
-        cost = self.penalty * np.log1p(words.per_text(1))
-        best, best_fit = np.zeros(ranking.shape), np.full(len(cost), -np.inf)
-        for size in range(1, min(self.most_per_document, len(ranking)) + 1):
-            shares, likelihood = words.restricted_to(ranking[:size]).fit_shares()
-            candidate, fit = np.zeros(ranking.shape), likelihood - size * cost
-            np.put_along_axis(candidate, ranking[:size], shares, axis=0)
-            best, best_fit = np.where(fit > best_fit, candidate, best), np.maximum(fit, best_fit)
-        if_alone = softmax(words.per_text(np.log(words.likelihoods)).T.astype(np.float64))
-        return best.T, (if_alone * (best.T > 0)).sum(axis=1)
+        unrestricted, ceiling = words.fit_shares()
+        leading, *candidates = np.argsort(-unrestricted, axis=0, stable=True)
+        n_words, if_alone = words.per_text(1), words.per_text(np.log(words.likelihoods))
+        texts, cost = np.arange(len(n_words)), self.penalty * np.log1p(n_words)
+        best, best_fit = np.zeros(unrestricted.shape), if_alone[leading, texts]
+        best[leading, texts] = 1
+        for candidate in candidates:
+            is_present = unrestricted[candidate, texts] * n_words >= LEAST_WORDS
+            unsettled = np.flatnonzero(is_present & (ceiling - best_fit > cost))
+            if not len(unsettled):
+                break
+            allowed = best > 0
+            allowed[candidate, texts] = True
+            shares, fit = words.of_texts(unsettled).fit_shares(allowed[:, unsettled])
+            repays = fit - best_fit[unsettled] > cost[unsettled]
+            best[:, unsettled[repays]], best_fit[unsettled[repays]] = shares[:, repays], fit[repays]
+        return best.T, (softmax(if_alone.T.astype(np.float64)) * (best.T > 0)).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -152,23 +164,40 @@ class WordLikelihoods:
         """The sum of a value over all words of each text, repeats included."""
         return np.add.reduceat(values * self.counts, self.starts, axis=-1)
 
-    def restricted_to(self, languages: np.ndarray) -> "WordLikelihoods":
-        """The same words with only ``languages[:, text]`` for each text."""
-        by_word = languages.repeat(self.lengths, axis=1)
-        chosen = np.take_along_axis(self.likelihoods, by_word, axis=0)
-        return WordLikelihoods(chosen, self.counts, self.starts, self.lengths)
-
-    def fit_shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """Expectation-maximisation: ``shares[language, text]``, and each text's log likelihood."""
-        languages = len(self.likelihoods)
-        shares = np.full((languages, len(self.starts)), 1 / languages, np.float32)
-        joint = self.likelihoods / languages
-        for _ in range(EM_STEPS if languages > 1 else 0):
-            expected_words = self.per_text(joint / joint.sum(axis=0))
-            # The floor keeps vanishing shares out of the slow range of subnormal numbers.
-            shares = np.maximum(expected_words / expected_words.sum(axis=0), 1e-12)
-            joint = self.likelihoods * shares.repeat(self.lengths, axis=1)
-        return shares, self.per_text(np.log(joint.sum(axis=0)))
+    def of_texts(self, texts: np.ndarray) -> "WordLikelihoods":
+        """The words of some of the texts."""
+        lengths = self.lengths[texts]
+        words = ranges(self.starts[texts], lengths)
+        likelihoods = self.likelihoods.take(words, axis=1)
+        return WordLikelihoods(likelihoods, self.counts[words], offsets_of(lengths)[:-1], lengths)
+
+    def fit_shares(self, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Expectation-maximisation: ``shares[language, text]``, and each text's log likelihood.
+
+        ``allowed[language, text]`` restricts the languages. Each text is iterated until its own
+        shares stand still, so its result does not depend on the texts beside it.
+        """
+        if allowed is None:
+            allowed = np.ones((len(self.likelihoods), len(self.starts)), bool)
+        shares = (allowed / allowed.sum(axis=0)).astype(np.float32)
+        moving, words = np.arange(len(self.starts)), self
+        while len(moving):
+            after = shares[:, moving]
+            for _ in range(STEPS_BETWEEN_CHECKS):
+                before, after = after, words._improved(after)
+            shares[:, moving] = after
+            unfinished = np.flatnonzero(np.abs(after - before).max(axis=0) > TOLERANCE)
+            moving, words = moving[unfinished], words.of_texts(unfinished)
+        return shares, self.per_text(np.log(self._joint(shares).sum(axis=0)))
+
+    def _joint(self, shares: np.ndarray) -> np.ndarray:
+        return self.likelihoods * shares.repeat(self.lengths, axis=1)
+
+    def _improved(self, shares: np.ndarray) -> np.ndarray:
+        joint = self._joint(shares)
+        expected_words = self.per_text(joint / joint.sum(axis=0))
+        # The floor keeps vanishing shares out of the slow range of subnormal numbers.
+        return np.maximum(expected_words / expected_words.sum(axis=0), 1e-12) * (shares > 0)
 
 
 def _ngram_buckets(spellings: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:

@@ -47,6 +47,37 @@ def test_shares_of_mixed_documents_are_recovered(spark, model):
         assert (row.lang_pred, row.score) == pytest.approx(tuple(row.mixture[0]))
 
 
+def test_document_may_have_any_number_of_languages(spark):
+    alphabets = {"a": "abcd", "b": "efgh", "c": "ijkl", "d": "αβγδ", "e": "абвг", "f": "wxyz"}
+
+    def write(language, words):
+        draw = random.Random(words)
+        return " ".join("".join(draw.choices(alphabets[language], k=5)) for _ in range(words)) + " "
+
+    rows = [(1, write(language, 300), language) for language in alphabets]
+    polyglot = LanguageModel.fit(report_table(spark, rows, SCHEMA).coalesce(1))
+    words = {"e": 35, "a": 25, "d": 20, "b": 12, "c": 8}
+    (row,) = identify(spark, polyglot, ["".join(write(*part) for part in words.items())])
+    assert {part.lang: round(part.share * 100) for part in row.mixture} == words
+
+
+def test_small_language_is_found_behind_a_twin_that_does_not_repay_its_cost():
+    # Ninety words that the first two languages share, and ten of the third.
+    likelihoods = np.array([[1, 1e-4], [1, 1e-4], [1e-4, 1]])
+    words = WordLikelihoods(likelihoods, np.array([90, 10]), np.array([0]), np.array([2]))
+    shares, _ = LanguageModel(("a", "b", "c"), np.empty(0))._mixtures(words)
+    assert shares[0] == pytest.approx([0.9, 0, 0.1], abs=0.001)
+
+
+def test_shares_of_close_languages_converge_whatever_text_stands_beside_them():
+    # The first text's two words are 60 and 40 in a hundred, which a share of 0.8 explains exactly.
+    likelihoods = np.array([[1, 0.5, 1], [0.5, 1, 1e-4]])
+    words = WordLikelihoods(likelihoods, np.array([60, 40, 9]), np.array([0, 2]), np.array([2, 1]))
+    together, alone = words.fit_shares()[0], words.of_texts(np.array([0])).fit_shares()[0]
+    assert together[0] == pytest.approx([0.8, 1], abs=0.005)
+    assert together[:, 0].tolist() == alone[:, 0].tolist()
+
+
 def test_penalty_keeps_a_stray_word_from_counting_as_a_language(spark, model):
     text = speak("aa", 300) + speak("cc", 1)
     assert [part.lang for part in identify(spark, model, [text])[0].mixture] == ["aa"]
