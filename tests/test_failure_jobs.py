@@ -133,12 +133,16 @@ def test_files_with_other_fields_can_supply_a_boolean_feature(spark, tmp_path):
     assert sorted(outcomes) == [(False, 0, HEALTHY), (True, 1, "label1")]
 
 
-def test_dry_run_on_a_folder_writes_nothing_at_all(spark, tmp_path):
+def test_dry_run_on_a_folder_writes_nothing_at_all(spark, tmp_path, monkeypatch):
     files = write_files(tmp_path / "csv", SENSOR_FILES)
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    before = {*shared.rglob("*"), *tmp_path.rglob("*")}
+    # Other applications may write to the shared folder meanwhile. This one's checkpoints have a
+    # subfolder of their own there, and all its other output is led to the test's folder.
+    shared_folder(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr("fieldcast.workspace.shared_folder", lambda _: str(tmp_path / "shared"))
+    before = {*checkpoints.rglob("*"), *tmp_path.rglob("*")}
     assert job_in(tmp_path, files).dry_run(spark).first()[:3] == ("one_hot", 6, 3)
-    assert {*shared.rglob("*"), *tmp_path.rglob("*")} <= before
+    assert {*checkpoints.rglob("*"), *tmp_path.rglob("*")} <= before
 
 
 def test_untuned_forest_ranks_failing_readings_above_healthy_ones(spark, medium_dir):
