@@ -5,16 +5,21 @@ import inspect
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.columns import FEATURES
-from fieldcast.jobs.durations import DurationJob
+from fieldcast.columns import FEATURES, UnusableColumn
+from fieldcast.jobs.declared_schema import DeclaredSchemaJob
+from fieldcast.jobs.durations import DurationJob, DurationResult
 from fieldcast.jobs.export_load import LoadFailed, load_exports, load_exports_strictly
+from fieldcast.jobs.failure_chain import fit_chain, publish_chain, score_exports
 from fieldcast.jobs.failures import FailureJob, NoEncodingChosen, publish_live_forest
+from fieldcast.jobs.named_regression import NamedRegressionJob, RegressorSpec
 from fieldcast.operators.class_metrics import MEASURES
-from fieldcast.operators.horizon import DEFAULT_RULE, FailureRule
+from fieldcast.operators.cleaning import ColumnRoles
+from fieldcast.operators.horizon import DEFAULT_RULE, LABEL_INPUTS, FailureRule, LabelColumns
 from fieldcast.operators.linear import LinearModel
 from fieldcast.operators.trees import TreeModel
 from fieldcast.plans import (
@@ -98,9 +103,16 @@ def train_durations(spark: SparkSession, args: Namespace) -> None:
         results = {"linear": job.run_linear(spark)}
     else:
         results = {"forest": job.run_forest(spark, **shape, **_given(num_trees=args.trees))}
-    for name, result in results.items():
-        folder = VersionedFolder(spark, f"{args.output}/{name}").publish(result.save)
-        print(f"{name}: relative error {result.relative_error}, stored in {folder}")
+    _publish_regressors(spark, results, args.output)
+
+
+def train_regressors(spark: SparkSession, args: Namespace) -> None:
+    """Train tree regressors on a folder of exports, with columns chosen by their header names."""
+    models = {f"{number}_{spec.kind}": spec for number, spec in enumerate(args.model, 1)}
+    job = NamedRegressionJob(
+        args.source, models, args.categories, args.numbers, strict=args.strict, seed=args.seed
+    )
+    _publish_regressors(spark, job.run(spark), args.output)
 
 
 def train_failures(spark: SparkSession, args: Namespace) -> None:
@@ -130,6 +142,35 @@ def train_failures(spark: SparkSession, args: Namespace) -> None:
     result.preview().show()
 
 
+def train_classifier(spark: SparkSession, args: Namespace) -> None:
+    """Train a failure forest on CSV files with your own schema, healthy recordings included."""
+    features = (*args.numbers, *args.flags, *args.categories)
+    job = DeclaredSchemaJob(
+        args.source,
+        args.output,
+        args.fields,
+        ColumnRoles(features, args.categories, args.flags),
+        LabelColumns(args.taken, args.failed, args.component),
+        FailureRule(args.classes, args.horizon_seconds),
+        args.seed,
+    )
+    job.run(spark).preview().show()
+
+
+def train_chain(spark: SparkSession, args: Namespace) -> None:
+    """Fit one pipeline from raw columns to class names on a Parquet table of readings."""
+    rule = FailureRule(args.classes, args.horizon_seconds)
+    chain = fit_chain(spark.read.parquet(args.readings), rule, args.seed)
+    print(f"Stored in {publish_chain(spark, chain, args.output)}")
+
+
+def score_chain(spark: SparkSession, args: Namespace) -> None:
+    """Score a folder of sensor files with the newest pipeline that train-chain stored."""
+    chain = PipelineModel.load(VersionedFolder(spark, args.chains).latest())
+    rule = FailureRule(args.classes, args.horizon_seconds)
+    score_exports(spark, chain, args.source, args.output, rule)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Add a saved model's predictions to the rows of a Parquet table."""
     model = (LinearModel if args.linear else TreeModel).load(spark, args.model)
@@ -188,7 +229,13 @@ def build_parser() -> ArgumentParser:
     )
     command(load_sensors, "source", "output")
     _add_duration_options(command(train_durations, "source", "output"))
+    _add_regressor_options(command(train_regressors, "source", "output"))
     _add_failure_options(command(train_failures, "source", "output"))
+    _add_classifier_options(command(train_classifier, "source", "output"))
+    chain_training = command(train_chain, "readings", "output")
+    chain_training.add_argument("--seed", type=int, default=0)
+    _add_rule_options(chain_training)
+    _add_rule_options(command(score_chain, "source", "output", "chains"))
     command(score, "source", "output", "model").add_argument(
         "--linear", action="store_true", help="the model is a linear one, not trees"
     )
@@ -217,7 +264,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fieldcast").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
-    except (LoadFailed, NoEncodingChosen) as refusal:
+    except (LoadFailed, NoEncodingChosen, UnusableColumn) as refusal:
         sys.exit(str(refusal))
 
 
@@ -226,7 +273,24 @@ def _given(**options: object) -> dict[str, object]:
 
 
 def _fields(listed: str) -> dict[str, str]:
-    return dict(field.split() for field in listed.split(","))
+    fields = [field.strip().rsplit(maxsplit=1) for field in listed.split(",")]
+    names = [name for name, _ in fields]
+    if repeated := sorted({name for name in names if names.count(name) > 1}):
+        raise argparse.ArgumentTypeError(f"these names are repeated: {', '.join(repeated)}")
+    return dict(fields)
+
+
+def _regressor(listed: str) -> RegressorSpec:
+    kind, label, trees, depth, bins = listed.split(",")
+    return RegressorSpec(kind, label, int(trees), int(depth), int(bins))
+
+
+def _publish_regressors(
+    spark: SparkSession, results: Mapping[str, DurationResult], output: str
+) -> None:
+    for name, result in results.items():
+        folder = VersionedFolder(spark, f"{output}/{name}").publish(result.save)
+        print(f"{name}: relative error {result.relative_error}, stored in {folder}")
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
@@ -255,6 +319,31 @@ def _add_duration_options(command: ArgumentParser) -> None:
     command.add_argument("--seed", type=int, default=0)
 
 
+def _add_regressor_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--model",
+        type=_regressor,
+        action="append",
+        required=True,
+        metavar="KIND,LABEL,TREES,DEPTH,BINS",
+        help="once per model, such as 'forest,Planned Days,20,8,128'; the other kind is boosted",
+    )
+    for role in ("categories", "numbers"):
+        command.add_argument(f"--{role}", nargs="+", default=(), metavar="HEADING")
+    command.add_argument("--strict", action="store_true", help="fail on an unreadable number")
+    command.add_argument("--seed", type=int, default=0)
+
+
+def _add_classifier_options(command: ArgumentParser) -> None:
+    _add_rule_options(command)
+    command.add_argument("--fields", type=_fields, required=True, help="such as 'a int, b boolean'")
+    for role in ("numbers", "flags", "categories"):
+        command.add_argument(f"--{role}", nargs="+", default=(), metavar="FIELD")
+    for role, usual in LABEL_INPUTS._asdict().items():
+        command.add_argument(f"--{role}", default=usual, metavar="FIELD", help=f"default: {usual}")
+    command.add_argument("--seed", type=int, default=0)
+
+
 def _add_failure_options(command: ArgumentParser) -> None:
     _add_rule_options(command)
     command.add_argument("--one-hot", action=argparse.BooleanOptionalAction, default=True)

@@ -1,5 +1,8 @@
 """The names of the columns that splitting, encoding, training and scoring add to rows."""
 
+import re
+from collections.abc import Iterable
+
 IS_TEST = "is_test"
 
 FEATURES = "features"
@@ -13,3 +16,37 @@ PREDICTION = "prediction"
 PREDICTED_CLASS = "predicted_class"
 PROBABILITY = "probability"
 FAILURE_PROBABILITY = "failure_probability"
+
+ADDED_COLUMNS = (
+    IS_TEST,
+    FEATURES,
+    INDEXED_FEATURES,
+    UNSEEN_VALUES,
+    HAS_UNSEEN,
+    LABEL,
+    WEIGHT,
+    PREDICTION,
+    PREDICTED_CLASS,
+    PROBABILITY,
+    FAILURE_PROBABILITY,
+)
+
+
+class UnusableColumn(ValueError):
+    """A column that a job was told to use is missing, ambiguous or of the wrong type."""
+
+
+def free_names(names: Iterable[str], reserved: Iterable[str]) -> list[str]:
+    """The names, changed only where Spark would misread or confuse them.
+
+    Dots and backticks become underscores. A name that is empty, reserved or used before, in any
+    case, gains underscores at its end until it is free.
+    """
+    taken, found = {"", *map(str.lower, reserved)}, []
+    for name in names:
+        free = re.sub(r"[.`]", "_", name)
+        while free.lower() in taken:
+            free += "_"
+        taken.add(free.lower())
+        found.append(free)
+    return found

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 INTEGER_FORM = r"\A[+-]?[0-9]++\z"
 DECIMAL_FORM = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z"
 
+DECIMAL_TYPES = ("float", "double")
+NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", *DECIMAL_TYPES)
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # From here on, every double is a whole number.
 WHOLE_FROM = float(2**53)
@@ -25,7 +28,8 @@ def finite_or_null(value: Column) -> Column:
 
 
 def truncate(value: Column) -> Column:
-    """A double without its fraction: 7.9 gives 7.0 and -2.7 gives -2.0. Never overflows."""
+    """A number without its fraction: 7.9 gives 7.0 and -2.7 gives -2.0. Never overflows."""
+    value = value.cast("double")
     return F.when(F.abs(value) < WHOLE_FROM, value.cast("long").cast("double")).otherwise(value)
 
 
@@ -45,10 +49,10 @@ def floor_divide(value: Column, divisor: int) -> Column:
 
 
 def parse_number(text: Column, data_type: str) -> Column:
-    """The text as an ``int``, ``bigint``, ``float`` or ``double``; null if it is not one.
+    """The text as a number of one of the ``NUMBER_TYPES``; null if it is not one.
 
     Integers are an optional sign and ASCII digits, and must fit their type. The others may also
     have a point and an exponent, or be the word NaN.
     """
-    form = DECIMAL_FORM if data_type in ("float", "double") else INTEGER_FORM
+    form = DECIMAL_FORM if data_type in DECIMAL_TYPES else INTEGER_FORM
     return F.when(text.rlike(form), text.try_cast(data_type))

@@ -68,6 +68,23 @@ class DurationResult:
     scored: DataFrame
     set_aside: DataFrame
 
+    @classmethod
+    def measured(
+        cls,
+        name: str,
+        model: LinearModel | TreeModel,
+        scored: DataFrame,
+        set_aside: DataFrame,
+        *,
+        relative_to: str,
+    ) -> "DurationResult":
+        """Measure a model on the test records among those it scored, and log the error."""
+        scored = scored.select("line_id", LABEL, IS_TEST, PREDICTION)
+        measure = relative_error(F.col(PREDICTION), F.col(LABEL), relative_to=F.col(relative_to))
+        error = scored.where(F.col(IS_TEST)).agg(measure).first()[0]
+        logger.info("Relative error of the %s: %s", name, error)
+        return cls(model, error, scored, set_aside)
+
     def scored_with_error(self) -> DataFrame:
         """The scored records, each carrying the job's ``relative_error``."""
         return self.scored.withColumn("relative_error", F.lit(self.relative_error).cast("double"))
@@ -90,16 +107,8 @@ class _Records:
     def fit_trees(self, name: str, encoder: FeatureEncoder, trees: Estimator) -> DurationResult:
         encoded = TrainingSet.build(self.rows, encoder, key="line_id", label=LABEL, keep=[IS_TEST])
         model = encoded.where(~F.col(IS_TEST)).fit(trees)
-        return self.measure(name, model, model.predict(encoded.points), relative_to=PREDICTION)
-
-    def measure(
-        self, name: str, model: LinearModel | TreeModel, scored: DataFrame, *, relative_to: str
-    ) -> DurationResult:
-        scored = scored.select("line_id", LABEL, IS_TEST, PREDICTION)
-        measure = relative_error(F.col(PREDICTION), F.col(LABEL), relative_to=F.col(relative_to))
-        error = scored.where(F.col(IS_TEST)).agg(measure).first()[0]
-        logger.info("Relative error of the %s: %s", name, error)
-        return DurationResult(model, error, scored, self.set_aside)
+        scored = model.predict(encoded.points)
+        return DurationResult.measured(name, model, scored, self.set_aside, relative_to=PREDICTION)
 
 
 @dataclass(frozen=True)
@@ -124,7 +133,8 @@ class DurationJob:
         moments = Moments.of(records.rows.where(~F.col(IS_TEST)), records.roles.numbers, LABEL)
         model, steps = fit_by_descent(moments, descent)
         logger.info("Weights after %s steps on %d records: %s", steps, moments.rows, model)
-        return records.measure("linear model", model, model.score(records.rows), relative_to=LABEL)
+        scored, set_aside = model.score(records.rows), records.set_aside
+        return DurationResult.measured("linear model", model, scored, set_aside, relative_to=LABEL)
 
     def run_forest(self, spark: SparkSession, **settings: int) -> DurationResult:
         """Fit a random forest to the whole days. The error is relative to the prediction.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fieldcast.columns import FAILURE_PROBABILITY, FEATURES, IS_TEST, PREDICTED_CLASS
 from fieldcast.concurrency import on_all_cores
 from fieldcast.operators.class_metrics import MEASURES, accuracy
-from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles, fill_missing
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.estimators import classification_forest
@@ -28,7 +27,7 @@ from fieldcast.operators.splitting import with_holdout
 from fieldcast.operators.training import TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.operators.tuning import GRID, ForestSize, cross_validate
-from fieldcast.operators.vocabulary import Vocabulary, count_categories
+from fieldcast.operators.vocabulary import count_categories
 from fieldcast.sources.csv_export import write_csv
 from fieldcast.sources.quoted_csv import read_records
 from fieldcast.sources.tables import SENSOR_FIELDS, report_table
@@ -141,15 +140,17 @@ class FailureJob:
         journal = f"{self.output}/search"
         search = cross_validate(training, forest, grid, seed=self.seed, journal=journal)
         best = search.best(measure)
-        result = self._publish(training.fit(forest(*best)), kept, single_file=False)
-        return replace(result, size=best, cv_score=search.means(measure)[best])
+        model = training.fit(forest(*best))
+        result = publish_forest(model, model.predict(kept.points), self.output, best)
+        return replace(result, cv_score=search.means(measure)[best])
 
     def run_untuned(self, spark: SparkSession, *, single_file: bool = True) -> FailureResult:
         """Train one forest and write its results, the predictions by default as a single file."""
         forest = self._forest()
         kept = self._encoded_readings(spark)
         model = kept.where(~F.col(IS_TEST)).fit(forest(*UNTUNED_SIZE))
-        return self._publish(model, kept, single_file=single_file)
+        scored = model.predict(kept.points)
+        return publish_forest(model, scored, self.output, single_file=single_file)
 
     @property
     def _roles(self) -> ColumnRoles:
@@ -169,9 +170,6 @@ class FailureJob:
         kept = materialize(with_holdout(kept, key, SPLIT_WEIGHTS, self.seed))
         return training_set(kept, self._roles, self.encoding, key=key, keep=kept.columns)
 
-    def _publish(self, model: TreeModel, kept: TrainingSet, *, single_file: bool) -> FailureResult:
-        return _publish(model, model.predict(kept.points), self.output, single_file=single_file)
-
 
 def store_training_table(
     readings: DataFrame, output: str, rule: FailureRule = DEFAULT_RULE
@@ -188,21 +186,9 @@ def training_set(
     key: str = "reading_id",
     keep: Sequence[str] = (),
 ) -> TrainingSet:
-    """Labelled and filled readings, encoded with classes and categories fitted on them alone.
-
-    One pass counts the categories, the classes and with them the rows.
-    """
-    counts = materialize(count_categories(labelled, [*roles.categories, FAILURE_CLASS]))
-    is_class = F.col("column_name") == FAILURE_CLASS
-    vocabulary = Vocabulary.from_counts(counts.where(~is_class), roles.categories)
-    return TrainingSet.build(
-        labelled,
-        FeatureEncoder.fit(labelled, roles, encoding, vocabulary=vocabulary),
-        key=key,
-        label=FAILURE_CLASS,
-        classes=ClassIndex.from_counts(counts.where(is_class)),
-        keep=keep,
-        size=counts.where(is_class).agg(F.zeroifnull(F.sum("frequency"))).first()[0],
+    """Labelled and filled readings, encoded with classes and categories fitted on them alone."""
+    return TrainingSet.for_classifier(
+        labelled, roles, encoding, key=key, label=FAILURE_CLASS, keep=keep
     )
 
 
@@ -247,7 +233,27 @@ def publish_live_forest(
     """Train and measure the live forest, and publish its ``model`` and ``predictions``."""
     readings, key = _open_readings(spark, source, SENSOR_FIELDS)
     model, scored = score_leak_free(readings.withColumnRenamed(key, "reading_id"), rule, seed)
-    return _publish(model, scored, output, single_file=False)
+    return publish_forest(model, scored, output)
+
+
+def publish_forest(
+    model: TreeModel,
+    scored: DataFrame,
+    output: str,
+    size: ForestSize = UNTUNED_SIZE,
+    *,
+    single_file: bool = False,
+) -> FailureResult:
+    """Publish a forest's ``model`` and its test rows' ``predictions`` as CSV, and measure it."""
+    spark, test = scored.sparkSession, materialize(held_out_rows(scored))
+
+    def write(folder: str) -> None:
+        write_csv(test, f"{folder}/predictions", single_file=single_file)
+        model.save(spark, f"{folder}/model")
+
+    folder = VersionedFolder(spark, output).publish(write)
+    logger.info("Wrote the forest and its test predictions to %s", folder)
+    return replace(_measured(model, scored, test), size=size)
 
 
 def search_scores(
@@ -304,20 +310,6 @@ def _open_readings(
     return read_records(spark, source, fields), "line_id"
 
 
-def _publish(
-    model: TreeModel, scored: DataFrame, output: str, *, single_file: bool
-) -> FailureResult:
-    spark, test = scored.sparkSession, materialize(held_out_rows(scored))
-
-    def write(folder: str) -> None:
-        write_csv(test, f"{folder}/predictions", single_file=single_file)
-        model.save(spark, f"{folder}/model")
-
-    folder = VersionedFolder(spark, output).publish(write)
-    logger.info("Wrote the forest and its test predictions to %s", folder)
-    return _measured(model, scored, test)
-
-
 def _measured(model: TreeModel, scored: DataFrame, test: DataFrame) -> FailureResult:
     """Measure the model on the test rows, and log what was trained and how well it does."""
     right = accuracy(FAILURE_CLASS, PREDICTED_CLASS)

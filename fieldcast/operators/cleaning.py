@@ -1,12 +1,14 @@
 """Column roles, and what they mean for missing values."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.functions.numbers import is_finite
+from fieldcast.functions.numbers import finite_or_null, is_finite
+from fieldcast.operators.stages import FittedStage
+from fieldcast.sources.files import read_json, write_json
 
 # The category that stands for a missing string.
 EMPTY = "empty"
@@ -40,6 +42,25 @@ class ColumnRoles:
         return tuple(c for c in self.features if c not in self.categories and c not in self.flags)
 
 
+class FeatureFiller(FittedStage):
+    """A pipeline stage that does :func:`fill_missing`, also for NaN and infinite numbers."""
+
+    def __init__(self, roles: ColumnRoles) -> None:
+        super().__init__()
+        self.roles = roles
+
+    @classmethod
+    def load_state(cls, spark: SparkSession, folder: str) -> "FeatureFiller":
+        return cls(ColumnRoles(**read_json(spark, f"{folder}/roles.json")))
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/roles.json", asdict(self.roles))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        finite = {column: finite_or_null(F.col(column)) for column in self.roles.numbers}
+        return fill_missing(dataset.withColumns(finite), self.roles)
+
+
 def or_empty(column: str) -> Column:
     """A string column with null as the placeholder category, under its own name."""
     return F.coalesce(column, F.lit(EMPTY)).alias(column)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,6 @@ SECONDS_PER_DAY = 86400
 FAILURE_CLASS = "failure_class"
 # The class of a reading with no failure inside the horizon.
 HEALTHY = "all_good"
-# The columns from which the class is computed. As features they give the answer away.
-LABEL_INPUTS = ("acq_time", "fail_utc", "sub_component")
 
 SENSOR_ROLES = ColumnRoles.by_type(SENSOR_FIELDS)
 SENSOR_NUMBERS, SENSOR_CATEGORIES = SENSOR_ROLES.numbers, SENSOR_ROLES.categories
@@ -29,30 +28,42 @@ class FailureRule:
     horizon_seconds: int = SECONDS_PER_DAY
 
 
+class LabelColumns(NamedTuple):
+    """The columns that say when a reading was ``taken``, and when its ``component`` ``failed``."""
+
+    taken: str
+    failed: str
+    component: str
+
+
 DEFAULT_RULE = FailureRule()
+# The sensor columns from which the class is computed. As features they give the answer away.
+LABEL_INPUTS = LabelColumns(taken="acq_time", failed="fail_utc", component="sub_component")
 
 
-def seconds_to_failure() -> Column:
+def seconds_to_failure(columns: LabelColumns = LABEL_INPUTS) -> Column:
     """The failure's whole second minus the reading's; null if either is missing or not finite."""
-    failure, taken = finite_or_null(F.col("fail_utc")), F.col("acq_time")
+    failure, taken = finite_or_null(F.col(columns.failed)), F.col(columns.taken)
     exact = F.try_subtract(failure.try_cast("long"), taken)
     # Only a gap beyond 64 bits needs the rounded difference, and there its sign is all that counts.
     return F.coalesce(exact, failure - taken)
 
 
-def failure_class(horizon_seconds: int) -> Column:
+def failure_class(horizon_seconds: int, columns: LabelColumns = LABEL_INPUTS) -> Column:
     """The component's class if it has failed by the end of the horizon, otherwise healthy."""
-    is_near = seconds_to_failure() <= horizon_seconds
-    return F.when(is_near, or_empty("sub_component")).otherwise(HEALTHY).alias(FAILURE_CLASS)
+    is_near = seconds_to_failure(columns) <= horizon_seconds
+    return F.when(is_near, or_empty(columns.component)).otherwise(HEALTHY).alias(FAILURE_CLASS)
+
+
+def is_before_failure(classes: Sequence[str]) -> Column:
+    """Whether :func:`before_failure` keeps a reading; null where a missing value leaves it open."""
+    is_chosen = F.col("sub_component").isin(list(classes))
+    return is_chosen & _is_failure_recording() & (seconds_to_failure() >= 0)
 
 
 def before_failure(readings: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The readings of failure recordings of these classes, up to the second of the failure."""
-    return readings.where(
-        F.col("sub_component").isin(list(classes))
-        & _is_failure_recording()
-        & (seconds_to_failure() >= 0)
-    )
+    return readings.where(is_before_failure(classes))
 
 
 def labelled_readings(

@@ -10,7 +10,6 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles, finite_rows
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.linear import (
@@ -49,13 +48,14 @@ class TreeLearner(Estimator):
         self.encoding = encoding
 
     def _fit(self, dataset: DataFrame) -> "TreeScorer":
+        columns = {"key": self.key, "label": self.label}
         if isinstance(self.trees, RandomForestClassifier):
             rows = dataset.dropna(subset=self.label)
-            classes = ClassIndex.fit(rows, self.label)
+            training = TrainingSet.for_classifier(rows, self.roles, self.encoding, **columns)
         else:
-            rows, classes = finite_rows(dataset, [*self.roles.numbers, self.label]), None
-        encoder = FeatureEncoder.fit(rows, self.roles, self.encoding)
-        training = TrainingSet.build(rows, encoder, key=self.key, label=self.label, classes=classes)
+            rows = finite_rows(dataset, [*self.roles.numbers, self.label])
+            encoder = FeatureEncoder.fit(rows, self.roles, self.encoding)
+            training = TrainingSet.build(rows, encoder, **columns)
         return TreeScorer(training.fit(self.trees))
 
 

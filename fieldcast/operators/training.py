@@ -16,8 +16,10 @@ from fieldcast.columns import FEATURES, LABEL, UNSEEN_VALUES, WEIGHT
 from fieldcast.concurrency import map_concurrently
 from fieldcast.functions.vectors import class_metadata
 from fieldcast.operators.classes import ClassIndex
-from fieldcast.operators.encoding import FeatureEncoder
+from fieldcast.operators.cleaning import ColumnRoles, fill_categories
+from fieldcast.operators.encoding import Encoding, FeatureEncoder
 from fieldcast.operators.trees import TreeModel
+from fieldcast.operators.vocabulary import Vocabulary, count_categories
 from fieldcast.workspace import materialize
 
 # While training, Spark holds four bytes per slot and row, plus up to about this much per row for
@@ -77,6 +79,35 @@ class TrainingSet:
         stored = materialize(points.select(*kept, LABEL, FEATURES))
         return cls(encoder, classes, key, stored, partitions)
 
+    @classmethod
+    def for_classifier(
+        cls,
+        rows: DataFrame,
+        roles: ColumnRoles,
+        encoding: Encoding,
+        *,
+        key: str,
+        label: str,
+        keep: Sequence[str] = (),
+    ) -> "TrainingSet":
+        """Rows that all have a class, encoded with classes and categories fitted on them alone.
+
+        One pass counts the categories, the classes and with them the rows.
+        """
+        rows = fill_categories(rows, roles.categories)
+        counts = materialize(count_categories(rows, [*roles.categories, label]))
+        is_class = F.col("column_name") == label
+        vocabulary = Vocabulary.from_counts(counts.where(~is_class), roles.categories)
+        return cls.build(
+            rows,
+            FeatureEncoder.fit(rows, roles, encoding, vocabulary=vocabulary),
+            key=key,
+            label=label,
+            classes=ClassIndex.from_counts(counts.where(is_class)),
+            keep=keep,
+            size=counts.where(is_class).agg(F.zeroifnull(F.sum("frequency"))).first()[0],
+        )
+
     @cached_property
     def size(self) -> int:
         """The number of points."""
@@ -92,6 +123,10 @@ class TrainingSet:
         """The part of the set that meets a condition. It is a view, not a copy."""
         return replace(self, points=self.points.where(condition))
 
+    def labelled_by(self, column: str) -> "TrainingSet":
+        """The same points for a regressor of a column that was kept. It is a view, not a copy."""
+        return replace(self, classes=None, points=self.points.withColumn(LABEL, _target(column)))
+
     def split(self, is_held_out: Column) -> tuple["TrainingSet", "TrainingSet"]:
         """The part to train on and the held-out part, by a condition that is never null."""
         return self.where(~is_held_out), self.where(is_held_out)
@@ -132,7 +167,7 @@ class TrainingSet:
         return map_concurrently(points.sparkSession, grow, parts)
 
 
-def _target(label: str, classes: ClassIndex | None) -> Column:
+def _target(label: str, classes: ClassIndex | None = None) -> Column:
     if not classes:
         return F.col(label).cast("double").alias(LABEL)
     # Declaring the classes spares Spark a scan and keeps one that a fold happens to lack.

@@ -65,6 +65,11 @@ class TreeModel:
         """The trees of all groves."""
         return sum(grove.getNumTrees for grove in self.groves)
 
+    @property
+    def depth(self) -> int:
+        """The depth that the deepest tree reached; 0 for a lone leaf, and without trees."""
+        return max((tree.depth for grove in self.groves for tree in grove.trees), default=0)
+
     @property
     def shares(self) -> list[float]:
         """Each grove's share of the trees."""

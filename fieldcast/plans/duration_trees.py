@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.columns import IS_TEST, LABEL, PREDICTION
 from fieldcast.jobs import forecasts
 from fieldcast.jobs.durations import DurationJob
+from fieldcast.jobs.named_regression import NamedRegressionJob, RegressorSpec
 from fieldcast.operators.inspection import column_importances
 from fieldcast.operators.trees import TreeModel
-from fieldcast.sources.tables import read_table, report_table
+from fieldcast.sources.tables import JOB_FIELDS, read_table, report_table
 from fieldcast.sources.versioned import VersionedFolder
 from fieldcast.workspace import new_folder
 
@@ -32,6 +34,33 @@ def tool_days_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def named_columns_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned days by a forest and tool days by boosted trees, from columns chosen by heading."""
+    job = NamedRegressionJob(
+        read_table(spark, data_dir, "job_lines"),
+        models={
+            "forest": RegressorSpec("forest", "Planned Days", trees=20, max_depth=8, max_bins=128),
+            "boosted": RegressorSpec("boosted", "Tool Days", trees=10, max_depth=4, max_bins=128),
+        },
+        categories=("Terrain", "Job Type", "Tool Model"),
+        numbers=("Shift Hours", "Pressure MPa"),
+        types=tuple(JOB_FIELDS.values()),
+    )
+    per_model = [
+        result.scored.select(
+            "line_id",
+            F.lit(name).alias("model"),
+            LABEL,
+            IS_TEST,
+            PREDICTION,
+            F.lit(result.model.num_trees).alias("tree_count"),
+            F.lit(result.model.depth).alias("tree_depth"),
+        )
+        for name, result in job.run(spark).items()
+    ]
+    return reduce(DataFrame.union, per_model)
+
+
 def forest_score_new_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the forest trained on past jobs, and store the loaded copy's forecasts for new ones."""
     saved, output = new_folder(spark, "duration-forest"), new_folder(spark, "forecasts")

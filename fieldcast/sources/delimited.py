@@ -6,12 +6,14 @@ gives quotes a meaning, pads short lines, and turns empty strings into nulls.
 """
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain, islice, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.columns import ADDED_COLUMNS, UnusableColumn, free_names
 from fieldcast.functions.evaluation import constant_array, once_per_row
 from fieldcast.functions.numbers import finite_or_null, parse_number
 from fieldcast.sources.tables import LINE_COLUMNS
@@ -38,6 +40,22 @@ class ExportLayout:
         """The layout of a data set whose very first line is its header."""
         return cls(first_line(lines), fields)
 
+    @classmethod
+    def typed(cls, header: str, types: Sequence[str]) -> "ExportLayout":
+        """A field of each type, named after the heading at its position as far as that is free."""
+        headings = islice(chain(header.split(SEPARATOR), repeat("")), len(types))
+        names = free_names(map(column_name, headings), (*LINE_COLUMNS, *FINDINGS, *ADDED_COLUMNS))
+        return cls(header, dict(zip(names, types, strict=True)))
+
+    def column_under(self, heading: str) -> str:
+        """The field that the header calls exactly so. There must be one, and only one."""
+        headings = self.header.split(SEPARATOR)
+        if headings.count(heading) > 1:
+            raise UnusableColumn(f"The header repeats the name {heading!r}.")
+        if heading not in headings[: len(self.fields)]:
+            raise UnusableColumn(f"The header lacks the name {heading!r}.")
+        return list(self.fields)[headings.index(heading)]
+
     def named_by_header(self, reserved: Collection[str] = ()) -> "ExportLayout":
         """The layout with the header's names: ``Tool Days`` becomes ``tool_days``.
 

@@ -16,7 +16,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-JOB_HEADER = ",".join(name.replace("_", " ").title() for name in JOB_FIELDS)
+JOB_HEADER = ",".join(name.replace("_", " ").title() for name in JOB_FIELDS).replace("Mpa", "MPa")
 SENSOR_HEADER = ",".join(SENSOR_FIELDS)
 # Texts that only an exact comparison tells apart. The last two swap places if sorted as UTF-16.
 LOOKALIKES = [
