@@ -21,7 +21,7 @@ from fieldcast.functions.errors import root_mean_squared_error
 from fieldcast.functions.hashing import fingerprint
 from fieldcast.operators.class_metrics import MEASURES, weighted_metrics
 from fieldcast.operators.splitting import fold_number
-from fieldcast.operators.training import TrainingSet
+from fieldcast.operators.training import MAX_CONCURRENT_FITS, TrainingSet
 from fieldcast.operators.trees import TreeModel
 from fieldcast.sources.files import read_json, write_json
 from fieldcast.sources.versioned import VersionedFolder
@@ -90,9 +90,11 @@ def cross_validate(
         raise ValueError("Cross-validation needs at least two folds.")
     spark, fold_of_row = training.points.sparkSession, fold_number(training.key, folds, seed)
     data_digest = journal and _data_digest(training)
+    # All sizes train on the same parts, so that a fold's rows are counted and binned only once.
+    parts = [training.split(fold_of_row == fold) for fold in range(folds)]
 
     def validate(size: ForestSize, fold: int) -> Measures:
-        others, held_out = training.split(fold_of_row == fold)
+        others, held_out = parts[fold]
         measures = _measure(others.fit(forest(*size)), held_out)
         logger.info("Fold %d of %s: %s", fold, size, measures)
         return measures
@@ -111,7 +113,10 @@ def cross_validate(
 
     # The longest fits start first, so that the short ones fill the gaps they leave.
     fits = list(product(sorted(grid, reverse=True), range(folds)))
-    measured = map_concurrently(spark, recall_or_validate, fits, training.concurrent_fits)
+    # Fits on cells hold no rows in memory between their jobs, so they never crowd each other out.
+    on_cells = all(parts[fold][0].uses_cells(forest(*size)) for size, fold in fits)
+    at_once = MAX_CONCURRENT_FITS if on_cells else training.concurrent_fits
+    measured = map_concurrently(spark, recall_or_validate, fits, at_once)
     return SearchResult(dict(sorted(zip(fits, measured, strict=True))))
 
 

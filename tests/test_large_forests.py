@@ -53,6 +53,20 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def test_grid_search_bins_each_fold_once_for_all_sizes(spark, tables, monkeypatch):
+    merge, sizes = training.merge_into_cells, []
+
+    def merge_and_note(*given, **settings):
+        sizes.append(settings["size"])
+        return merge(*given, **settings)
+
+    monkeypatch.setattr(training, "merge_into_cells", merge_and_note)
+    scores = failure_forests.failure_grid_search_scores(spark, tables).toPandas()
+    assert (len(sizes), sum(sizes)) == (3, 2 * ROWS)
+    assert (len(scores), scores.fold_rows.sum()) == (12, 4 * ROWS)
+    assert list(scores.accuracy[scores.is_best]) == [1, 1, 1]
+
+
 def test_vector_index_job_names_every_line(spark, tables):
     scored = failure_forests.failure_vector_index_job(spark, tables)
     assert scored.where("predicted_class = failure_class AND cv_accuracy = 1").count() == ROWS
