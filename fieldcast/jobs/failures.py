@@ -141,7 +141,7 @@ class FailureJob:
         search = cross_validate(training, forest, grid, seed=self.seed, journal=journal)
         best = search.best(measure)
         model = training.fit(forest(*best))
-        result = publish_forest(model, model.predict(kept.points), self.output, best)
+        result = publish_forest(model, kept.predicted_by(model), self.output, best)
         return replace(result, cv_score=search.means(measure)[best])
 
     def run_untuned(self, spark: SparkSession, *, single_file: bool = True) -> FailureResult:

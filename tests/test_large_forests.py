@@ -67,6 +67,11 @@ def test_grid_search_bins_each_fold_once_for_all_sizes(spark, tables, monkeypatc
     assert list(scores.accuracy[scores.is_best]) == [1, 1, 1]
 
 
+def test_one_hot_job_names_every_line(spark, tables):
+    scored = failure_forests.failure_one_hot_job(spark, tables)
+    assert scored.where("predicted_class = failure_class AND cv_accuracy = 1").count() == ROWS
+
+
 def test_vector_index_job_names_every_line(spark, tables):
     scored = failure_forests.failure_vector_index_job(spark, tables)
     assert scored.where("predicted_class = failure_class AND cv_accuracy = 1").count() == ROWS
