@@ -75,3 +75,10 @@ def test_one_hot_job_names_every_line(spark, tables):
 def test_vector_index_job_names_every_line(spark, tables):
     scored = failure_forests.failure_vector_index_job(spark, tables)
     assert scored.where("predicted_class = failure_class AND cv_accuracy = 1").count() == ROWS
+
+
+def test_importance_goes_to_the_telling_columns(spark, tables):
+    found = failure_forests.failure_feature_importance(spark, tables).toPandas()
+    share = found.set_index("column_name").importance
+    assert (share.sum(), share.failed_folder) == (pytest.approx(1), 0)
+    assert share.vibration + share.temperature > 0.9
