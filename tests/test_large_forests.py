@@ -82,3 +82,8 @@ def test_importance_goes_to_the_telling_columns(spark, tables):
     share = found.set_index("column_name").importance
     assert (share.sum(), share.failed_folder) == (pytest.approx(1), 0)
     assert share.vibration + share.temperature > 0.9
+
+
+def test_leak_free_forest_names_every_reading(spark, tables):
+    scored = failure_forests.failure_leak_free_classifier(spark, tables)
+    assert scored.where("predicted_class = failure_class AND confidence > 0.6").count() == ROWS
