@@ -87,3 +87,8 @@ def test_importance_goes_to_the_telling_columns(spark, tables):
 def test_leak_free_forest_names_every_reading(spark, tables):
     scored = failure_forests.failure_leak_free_classifier(spark, tables)
     assert scored.where("predicted_class = failure_class AND confidence > 0.6").count() == ROWS
+
+
+def test_loaded_chain_names_every_line(spark, tables):
+    scored = failure_forests.failure_saved_chain_job(spark, tables)
+    assert scored.where("predicted_class = failure_class").count() == ROWS
