@@ -92,3 +92,10 @@ def test_leak_free_forest_names_every_reading(spark, tables):
 def test_loaded_chain_names_every_line(spark, tables):
     scored = failure_forests.failure_saved_chain_job(spark, tables)
     assert scored.where("predicted_class = failure_class").count() == ROWS
+
+
+def test_leaves_of_each_exported_tree_hold_all_its_draws(spark, tables):
+    nodes = failure_forests.failure_forest_nodes(spark, tables).toPandas()
+    drawn = nodes[nodes.depth == 0].groupby("tree_id").training_rows.sum()
+    assert (len(drawn), drawn.mean()) == (100, pytest.approx(ROWS, rel=0.02))
+    assert nodes[nodes.is_leaf].groupby("tree_id").training_rows.sum().equals(drawn)
