@@ -99,3 +99,9 @@ def test_leaves_of_each_exported_tree_hold_all_its_draws(spark, tables):
     drawn = nodes[nodes.depth == 0].groupby("tree_id").training_rows.sum()
     assert (len(drawn), drawn.mean()) == (100, pytest.approx(ROWS, rel=0.02))
     assert nodes[nodes.is_leaf].groupby("tree_id").training_rows.sum().equals(drawn)
+
+
+def test_stream_warns_of_exactly_the_hot_readings(spark, tables):
+    scored = backfills.stream_failure_scoring(spark, tables)
+    outcomes = scored.groupBy(F.col("reading_id") % 2, "predicted_class").count().collect()
+    assert sorted(outcomes) == [(0, "all_good", ROWS / 2), (1, "label1", ROWS / 2)]
