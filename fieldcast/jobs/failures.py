@@ -149,7 +149,7 @@ class FailureJob:
         forest = self._forest()
         kept = self._encoded_readings(spark)
         model = kept.where(~F.col(IS_TEST)).fit(forest(*UNTUNED_SIZE))
-        scored = model.predict(kept.points)
+        scored = kept.predicted_by(model)
         return publish_forest(model, scored, self.output, single_file=single_file)
 
     @property

@@ -105,3 +105,8 @@ def test_stream_warns_of_exactly_the_hot_readings(spark, tables):
     scored = backfills.stream_failure_scoring(spark, tables)
     outcomes = scored.groupBy(F.col("reading_id") % 2, "predicted_class").count().collect()
     assert sorted(outcomes) == [(0, "all_good", ROWS / 2), (1, "label1", ROWS / 2)]
+
+
+def test_untuned_job_names_every_line(spark, tables):
+    scored = failure_forests.failure_single_fit_job(spark, tables)
+    assert scored.where("predicted_class = failure_class AND test_error = 0").count() == ROWS
