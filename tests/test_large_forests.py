@@ -89,6 +89,11 @@ def test_leak_free_forest_names_every_reading(spark, tables):
     assert scored.where("predicted_class = failure_class AND confidence > 0.6").count() == ROWS
 
 
+def test_alarm_at_one_half_catches_all_and_is_never_false(spark, tables):
+    alarm = failure_forests.failure_alarm_thresholds(spark, tables).where("threshold = 0.5").first()
+    assert (alarm.alarm_recall, alarm.false_alarm_rate) == (1, 0)
+
+
 def test_loaded_chain_names_every_line(spark, tables):
     scored = failure_forests.failure_saved_chain_job(spark, tables)
     assert scored.where("predicted_class = failure_class").count() == ROWS
