@@ -112,6 +112,11 @@ def test_stream_warns_of_exactly_the_hot_readings(spark, tables):
     assert sorted(outcomes) == [(0, "all_good", ROWS / 2), (1, "label1", ROWS / 2)]
 
 
+def test_both_classes_of_unseen_failures_are_found(spark, tables):
+    metrics = failure_forests.failure_holdout_class_metrics(spark, tables).toPandas()
+    assert metrics.filter(like="f1").to_numpy().tolist() == [[1], [1]]
+
+
 def test_untuned_job_names_every_line(spark, tables):
     scored = failure_forests.failure_single_fit_job(spark, tables)
     assert scored.where("predicted_class = failure_class AND test_error = 0").count() == ROWS
