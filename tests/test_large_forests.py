@@ -120,3 +120,8 @@ def test_both_classes_of_unseen_failures_are_found(spark, tables):
 def test_untuned_job_names_every_line(spark, tables):
     scored = failure_forests.failure_single_fit_job(spark, tables)
     assert scored.where("predicted_class = failure_class AND test_error = 0").count() == ROWS
+
+
+def test_every_unseen_failure_is_announced_an_hour_ahead(spark, tables):
+    (found,) = failure_forests.failure_warning_lead_times(spark, tables).collect()
+    assert (found.announced_failures, found.mean_lead_hours) == (found.failures, 1)
