@@ -122,6 +122,11 @@ def test_untuned_job_names_every_line(spark, tables):
     assert scored.where("predicted_class = failure_class AND test_error = 0").count() == ROWS
 
 
+def test_declared_schema_job_names_every_line(spark, tables):
+    scored = failure_forests.declared_schema_classifier_job(spark, tables)
+    assert scored.where("predicted_class = failure_class AND size(features) = 4").count() == ROWS
+
+
 def test_every_unseen_failure_is_announced_an_hour_ahead(spark, tables):
     (found,) = failure_forests.failure_warning_lead_times(spark, tables).collect()
     assert (found.announced_failures, found.mean_lead_hours) == (found.failures, 1)
