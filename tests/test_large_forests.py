@@ -53,6 +53,12 @@ def tables(spark, tmp_path_factory):
     return folder
 
 
+def test_duration_search_uses_all_rows_and_finds_the_rule(spark, tables):
+    found = duration_trees.forest_regression_grid_search(spark, tables).toPandas()
+    assert list(found.used_rows) == [ROWS] * 4
+    assert found.cv_rmse[found.is_best].item() == found.cv_rmse.min() < 3
+
+
 def test_grid_search_bins_each_fold_once_for_all_sizes(spark, tables, monkeypatch):
     merge, sizes = training.merge_into_cells, []
 
