@@ -94,21 +94,33 @@ def can_grow_on_cells(estimator: Estimator) -> bool:
 
 
 def grow_on_cells(cells: Cells, groves: Sequence[Estimator], classes: int) -> GrownGroves:
-    """Grow the groves of one forest in the same passes. A regressor has 0 ``classes``."""
+    """Grow the groves of one forest in the same passes. A regressor has 0 ``classes``.
+
+    A tree follows from the cells and its seed, so one that an earlier forest has already grown at
+    least as deep is cut back and not grown again.
+    """
     spark, first = cells.blocks.sparkSession, groves[0]
     choices = slots = cells.features[-1].slots.stop
     if first.getNumTrees() > 1:
         choices = math.ceil(math.sqrt(slots) if classes else slots / 3)
     splitter = Splitter(cells.features, classes, choices, first.getMaxDepth(), first.getMaxBins())
     planted = [(grove, number) for grove in groves for number in range(grove.getNumTrees())]
-    trees = growing = {
-        tree_id: splitter.seedling((grove.getSeed() % 2**64, number)).to_bytes()
-        for tree_id, (grove, number) in enumerate(planted)
-    }
+    seeds = [(grove.getSeed() % 2**64, number) for grove, number in planted]
+    sampling, reused, growing = (choices, first.getBootstrap()), {}, {}
+    for tree_id, seed in enumerate(seeds):
+        depth, tree = cells.grown.get((seed, sampling), (0, None))
+        if depth >= splitter.max_depth:
+            reused[tree_id] = Tree.from_bytes(tree).cut_back(splitter.max_depth).to_bytes()
+        else:
+            growing[tree_id] = splitter.seedling(seed).to_bytes()
+    trees = {}
     while growing:
         deepened = _next_level(cells, splitter, growing, first.getBootstrap())
         trees = trees | {tree_id: tree for tree_id, tree, _ in deepened}
         growing = {tree_id: tree for tree_id, tree, is_growing in deepened if is_growing}
+    for tree_id, tree in trees.items():
+        cells.grown[seeds[tree_id], sampling] = splitter.max_depth, tree
+    trees |= reused
 
     def nodes_of(grove: Estimator) -> pa.Table:
         rows = [

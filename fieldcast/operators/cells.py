@@ -51,11 +51,15 @@ class Feature(NamedTuple):
 
 
 class Cells(NamedTuple):
-    """The cells of all points, stored in ``blocks``: a row and a partition per ``block`` number."""
+    """The cells of all points, stored in ``blocks``: a row and a partition per ``block`` number.
+
+    ``grown`` keeps the trees of earlier forests on these cells, with the depth each was allowed.
+    """
 
     features: Sequence[Feature]
     blocks: DataFrame
     block_count: int
+    grown: dict[tuple, tuple[int, bytes]]
 
 
 def merge_into_cells(
@@ -99,7 +103,7 @@ def merge_into_cells(
         .withColumn("block", F.spark_partition_id())
         .mapInArrow(to_block, "block int, cells binary")
     )
-    return Cells(features, materialize(blocks), block_count)
+    return Cells(features, materialize(blocks), block_count, {})
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -107,6 +111,11 @@ def narrowed(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The elements or rows at places that are known to exist. This is numpy's fastest mode."""
+    return values.take(places, axis=0, mode="wrap")
+
+
 def features_of(encoder: FeatureEncoder) -> list[Feature]:
     """The columns that take any slot, in vector order and still without thresholds."""
 

@@ -7,12 +7,13 @@ the drawn points, the sum of their labels and the sum of their squared labels.
 import pickle
 import sys
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
-from fieldcast.operators.cells import CATEGORY, NUMBER, ONE_HOT, Feature, narrowed
+from fieldcast.operators.cells import CATEGORY, NUMBER, ONE_HOT, Feature, gather, narrowed
 
 # Tasks get this module's code with their work, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +24,10 @@ ROOT = 1
 TABULATED_COUNTS = 16
 # A node's cells are a mask over the block while they are more than this share, then positions.
 MASK_SHARE = 1 / 16
+# A level with more nodes than this is counted in one sweep over the cells, and not node by node.
+FEW_NODES = 16
+# A sweep takes so many cells at a time, which keeps its arrays in the processor's cache.
+SWEEP_CELLS = 2**14
 
 # A number's last bin on the left, a one-hot index that goes right, or a bit per left category.
 Cut = int | bytes
@@ -48,6 +53,11 @@ class Tree(NamedTuple):
     def to_bytes(self) -> bytes:
         return pickle.dumps(tuple(self))
 
+    def cut_back(self, depth: int) -> "Tree":
+        """The finished tree that the same seed gives if it may grow no deeper than this."""
+        splits = {node: split for node, split in self.splits.items() if node.bit_length() <= depth}
+        return Tree(self.seed, self.totals, splits, {})
+
 
 class Block:
     """A stored block of cells, ready to be counted. A regressor has 0 ``classes``."""
@@ -78,31 +88,94 @@ class Block:
         random = np.random.default_rng([*tree.seed, 0, self.number])
         uniform = random.bit_generator.random_raw(len(self.counts) // 4 + 1).view(np.uint16)
         large = narrowed(random.poisson(self.counts[self.large_cells]))
-        draws = self.quantiles.take(self.first_quantile + uniform[: len(self.counts)])
+        draws = gather(self.quantiles, self.first_quantile + uniform[: len(self.counts)])
         draws = draws.astype(large.dtype, copy=False)
         draws[self.large_cells] = large
         return draws
 
     def histograms(self, tree: Tree) -> bytes:
         """Those of all undecided nodes and their features, end to end and without the zeros."""
-        draws = self.draws(tree)
+        has_one_hot = any(feature.kind == ONE_HOT for feature in self.features)
+        count = self._by_node if has_one_hot or len(tree.undecided) <= FEW_NODES else self._sweep
+        sums = count(tree, self.draws(tree))
+        is_filled = sums != 0
+        filled = sums.compress(is_filled)
+        return pickle.dumps((np.packbits(is_filled), narrowed(filled) if self.classes else filled))
+
+    @cached_property
+    def _bins_by_cell(self) -> np.ndarray:
+        return np.column_stack(self.bins).ravel()
+
+    def _sweep(self, tree: Tree, draws: np.ndarray) -> np.ndarray:
+        """Lead the cells down the tree together, at a cost that hardly depends on its width."""
+        owners, onward, arrivals = self._ways(tree)
+        chosen = np.array([list(choices) for choices in tree.undecided.values()])
+        widths = np.array([feature.bins for feature in self.features])[chosen].ravel()
+        firsts = np.cumsum(widths) - widths
+        choices = list(zip(chosen.T.copy(), firsts.reshape(chosen.shape).T.copy(), strict=True))
+        sums, bins = np.zeros((self.classes or 3, widths.sum())), self._bins_by_cell
+        drawn = np.flatnonzero(draws > 0)
+        for cells in np.split(drawn, range(SWEEP_CELLS, len(drawn), SWEEP_CELLS)):
+            starts, at = cells * len(self.features), 0
+            for _ in range(min(tree.undecided).bit_length() - 1):
+                at = gather(onward, at + gather(bins, starts + gather(owners, at)))
+            nodes = at - arrivals
+            if (goes_on := nodes < len(chosen)).sum() < len(cells):
+                cells, starts, nodes = cells[goes_on], starts[goes_on], nodes[goes_on]
+            weights = self._weights(cells, draws)
+            for numbers, offsets in choices:
+                places = gather(offsets, nodes) + gather(bins, starts + gather(numbers, nodes))
+                if self.classes:
+                    places += gather(self.labels, cells).astype(np.intp) * sums.shape[1]
+                for row, weight in enumerate(weights):
+                    np.add.at(sums[row:].ravel(), places, weight)
+        steps, laid_out = np.repeat(widths, widths), np.empty(sums.size)
+        places = np.arange(len(steps)) + np.repeat((len(sums) - 1) * firsts, widths)
+        for row, own in enumerate(sums):
+            laid_out[places + row * steps] = own
+        return laid_out
+
+    def _ways(self, tree: Tree) -> tuple[np.ndarray, np.ndarray, int]:
+        """By place: the feature that is asked there, and the next place, found a bin further on.
+
+        A split takes a place per bin. The undecided nodes follow, from the place that is returned
+        third, and then one at which cells stay that have reached a leaf.
+        """
+        splits = {node: tree.splits[node] for node in _ancestors(tree)}
+        numbers = [number for number, _, _ in splits.values()]
+        widths = [self.features[number].bins for number in numbers]
+        arrivals, rest = sum(widths), sum(widths) + len(tree.undecided)
+        places = dict(zip(splits, np.cumsum(widths) - widths, strict=True))
+        places.update(zip(tree.undecided, range(arrivals, rest), strict=True))
+        owners = np.repeat([*numbers, 0], [*widths, len(tree.undecided) + self.features[0].bins])
+        onward = np.full(len(owners), rest)
+        for (node, (number, cut, _)), width in zip(splits.items(), widths, strict=True):
+            own = onward[places[node] : places[node] + width]
+            own[:] = places.get(2 * node + 1, rest)
+            is_category = self.features[number].kind == CATEGORY
+            left = left_categories(cut)[:width] if is_category else slice(cut + 1)
+            own[left] = places.get(2 * node, rest)
+        return owners, onward, arrivals
+
+    def _weights(self, cells: np.ndarray, draws: np.ndarray) -> list[np.ndarray]:
+        weights = [gather(draws, cells).astype(float)]
+        if not self.classes:
+            labels = gather(self.labels, cells)
+            weights.append(weights[0] * labels)
+            weights.append(weights[1] * labels)
+        return weights
+
+    def _by_node(self, tree: Tree, draws: np.ndarray) -> np.ndarray:
         reached = {ROOT: draws > 0}
-        above = {node >> up for node in tree.undecided for up in range(1, node.bit_length())}
-        for node in sorted(above):
+        for node in _ancestors(tree):
             number, cut, _ = tree.splits[node]
             reached[2 * node], reached[2 * node + 1] = self._divide(reached.pop(node), number, cut)
         parts = []
         for node, choices in tree.undecided.items():
             cells = _positions(reached[node])
-            weights = [draws.take(cells).astype(float)]
-            if not self.classes:
-                labels = self.labels.take(cells)
-                weights += [weights[0] * labels, weights[0] * labels * labels]
+            weights = self._weights(cells, draws)
             parts += [self._histogram(cells, weights, *choice) for choice in choices.items()]
-        sums = np.concatenate(parts, axis=None)
-        is_filled = sums != 0
-        filled = sums.compress(is_filled)
-        return pickle.dumps((np.packbits(is_filled), narrowed(filled) if self.classes else filled))
+        return np.concatenate(parts, axis=None)
 
     def _divide(self, cells: np.ndarray, number: int, cut: Cut) -> list[np.ndarray]:
         kind, bins = self.features[number].kind, self.bins[number]
@@ -113,13 +186,13 @@ class Block:
                 for side in (left, cells ^ left)
             ]
         cells = _positions(cells)
-        goes_left = _goes_left(kind, cut, bins.take(cells))
-        return [cells.compress(goes_left), cells.compress(~goes_left)]
+        goes_left = _goes_left(kind, cut, gather(bins, cells))
+        return [gather(cells, side.nonzero()[0]) for side in (goes_left, ~goes_left)]
 
     def _histogram(
         self, cells: np.ndarray, weights: list[np.ndarray], number: int, slots: list[int]
     ) -> np.ndarray:
-        feature, places = self.features[number], self.places[number].take(cells).astype(np.intp)
+        feature, places = self.features[number], gather(self.places[number], cells).astype(np.intp)
         length = feature.bins * (self.classes or 1)
         sums = np.concatenate([np.bincount(places, weight, length) for weight in weights])
         if feature.kind != ONE_HOT:
@@ -246,9 +319,17 @@ def left_categories(cut: bytes) -> np.ndarray:
     return np.unpackbits(np.frombuffer(cut, np.uint8)).view(bool)
 
 
+def _ancestors(tree: Tree) -> list[int]:
+    """The nodes above the undecided ones, from the root down."""
+    found, level = [], set(tree.undecided)
+    while level := {node // 2 for node in level if node != ROOT}:
+        found += level
+    return sorted(found)
+
+
 def _goes_left(kind: str, cut: Cut, bins: np.ndarray) -> np.ndarray:
     if kind == CATEGORY:
-        return left_categories(cut).take(bins)
+        return gather(left_categories(cut), bins)
     return bins <= cut if kind == NUMBER else bins != cut
 
 

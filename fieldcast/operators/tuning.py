@@ -116,7 +116,11 @@ def cross_validate(
     # Fits on cells hold no rows in memory between their jobs, so they never crowd each other out.
     on_cells = all(parts[fold][0].uses_cells(forest(*size)) for size, fold in fits)
     at_once = MAX_CONCURRENT_FITS if on_cells else training.concurrent_fits
-    measured = map_concurrently(spark, recall_or_validate, fits, at_once)
+    # On cells the smaller sizes reuse trees of the largest, so they wait for it.
+    waves = [fits[:folds], fits[folds:]] if on_cells else [fits]
+    measured = []
+    for wave in waves:
+        measured += map_concurrently(spark, recall_or_validate, wave, at_once)
     return SearchResult(dict(sorted(zip(fits, measured, strict=True))))
 
 

@@ -122,3 +122,21 @@ def test_settings_that_cells_cannot_honour_are_left_to_spark_ml(rows):
     assert training.uses_cells(regression_forest())
     assert not training.uses_cells(regression_forest().setMinInstancesPerNode(5))
     assert not training.uses_cells(boosted_trees())
+
+
+def test_smaller_forest_is_cut_from_a_larger_one_without_another_pass(rows, monkeypatch):
+    expected = encoded(rows, "value").fit(regression_forest(3, 2)).groves.nodes
+    training = encoded(rows, "value")
+    training.fit(regression_forest(6, 4))
+    monkeypatch.delattr("fieldcast.operators.cell_forests._next_level")
+    assert training.fit(regression_forest(3, 2)).groves.nodes == expected
+
+
+@pytest.mark.parametrize("label", ["value", "level"])
+def test_sweep_over_a_wide_level_counts_what_its_single_nodes_do(rows, monkeypatch, label):
+    monkeypatch.setattr("fieldcast.operators.histograms.SWEEP_CELLS", 300)
+    grown = []
+    for few_nodes in (1, 2**7):
+        monkeypatch.setattr("fieldcast.operators.histograms.FEW_NODES", few_nodes)
+        grown.append(encoded(rows, label).fit(forest_for(label, 3, 7)).groves.nodes)
+    assert grown[0] == grown[1]
