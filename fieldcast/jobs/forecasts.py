@@ -81,7 +81,7 @@ def upsert_forecasts(
 def tune_forest(jobs: DataFrame, model_folder: str, seed: int = 0) -> DataFrame:
     """Cross-validate the forest's size, report each RMSE and save the best, refit on all jobs."""
     spark, forest = jobs.sparkSession, partial(regression_forest, seed=seed)
-    training = _training_set(with_whole_days(jobs))
+    training = _training_set(with_whole_days(jobs), for_forests=True)
     search = cross_validate(training, forest, seed=seed)
     best = search.best(RMSE)
     model = training.fit(forest(*best))
@@ -170,6 +170,8 @@ def _train_tree_models(train: DataFrame, seed: int) -> dict[str, TreeModel]:
     return dict(map_concurrently(train.sparkSession, fit, fits, indexed.concurrent_fits))
 
 
-def _training_set(labelled: DataFrame, encoder: FeatureEncoder | None = None) -> TrainingSet:
+def _training_set(
+    labelled: DataFrame, encoder: FeatureEncoder | None = None, *, for_forests: bool = False
+) -> TrainingSet:
     encoder = encoder or FeatureEncoder.fit(labelled, JOB_ROLES, Encoding.INDEXED)
-    return TrainingSet.build(labelled, encoder, key="record_id", label=LABEL)
+    return TrainingSet.build(labelled, encoder, key="record_id", label=LABEL, for_forests=for_forests)

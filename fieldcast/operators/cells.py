@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, LABEL
 from fieldcast.functions.hashing import uniform_draw
-from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.encoding import FEATURE_VALUES, Encoding, FeatureEncoder
 from fieldcast.workspace import materialize
 
 # Tasks get this module's code with their work, so executors need not have the library installed.
@@ -69,7 +69,7 @@ def merge_into_cells(
     spread = min(SPREAD_BLOCKS, math.ceil(size / MIN_BLOCK_ROWS))
     block_count = max(spread, math.ceil(size / BLOCK_ROWS))
     tasks = max(block_count, points.sparkSession.sparkContext.defaultParallelism)
-    plain = points.select(key, LABEL, vector_parts(FEATURES).alias(FEATURES)).coalesce(tasks)
+    plain = points.select(key, LABEL, feature_struct(points).alias(FEATURES)).coalesce(tasks)
     is_drawn = uniform_draw(key, seed, "bins") < max(max_bins**2, MIN_THRESHOLD_ROWS) / size
     drawn = plain.where(is_drawn).select(FEATURES)
     features = _with_thresholds(features_of(encoder), drawn, max_bins)
@@ -129,12 +129,14 @@ def features_of(encoder: FeatureEncoder) -> list[Feature]:
     return [feature(column, slots) for column, slots in encoder.slots.items() if slots]
 
 
-def vector_parts(vectors: str) -> Column:
-    """A ``pyspark.ml`` vector as the struct that :func:`feature_values` reads.
+def feature_struct(encoded: DataFrame) -> Column:
+    """What :func:`feature_values` reads: the rows' plain values, or else their vector's parts.
 
-    A dense one gets empty indices, as Spark writes a run of null arrays to Arrow very slowly.
+    A dense vector gets empty indices, as Spark writes a run of null arrays to Arrow very slowly.
     """
-    parts = F.unwrap_udt(vectors)
+    if FEATURE_VALUES in encoded.columns:
+        return F.col(FEATURE_VALUES)
+    parts = F.unwrap_udt(FEATURES)
     return F.struct(
         parts["indices"].isNotNull().alias("is_sparse"),
         F.coalesce(parts["indices"], F.array()).alias("indices"),
@@ -143,7 +145,9 @@ def vector_parts(vectors: str) -> Column:
 
 
 def feature_values(vectors: pa.StructArray, features: Sequence[Feature]) -> np.ndarray:
-    """Each feature's number or index, from dense and sparse vectors, without expanding these."""
+    """Each feature's number or index, from plain values or from vectors, without expanding these."""
+    if vectors.type.get_field_index("is_sparse") < 0:
+        return np.stack([own.to_numpy(zero_copy_only=False) for own in vectors.flatten()])
     elements = vectors.field("values").flatten().to_numpy()
     lengths = vectors.field("values").value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(vectors)), lengths)

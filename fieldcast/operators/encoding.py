@@ -1,6 +1,6 @@
 """Turning named columns into the feature vector that a model reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from enum import StrEnum
 from itertools import accumulate
@@ -18,6 +18,9 @@ from fieldcast.operators.stages import FittedStage
 from fieldcast.operators.vocabulary import OnUnseen, Vocabulary
 from fieldcast.sources.files import read_json, write_json
 
+# A struct of each feature's number or index, which says in a few doubles all that its vector does.
+FEATURE_VALUES = "_feature_values"
+
 
 class Encoding(StrEnum):
     """How categories enter the vector.
@@ -163,9 +166,32 @@ class FeatureEncoder(FittedStage):
     def with_ml_vectors(self, found: DataFrame) -> DataFrame:
         """The second half of ``transform``: building each row's ``pyspark.ml`` vector."""
         if self._is_one_hot:
-            return self._finished(self._with_one_hot_vectors(found))
+            return self._finished(self._with_one_hot_vectors(found, self._value))
         return self._finished(found.withColumn(FEATURES, array_to_vector(F.col(FEATURES))))
 
+    def feature_values(self) -> Column:
+        """``FEATURE_VALUES`` of a row from :meth:`look_up`, for the features that take any slot."""
+
+        def value(column: str, slots: range) -> Column:
+            found = F.col(FEATURES)[slots.start] if self.slot_index else self._value(column)
+            if self._is_one_hot and column in self.roles.categories:
+                # Unseen values set no slot, and so look like the last index.
+                found = F.least(found, F.lit(len(slots)))
+            return found.cast("double").alias(_field(slots.start))
+
+        return F.struct(*(value(column, slots) for column, slots in self.slots.items() if slots))
+
+    def with_vectors_of_values(self, rows: DataFrame) -> DataFrame:
+        """Add the ``pyspark.ml`` vector to rows that have nothing but ``FEATURE_VALUES`` of it."""
+
+        def value(column: str) -> Column:
+            return F.col(FEATURE_VALUES)[_field(self.slots[column].start)]
+
+        if self._is_one_hot:
+            return self._finished(self._with_one_hot_vectors(rows, value))
+        plain = dense_vector(map(value, self.roles.features))
+        return self.with_ml_vectors(rows.withColumn(FEATURES, plain))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.with_ml_vectors(self.look_up(dataset))
 
@@ -200,11 +226,13 @@ class FeatureEncoder(FittedStage):
                 elements.append((slots.start, value))
         return indexed.withColumn(FEATURES, sparse_vector(self.size, elements))
 
-    def _with_one_hot_vectors(self, indexed: DataFrame) -> DataFrame:
+    def _with_one_hot_vectors(
+        self, indexed: DataFrame, value_of: Callable[[str], Column]
+    ) -> DataFrame:
         """Spark's stages get each column's number of values, and so need no pass over the rows."""
         inputs, blocks = {}, {}
         for column, slots in self.slots.items():
-            name, value = f"_slot_{slots.start}", self._value(column)
+            name, value = f"_slot_{slots.start}", value_of(column)
             if column not in self.roles.categories:
                 inputs[name] = value.alias(name)
             elif slots:
@@ -232,5 +260,9 @@ def has_unseen() -> Column:
     return (F.col(UNSEEN_VALUES) > 0).alias(HAS_UNSEEN)
 
 
+def _field(slot: int) -> str:
+    return f"slot_{slot}"
+
+
 def _index(column: str) -> str:
     return f"_{column}_index"

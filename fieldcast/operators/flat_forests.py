@@ -9,10 +9,10 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.operators.cells import CATEGORY, NUMBER, Feature, feature_values, vector_parts
+from fieldcast.operators.cells import CATEGORY, NUMBER, Feature, feature_struct, feature_values
 
 # Tasks get this module's code with their work, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +46,7 @@ class FlatForest:
             self.votes = nodes["prediction"].to_numpy()[:, None]
         self._lay_out_turns(features, slots, nodes["leftCategoriesOrThreshold"].to_numpy())
 
-    def mean_vote(self, vectors: str) -> Column:
+    def mean_vote(self, encoded: DataFrame) -> Column:
         """An array of each class's probability or, for a regressor, of the one prediction."""
 
         def vote(batch: pa.Array) -> pa.Array:
@@ -54,7 +54,7 @@ class FlatForest:
             offsets = np.arange(0, means.size + 1, means.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, means.ravel())
 
-        return F.arrow_udf(vote, "array<double>")(vector_parts(vectors))
+        return F.arrow_udf(vote, "array<double>")(feature_struct(encoded))
 
     def _depth(self, root: int) -> int:
         depth, level = 0, np.array([root])

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, LABEL, UNSEEN_VALUES, WEIGHT
-from fieldcast.concurrency import map_concurrently
+from fieldcast.concurrency import map_concurrently, on_all_cores
 from fieldcast.functions.vectors import class_metadata
 from fieldcast.operators.cell_forests import GrownGroves, can_grow_on_cells, grow_on_cells
 from fieldcast.operators.cells import BLOCK_ROWS, Cells, merge_into_cells
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles, fill_categories
-from fieldcast.operators.encoding import Encoding, FeatureEncoder
+from fieldcast.operators.encoding import FEATURE_VALUES, Encoding, FeatureEncoder
 from fieldcast.operators.trees import TreeModel, class_count, flatten
 from fieldcast.operators.vocabulary import Vocabulary, count_categories
-from fieldcast.workspace import materialize
+from fieldcast.workspace import materialize, store_table
 
 # While training, Spark holds four bytes per slot and row, plus up to about this much per row for
 # object headers and a hundred trees' sample counts. Partitions are sized for that form.
@@ -55,6 +55,9 @@ class TrainingSet:
     Trees draw their samples by a row's position. The points are therefore placed by their key and
     stored in the shared folder, once for all parts and fits. The same rows and seed then give the
     same trees, however the input was laid out and whichever tasks had to run again.
+
+    Cells need neither positions nor vectors. Many points that are meant for forests are therefore
+    stored as plain columns where they are, and placed or made vectors only when a step needs that.
     """
 
     encoder: FeatureEncoder
@@ -62,6 +65,7 @@ class TrainingSet:
     key: str
     points: DataFrame
     partitions: int
+    is_placed: bool = True
     _cells: dict[tuple[int, int], Cells] = field(default_factory=dict, init=False, compare=False)
     _cells_lock: Lock = field(default_factory=Lock, init=False, compare=False)
 
@@ -76,13 +80,21 @@ class TrainingSet:
         classes: ClassIndex | None = None,
         keep: Sequence[str] = (),
         size: int | None = None,
+        for_forests: bool = False,
     ) -> "TrainingSet":
         """Encode and store the rows with the columns to ``keep``. Their ``size`` spares a count."""
         kept = list(dict.fromkeys([key, *keep]))
         inputs = dict.fromkeys([*kept, *encoder.roles.features])
-        partitions = _partitions(rows.count() if size is None else size, encoder.size)
+        size = rows.count() if size is None else size
+        partitions = _partitions(size, encoder.size)
+        labelled = rows.select(*inputs, _target(label, classes))
+        if for_forests and encoder.size and size >= MIN_ROWS_FOR_CELLS:
+            indexed = encoder.look_up(on_all_cores(labelled, key))
+            plain = indexed.select(*kept, LABEL, encoder.feature_values().alias(FEATURE_VALUES))
+            points = encoder.with_vectors_of_values(store_table(plain, "points"))
+            return cls(encoder, classes, key, points, partitions, is_placed=False)
         # Placing has to follow the encoder's joins, since Spark drops a sort below a join.
-        indexed = encoder.look_up(rows.select(*inputs, _target(label, classes)))
+        indexed = encoder.look_up(labelled)
         points = encoder.with_ml_vectors(_placed(indexed.drop(UNSEEN_VALUES), key, partitions))
         stored = materialize(points.select(*kept, LABEL, FEATURES))
         return cls(encoder, classes, key, stored, partitions)
@@ -114,6 +126,7 @@ class TrainingSet:
             classes=ClassIndex.from_counts(counts.where(is_class)),
             keep=keep,
             size=counts.where(is_class).agg(F.zeroifnull(F.sum("frequency"))).first()[0],
+            for_forests=True,
         )
 
     @cached_property
@@ -182,7 +195,7 @@ class TrainingSet:
         if not rows_found:
             return []
         parts, points = _in_groves(estimator), self.points.select(self.key, LABEL, FEATURES)
-        if len(parts) > 1:
+        if len(parts) > 1 or not self.is_placed:
             points = materialize(_placed(points, self.key, math.ceil(self.partitions / len(parts))))
         settings = {"maxBins": max(estimator.getMaxBins(), widest)}
         # Spark refuses a category with more values than there are rows. Each row then comes as

@@ -13,12 +13,12 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.columns import FEATURES, PREDICTED_CLASS, PREDICTION, PROBABILITY
+from fieldcast.columns import PREDICTED_CLASS, PREDICTION, PROBABILITY
 from fieldcast.concurrency import map_concurrently
 from fieldcast.operators.cells import features_of
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import all_finite
-from fieldcast.operators.encoding import FeatureEncoder
+from fieldcast.operators.encoding import FEATURE_VALUES, FeatureEncoder
 from fieldcast.operators.flat_forests import FlatForest, saved_nodes
 from fieldcast.sources.files import read_json, write_json
 
@@ -101,11 +101,12 @@ class TreeModel:
         The prediction lands in the row it was made for, so nothing has to be paired up later.
         """
         voted, outcome = self._vote(encoded)
+        kept = [column for column in encoded.columns if column != FEATURE_VALUES]
         if not self.classes:
-            return voted.select(*encoded.columns, outcome.alias(PREDICTION))
+            return voted.select(*kept, outcome.alias(PREDICTION))
         most_probable = F.array_position(PROBABILITY, F.array_max(PROBABILITY)) - 1.0
         return (
-            voted.select(*encoded.columns, outcome.alias(PROBABILITY))
+            voted.select(*kept, outcome.alias(PROBABILITY))
             .withColumn(PREDICTION, most_probable)
             .withColumn(PREDICTED_CLASS, self.classes.name_of(F.col(PREDICTION)))
         )
@@ -128,7 +129,7 @@ class TreeModel:
     def _vote(self, encoded: DataFrame) -> tuple[DataFrame, Column]:
         """Rows with all that their probabilities, or their prediction, need, and that column."""
         if self.flat:
-            means = self.flat.mean_vote(FEATURES)
+            means = self.flat.mean_vote(encoded)
             return encoded, means if self.classes else means[0]
         voted, votes = encoded, []
         for number, grove in enumerate(self.groves):

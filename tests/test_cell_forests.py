@@ -140,3 +140,20 @@ def test_sweep_over_a_wide_level_counts_what_its_single_nodes_do(rows, monkeypat
         monkeypatch.setattr("fieldcast.operators.histograms.FEW_NODES", few_nodes)
         grown.append(encoded(rows, label).fit(forest_for(label, 3, 7)).groves.nodes)
     assert grown[0] == grown[1]
+
+
+@pytest.mark.parametrize("encoding", Encoding)
+def test_points_in_plain_columns_give_the_same_vectors_and_trees(rows, encoding):
+    placed = encoded(rows, "level", encoding)
+    plain = TrainingSet.for_classifier(rows, ROLES, encoding, key="id", label="level")
+    assert not plain.is_placed
+    forest = classification_forest(3, 2)
+    found, expected = (own.predicted_by(own.fit(forest)).collect() for own in (plain, placed))
+    assert sorted(found) == sorted(expected)
+
+
+def test_points_in_plain_columns_are_placed_before_spark_ml_draws_from_them(rows):
+    plain = TrainingSet.for_classifier(rows, ROLES, Encoding.INDEXED, key="id", label="level")
+    forest = classification_forest(3, 3).setMinInstancesPerNode(5)
+    expected = outcomes(encoded(rows, "level").fit(forest), rows)
+    np.testing.assert_array_equal(outcomes(plain.fit(forest), rows), expected)

@@ -25,6 +25,21 @@ def no_forest_goes_row_by_row(monkeypatch):
         monkeypatch.setattr(model, "_transform", refuse)
 
 
+@pytest.fixture
+def checkpoint_sizes(spark, monkeypatch):
+    """The rows of each checkpoint, which Spark writes and reads one whole row at a time."""
+    frame, sizes = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def checkpoint_and_note(rows):
+        stored = checkpoint(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_and_note)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """Every second reading is hot and an hour from failure; every second job takes 20 days more."""
@@ -136,3 +151,8 @@ def test_declared_schema_job_names_every_line(spark, tables):
 def test_every_unseen_failure_is_announced_an_hour_ahead(spark, tables):
     (found,) = failure_forests.failure_warning_lead_times(spark, tables).collect()
     assert (found.announced_failures, found.mean_lead_hours) == (found.failures, 1)
+
+
+def test_importance_checkpoints_no_readings(spark, tables, checkpoint_sizes):
+    assert failure_forests.failure_feature_importance(spark, tables).count() == 8
+    assert max(checkpoint_sizes) < ROWS / 5
