@@ -12,11 +12,24 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.operators.cells import CATEGORY, NUMBER, Feature, feature_struct, feature_values
+from fieldcast.operators.cells import (
+    CATEGORY,
+    NUMBER,
+    ONE_HOT,
+    Feature,
+    feature_struct,
+    feature_values,
+    gather,
+)
 
 # Tasks get this module's code with their work, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So many levels of a tree are looked up at once. The ways through them are the bits of one integer.
+TOP_LEVELS = 5
+# So many rows are looked up together, which keeps their bits in the processor's cache.
+LOOKUP_ROWS = 512
+
 
 class FlatForest:
     """The trees of all ``groves``, each a table of saved nodes in the order of tree and id.
@@ -24,6 +37,9 @@ class FlatForest:
     A row turns right at a node if ``turns`` holds 1 at the node's offset plus the row's bin. All
     thresholds share one step in it and all one-hot slots one spike; a set of categories has its
     own stretch. A leaf leads to itself. A regressor has 0 ``classes``.
+
+    The top levels are not walked. For each feature, ``open_ways`` tells by bin and tree which ways
+    through them the bin allows. All of a row's bins allow just one, which ends at one of ``exits``.
     """
 
     def __init__(self, groves: Sequence[pa.Table], features: Sequence[Feature], classes: int):
@@ -45,6 +61,7 @@ class FlatForest:
         else:
             self.votes = nodes["prediction"].to_numpy()[:, None]
         self._lay_out_turns(features, slots, nodes["leftCategoriesOrThreshold"].to_numpy())
+        self._tabulate_top_levels(slots)
 
     def mean_vote(self, encoded: DataFrame) -> Column:
         """An array of each class's probability or, for a regressor, of the one prediction."""
@@ -84,15 +101,51 @@ class FlatForest:
                 self.offsets[own] = 3 * width - (slots[own] - feature.slots.start)
         self.turns = np.concatenate(turns).view(np.uint8)
 
+    def _tabulate_top_levels(self, slots: np.ndarray) -> None:
+        listed, self.entries = [], []
+        for feature in self.features:
+            bins = np.arange(max(feature.bins, len(feature.thresholds) + 1))
+            if feature.kind == ONE_HOT:
+                # Categories that no node singles out share the entry of the one without a slot.
+                bins[~np.isin(bins, slots - feature.slots.start)] = bins[-1]
+            distinct, entries = np.unique(bins, return_inverse=True)
+            listed.append(distinct)
+            self.entries.append(entries)
+        nodes = self.roots[:, None]
+        closed = [np.zeros((len(nodes), len(bins)), np.uint32) for bins in listed]
+        for level in range(TOP_LEVELS):
+            side = 2 ** (TOP_LEVELS - level - 1)
+            for (tree, place), node in np.ndenumerate(nodes):
+                left, owner = np.uint32(2**side - 1 << 2 * side * place), self.owners[node]
+                turns = self.turns[self.offsets[node] + listed[owner]]
+                closed[owner][tree] |= np.where(turns, left, left << side)
+            nodes = self.children[nodes].reshape(len(nodes), -1)
+        self.exits, self.open_ways = nodes, [np.ascontiguousarray(~own.T) for own in closed]
+
+    def _top_ways(self, bins: Sequence[np.ndarray]) -> np.ndarray:
+        """By tree and row, the number of the way that the row takes through the top levels."""
+        entries = list(map(np.take, self.entries, bins))
+        ways = np.empty((len(self.roots), len(bins[0])), np.uint8)
+        for first in range(0, ways.shape[1], LOOKUP_ROWS):
+            rows = slice(first, first + LOOKUP_ROWS)
+            bits = gather(self.open_ways[0], entries[0][rows])
+            for table, own in zip(self.open_ways[1:], entries[1:], strict=True):
+                bits &= gather(table, own[rows])
+            ways[:, rows] = np.bitwise_count(bits - 1).T
+        return ways
+
     def _mean_votes(self, values: np.ndarray) -> np.ndarray:
-        bins = np.column_stack([*map(Feature.bins_of, self.features, values)]).ravel()
+        by_feature = list(map(Feature.bins_of, self.features, values))
+        bins, top_ways = np.column_stack(by_feature).ravel(), self._top_ways(by_feature)
         starts = np.arange(0, len(bins), len(self.features))
         totals = np.zeros((len(starts), self.votes.shape[1]))
-        for nodes, depth in zip(self.roots, self.depths, strict=True):
-            for _ in range(depth):
-                places = bins.take(starts + self.owners.take(nodes)) + self.offsets.take(nodes)
-                nodes = self.children.take(nodes + nodes + self.turns.take(places))
-            totals += self.votes.take(nodes, axis=0)
+        for exits, ways, depth in zip(self.exits, top_ways, self.depths, strict=True):
+            nodes = gather(exits, ways)
+            for _ in range(TOP_LEVELS, depth):
+                asked = gather(bins, starts + gather(self.owners, nodes))
+                turns = gather(self.turns, asked + gather(self.offsets, nodes))
+                nodes = gather(self.children.ravel(), nodes + nodes + turns)
+            totals += gather(self.votes, nodes)
         return totals / len(self.roots)
 
 

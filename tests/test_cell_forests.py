@@ -157,3 +157,12 @@ def test_points_in_plain_columns_are_placed_before_spark_ml_draws_from_them(rows
     forest = classification_forest(3, 3).setMinInstancesPerNode(5)
     expected = outcomes(encoded(rows, "level").fit(forest), rows)
     np.testing.assert_array_equal(outcomes(plain.fit(forest), rows), expected)
+
+
+@pytest.mark.parametrize("encoding", [Encoding.INDEXED, Encoding.ONE_HOT])
+def test_five_levels_are_looked_up_without_walking_any(rows, encoding):
+    training = encoded(rows.where("kind != 'kind 03'"), "level", encoding)
+    model = training.fit(classification_forest(8, 5))
+    del model.flat.turns
+    expected = outcomes(replace(model, flat=None), rows)
+    np.testing.assert_allclose(outcomes(model, rows), expected, rtol=1e-12)
