@@ -32,7 +32,7 @@ from fieldcast.sources.quoted_csv import read_records
 from fieldcast.sources.tables import SENSOR_FIELDS
 from fieldcast.sources.text_lines import LineSource, open_lines
 from fieldcast.sources.versioned import VersionedFolder
-from fieldcast.workspace import materialize
+from fieldcast.workspace import store_table
 
 
 def failure_chain(
@@ -85,6 +85,7 @@ def score_exports(
     # The class has to be taken before the chain fills the missing times with zeros.
     readings = read_records(spark, lines, fields).withColumn(FAILURE_CLASS, true_class)
     verdict = (PREDICTED_CLASS, failure_probability(chain.stages[-1].model))
-    scored = materialize(chain.transform(readings).select("line_id", FAILURE_CLASS, *verdict))
+    verdicts = chain.transform(readings).select("line_id", FAILURE_CLASS, *verdict)
+    scored = store_table(verdicts, "verdicts")
     VersionedFolder(spark, output).publish(lambda folder: write_csv(scored, folder))
     return scored

@@ -89,7 +89,11 @@ class TreeModel:
 
         A regressor learns from finite numbers only, and predicts null for a row with any other.
         """
-        scored = self.predict(self.encoder.transform(rows))
+        found = self.encoder.look_up(rows)
+        if self.flat:
+            # With these to vote on, Spark builds the vectors only if a later step reads them.
+            found = found.withColumn(FEATURE_VALUES, self.encoder.feature_values())
+        scored = self.predict(self.encoder.with_ml_vectors(found))
         if self.classes:
             return scored
         is_usable = all_finite(self.encoder.roles.numbers)

@@ -166,3 +166,11 @@ def test_five_levels_are_looked_up_without_walking_any(rows, encoding):
     del model.flat.turns
     expected = outcomes(replace(model, flat=None), rows)
     np.testing.assert_allclose(outcomes(model, rows), expected, rtol=1e-12)
+
+
+def test_scoring_builds_vectors_only_for_a_caller_who_reads_them(rows, capsys):
+    scored = encoded(rows, "level", Encoding.ONE_HOT).fit(classification_forest(2, 1)).score(rows)
+    scored.select(PROBABILITY).explain()
+    assert "UDF(" not in capsys.readouterr().out
+    scored.select("features").explain()
+    assert "UDF(" in capsys.readouterr().out

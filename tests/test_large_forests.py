@@ -156,3 +156,8 @@ def test_every_unseen_failure_is_announced_an_hour_ahead(spark, tables):
 def test_importance_checkpoints_no_readings(spark, tables, checkpoint_sizes):
     assert failure_forests.failure_feature_importance(spark, tables).count() == 8
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_loaded_chain_checkpoints_no_lines(spark, tables, checkpoint_sizes):
+    assert failure_forests.failure_saved_chain_job(spark, tables).count() == ROWS
+    assert max(checkpoint_sizes) < ROWS / 5
