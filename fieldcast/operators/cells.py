@@ -75,30 +75,33 @@ def merge_into_cells(
     features = _with_thresholds(features_of(encoder), drawn, max_bins)
     names = [f"bin_{number}" for number in range(len(features))]
 
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = feature_values(batch[FEATURES], features)
-            labels = batch[LABEL].to_numpy(zero_copy_only=False)
-            if not (np.isfinite(values).all() and np.isfinite(labels).all()):
-                raise ValueError("Labels and features must not be null, NaN or infinite.")
-            bins = [own.astype(np.int32) for own in map(Feature.bins_of, features, values)]
-            yield pa.record_batch([*bins, labels], [*names, LABEL])
+    def to_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = feature_values(batch[FEATURES], features)
+        # Adding zero turns -0.0 into 0.0.
+        labels = batch[LABEL].to_numpy(zero_copy_only=False) + 0.0
+        if not (np.isfinite(values).all() and np.isfinite(labels).all()):
+            raise ValueError("Labels and features must not be null, NaN or infinite.")
+        bins = [own.astype(np.int32) for own in map(Feature.bins_of, features, values)]
+        counts = np.ones(len(labels), np.int64)
+        return pa.record_batch([*bins, labels, counts], [*names, LABEL, "count"])
+
+    def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merging before the shuffle keeps a very common cell from flooding its block."""
+        for table in _gathered(map(to_bins, batches), MIN_BLOCK_ROWS):
+            bins, labels, counts = merge_equal(table)
+            yield pa.record_batch([*bins, labels, counts], table.column_names)
 
     def to_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        table = pa.Table.from_batches(batches)
-        bins, labels = [narrowed(table[name].to_numpy()) for name in names], table[LABEL].to_numpy()
-        order = np.lexsort([*bins, labels])
-        counts = narrowed(table["count"].to_numpy())
-        cells = pickle.dumps(([own[order] for own in bins], labels[order], counts[order]))
+        bins, labels, counts = merge_equal(pa.Table.from_batches(batches).drop_columns("block"))
+        cells = pickle.dumps((list(map(narrowed, bins)), labels, narrowed(counts)))
         yield pa.record_batch([batches[0]["block"][:1], pa.array([cells])], ["block", "cells"])
 
+    schema = "".join(f"{name} int, " for name in names) + f"{LABEL} double, count bigint"
     blocks = (
         plain.select(LABEL, FEATURES)
-        .mapInArrow(to_bins, "".join(f"{name} int, " for name in names) + f"{LABEL} double")
-        .groupBy(*names, LABEL)
-        .count()
+        .mapInArrow(to_cells, schema)
         .repartition(block_count, F.xxhash64(*names, LABEL))
         .withColumn("block", F.spark_partition_id())
         .mapInArrow(to_block, "block int, cells binary")
@@ -106,6 +109,21 @@ def merge_into_cells(
     return Cells(features, materialize(blocks), block_count, {})
 
 
+def merge_equal(cells: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """From columns of bins, labels and counts, each cell once: by label, then from the last bin."""
+    *bins, labels, counts = (column.to_numpy() for column in cells.columns)
+    keys = np.searchsorted(np.unique(labels), labels)
+    for own in reversed(bins):
+        width = int(own.max()) + 1
+        if (int(keys.max()) + 1) * width > np.iinfo(keys.dtype).max:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * width + own
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    kept = order[firsts]
+    return [own[kept] for own in bins], labels[kept], np.add.reduceat(counts[order], firsts)
+
+
 def narrowed(counts: np.ndarray) -> np.ndarray:
     """Whole numbers from zero up, in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
@@ -166,6 +184,18 @@ def feature_values(vectors: pa.StructArray, features: Sequence[Feature]) -> np.n
     return values.reshape(len(features), len(vectors))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of about so many rows, none of them empty."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
 def _with_thresholds(features: list[Feature], vectors: DataFrame, max_bins: int) -> list[Feature]:
     numbers = [number for number, feature in enumerate(features) if feature.kind == NUMBER]
     schema = "feature bigint, numbers binary"

@@ -1,13 +1,16 @@
 """Forests grown on cells, against Spark ML's own, on rows that are made up for the test."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldcast.columns import PREDICTION, PROBABILITY
 from fieldcast.functions.hashing import uniform_draw
+from fieldcast.operators.cells import merge_equal
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
@@ -174,3 +177,14 @@ def test_scoring_builds_vectors_only_for_a_caller_who_reads_them(rows, capsys):
     assert "UDF(" not in capsys.readouterr().out
     scored.select("features").explain()
     assert "UDF(" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("last_bin", [1, 2**30])
+def test_equal_cells_are_merged_in_order_however_many_bits_their_bins_take(last_bin):
+    random = np.random.default_rng(0)
+    bins, labels = random.choice([0, last_bin], (6, 900)), random.choice([-1.5, 0, 7], 900)
+    table = pa.table([*bins, labels, np.full(900, 3)], list("abcdefgh"))
+    expected = Counter(zip(labels, *bins[::-1], strict=True))
+    bins, labels, counts = merge_equal(table)
+    found = list(zip(labels, *bins[::-1], counts, strict=True))
+    assert found == sorted((*cell, 3 * rows) for cell, rows in expected.items())
