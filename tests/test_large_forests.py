@@ -161,3 +161,8 @@ def test_importance_checkpoints_no_readings(spark, tables, checkpoint_sizes):
 def test_loaded_chain_checkpoints_no_lines(spark, tables, checkpoint_sizes):
     assert failure_forests.failure_saved_chain_job(spark, tables).count() == ROWS
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_stream_scoring_checkpoints_no_history(spark, tables, checkpoint_sizes):
+    assert backfills.stream_failure_scoring(spark, tables).count() == ROWS
+    assert max(checkpoint_sizes) < ROWS / 5
