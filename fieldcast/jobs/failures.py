@@ -33,7 +33,7 @@ from fieldcast.sources.quoted_csv import read_records
 from fieldcast.sources.tables import SENSOR_FIELDS, report_table
 from fieldcast.sources.text_lines import LineSource
 from fieldcast.sources.versioned import VersionedFolder
-from fieldcast.workspace import materialize
+from fieldcast.workspace import materialize, store_table
 
 logger = logging.getLogger(__name__)
 
@@ -210,7 +210,7 @@ def score_leak_free(
     are held out together. The input is filtered and labelled once, and only kept rows are stored.
     """
     kept = with_holdout(labelled_readings(readings, rule), split_by, SPLIT_WEIGHTS, seed)
-    kept = materialize(on_all_cores(kept, "reading_id"))
+    kept = store_table(on_all_cores(kept, "reading_id"), "readings")
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
     return model, model.score(kept)
 

@@ -166,3 +166,8 @@ def test_loaded_chain_checkpoints_no_lines(spark, tables, checkpoint_sizes):
 def test_stream_scoring_checkpoints_no_history(spark, tables, checkpoint_sizes):
     assert backfills.stream_failure_scoring(spark, tables).count() == ROWS
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_alarm_thresholds_checkpoint_no_readings(spark, tables, checkpoint_sizes):
+    assert failure_forests.failure_alarm_thresholds(spark, tables).count() == 19
+    assert max(checkpoint_sizes) < ROWS / 5
