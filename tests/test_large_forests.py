@@ -171,3 +171,8 @@ def test_stream_scoring_checkpoints_no_history(spark, tables, checkpoint_sizes):
 def test_alarm_thresholds_checkpoint_no_readings(spark, tables, checkpoint_sizes):
     assert failure_forests.failure_alarm_thresholds(spark, tables).count() == 19
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_held_out_metrics_checkpoint_no_readings(spark, tables, checkpoint_sizes):
+    assert failure_forests.failure_holdout_class_metrics(spark, tables).count() == 2
+    assert max(checkpoint_sizes) < ROWS / 5
