@@ -176,3 +176,8 @@ def test_alarm_thresholds_checkpoint_no_readings(spark, tables, checkpoint_sizes
 def test_held_out_metrics_checkpoint_no_readings(spark, tables, checkpoint_sizes):
     assert failure_forests.failure_holdout_class_metrics(spark, tables).count() == 2
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_lead_times_checkpoint_no_readings(spark, tables, checkpoint_sizes):
+    assert failure_forests.failure_warning_lead_times(spark, tables).count() == 1
+    assert max(checkpoint_sizes) < ROWS / 5
