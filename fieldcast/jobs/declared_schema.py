@@ -30,7 +30,7 @@ from fieldcast.operators.splitting import with_holdout
 from fieldcast.operators.tuning import ForestSize
 from fieldcast.sources.quoted_csv import FIELD_TYPES, read_records
 from fieldcast.sources.text_lines import LineSource
-from fieldcast.workspace import materialize
+from fieldcast.workspace import store_table
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,7 @@ class DeclaredSchemaJob:
             .withColumn(FAILURE_CLASS, failure_class(self.rule.horizon_seconds, label))
         )
         split = with_holdout(fill_missing(labelled, roles), "line_id", SPLIT_WEIGHTS, self.seed)
-        kept = training_set(
-            materialize(split), roles, Encoding.INDEXED, key="line_id", keep=split.columns
-        )
+        parsed = store_table(split, "readings")
+        kept = training_set(parsed, roles, Encoding.INDEXED, key="line_id", keep=split.columns)
         model = kept.where(~F.col(IS_TEST)).fit(classification_forest(*size, seed=self.seed))
         return publish_forest(model, model.predict(kept.points), self.output, size)

@@ -181,3 +181,8 @@ def test_held_out_metrics_checkpoint_no_readings(spark, tables, checkpoint_sizes
 def test_lead_times_checkpoint_no_readings(spark, tables, checkpoint_sizes):
     assert failure_forests.failure_warning_lead_times(spark, tables).count() == 1
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_declared_schema_job_checkpoints_only_test_lines(spark, tables, checkpoint_sizes):
+    assert failure_forests.declared_schema_classifier_job(spark, tables).count() == ROWS
+    assert max(checkpoint_sizes) < ROWS / 5
