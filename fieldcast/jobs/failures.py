@@ -185,16 +185,20 @@ def training_set(
     *,
     key: str = "reading_id",
     keep: Sequence[str] = (),
+    single_fit: bool = False,
 ) -> TrainingSet:
     """Labelled and filled readings, encoded with classes and categories fitted on them alone."""
     return TrainingSet.for_classifier(
-        labelled, roles, encoding, key=key, label=FAILURE_CLASS, keep=keep
+        labelled, roles, encoding, key=key, label=FAILURE_CLASS, keep=keep, single_fit=single_fit
     )
 
 
 def train_live_forest(labelled: DataFrame, seed: int = 0) -> TreeModel:
-    """A forest that uses only what the live feed carries."""
-    training = training_set(labelled, LIVE_ROLES, Encoding.INDEXED)
+    """A forest that uses only what the live feed carries.
+
+    The readings are read up to three times, so store them first if they are costly to compute.
+    """
+    training = training_set(labelled, LIVE_ROLES, Encoding.INDEXED, single_fit=True)
     return training.fit(classification_forest(*UNTUNED_SIZE, seed=seed))
 
 

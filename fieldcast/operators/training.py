@@ -58,6 +58,7 @@ class TrainingSet:
 
     Cells need neither positions nor vectors. Many points that are meant for forests are therefore
     stored as plain columns where they are, and placed or made vectors only when a step needs that.
+    For a single fit they are not stored at all, as its two passes cost less than writing a copy.
     """
 
     encoder: FeatureEncoder
@@ -66,6 +67,7 @@ class TrainingSet:
     points: DataFrame
     partitions: int
     is_placed: bool = True
+    known_size: int | None = None
     _cells: dict[tuple[int, int], Cells] = field(default_factory=dict, init=False, compare=False)
     _cells_lock: Lock = field(default_factory=Lock, init=False, compare=False)
 
@@ -81,6 +83,7 @@ class TrainingSet:
         keep: Sequence[str] = (),
         size: int | None = None,
         for_forests: bool = False,
+        single_fit: bool = False,
     ) -> "TrainingSet":
         """Encode and store the rows with the columns to ``keep``. Their ``size`` spares a count."""
         kept = list(dict.fromkeys([key, *keep]))
@@ -91,8 +94,10 @@ class TrainingSet:
         if for_forests and encoder.size and size >= MIN_ROWS_FOR_CELLS:
             indexed = encoder.look_up(on_all_cores(labelled, key))
             plain = indexed.select(*kept, LABEL, encoder.feature_values().alias(FEATURE_VALUES))
-            points = encoder.with_vectors_of_values(store_table(plain, "points"))
-            return cls(encoder, classes, key, points, partitions, is_placed=False)
+            if not single_fit:
+                plain = store_table(plain, "points")
+            points = encoder.with_vectors_of_values(plain)
+            return cls(encoder, classes, key, points, partitions, is_placed=False, known_size=size)
         # Placing has to follow the encoder's joins, since Spark drops a sort below a join.
         indexed = encoder.look_up(labelled)
         points = encoder.with_ml_vectors(_placed(indexed.drop(UNSEEN_VALUES), key, partitions))
@@ -109,6 +114,7 @@ class TrainingSet:
         key: str,
         label: str,
         keep: Sequence[str] = (),
+        single_fit: bool = False,
     ) -> "TrainingSet":
         """Rows that all have a class, encoded with classes and categories fitted on them alone.
 
@@ -127,12 +133,13 @@ class TrainingSet:
             keep=keep,
             size=counts.where(is_class).agg(F.zeroifnull(F.sum("frequency"))).first()[0],
             for_forests=True,
+            single_fit=single_fit,
         )
 
     @cached_property
     def size(self) -> int:
         """The number of points."""
-        return self.points.count()
+        return self.points.count() if self.known_size is None else self.known_size
 
     @property
     def concurrent_fits(self) -> int:
@@ -148,7 +155,7 @@ class TrainingSet:
 
     def where(self, condition: Column) -> "TrainingSet":
         """The part of the set that meets a condition. It is a view, not a copy."""
-        return replace(self, points=self.points.where(condition))
+        return replace(self, points=self.points.where(condition), known_size=None)
 
     def labelled_by(self, column: str) -> "TrainingSet":
         """The same points for a regressor of a column that was kept. It is a view, not a copy."""

@@ -188,3 +188,14 @@ def test_equal_cells_are_merged_in_order_however_many_bits_their_bins_take(last_
     bins, labels, counts = merge_equal(table)
     found = list(zip(labels, *bins[::-1], counts, strict=True))
     assert found == sorted((*cell, 3 * rows) for cell, rows in expected.items())
+
+
+@pytest.mark.parametrize("encoding", Encoding)
+def test_points_that_are_not_stored_give_the_same_sizes_and_trees(rows, encoding):
+    stored, direct = (
+        TrainingSet.for_classifier(rows, ROLES, encoding, key="id", label="level", single_fit=once)
+        for once in (False, True)
+    )
+    assert (direct.size, direct.where(F.col("id") < 10).size) == (ROWS, 10)
+    forest = classification_forest(3, 2)
+    assert direct.fit(forest).groves.nodes == stored.fit(forest).groves.nodes

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fieldcast.operators import training
@@ -40,6 +41,19 @@ def checkpoint_sizes(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The columns of each Parquet table that is written from now on."""
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_note(writer, *given, **settings):
+        written.append(writer._df.columns)
+        write(writer, *given, **settings)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return written
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     """Every second reading is hot and an hour from failure; every second job takes 20 days more."""
@@ -186,3 +200,10 @@ def test_lead_times_checkpoint_no_readings(spark, tables, checkpoint_sizes):
 def test_declared_schema_job_checkpoints_only_test_lines(spark, tables, checkpoint_sizes):
     assert failure_forests.declared_schema_classifier_job(spark, tables).count() == ROWS
     assert max(checkpoint_sizes) < ROWS / 5
+
+
+def test_stream_scoring_writes_no_copy_of_the_history(spark, tables, written_tables):
+    scored = backfills.stream_failure_scoring(spark, tables)
+    assert scored.count() == ROWS
+    with_readings = {tuple(columns) for columns in written_tables if "reading_id" in columns}
+    assert with_readings == {tuple(TABLES["live_readings"]), tuple(scored.columns)}
