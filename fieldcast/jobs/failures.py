@@ -20,6 +20,7 @@ from fieldcast.operators.horizon import (
     HEALTHY,
     SENSOR_ROLES,
     FailureRule,
+    before_failure,
     labelled_readings,
 )
 from fieldcast.operators.slot_index import MAX_CATEGORIES
@@ -211,12 +212,12 @@ def score_leak_free(
     """The live forest and the kept readings as it scores them.
 
     The test rows shape neither its trees nor its vocabularies. Readings that agree in ``split_by``
-    are held out together. The input is filtered and labelled once, and only kept rows are stored.
+    are held out together. Filtering a table anew for each pass costs less than writing a copy of
+    it, so store the readings first only if they are costly to compute.
     """
     kept = with_holdout(labelled_readings(readings, rule), split_by, SPLIT_WEIGHTS, seed)
-    kept = store_table(on_all_cores(kept, "reading_id"), "readings")
     model = train_live_forest(kept.where(~F.col(IS_TEST)), seed)
-    return model, model.score(kept)
+    return model, model.score(on_all_cores(kept, "reading_id"))
 
 
 def run_leak_free_job(
@@ -234,9 +235,13 @@ def publish_live_forest(
     rule: FailureRule = DEFAULT_RULE,
     seed: int = 0,
 ) -> FailureResult:
-    """Train and measure the live forest, and publish its ``model`` and ``predictions``."""
+    """Train and measure the live forest, and publish its ``model`` and ``predictions``.
+
+    The source is parsed once, and only the readings that the rule keeps are stored.
+    """
     readings, key = _open_readings(spark, source, SENSOR_FIELDS)
-    model, scored = score_leak_free(readings.withColumnRenamed(key, "reading_id"), rule, seed)
+    kept = before_failure(readings.withColumnRenamed(key, "reading_id"), rule.classes)
+    model, scored = score_leak_free(store_table(kept, "readings"), rule, seed)
     return publish_forest(model, scored, output)
 
 

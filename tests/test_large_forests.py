@@ -207,3 +207,9 @@ def test_stream_scoring_writes_no_copy_of_the_history(spark, tables, written_tab
     assert scored.count() == ROWS
     with_readings = {tuple(columns) for columns in written_tables if "reading_id" in columns}
     assert with_readings == {tuple(TABLES["live_readings"]), tuple(scored.columns)}
+
+
+def test_held_out_metrics_write_no_copy_of_the_readings(spark, tables, written_tables):
+    metrics = failure_forests.failure_holdout_class_metrics(spark, tables)
+    assert [row.class_f1 for row in metrics.collect()] == [1, 1]
+    assert written_tables == []
