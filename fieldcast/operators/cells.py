@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.columns import FEATURES, LABEL
+from fieldcast.functions.evaluation import constant_array
 from fieldcast.functions.hashing import uniform_draw
+from fieldcast.operators.cleaning import all_finite
 from fieldcast.operators.encoding import FEATURE_VALUES, Encoding, FeatureEncoder
 from fieldcast.workspace import materialize
 
@@ -73,42 +75,75 @@ def merge_into_cells(
     is_drawn = uniform_draw(key, seed, "bins") < max(max_bins**2, MIN_THRESHOLD_ROWS) / size
     drawn = plain.where(is_drawn).select(FEATURES)
     features = _with_thresholds(features_of(encoder), drawn, max_bins)
-    names = [f"bin_{number}" for number in range(len(features))]
-
-    def to_bins(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = feature_values(batch[FEATURES], features)
-        # Adding zero turns -0.0 into 0.0.
-        labels = batch[LABEL].to_numpy(zero_copy_only=False) + 0.0
-        if not (np.isfinite(values).all() and np.isfinite(labels).all()):
-            raise ValueError("Labels and features must not be null, NaN or infinite.")
-        bins = [own.astype(np.int32) for own in map(Feature.bins_of, features, values)]
-        counts = np.ones(len(labels), np.int64)
-        return pa.record_batch([*bins, labels, counts], [*names, LABEL, "count"])
-
-    def to_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merging before the shuffle keeps a very common cell from flooding its block."""
-        for table in _gathered(map(to_bins, batches), MIN_BLOCK_ROWS):
-            bins, labels, counts = merge_equal(table)
-            yield pa.record_batch([*bins, labels, counts], table.column_names)
+    binned = bin_points(plain.select(LABEL, FEATURES), features)
+    bin_types = [np.min_scalar_type(feature.bins) for feature in features]
+    layout = np.dtype([("", kind) for kind in (*bin_types, np.float64, np.int64)])
+
+    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cells of the same block travel in one row, as a shuffle costs mostly by the row.
+
+        Merging them before the shuffle keeps a very common cell from flooding its block.
+        """
+        for table in _gathered(batches, MIN_BLOCK_ROWS):
+            if any(column.null_count for column in table.columns):
+                raise ValueError("Labels and features must not be null, NaN or infinite.")
+            counted = table.append_column("count", pa.array(np.ones(len(table), np.int64)))
+            (blocks, *bins), labels, counts = merge_equal(counted)
+            order = np.argsort(narrowed(blocks), kind="stable")
+            cells = np.rec.fromarrays([own[order] for own in (*bins, labels, counts)], layout)
+            numbers, sizes = np.unique(blocks, return_counts=True)
+            borders = np.append(0, np.cumsum(sizes) * layout.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(borders), pa.py_buffer(cells.tobytes())]
+            parcels = pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+            yield pa.record_batch({"block": numbers, "cells": parcels})
 
     def to_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        bins, labels, counts = merge_equal(pa.Table.from_batches(batches).drop_columns("block"))
+        parcels = (parcel for batch in batches for parcel in batch["cells"].to_pylist())
+        arrived = np.frombuffer(b"".join(parcels), layout)
+        bins, labels, counts = merge_equal(pa.table({n: arrived[n].copy() for n in layout.names}))
         cells = pickle.dumps((list(map(narrowed, bins)), labels, narrowed(counts)))
         yield pa.record_batch([batches[0]["block"][:1], pa.array([cells])], ["block", "cells"])
 
-    schema = "".join(f"{name} int, " for name in names) + f"{LABEL} double, count bigint"
+    block = F.pmod(F.hash(F.xxhash64(*binned.columns)), F.lit(block_count))
+    schema = "block int, cells binary"
     blocks = (
-        plain.select(LABEL, FEATURES)
-        .mapInArrow(to_cells, schema)
-        .repartition(block_count, F.xxhash64(*names, LABEL))
-        .withColumn("block", F.spark_partition_id())
-        .mapInArrow(to_block, "block int, cells binary")
+        binned.select(block.alias("block"), "*")
+        .mapInArrow(to_parcels, schema)
+        .repartitionById(block_count, "block")
+        .mapInArrow(to_block, schema)
     )
     return Cells(features, materialize(blocks), block_count, {})
 
 
+def bin_points(points: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """A bin per feature and the label, for points whose features are a :func:`feature_struct`.
+
+    The label is null if it, or any feature, is not finite.
+    """
+    names = [f"bin_{number}" for number in range(len(features))]
+    fields = points.schema[FEATURES].dataType.names
+
+    def bin_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = feature_values(batch[FEATURES], features)
+            labels = batch[LABEL].to_numpy(zero_copy_only=False)
+            is_usable = np.isfinite(values).all(axis=0) & np.isfinite(labels)
+            bins = [own.astype(np.int32) for own in map(Feature.bins_of, features, values)]
+            yield pa.record_batch([*bins, pa.array(labels, mask=~is_usable)], [*names, LABEL])
+
+    # Adding zero turns -0.0 into 0.0.
+    points = points.withColumn(LABEL, F.col(LABEL) + 0.0)
+    if "is_sparse" in fields:
+        schema = "".join(f"{name} int, " for name in names) + f"{LABEL} double"
+        return points.mapInArrow(bin_vectors, schema)
+    binned = points.select(LABEL, f"{FEATURES}.*")
+    for name, field, feature in zip(names, fields, features, strict=True):
+        binned = _with_bin(binned, name, F.col(field), feature)
+    return binned.select(*names, F.when(all_finite([*fields, LABEL]), F.col(LABEL)).alias(LABEL))
+
+
 def merge_equal(cells: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """From columns of bins, labels and counts, each cell once: by label, then from the last bin."""
     *bins, labels, counts = (column.to_numpy() for column in cells.columns)
@@ -184,6 +219,17 @@ def feature_values(vectors: pa.StructArray, features: Sequence[Feature]) -> np.n
     return values.reshape(len(features), len(vectors))
 
 
+def _with_bin(rows: DataFrame, name: str, value: Column, feature: Feature) -> DataFrame:
+    """Add what :meth:`Feature.bins_of` gives. Bisecting the thresholds finds one bit at a time."""
+    if feature.kind != NUMBER:
+        return rows.withColumn(name, value.cast("int"))
+    rows, thresholds = rows.withColumn(name, F.lit(0)), feature.thresholds
+    for bit in reversed(range(len(thresholds).bit_length())):
+        middle = F.get(constant_array(thresholds[2**bit - 1 :: 2 ** (bit + 1)], "double"), name)
+        rows = rows.withColumn(name, 2 * F.col(name) + F.when(middle < value, 1).otherwise(0))
+    return rows
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The batches as tables of about so many rows, none of them empty."""
     waiting, size = [], 0

@@ -6,11 +6,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from fieldcast.columns import PREDICTION, PROBABILITY
+from fieldcast.columns import FEATURES, LABEL, PREDICTION, PROBABILITY
 from fieldcast.functions.hashing import uniform_draw
-from fieldcast.operators.cells import merge_equal
+from fieldcast.operators.cells import NUMBER, Feature, bin_points, merge_equal
 from fieldcast.operators.classes import ClassIndex
 from fieldcast.operators.cleaning import ColumnRoles
 from fieldcast.operators.encoding import Encoding, FeatureEncoder
@@ -199,3 +200,25 @@ def test_points_that_are_not_stored_give_the_same_sizes_and_trees(rows, encoding
     assert (direct.size, direct.where(F.col("id") < 10).size) == (ROWS, 10)
     forest = classification_forest(3, 2)
     assert direct.fit(forest).groves.nodes == stored.fit(forest).groves.nodes
+
+
+@pytest.mark.parametrize("size", [0, 1, 8, 1549])
+def test_plain_numbers_get_their_bins_also_on_and_beside_a_threshold(spark, size):
+    thresholds = np.sort(np.random.default_rng(0).integers(-900, 900, size) / 7)
+    beside = [np.nextafter(thresholds, side) for side in (-np.inf, np.inf)]
+    values = np.concatenate([thresholds, *beside, [-0.0, 0.0, -1e308, 1e308]])
+    numbers = spark.createDataFrame(pa.table({LABEL: values})).repartition(2)
+    points = numbers.withColumn(FEATURES, F.struct(F.col(LABEL).alias("slot_0")))
+    found = bin_points(points, [Feature(NUMBER, range(1), size + 1, thresholds)]).toPandas()
+    assert len(found) == len(values)
+    np.testing.assert_array_equal(found.bin_0, np.searchsorted(thresholds, found[LABEL]))
+
+
+@pytest.mark.parametrize("is_plain", [False, True])
+@pytest.mark.parametrize(("column", "odd"), [("noise", float("nan")), ("value", float("inf"))])
+def test_point_that_is_not_finite_is_refused(rows, is_plain, column, odd):
+    rows = rows.withColumn(column, F.when(F.col("id") == 7, odd).otherwise(F.col(column)))
+    encoder = FeatureEncoder.fit(rows, ROLES, Encoding.INDEXED)
+    training = TrainingSet.build(rows, encoder, key="id", label="value", for_forests=is_plain)
+    with pytest.raises(PythonException, match="must not be null, NaN or infinite"):
+        training.fit(regression_forest(2, 1))

@@ -6,7 +6,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from fieldcast.operators import training
+from fieldcast.operators import cells, training
 from fieldcast.plans import duration_trees, failure_forests
 from fieldcast.sources.tables import SENSOR_FIELDS, TABLES, table_path
 from fieldcast.streaming import backfills
@@ -213,3 +213,23 @@ def test_held_out_metrics_write_no_copy_of_the_readings(spark, tables, written_t
     metrics = failure_forests.failure_holdout_class_metrics(spark, tables)
     assert [row.class_f1 for row in metrics.collect()] == [1, 1]
     assert written_tables == []
+
+
+def test_lead_times_shuffle_no_row_for_each_cell(spark, tables, monkeypatch):
+    store, shuffled = cells.materialize, []
+    frame, mapped = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def map_and_note(rows, *given):
+        mapped.append(rows)
+        return map_in_arrow(rows, *given)
+
+    def count_input_and_store(blocks):
+        shuffled.append(mapped[-1].count())
+        return store(blocks)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_and_note)
+    monkeypatch.setattr(cells, "materialize", count_input_and_store)
+    (found,) = failure_forests.failure_warning_lead_times(spark, tables).collect()
+    assert found.mean_lead_hours == 1
+    assert 0 < sum(shuffled) <= spark.sparkContext.defaultParallelism
